@@ -1,13 +1,42 @@
 """Control over where and how often expensive row work runs."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgate.storage.paths import size_in_bytes
+
+# Spark makes no split of a file smaller than 4 MB, so less than this per core leaves cores idle.
+_BYTES_PER_CORE = 3_000_000
+_WORTH_A_SHUFFLE = 1_000_000
+_MAX_FILES = 64
+_MAX_BYTES = 256_000_000
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share rows among all cores if their files are too small to be split that far.
+
+    Large inputs, and tiny ones that cost less than a shuffle, are left as they are.
+    """
+    size = _small_input_size(rows)
+    return rows.repartition(_cores(rows)) if size and size >= _WORTH_A_SHUFFLE else rows
+
+
+def spread_batch(rows: DataFrame) -> DataFrame:
+    """`spread` for a micro-batch, which knows its partitions but not its files."""
+    cores = _cores(rows)
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share a file scan among all cores if it has too few splits; large inputs aren't shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+def cluster_for_write(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Arrange rows so that a quiet partition gets one file and a hot one many writers.
+
+    Rebalancing does that, but would leave all folders of a small input to a single task.
+    """
+    if _small_input_size(rows):
+        return rows.repartition(_cores(rows), partition_by)
+    return rows.hint("rebalance", partition_by)
 
 
 def computed_once(rows: DataFrame, *names: str) -> DataFrame:
@@ -19,3 +48,16 @@ def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     names = names or tuple(rows.columns)
     others = [name for name in rows.columns if name not in names]
     return rows.select(*others, F.inline(F.array(F.struct(*names)))).select(*rows.columns)
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _small_input_size(rows: DataFrame) -> int | None:
+    """The bytes of the files behind the rows if they are known to be few and small, else None."""
+    files = rows.inputFiles()
+    if len(files) > _MAX_FILES:
+        return None
+    size = sum(size_in_bytes(rows.sparkSession, unquote(file)) for file in files)
+    return size if size < min(_BYTES_PER_CORE * _cores(rows), _MAX_BYTES) else None

@@ -35,7 +35,7 @@ def join_slice_facts(sliced: DataFrame, facts: DataFrame, keys: Sequence[str]) -
 def with_row_number(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
-    """Number the rows of each non-null key from 1. The order must have no ties."""
+    """Number the rows of each non-null key from 1. Only identical rows may tie in the order."""
     sliced = in_slices(rows, keys, order)
     earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

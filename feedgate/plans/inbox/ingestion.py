@@ -31,10 +31,9 @@ def ingest(spark: SparkSession, inbox: str, schema: FileSchema, stage_root: str)
     recorded = ledger.decisions.read() if ledger.decisions.exists() else None
     results = materialize(with_stage_keys(outcomes(objects, schema, recorded), schema), "outcomes")
     pending = ledger.unrecorded(results)
-
-    copies = objects.select(*FILE_KEY, "content").join(_copy_plan(pending, recorded), FILE_KEY)
-    write_objects(copies.withColumn("key", F.explode("keys")), stage_root)
-    ledger.decisions.append(Run().stamp(pending))
+    if recorded is None or not pending.isEmpty():
+        write_objects(objects.join(_copy_plan(pending, recorded), FILE_KEY), stage_root)
+        ledger.decisions.append(Run().stamp(pending))
     return results
 
 

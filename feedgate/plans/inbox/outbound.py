@@ -59,7 +59,7 @@ def deliver(
 
     def objects(suffix: str, content: Column) -> DataFrame:
         key = in_partner_folder(F.concat("file_name", F.lit(suffix)))
-        return files.select(key.alias("key"), content.cast("binary").alias("content"))
+        return files.select(F.array(key).alias("keys"), content.cast("binary").alias("content"))
 
     checksums = objects(CHECKSUM_SUFFIX, F.format_string("%s  %s\n", "sha256", "file_name"))
     write_objects(objects("", F.col("content")).union(checksums), output_dir)

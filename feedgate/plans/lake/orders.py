@@ -11,6 +11,7 @@ from feedgate.functions.text import folded, is_blank, trimmed
 from feedgate.functions.times import parse_date
 from feedgate.operators.dedupe import first_per_key
 from feedgate.operators.joins import lookup
+from feedgate.operators.layout import cluster_for_write
 from feedgate.sources.feeds import read_order_files
 from feedgate.sources.landed import ORDER_FIELDS
 from feedgate.storage.catalog import publish_folder
@@ -49,12 +50,9 @@ def curate_orders(records: DataFrame) -> DataFrame:
 
 
 def write_by_date(orders: DataFrame, path: str) -> None:
-    """Replace the folder with Parquet files partitioned by order date.
-
-    Rebalancing gives a quiet day a single file and splits a hot day over many tasks.
-    """
-    balanced = orders.hint("rebalance", "order_date")
-    balanced.write.mode("overwrite").partitionBy("order_date").parquet(path)
+    """Replace the folder with Parquet files partitioned by order date."""
+    clustered = cluster_for_write(orders, "order_date")
+    clustered.write.mode("overwrite").partitionBy("order_date").parquet(path)
 
 
 def load_orders(spark: SparkSession, input_path: str, output_dir: str, table: str) -> DataFrame:
@@ -80,7 +78,7 @@ def load_orders_strictly(spark: SparkSession, input_path: str, output_dir: str)
     ).select("source_file", *ORDER_FIELDS, _folder_name().alias("file"))
 
     path = child(output_dir, "files")
-    orders.hint("rebalance", "file").write.mode("overwrite").partitionBy("file").parquet(path)
+    cluster_for_write(orders, "file").write.mode("overwrite").partitionBy("file").parquet(path)
     written = (
         spark.read.schema(orders.schema)
         .parquet(path)

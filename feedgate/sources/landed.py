@@ -59,9 +59,6 @@ SCHEMAS = {
     "source_snapshot": "customer_id string, email string, updated_at timestamp",
 }
 
-# Inputs whose rows cost far more to parse than to read, and so deserve every core.
-_PARSE_HEAVY = ("partner_events", "realtime_lines", "stream_records", "cdc_topic")
-
 
 def landed_path(data_dir: str, name: str) -> str:
     """Where a landed table lies; it may be one file or a folder of files."""
@@ -75,8 +72,7 @@ def is_landed(path: str) -> bool:
 
 def read_landed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet files at `path`, read with the declared schema of the input `name`."""
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return spread(rows) if name in _PARSE_HEAVY else rows
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(path))
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -4,10 +4,12 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedgate.sources.landed import SCHEMAS, is_landed
 
 KAFKA_PREFIX = "kafka://"
+_MAX_PARTITIONS = 100_000
 
 
 def read_stream(
@@ -46,17 +48,35 @@ def kafka_options(source: str, batch_limit: int | None = None) -> dict[str, str]
 
 
 def from_kafka(records: DataFrame, name: str) -> DataFrame:
-    """Records of the Kafka connector in the declared schema of the change topic."""
-    if name != "cdc_topic":
-        raise ValueError(f"{name} is ordered by record_seq across shards, which a topic lacks")
-    return records.select(
-        "topic",
-        F.col("partition").alias("topic_partition"),
-        F.col("offset").alias("topic_offset"),
-        F.col("timestamp").alias("published_at"),
-        F.col("key").cast("string").alias("message_key"),
-        F.col("value").cast("string").alias("message_value"),
-    )
+    """Records of the Kafka connector in the declared schema of the input `name`.
+
+    Partitions become shards. `record_seq` is unique in the topic and ascends within a partition,
+    so the versions of an event must be published under the same key.
+    """
+    partition, offset = F.col("partition"), F.col("offset")
+    key, text = F.col("key").cast("string"), F.col("value").cast("string")
+    shard = F.concat_ws("-", "topic", partition)
+    columns = {
+        "topic": F.col("topic"),
+        "topic_partition": partition,
+        "topic_offset": offset,
+        "published_at": F.col("timestamp"),
+        "message_key": key,
+        "message_value": text,
+        "record_seq": offset * _MAX_PARTITIONS + partition,
+        "arrived_at": F.col("timestamp"),
+        "shard_id": shard,
+        "line": F.coalesce(text, F.lit("")),
+        "partition_key": key,
+        "stream_event_id": F.concat_ws(":", shard, offset),
+        "kinesis": F.struct(F.translate(F.base64("value"), "\r\n", "").alias("data")),
+        "message_id": F.lit(None).cast("string"),
+        "body": F.lit(None).cast("string"),
+    }
+    wanted = StructType.fromDDL(SCHEMAS[name]).names
+    if not columns.keys() >= set(wanted):
+        raise ValueError(f"{name} can't be read from a topic")
+    return records.select(*(columns[column].alias(column) for column in wanted))
 
 
 def _as_pattern(path: str) -> str:

@@ -69,7 +69,8 @@ def read_csv_records(
 def _files_with_open_quotes(spark: SparkSession, path: str) -> list[str]:
     # A subset of the listing that Spark already holds in order to plan the scan.
     lines = spark.read.text(path, recursiveFileLookup=True)
-    files = lines.where(csv_fields(F.col("value")).isNull()).select("_metadata.file_path")
+    quoted = lines.where(F.col("value").contains('"'))
+    files = quoted.where(csv_fields(F.col("value")).isNull()).select("_metadata.file_path")
     return [row.file_path for row in files.distinct().collect()]
 
 

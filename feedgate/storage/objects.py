@@ -9,7 +9,8 @@ import posixpath
 import sys
 import uuid
 from collections.abc import Iterator
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache, partial
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,8 +24,9 @@ from feedgate.storage.paths import qualified
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LISTING = "key string, is_file boolean, size_bytes bigint, modified_at timestamp"
-_BYTES_PER_BATCH = 32 * 1024 * 1024
-_STORES_WITH_ATOMIC_PUT = ("s3", "gcs", "abfs")
+# On these a put is atomic but slow to answer, so each task keeps several requests in flight.
+_OBJECT_STORES = ("s3", "gcs", "abfs")
+_REQUESTS_PER_TASK = 16
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -38,8 +40,7 @@ def list_objects(spark: SparkSession, root: str, depth: int) -> DataFrame:
     top = spark.range(1, numPartitions=1).select(F.lit("").alias("key"))
     entries = top.withColumn("is_file", F.lit(False)).mapInArrow(expand, _LISTING)
     for _ in range(depth):
-        shared_out = entries.repartition(spark.sparkContext.defaultParallelism, "key")
-        entries = shared_out.mapInArrow(expand, _LISTING)
+        entries = _shared_out(entries).mapInArrow(expand, _LISTING)
     return entries.where("is_file").drop("is_file")
 
 
@@ -47,18 +48,25 @@ def read_objects(keys: DataFrame, root: str) -> DataFrame:
     """Add the `content` of each row's file, null if there is no such file."""
     spark = keys.sparkSession
     schema = keys.withColumn("content", F.lit(None).cast("binary")).schema
-    shared_out = keys.repartition(spark.sparkContext.defaultParallelism, "key")
-    return shared_out.mapInArrow(partial(_read_files, qualified(spark, root)), schema)
+    return _shared_out(keys).mapInArrow(partial(_read_files, qualified(spark, root)), schema)
 
 
 def write_objects(objects: DataFrame, root: str) -> None:
-    """Write each row's `content` to its `key`.
+    """Write each row's `content` to each of its `keys`.
 
     Files appear whole, and a retried task writes the same bytes again, so losing one is harmless.
     """
     write = partial(_write_files, qualified(objects.sparkSession, root))
-    written = objects.select("key", "content").mapInArrow(write, "key string")
-    written.write.format("noop").mode("append").save()
+    shared_out = _shared_out(objects.select("keys", "content"), by="keys")
+    copies = shared_out.select(F.explode("keys").alias("key"), "content")
+    copies.mapInArrow(write, "key string").write.format("noop").mode("append").save()
+
+
+def _shared_out(rows: DataFrame, by: str = "key") -> DataFrame:
+    # The cost lies in the number of requests, so Spark must not merge partitions by their bytes.
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), by)
 
 
 def _open_store(root: str) -> tuple[fs.FileSystem, str]:
@@ -102,15 +110,13 @@ def _children(filesystem: fs.FileSystem, base: str, folder: str) -> list[dict]:
 
 def _read_files(root: str, batches: Batches) -> Batches:
     filesystem, base = _open_store(root)
-    for batch in batches:
-        contents, held_bytes = [], 0
-        for done, key in enumerate(batch["key"].to_pylist(), start=1):
-            contents.append(_read_file(filesystem, _path_below(base, key)))
-            held_bytes += len(contents[-1] or b"")
-            if held_bytes >= _BYTES_PER_BATCH or done == batch.num_rows:
-                rows = batch.slice(done - len(contents), len(contents))
+    with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _REQUESTS_PER_TASK):
+                rows = batch.slice(start, _REQUESTS_PER_TASK)
+                files = [_path_below(base, key) for key in rows["key"].to_pylist()]
+                contents = list(pool.map(partial(_read_file, filesystem), files))
                 yield rows.append_column("content", pa.array(contents, pa.binary()))
-                contents, held_bytes = [], 0
 
 
 def _read_file(filesystem: fs.FileSystem, path: str) -> bytes | None:
@@ -123,19 +129,23 @@ def _read_file(filesystem: fs.FileSystem, path: str) -> bytes | None:
 
 def _write_files(root: str, batches: Batches) -> Batches:
     filesystem, base = _open_store(root)
-    for batch in batches:
-        for key, content in zip(batch["key"].to_pylist(), batch["content"], strict=True):
-            _write_file(filesystem, _path_below(base, key), content.as_py())
-        yield batch.select(["key"])
+    make_folder = lru_cache(filesystem.create_dir)
 
+    def put(path: str, content: bytes) -> None:
+        with filesystem.open_output_stream(path, compression=None) as stream:
+            stream.write(content)
 
-def _write_file(filesystem: fs.FileSystem, path: str, content: bytes) -> None:
-    draft = path
-    if filesystem.type_name not in _STORES_WITH_ATOMIC_PUT:
-        folder = posixpath.dirname(path)
-        filesystem.create_dir(folder)
-        draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-    with filesystem.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
-    if draft != path:
-        filesystem.move(draft, path)
+    for batch in batches:
+        files = [_path_below(base, key) for key in batch["key"].to_pylist()]
+        contents = batch["content"].to_pylist()
+        if filesystem.type_name in _OBJECT_STORES:
+            with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
+                list(pool.map(put, files, contents))
+        else:
+            draft_name = f".draft-{uuid.uuid4().hex}"
+            for path, content in zip(files, contents, strict=True):
+                folder = posixpath.dirname(path)
+                make_folder(folder)
+                put(f"{folder}/{draft_name}", content)
+                filesystem.move(f"{folder}/{draft_name}", path)
+        yield batch.select(["key"])

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from feedgate.operators.dedupe import first_per_key
 from feedgate.operators.joins import lookup
+from feedgate.operators.layout import cluster_for_write
 from feedgate.runs import unique_name
 from feedgate.storage import paths
 
@@ -35,9 +36,23 @@ class _Manifest:
     folders: list[str] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
+    @property
+    def commits(self) -> set[str]:
+        return {folder.split("/")[0] for folder in self.folders}
+
 
 class Table:
-    """Rows stored below `path`, optionally partitioned by one date column."""
+    """Rows stored below `path`, optionally partitioned by one date column.
+
+    Once the rows lie in `max_commits` commits, the smaller half of those is folded into one. A
+    stream can therefore append for ever without piling up files or rewriting the large old ones.
+    """
+
+    max_commits = 64
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
@@ -62,10 +77,11 @@ class Table:
         manifest = self._current()
         if manifest.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        return self._scan(manifest.folders, StructType.fromJson(manifest.schema))
+        return self._scan(manifest.folders, manifest.columns)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add rows and return a scan of what was added."""
+        self._fold_small_commits()
         current = self._current()
         return self._commit(current, current.folders, rows, batch)
 
@@ -87,19 +103,37 @@ class Table:
         The scope is a condition, or a DataFrame of distinct keys. Only folders that hold rows in
         the scope are rewritten.
         """
+        self._fold_small_commits()
         current = self._current()
         touched = self._folders_holding(current, scope)
         if touched:
-            stored = self._scan(sorted(touched), StructType.fromJson(current.schema))
+            stored = self._scan(sorted(touched), current.columns)
             rows = rows.unionByName(_outside(stored, scope))
         kept = [folder for folder in current.folders if folder not in touched]
         self._commit(current, kept, rows, batch)
 
+    def _fold_small_commits(self) -> None:
+        current = self._current()
+        if len(current.commits) < self.max_commits:
+            return
+        by_size = sorted(
+            current.commits,
+            key=lambda name: paths.size_in_bytes(self.spark, paths.child(self.path, name)),
+        )
+        smaller = tuple(by_size[: len(by_size) // 2 + 1])
+        folded = [folder for folder in current.folders if folder.startswith(smaller)]
+        kept = [folder for folder in current.folders if not folder.startswith(smaller)]
+        self._commit(current, kept, self._condense(self._scan(folded, current.columns)), None)
+
+    def _condense(self, rows: DataFrame) -> DataFrame:
+        """The rows that are still worth keeping out of those of several commits."""
+        return rows
+
     def _folders_holding(self, manifest: _Manifest, scope: Column | DataFrame) -> set[str]:
         if not manifest.folders:
             return set()
         folder = F.regexp_extract("_metadata.file_path", r".*/(commit=.*)/[^/]*\z", 1)
-        stored = self._scan(manifest.folders, StructType.fromJson(manifest.schema))
+        stored = self._scan(manifest.folders, manifest.columns)
         matches = _inside(stored.withColumn("_folder", folder), scope)
         return {row[0] for row in matches.select("_folder").distinct().collect()}
 
@@ -109,7 +143,7 @@ class Table:
         if batch and batch.number <= current.last_batches.get(batch.writer, -1):
             return self._scan([], rows.schema)
         if kept:
-            _require_same_columns(StructType.fromJson(current.schema), rows.schema, self.path)
+            _require_same_columns(current.columns, rows.schema, self.path)
         added = self._write(rows)
         batches = {**current.last_batches, **({batch.writer: batch.number} if batch else {})}
         manifest = _Manifest(current.version + 1, rows.schema.jsonValue(), kept + added, batches)
@@ -124,9 +158,8 @@ class Table:
         if not self.partition_by:
             rows.write.parquet(target)
             return [name]
-        # Rebalancing gives a small day one file and splits a hot day over many tasks.
-        balanced = rows.hint("rebalance", self.partition_by)
-        balanced.write.partitionBy(self.partition_by).parquet(target)
+        clustered = cluster_for_write(rows, self.partition_by)
+        clustered.write.partitionBy(self.partition_by).parquet(target)
         days = paths.child_names(self.spark, target)
         return [f"{name}/{day}" for day in days if day.startswith(f"{self.partition_by}=")]
 
@@ -159,7 +192,7 @@ class KeyedTable(Table):
 
     The winner doesn't depend on when a row came, so late, repeated and replayed input is safe.
     An upsert writes only its own rows and readers pick the winners, which keeps a small batch
-    cheap however large the table is. After `max_commits` upserts the table is folded into one.
+    cheap however large the table is.
     """
 
     def __init__(
@@ -168,32 +201,26 @@ class KeyedTable(Table):
         path: str,
         keys: Sequence[str],
         precedence: Sequence[Column | str] = (),
-        partition_by: str | None = None,
-        max_commits: int = 64,
     ):
-        super().__init__(spark, path, partition_by)
+        super().__init__(spark, path)
         self.keys = list(keys)
         self.precedence = list(precedence or keys)
-        self.max_commits = max_commits
 
     def read(self) -> DataFrame:
         """The current row of every key. Filters on key columns reach the files."""
-        return self._winners(super().read()) if self._commit_count() > 1 else super().read()
+        stored = super().read()
+        return self._condense(stored) if len(self._known.commits) > 1 else stored
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, compact: bool = False) -> None:
         """Merge rows in. With `compact`, leave the table as plain files of one row per key."""
-        commits = self._commit_count()
-        if commits and (compact or commits >= self.max_commits):
-            self.replace(self._winners(super().read().unionByName(rows)), batch)
+        if compact and self.exists():
+            self.replace(self._condense(super().read().unionByName(rows)), batch)
         else:
-            self.append(self._winners(rows), batch)
+            self.append(self._condense(rows), batch)
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
+    def _condense(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, self.precedence)
 
-    def _commit_count(self) -> int:
-        return len({folder.split("/")[0] for folder in self._current().folders})
-
 
 def _inside(rows: DataFrame, scope: Column | DataFrame) -> DataFrame:
     if isinstance(scope, DataFrame):

@@ -18,7 +18,7 @@ from feedgate.streaming.runner import Stream
 def stream_record_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each record is stored or quarantined, and why."""
     receipts = Receipts(spark, scratch_dir(spark, "receipts"))
-    routing.route(_envelopes(spark, data_dir), [receipts]).awaitTermination()
+    routing.route(_envelopes(spark, data_dir), receipts).awaitTermination()
     return receipts.read().drop("message_id")
 
 
@@ -32,7 +32,7 @@ def stream_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bad record with its error, original payload and expiry."""
     quarantine = Quarantine(spark, scratch_dir(spark, "quarantine"))
-    routing.route(_envelopes(spark, data_dir), [quarantine]).awaitTermination()
+    routing.route(_envelopes(spark, data_dir), quarantine).awaitTermination()
     columns = ("record_seq", "error", "record_id", "raw_payload", "expires_at")
     return quarantine.entries().select(*columns)
 

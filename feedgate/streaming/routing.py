@@ -16,9 +16,9 @@ from feedgate.storage.scratch import scratch_dir
 from feedgate.storage.tables import Batch
 from feedgate.streaming.envelopes import is_from, judge_envelopes
 from feedgate.streaming.outputs import Alerts, EventStore, Output, Quarantine, Receipts, RetryList
-from feedgate.streaming.runner import Stream, cached, stop_between_batches
+from feedgate.streaming.runner import Handler, Stream, cached, in_portions, stop_between_batches
 
-WORKER_BATCH_LIMIT = 1000
+WORKER_MAX_RECORDS = 100_000_000
 
 
 @dataclass(frozen=True)
@@ -40,53 +40,63 @@ class Destinations:
         return cls.at(spark, *(child(root, name) for name in ("events", "quarantine", "alerts")))
 
     def tables(self) -> list[Output]:
-        """All three, for `route`."""
+        """All three tables."""
         return [self.store, self.quarantine, self.alerts]
 
 
-def route(
-    stream: Stream,
+def router(
     outputs: Sequence[Output],
     receipts: Receipts | None = None,
     input_mode: str | None = None,
     normalise: bool = True,
-) -> StreamingQuery:
-    """Judge each batch once and write it to all outputs, then to `receipts`.
+) -> Handler:
+    """A handler that judges each batch once and writes it to all outputs, then to `receipts`.
 
     A record's receipt therefore means that its output is safely stored. `input_mode` restricts
-    the job to the envelopes of the `stream` or the `queue`.
+    the handler to the envelopes of the `stream` or the `queue`.
     """
     is_wanted = F.lit(True) if input_mode is None else is_from(input_mode)
 
     def handle(envelopes: DataFrame, batch: Batch) -> None:
         with cached(judge_envelopes(envelopes.where(is_wanted), normalise)) as judged:
-            side_by_side(stream.spark, *(partial(out.write, judged, batch) for out in outputs))
+            writes = (partial(output.write, judged, batch) for output in outputs)
+            side_by_side(envelopes.sparkSession, *writes)
             if receipts:
                 receipts.write(judged, batch)
 
-    return stream.consume("stream_records", handle)
+    return handle
+
+
+def route(stream: Stream, *outputs: Output) -> StreamingQuery:
+    """Consume stream and queue envelopes alike into any choice of outputs."""
+    return stream.consume("stream_records", router(outputs))
 
 
 def start_event_handler(
     stream: Stream, destinations: Destinations, retries: RetryList | None = None
 ) -> StreamingQuery:
-    """Consume stream and queue envelopes alike; list unexpected failures in `retries` if given."""
-    return route(stream, destinations.tables() + ([retries] if retries else []))
+    """Store, quarantine and alert; also list unexpected failures in `retries` if it is given."""
+    return route(stream, *destinations.tables(), *([retries] if retries else []))
 
 
 def start_worker(
-    stream: Stream, destinations: Destinations, receipts: Receipts, input_mode: str
+    stream: Stream,
+    destinations: Destinations,
+    receipts: Receipts,
+    input_mode: str,
+    max_records: int = WORKER_MAX_RECORDS,
 ) -> StreamingQuery:
-    """Drain the `queue` or the `stream` in limited batches, acknowledging after the writes."""
-    limited = replace(stream, batch_limit=stream.batch_limit or WORKER_BATCH_LIMIT)
-    return route(limited, destinations.tables(), receipts, input_mode)
+    """Drain the `queue` or the `stream`, `max_records` at a time, acknowledging after the writes."""
+    handle = router(destinations.tables(), receipts, input_mode)
+    return stream.consume("stream_records", in_portions(handle, max_records, "record_seq"))
 
 
 def start_shard_processor(
     stream: Stream, destinations: Destinations, receipts: Receipts
 ) -> StreamingQuery:
     """Consume all shards and store each payload exactly as it was received."""
-    return route(stream, destinations.tables(), receipts, input_mode="stream", normalise=False)
+    handle = router(destinations.tables(), receipts, input_mode="stream", normalise=False)
+    return stream.consume("stream_records", handle)
 
 
 def rehearse_recovery(stream: Stream, destinations: Destinations) -> DataFrame:

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedgate.operators.joins import lookup
-from feedgate.operators.layout import spread
+from feedgate.operators.layout import spread_batch
+from feedgate.operators.ordered import with_row_number
 from feedgate.sources.streams import read_stream
 from feedgate.storage.paths import child, read_text
 from feedgate.storage.tables import Batch, Table
 
+Handler = Callable[[DataFrame, Batch], None]
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -41,11 +44,11 @@ class Stream:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def consume(self, name: str, handle: Callable[[DataFrame, Batch], None]) -> StreamingQuery:
+    def consume(self, name: str, handle: Handler) -> StreamingQuery:
         """Call `handle` with each batch of the input `name`; progress is saved when it returns."""
 
         def on_batch(rows: DataFrame, number: int) -> None:
-            handle(spread(rows), self.batch(number))
+            handle(spread_batch(rows), self.batch(number))
 
         return self.start(self.read(name).writeStream.foreachBatch(on_batch))
 
@@ -65,6 +68,26 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def in_portions(handle: Handler, max_records: int, position: str) -> Handler:
+    """A handler that passes `handle` at most `max_records` rows at a time, in stream order.
+
+    A file source can limit a batch only by whole files, whatever their size.
+    """
+
+    def handle_portions(rows: DataFrame, batch: Batch) -> None:
+        size = rows.count()
+        if size <= max_records:
+            handle(rows, batch)
+            return
+        with cached(with_row_number(rows, [], [position], "_number")) as numbered:
+            for first in range(1, size + 1, max_records):
+                portion = numbered.where(F.col("_number").between(first, first + max_records - 1))
+                writer = f"{batch.writer}/{first}+{max_records}"
+                handle(portion.drop("_number"), Batch(writer, batch.number))
+
+    return handle_portions
+
+
 def stop_between_batches(query: StreamingQuery) -> None:
     """Let a paced query finish its current batch and save its progress, then stop it."""
     while not query.awaitTermination(0.05):
