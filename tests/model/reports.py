@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 
 from tests.model.formats import cents, grouped, percent, seconds, total
 from tests.model.verdicts import accepted, customers, events, everything, position, rejected
-from tests.support import NOT_NULL, about
+from tests.support import NOT_NULL, Satisfies, about
 
 
 def by_delivery(tables):
@@ -238,3 +238,12 @@ def partner_event_stream_gate(tables):
         good = sum(firsts[row.key] is row for row in accepted(lines))
         foreign = sum(first.delivery_id != delivery for first in repeats)
         yield delivery, len(lines), good, len(lines) - good, len(repeats), foreign
+
+
+def delivery_volume_baseline(tables):
+    """The rows that must be there. How good the predictions are is tested on its own."""
+    sizes = Counter(row.delivery_id for row in tables.partner_events)
+    prediction = Satisfies(lambda lines: 0 <= lines < float("inf"), "a finite size")
+    for row in tables.partner_deliveries:
+        if row.arrived_at and row.due_at >= datetime(2025, 5, 1, tzinfo=UTC):
+            yield row.delivery_id, row.partner_id, sizes[row.delivery_id], prediction, NOT_NULL

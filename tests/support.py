@@ -1,11 +1,21 @@
 """Helpers for reading tables into Python and comparing results row by row."""
 
+import json
 from collections import Counter
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from pathlib import Path
 from types import SimpleNamespace
 from typing import Any
+from unittest.mock import patch
 
+import duckdb
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
+import pytest
+
+from feedgate.storage import paths
 
 
 class Tables:
@@ -21,8 +31,22 @@ class Tables:
         setattr(self, name, rows)
         return rows
 
+    def path(self, name):
+        return f"{self.folder}/{name}.parquet"
+
     def arrow(self, name):
-        return pq.read_table(f"{self.folder}/{name}.parquet")
+        return pq.read_table(self.path(name))
+
+    def run_sql(self, sql):
+        """The rows of a DuckDB query over the tables, with its timestamps read as UTC."""
+        with duckdb.connect() as connection:
+            for table in Path(self.folder).glob("*.parquet"):
+                connection.register(table.stem, ds.dataset(table))
+            rows = connection.sql(sql).fetchall()
+        return [
+            [value.replace(tzinfo=UTC) if isinstance(value, datetime) else value for value in row]
+            for row in rows
+        ]
 
 
 @dataclass(frozen=True, eq=False)
@@ -69,6 +93,39 @@ def assert_rows(frame, expected):
                 raise AssertionError(f"{frame.columns[at]} is {value!r}, wanted {wish}")
 
 
+def json_lines(folder):
+    """The documents in all part files below a folder."""
+    texts = (part.read_text(encoding="utf-8") for part in sorted(Path(folder).rglob("part-*")))
+    return [json.loads(line) for text in texts for line in text.split("\n") if line]
+
+
+def file_states(folder):
+    """The content and modification time of every file below a folder."""
+    files = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {path: (path.read_bytes(), path.stat().st_mtime_ns) for path in files}
+
+
+def final_plan(frame):
+    """The physical plan as it was executed, after adaptive changes."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def crash_before_commit(table_folder):
+    """Expect the enclosed job to die after writing data to a table, before that data is visible."""
+    create_text = paths.create_text
+
+    def commit(spark, location, text):
+        if f"/{table_folder}/" in location:
+            raise OSError("simulated crash")
+        create_text(spark, location, text)
+
+    with patch.object(paths, "create_text", commit):
+        with pytest.raises(Exception, match="simulated crash"):
+            yield
+
+
 def _frozen(value):
     if isinstance(value, dict):
         return _frozen(list(value.values()))
