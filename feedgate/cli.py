@@ -2,7 +2,9 @@
 
 import argparse
 import inspect
+import signal
 from collections.abc import Callable, Sequence
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +23,7 @@ from feedgate.streaming import routing
 from feedgate.streaming.outputs import Receipts, RetryList
 from feedgate.streaming.realtime import CONSOLE, start_normaliser
 from feedgate.streaming.replication import TopicReplica, follow_change_files
-from feedgate.streaming.runner import Stream
+from feedgate.streaming.runner import Stream, stop_between_batches
 
 
 def evaluate(spark: SparkSession, customers: str, events: str, output: str) -> DataFrame:
@@ -115,11 +117,23 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(f"feedgate {job.__name__}")
     if job in STREAM_JOBS:
         stream = Stream(spark, **{name: options.pop(name) for name in STREAM_OPTIONS})
-        job(stream, **options).awaitTermination()
+        _run_until_terminated(job(stream, **options))
     else:
         job(spark, **options).show(truncate=False)
 
 
+def _run_until_terminated(query: StreamingQuery) -> None:
+    """Wait for the query; on SIGTERM, let it finish its batch first."""
+    shutdown = Event()
+    previous = signal.signal(signal.SIGTERM, lambda *_: shutdown.set())
+    try:
+        while not query.awaitTermination(1):
+            if shutdown.is_set():
+                stop_between_batches(query)
+    finally:
+        signal.signal(signal.SIGTERM, previous)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedgate", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")

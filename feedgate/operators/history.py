@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgate.operators.joins import lookup
-from feedgate.operators.ordered import SLICE, join_slice_facts, with_previous
+from feedgate.operators.ordered import Slices
 
 
 def versions(
@@ -20,32 +20,21 @@ def versions(
     """
     alive, time = ~F.col("is_deleted"), F.col(order[0])
     state = F.struct(alive.alias("alive"), F.when(alive, F.struct(*tracked)).alias("tracked"))
-    states = changes.select(*keys, *order, state.alias("state"))
-    turns = with_previous(states, keys, order, "state", "before").where(
-        ~F.col("state").eqNullSafe(F.col("before"))
-    )
-
-    slices = Window.partitionBy(*keys).orderBy(SLICE)
-    earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
-    across_cuts = (
-        turns.groupBy(*keys, SLICE)
-        .agg(F.count_if("state.alive").alias("opened"), F.min(time).alias("first_turn"))
-        .select(
-            *keys,
-            SLICE,
-            F.sum("opened").over(earlier_slices).alias("opened_earlier"),
-            F.lead("first_turn").over(slices).alias("next_turn"),
-        )
-        .dropna(how="all", subset=["opened_earlier", "next_turn"])
-    )
+    slices = Slices(changes.select(*keys, *order, state.alias("state")), keys, order)
+    is_turn = ~F.col("state").eqNullSafe(F.col("before"))
+    turns = slices.with_previous("state", "before").where(is_turn)
 
-    within_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    opened_here = F.count_if("state.alive").over(within_slice)
-    periods = join_slice_facts(turns, across_cuts, keys).withColumns(
+    opened = F.count_if("state.alive")
+    periods = slices.carry(
+        turns,
+        slices.summarise_ends(turns, opened.alias("opened"), F.min(time).alias("first_turn")),
+        opened_earlier=F.sum("opened").over(slices.earlier),
+        next_turn=F.lead("first_turn").over(slices.across),
+    ).withColumns(
         {
-            "version": F.coalesce("opened_earlier", F.lit(0)) + opened_here,
+            "version": F.coalesce("opened_earlier", F.lit(0)) + opened.over(slices.within),
             "valid_from": time,
-            "valid_to": F.coalesce(F.lead(time).over(within_slice), F.col("next_turn")),
+            "valid_to": F.coalesce(F.lead(time).over(slices.within), F.col("next_turn")),
         }
     )
     return periods.where("state.alive").select(

@@ -1,12 +1,12 @@
 """Row numbers and neighbours within a key, without a window over the whole key.
 
 A window sends all rows of a key to one task. Here the sorted rows are cut into slices of similar
-size, the work is done per slice, and one summary row per slice carries state over the cuts.
+size, the work is done per slice, and a few summary rows carry state over the cuts.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgate.storage.scratch import materialize
@@ -14,57 +14,54 @@ from feedgate.storage.scratch import materialize
 SLICE = "_slice"
 
 
-def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add a slice number that never decreases along keys and order; a hot key spans many slices.
+class Slices:
+    """Rows with a slice number that never decreases along their non-null keys and their order.
 
-    The cuts come from a sample, so the result is written down to keep them fixed on a retry.
+    A hot key spans many slices. The cuts come from a sample, so the rows are written down to keep
+    them fixed. Only the first and last key of a slice can go on in another one, so facts about the
+    cuts have at most two rows per shuffle partition. That bound makes it safe to broadcast them.
     """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
-    return materialize(ranged, "slices")
 
-
-def join_slice_facts(sliced: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join facts about the keys that a cut runs through.
-
-    A slice has two ends, so there are at most two such rows per shuffle partition whatever the
-    size of the data. That bound is what makes the broadcast safe.
-    """
-    return sliced.join(F.broadcast(facts), [*keys, SLICE], "left")
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        ranged = rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
+        self.rows = materialize(ranged, "slices")
+        self.keys, self.order = list(keys), list(order)
+        self.within = Window.partitionBy(*keys, SLICE).orderBy(*order)
+        self.across = Window.partitionBy(*keys).orderBy(SLICE)
+        self.earlier = self.across.rowsBetween(Window.unboundedPreceding, -1)
+
+    def summarise_ends(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """Aggregate sliced rows per key and slice, for the keys at either end of their slice."""
+        place = F.struct(*self.keys, SLICE)
+        ends = self.rows.groupBy(SLICE).agg(F.array(F.min(place), F.max(place)).alias("ends"))
+        places = F.broadcast(ends.select(F.inline("ends")))
+        at_ends = rows.join(places, places.columns, "left_semi")
+        return at_ends.groupBy(*places.columns).agg(*aggregates)
+
+    def carry(self, rows: DataFrame, summaries: DataFrame, **facts: Column) -> DataFrame:
+        """Add facts computed over `summarise_ends` to sliced rows; null for the other keys."""
+        named = (fact.alias(name) for name, fact in facts.items())
+        carried = summaries.select(*self.keys, SLICE, *named)
+        return rows.join(F.broadcast(carried), [*self.keys, SLICE], "left")
+
+    def with_previous(self, value: str, name: str) -> DataFrame:
+        """The sliced rows with the `value` of the row before in the key, null for its first row.
+
+        The value itself must not be null; wrap it in a struct if it can be.
+        """
+        last_value = F.max_by(value, F.struct(*self.order)).alias("_last")
+        summaries = self.summarise_ends(self.rows, last_value)
+        rows = self.carry(self.rows, summaries, _carried=F.lag("_last").over(self.across))
+        previous = F.coalesce(F.lag(value).over(self.within), F.col("_carried"))
+        return rows.select(*self.rows.columns, previous.alias(name))
 
 
 def with_row_number(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
     """Number the rows of each non-null key from 1. Only identical rows may tie in the order."""
-    sliced = in_slices(rows, keys, order)
-    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy(*keys, SLICE)
-        .count()
-        .select(*keys, SLICE, F.sum("count").over(earlier).alias("_offset"))
-        .where(F.col("_offset").isNotNull())
-    )
-    within_slice = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*order))
-    number = F.coalesce("_offset", F.lit(0)) + within_slice
-    return join_slice_facts(sliced, offsets, keys).select(*rows.columns, number.alias(name))
-
-
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
-) -> DataFrame:
-    """Add the `value` of the row before within each non-null key, null for a key's first row.
-
-    The value itself must not be null; wrap it in a struct if it can be. The slice column of
-    `in_slices` stays in the result for callers that go on working per slice.
-    """
-    sliced = in_slices(rows, keys, order)
-    slice_before = F.lag("_last").over(Window.partitionBy(*keys).orderBy(SLICE))
-    carried = (
-        sliced.groupBy(*keys, SLICE)
-        .agg(F.max_by(value, F.struct(*order)).alias("_last"))
-        .select(*keys, SLICE, slice_before.alias("_carried"))
-        .where(F.col("_carried").isNotNull())
-    )
-    row_before = F.lag(value).over(Window.partitionBy(*keys, SLICE).orderBy(*order))
-    previous = F.coalesce(row_before, F.col("_carried"))
-    return join_slice_facts(sliced, carried, keys).select(*sliced.columns, previous.alias(name))
+    slices = Slices(rows, keys, order)
+    sizes = slices.summarise_ends(slices.rows, F.count("*").alias("_size"))
+    shifted = slices.carry(slices.rows, sizes, _offset=F.sum("_size").over(slices.earlier))
+    number = F.coalesce("_offset", F.lit(0)) + F.row_number().over(slices.within)
+    return shifted.select(*rows.columns, number.alias(name))

@@ -22,6 +22,7 @@ _LAST_CHECK = {
     "delivery_not_complete": "marker",
     "checksum_file_missing": "checksum_file",
     "invalid_checksum_file": "checksum_file",
+    "file_too_large": "checksum",
     "checksum_mismatch": "checksum",
     "schema_validation_failed": "content",
     "all_checks_passed": "content",
@@ -50,9 +51,9 @@ def decide(objects: DataFrame, schema: FileSchema) -> DataFrame:
     """
     described = _describe(objects)
     facts = described.drop("content").columns
-    errors = F.when(F.col("size_bytes").isNotNull(), F.size(record_errors(schema)))
-    findings = computed_once(split_records(described, schema).withColumn("errors", errors), "errors")
-    findings = findings.where((F.col("record_number") == 1) | (F.col("errors") > 0))
+    errors = F.when(_was_read(), F.size(record_errors(schema)))
+    checked = computed_once(split_records(described, schema).withColumn("errors", errors), "errors")
+    findings = checked.where((F.col("record_number") == 1) | (F.col("errors") > 0))
     deliveries = _gather(findings.select(*facts, "errors"), F.sum("errors").alias("error_count"))
 
     failure = first_failure(
@@ -61,6 +62,7 @@ def decide(objects: DataFrame, schema: FileSchema) -> DataFrame:
             "delivery_not_complete": F.col("marker_at").isNotNull(),
             "checksum_file_missing": F.col("checksum_at").isNotNull(),
             "invalid_checksum_file": F.col("declared_sha256").isNotNull(),
+            "file_too_large": _was_read(),
             "checksum_mismatch": F.col("declared_sha256") == F.col("calculated_sha256"),
             "schema_validation_failed": F.col("error_count") == 0,
         }
@@ -68,7 +70,7 @@ def decide(objects: DataFrame, schema: FileSchema) -> DataFrame:
     reason = F.col("reason")
     status = (
         F.when(reason == "all_checks_passed", "validated")
-        .when(reason == "delivery_not_complete", "deferred")
+        .when(reason.isin("delivery_not_complete", "file_too_large"), "deferred")
         .otherwise("quarantined")
     )
     counted = F.when(reason == "schema_validation_failed", F.col("error_count")).otherwise(0)
@@ -84,9 +86,8 @@ def classify(
     Both are null for a file that doesn't count as received because its name or sidecars are
     wrong. A file that `recorded` entries of earlier runs call new stays the first of its name.
     """
-    is_received = (
-        schema.allows_name() & F.col("marker_at").isNotNull() & F.col("declared_sha256").isNotNull()
-    )
+    has_sidecars = F.col("marker_at").isNotNull() & F.col("declared_sha256").isNotNull()
+    is_received = schema.allows_name() & has_sidecars & _was_read()
     claim = [*PARTNER_FILE, "ready_at", "upload_id", "declared_sha256"]
     claims = deliveries.where(is_received).select(*claim, F.lit(False).alias("is_recorded"))
     if recorded is not None:
@@ -125,6 +126,10 @@ def outcomes(objects: DataFrame, schema: FileSchema, recorded: DataFrame | None
     )
 
 
+def _was_read() -> Column:
+    return F.col("size_bytes").isNotNull()
+
+
 def _describe(objects: DataFrame) -> DataFrame:
     """Each object's contribution to the row of its data file."""
     name, content = F.col("object_name"), F.col("content")
@@ -150,9 +155,10 @@ def _describe(objects: DataFrame) -> DataFrame:
 def _gather(described: DataFrame, *aggregates: Column) -> DataFrame:
     facts = described.drop("upload_id", "object_name", "content", "errors").columns
     is_complete = F.col("checksum_at").isNotNull() & F.col("marker_at").isNotNull()
+    last_arrival = F.greatest("arrived_at", "checksum_at", "marker_at")
     return (
         described.groupBy("upload_id", "object_name")
         .agg(*(F.max(fact).alias(fact) for fact in facts), *aggregates)
         .where(F.col("arrived_at").isNotNull())
-        .withColumn("ready_at", F.when(is_complete, F.greatest("arrived_at", "checksum_at", "marker_at")))
+        .withColumn("ready_at", F.when(is_complete, last_arrival))
     )

@@ -1,21 +1,26 @@
 """Evaluate deliveries end to end and recommend whether to onboard them."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedgate.functions.checks import has_code
 from feedgate.functions.numbers import percent
 from feedgate.operators.unions import union_all
 from feedgate.plans.partner.customers import customer_json, judge_customers
 from feedgate.plans.partner.events import event_json, judge_events
 from feedgate.plans.partner.profiles import profile_customer_columns, profile_event_members
-from feedgate.plans.partner.summaries import both_datasets, summarise_reasons
+from feedgate.plans.partner.summaries import CUSTOMER_CODES, EVENT_CODES, both_datasets
 from feedgate.runs import side_by_side
 from feedgate.sources.feeds import read_partner_customers, read_partner_events
 from feedgate.storage.paths import child
 from feedgate.storage.scratch import materialize
 
+# A feed that puts data into member names would make a document without bound. The report repeats
+# this many columns of a delivery at most; `profiles` always has all of them.
+MAX_REPORT_COLUMNS = 1000
 RECORD_FILE_SCHEMA = (
     "delivery_id bigint, line_number bigint, error_codes array<string>, record variant, "
     "outcome string"
@@ -27,7 +32,8 @@ class EvaluationFiles:
     """The JSON Lines output of an evaluation.
 
     `DATASET/outcome=accepted` and `DATASET/outcome=rejected` hold one line per record, with its
-    delivery, line number, codes and normalised content. `report` holds one line per delivery.
+    delivery, line number, codes and normalised content. `profiles` holds one line per delivery and
+    column, and `report` one document per delivery.
     """
 
     spark: SparkSession
@@ -47,6 +53,12 @@ class EvaluationFiles:
         records = self.spark.read.schema(RECORD_FILE_SCHEMA).json(child(self.root, dataset))
         return records.withColumn("accepted", F.col("outcome") == "accepted").drop("outcome")
 
+    def write_profiles(self, profiles: DataFrame) -> DataFrame:
+        """Write the column profiles and return a scan of them."""
+        path = child(self.root, "profiles")
+        profiles.write.mode("overwrite").json(path)
+        return self.spark.read.schema(profiles.schema).json(path)
+
     def write_report(self, report: DataFrame) -> None:
         """Write the report documents."""
         report.write.mode("overwrite").json(child(self.root, "report"))
@@ -60,52 +72,63 @@ def evaluate_deliveries(
     lines = read_partner_events(spark, events_path)
     files = EvaluationFiles(spark, output_dir)
 
-    customers, events, profiles = side_by_side(
-        spark,
-        lambda: materialize(judge_customers(records).drop("received"), "judged_customers"),
-        lambda: judge_events(lines, records, record=event_json()),
-        lambda: materialize(_profiles(records, lines), "profiles"),
-    )
-    verdicts = both_datasets(customers, events, "delivery_id", "error_codes")
-    assessment, reasons, *_ = side_by_side(
-        spark,
-        lambda: materialize(assess(records, lines, customers, events), "assessment"),
-        lambda: materialize(summarise_reasons(verdicts), "reasons"),
-        lambda: files.write_records("customers", customers.withColumn("record", customer_json())),
-        lambda: files.write_records("events", events),
+    def judge_and_write() -> DataFrame:
+        customers, events = side_by_side(
+            spark,
+            lambda: materialize(judge_customers(records).drop("received"), "judged_customers"),
+            lambda: judge_events(lines, records, record=event_json()),
+        )
+        written = customers.withColumn("record", customer_json())
+        assessment, *_ = side_by_side(
+            spark,
+            lambda: materialize(assess(records, lines, customers, events), "assessment"),
+            lambda: files.write_records("customers", written),
+            lambda: files.write_records("events", events),
+        )
+        return assessment
+
+    assessment, profiles = side_by_side(
+        spark, judge_and_write, lambda: files.write_profiles(_profiles(records, lines))
     )
-    files.write_report(_report(assessment, profiles, reasons))
-    return assessment
+    files.write_report(_report(assessment, profiles))
+    return assessment.drop("customer_reasons", "event_reasons")
 
 
 def assess(
     records: DataFrame, lines: DataFrame, customers: DataFrame, events: DataFrame
 ) -> DataFrame:
-    """Counts, coverage, balance and recommendation per delivery, from raw and judged rows.
+    """Counts, coverage, balance, recommendation and reasons per delivery.
 
-    Coverage counts every parsed event that names a customer, whether or not it is accepted.
+    The raw rows are counted apart from the judged ones. Coverage counts every parsed event that
+    names a customer, whether or not it is accepted.
     """
     accepted, is_known = F.col("accepted"), F.col("is_known_customer")
     tallies = union_all(
         [
             records.groupBy("delivery_id").agg(F.count("*").alias("customer_records")),
             lines.groupBy("delivery_id").agg(F.count("*").alias("event_lines")),
-            customers.groupBy("delivery_id").agg(
+            customers.groupBy("delivery_id", "error_codes").agg(
                 F.count_if(accepted).alias("accepted_customers"),
                 F.count_if(~accepted).alias("rejected_customers"),
             ),
-            events.groupBy("delivery_id").agg(
+            events.groupBy(
+                "delivery_id", "error_codes", F.when(is_known, F.col("customer_id")).alias("matched")
+            ).agg(
                 F.count_if("is_object").alias("parsed_events"),
                 F.count_if(accepted).alias("accepted_events"),
                 F.count_if(~accepted).alias("rejected_events"),
                 F.count("customer_id").alias("mentions"),
                 F.count_if(is_known).alias("matches"),
-                F.count_distinct(F.when(is_known, F.col("customer_id"))).alias("active"),
             ),
         ]
     )
-    total = {name: F.coalesce(F.sum(name), F.lit(0)) for name in tallies.columns[1:]}
-    totals = tallies.groupBy("delivery_id").agg(*(total[name].alias(name) for name in total))
+    counts = tallies.drop("delivery_id", "error_codes", "matched").columns
+    totals = tallies.groupBy("delivery_id").agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
+        F.count_distinct("matched").alias("active"),
+        _reason_counts(CUSTOMER_CODES, "rejected_customers").alias("customer_reasons"),
+        _reason_counts(EVENT_CODES, "rejected_events").alias("event_reasons"),
+    )
     rejected = F.col("rejected_customers") + F.col("rejected_events")
     return totals.select(
         "delivery_id",
@@ -121,6 +144,8 @@ def assess(
         percent(F.col("matches"), F.col("mentions")).alias("match_percent"),
         (_customers_balance() & _events_balance()).alias("balanced"),
         recommend(F.col("accepted_customers"), F.col("accepted_events"), rejected),
+        "customer_reasons",
+        "event_reasons",
     )
 
 
@@ -134,6 +159,13 @@ def recommend(accepted_customers: Column, accepted_events: Column, rejected: Col
     )
 
 
+def _reason_counts(codes: Iterable[str], size: str) -> Column:
+    """Aggregate: a map from each code that occurs to the total `size` of the rows that have it."""
+    names = sorted(codes)
+    counts = F.array(*(F.sum(F.when(has_code(code), F.col(size))) for code in names))
+    return F.map_filter(F.map_from_arrays(F.lit(names), counts), lambda _, count: count > 0)
+
+
 def _customers_balance() -> Column:
     return F.col("customer_records") == F.col("accepted_customers") + F.col("rejected_customers")
 
@@ -153,18 +185,21 @@ def _profiles(records: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _report(assessment: DataFrame, profiles: DataFrame, reasons: DataFrame) -> DataFrame:
-    details = (
-        union_all([profiles, reasons])
+def _report(assessment: DataFrame, profiles: DataFrame) -> DataFrame:
+    by_name = Window.partitionBy("delivery_id").orderBy("dataset", "column_name")
+    inlined = (
+        profiles.withColumn("rank", F.row_number().over(by_name))
+        .where(F.col("rank") <= MAX_REPORT_COLUMNS)
         .groupBy("delivery_id")
-        .agg(_details("customers").alias("of_customers"), _details("events").alias("of_events"))
+        .agg(_profile("customers").alias("of_customers"), _profile("events").alias("of_events"))
     )
-    return assessment.join(details, "delivery_id", "left").select(
+    return assessment.join(inlined, "delivery_id", "left").select(
         "delivery_id",
         F.struct(
             F.col("customer_records").alias("input_records"),
             F.col("accepted_customers").alias("accepted_records"),
             F.col("rejected_customers").alias("rejected_records"),
+            F.col("customer_reasons").alias("rejection_counts"),
             "of_customers.*",
         ).alias("customers"),
         F.struct(
@@ -172,6 +207,7 @@ def _report(assessment: DataFrame, profiles: DataFrame, reasons: DataFrame) -> D
             F.col("parsed_events").alias("parsed_records"),
             F.col("accepted_events").alias("accepted_records"),
             F.col("rejected_events").alias("rejected_records"),
+            F.col("event_reasons").alias("rejection_counts"),
             "of_events.*",
         ).alias("events"),
         F.struct(
@@ -188,18 +224,13 @@ def _report(assessment: DataFrame, profiles: DataFrame, reasons: DataFrame) -> D
     )
 
 
-def _details(dataset: str) -> Column:
-    """Aggregate: a dataset's part of the report, with one entry per reason code or column."""
-
-    def counts(name: str, count: str) -> Column:
-        belongs = (F.col("dataset") == dataset) & F.col(name).isNotNull()
-        entries = F.collect_list(F.when(belongs, F.struct(name, count)))
-        return F.map_from_entries(F.sort_array(entries))
-
-    null_counts = counts("column_name", "null_count")
+def _profile(dataset: str) -> Column:
+    """Aggregate: a dataset's column profiles in the layout of the report."""
+    entry = F.struct("column_name", "null_count", "distinct_count")
+    entries = F.sort_array(F.collect_list(F.when(F.col("dataset") == dataset, entry)))
+    names = entries["column_name"]
     return F.struct(
-        counts("rejection_reason", "rejection_count").alias("rejection_counts"),
-        F.map_keys(null_counts).alias("columns"),
-        null_counts.alias("null_counts"),
-        counts("column_name", "distinct_count").alias("distinct_counts"),
+        names.alias("columns"),
+        F.map_from_arrays(names, entries["null_count"]).alias("null_counts"),
+        F.map_from_arrays(names, entries["distinct_count"]).alias("distinct_counts"),
     )

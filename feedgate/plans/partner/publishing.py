@@ -13,7 +13,7 @@ from feedgate.functions.numbers import parse_decimal
 from feedgate.functions.times import parse_timestamp
 from feedgate.operators.dedupe import first_per_key
 from feedgate.operators.joins import lookup
-from feedgate.operators.ordered import with_previous
+from feedgate.operators.ordered import Slices
 from feedgate.operators.unions import union_all
 from feedgate.plans.partner.customers import accepted_customers, judge_customers
 from feedgate.plans.partner.events import accepted_events, judge_events
@@ -193,7 +193,8 @@ def _count_outcomes(target: Target, accepted: DataFrame) -> DataFrame:
     fits, is_new = F.col("fits"), F.col("before").isNull()
     is_same = F.col("before").eqNullSafe(F.col("content"))
     return (
-        with_previous(versions, [target.key, "fits"], ["delivery_id"], "content", "before")
+        Slices(versions, [target.key, "fits"], ["delivery_id"])
+        .with_previous("content", "before")
         .groupBy("delivery_id", F.lit(target.dataset).alias("dataset"))
         .agg(
             F.count("*").alias("accepted_count"),

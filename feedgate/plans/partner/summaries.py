@@ -10,7 +10,7 @@ from feedgate.plans.partner.customers import CUSTOMER_KEY
 from feedgate.plans.partner.events import is_purchase
 
 # Reason code -> the standard rejection category and the id of the record rule behind it.
-CODE_CATALOGUE = {
+CUSTOMER_CODES = {
     "MISSING_CUSTOMER_ID": ("MISSING_REQUIRED_FIELD", "C001"),
     "DUPLICATE_CUSTOMER_ID": ("DUPLICATE_RECORD", "C002"),
     "INVALID_EMAIL": ("INVALID_FORMAT", "C003"),
@@ -20,6 +20,8 @@ CODE_CATALOGUE = {
     "INVALID_SIGNUP_TIMESTAMP": ("INVALID_FORMAT", "C004"),
     "INVALID_LIFETIME_VALUE": ("INVALID_FORMAT", "none"),
     "NEGATIVE_LIFETIME_VALUE": ("OTHER", "C005"),
+}
+EVENT_CODES = {
     "MALFORMED_JSON": ("INVALID_FORMAT", "E001"),
     "EVENT_NOT_AN_OBJECT": ("SCHEMA_MISMATCH", "none"),
     "MISSING_EVENT_ID": ("MISSING_REQUIRED_FIELD", "E002"),
@@ -32,6 +34,7 @@ CODE_CATALOGUE = {
     "INVALID_PURCHASE_AMOUNT": ("INVALID_FORMAT", "E005"),
     "NEGATIVE_PURCHASE_AMOUNT": ("OTHER", "E005"),
 }
+CODE_CATALOGUE = CUSTOMER_CODES | EVENT_CODES
 
 
 def both_datasets(customers: DataFrame, events: DataFrame, *columns: str) -> DataFrame:

@@ -12,6 +12,7 @@ from feedgate.sources.text_files import read_csv_records, read_lines
 from feedgate.storage.objects import list_objects, read_objects
 from feedgate.storage.scratch import materialize
 
+MAX_OBJECT_BYTES = 512 * 1024 * 1024
 _DELIVERY_FOLDER = r"/delivery_id=(\d+)/[^/]+\z"
 _UPLOADED_OBJECT = r"(?s)\Apartner_id=(\d+)/upload_id=(\d+)/(.+)\z"
 
@@ -47,24 +48,28 @@ def read_warehouse_exports(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path).withColumnRenamed("file_path", "source_file")
 
 
-def read_inbox(spark: SparkSession, path: str) -> DataFrame:
+def read_inbox(spark: SparkSession, path: str, max_bytes: int = MAX_OBJECT_BYTES) -> DataFrame:
     """The data files and sidecars in the upload folders `partner_id=P/upload_id=U`.
 
     Partners may still be writing, so the objects are read once and every later step works on that
-    snapshot: the bytes that get stored are the bytes that were checked.
+    snapshot: the bytes that get stored are the bytes that were checked. An object larger than
+    `max_bytes` is listed with null content.
     """
     if is_landed(path):
         return read_landed(spark, path, "inbox_objects")
     uploaded = list_objects(spark, path, depth=2).where(F.col("key").rlike(_UPLOADED_OBJECT))
-    partner, upload, name = (F.regexp_extract("key", _UPLOADED_OBJECT, part) for part in (1, 2, 3))
-    objects = read_objects(uploaded, path).select(
+    partner, upload, name = (F.regexp_extract("name", _UPLOADED_OBJECT, at) for at in (1, 2, 3))
+    fits = F.col("size_bytes") <= max_bytes
+    readable = uploaded.withColumns({"name": F.col("key"), "key": F.when(fits, F.col("key"))})
+    present = read_objects(readable, path).where(F.col("content").isNotNull() | ~fits)
+    objects = present.select(
         upload.cast("bigint").alias("upload_id"),
         partner.cast("bigint").alias("partner_id"),
         name.alias("object_name"),
         F.col("modified_at").alias("arrived_at"),
         "content",
     )
-    return materialize(objects.where(F.col("content").isNotNull()), "inbox")
+    return materialize(objects, "inbox")
 
 
 def _by_delivery(rows: DataFrame) -> DataFrame:

@@ -18,11 +18,13 @@ def read_stream(
     name: str,
     batch_limit: int | None = None,
     file_format: str = "parquet",
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """The input `name` as a stream with its declared schema.
 
     The source is a folder that receives files, a landed table, or `kafka://SERVERS/TOPIC`.
     `batch_limit` caps what one micro-batch takes: files of a folder, records of a topic.
+    Without it, `batch_bytes` caps the total size of the files.
     """
     if source.startswith(KAFKA_PREFIX):
         options = kafka_options(source, batch_limit)
@@ -30,6 +32,8 @@ def read_stream(
     reader = spark.readStream.format(file_format).schema(SCHEMAS[name])
     if batch_limit:
         reader = reader.option("maxFilesPerTrigger", batch_limit)
+    elif batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.load(_as_pattern(source) if is_landed(source) else source)
 
 

@@ -45,7 +45,7 @@ def list_objects(spark: SparkSession, root: str, depth: int) -> DataFrame:
 
 
 def read_objects(keys: DataFrame, root: str) -> DataFrame:
-    """Add the `content` of each row's file, null if there is no such file."""
+    """Add the `content` of each row's file, null if it has no key or there is no such file."""
     spark = keys.sparkSession
     schema = keys.withColumn("content", F.lit(None).cast("binary")).schema
     return _shared_out(keys).mapInArrow(partial(_read_files, qualified(spark, root)), schema)
@@ -109,19 +109,20 @@ def _children(filesystem: fs.FileSystem, base: str, folder: str) -> list[dict]:
 
 
 def _read_files(root: str, batches: Batches) -> Batches:
-    filesystem, base = _open_store(root)
+    read = partial(_read_file, *_open_store(root))
     with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
         for batch in batches:
             for start in range(0, batch.num_rows, _REQUESTS_PER_TASK):
                 rows = batch.slice(start, _REQUESTS_PER_TASK)
-                files = [_path_below(base, key) for key in rows["key"].to_pylist()]
-                contents = list(pool.map(partial(_read_file, filesystem), files))
+                contents = list(pool.map(read, rows["key"].to_pylist()))
                 yield rows.append_column("content", pa.array(contents, pa.binary()))
 
 
-def _read_file(filesystem: fs.FileSystem, path: str) -> bytes | None:
+def _read_file(filesystem: fs.FileSystem, base: str, key: str | None) -> bytes | None:
+    if key is None:
+        return None
     try:
-        with filesystem.open_input_stream(path, compression=None) as stream:
+        with filesystem.open_input_stream(_path_below(base, key), compression=None) as stream:
             return stream.read()
     except FileNotFoundError:
         return None

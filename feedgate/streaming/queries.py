@@ -1,5 +1,7 @@
 """The streaming jobs, each run to the end of a landed table; the result is what it stored."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,8 +140,9 @@ def cdc_topic_replica(spark: SparkSession, data_dir: str) -> DataFrame:
 def partner_event_stream_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's accepted, rejected and duplicate lines when ids are unique over all."""
     gate = EventGate(spark, scratch_dir(spark, "event_gate"))
-    customers = load(spark, data_dir, "partner_customers")
-    gate.follow(_stream(spark, data_dir, "partner_events"), customers).awaitTermination()
+    # The files of a landed table aren't in stream order, so they must be ordered in one batch.
+    stream = replace(_stream(spark, data_dir, "partner_events"), batch_bytes=None)
+    gate.follow(stream, load(spark, data_dir, "partner_customers")).awaitTermination()
     return gate.counts()
 
 

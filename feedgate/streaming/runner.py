@@ -23,7 +23,7 @@ Handler = Callable[[DataFrame, Batch], None]
 class Stream:
     """A streaming source, and the place and pace at which one job consumes it.
 
-    `source`, `batch_limit` and `file_format` are as in `read_stream`. Without an `interval` such
+    The source, its format and the batch limits are as in `read_stream`. Without an `interval` such
     as `"10 seconds"`, the job works off what is there and then ends by itself. A job that is
     started again with the same `checkpoint` goes on after its last finished batch.
     """
@@ -34,10 +34,13 @@ class Stream:
     batch_limit: int | None = None
     interval: str | None = None
     file_format: str = "parquet"
+    batch_bytes: int | None = 256 * 1024**3
 
     def read(self, name: str) -> DataFrame:
         """The source as a streaming DataFrame with the declared schema of the input `name`."""
-        return read_stream(self.spark, self.source, name, self.batch_limit, self.file_format)
+        return read_stream(
+            self.spark, self.source, name, self.batch_limit, self.file_format, self.batch_bytes
+        )
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a writer with this stream's checkpoint and pace."""
@@ -89,9 +92,15 @@ def in_portions(handle: Handler, max_records: int, position: str) -> Handler:
 
 
 def stop_between_batches(query: StreamingQuery) -> None:
-    """Let a paced query finish its current batch and save its progress, then stop it."""
+    """Let a query finish its current batch and save its progress, then stop it."""
+
+    def last_batch() -> int | None:
+        progress = query.lastProgress
+        return progress["batchId"] if progress else None
+
+    finished_before = last_batch()
     while not query.awaitTermination(0.05):
-        if query.status["message"].startswith("Waiting"):
+        if last_batch() != finished_before or query.status["message"].startswith("Waiting"):
             query.stop()
 
 

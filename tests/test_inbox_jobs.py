@@ -10,6 +10,7 @@ import pytest
 
 from feedgate.plans.inbox import outbound
 from feedgate.plans.inbox.curated import CustomerLists, curated_table, load_curated, validated_files
+from feedgate.plans.inbox.decisions import outcomes
 from feedgate.plans.inbox.file_schema import CUSTOMER_FILES, FileSchema, load_field_rules
 from feedgate.plans.inbox.housekeeping import find_overdue_markers
 from feedgate.plans.inbox.ingestion import ingest
@@ -83,6 +84,15 @@ def test_a_deferred_file_is_taken_later_and_then_remembered(spark, tmp_path, out
     assert_rows(entries, [(5, "deferred"), (5, "validated"), (2, "duplicate")])
 
 
+def test_an_oversized_file_waits_without_holding_up_others(spark, tmp_path):
+    upload(tmp_path, 1, MARCH, GOOD)
+    objects = read_inbox(spark, upload(tmp_path, 2, APRIL, GOOD * 10), max_bytes=500)
+    assert_rows(
+        outcomes(objects, CUSTOMER_FILES).select("upload_id", "status", "reason", "classification"),
+        [(1, "validated", "all_checks_passed", "new"), (2, "deferred", "file_too_large", None)],
+    )
+
+
 def test_unknown_stages_are_refused():
     with pytest.raises(ValueError, match="unsupported stage: attic"):
         stage_key("attic", CUSTOMER_FILES)

@@ -10,7 +10,7 @@ from feedgate.operators.components import connected_components
 from feedgate.operators.dedupe import first_per_key, flag_repeats
 from feedgate.operators.history import versions
 from feedgate.operators.joins import lookup
-from feedgate.operators.ordered import SLICE, in_slices, with_previous, with_row_number
+from feedgate.operators.ordered import SLICE, Slices, with_row_number
 from feedgate.plans.partner.events import accepted_events
 from tests.model.formats import grouped
 from tests.support import assert_rows, final_plan, rows_of
@@ -57,13 +57,14 @@ def test_json_is_parsed_once_however_it_is_filtered(table):
 
 def test_a_hot_key_is_cut_into_many_slices(skewed, configure):
     configure({"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.enabled": "false"})
-    assert max(rows_of(in_slices(skewed, ["key"], ["id"]).groupBy(SLICE).count(), "count")) < (600,)
+    slices = Slices(skewed, ["key"], ["id"])
+    assert max(rows_of(slices.rows.groupBy(SLICE).count(), "count")) < (600,)
 
     ids = [sorted(rows) for rows in grouped(rows_of(skewed), lambda row: row[1]).values()]
     numbered = [(*row, number) for rows in ids for number, row in enumerate(rows, start=1)]
     assert_rows(with_row_number(skewed, ["key"], ["id"], "number"), numbered)
     lagged = [(*row, rows[at - 1][0] if at else None) for rows in ids for at, row in enumerate(rows)]
-    assert_rows(with_previous(skewed, ["key"], ["id"], "id", "before").drop(SLICE), lagged)
+    assert_rows(slices.with_previous("id", "before").drop(SLICE), lagged)
 
 
 def test_history_carries_over_slices_without_a_change(spark, configure):
