@@ -1,7 +1,4 @@
-"""Checks of one value against a declared field: `required`, `field_type` and `allowed_values`.
-
-The declaration is read from columns of those names, so rules come from a joined rule table.
-"""
+"""Checks of one value against a field's declaration, which comes from a joined rule table."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,7 +10,13 @@ from feedgate.functions.times import parse_timestamp
 BOOLEAN_TEXTS = ("true", "false")
 
 
-def text_violation(text: Column) -> Column:
+def field_rule() -> Column:
+    """A row of the rule table as the `rule` struct that the checks take."""
+    allowed = F.transform("allowed_values", lambda value: F.lower(value)).alias("allowed_values")
+    return F.struct("field_type", "required", allowed).alias("rule")
+
+
+def text_violation(rule: Column, text: Column) -> Column:
     """The reason why a trimmed CSV value breaks its field's rule, or null."""
     fits = {
         "email": has_inner_at_sign(text),
@@ -21,10 +24,10 @@ def text_violation(text: Column) -> Column:
         "timestamp": parse_timestamp(text).isNotNull(),
         "decimal": is_number(text),
     }
-    return _violation(text == "", fits, text)
+    return _violation(rule, text == "", fits, text)
 
 
-def json_violation(value_type: Column, text: Column) -> Column:
+def json_violation(rule: Column, value_type: Column, text: Column) -> Column:
     """The reason why a JSON member breaks its field's rule, or null.
 
     `value_type` is null for an absent member, and `text` is its trimmed content if it is a string.
@@ -38,21 +41,16 @@ def json_violation(value_type: Column, text: Column) -> Column:
         "object": value_type == "object",
     }
     is_missing = value_type.isNull() | (value_type == "null") | text.eqNullSafe("")
-    return _violation(is_missing, fits, text)
-
-
-def lower_cased(values: Column | str) -> Column:
-    """An `allowed_values` array in lower case, as the checks above expect it."""
-    return F.transform(values, lambda value: F.lower(value))
+    return _violation(rule, is_missing, fits, text)
 
 
-def _violation(is_missing: Column, fits: dict[str, Column], text: Column) -> Column:
+def _violation(rule: Column, is_missing: Column, fits: dict[str, Column], text: Column) -> Column:
     verdicts = (
-        F.when(F.col("field_type") == name, test.eqNullSafe(True)) for name, test in fits.items()
+        F.when(rule["field_type"] == name, test.eqNullSafe(True)) for name, test in fits.items()
     )
-    is_listed = F.array_position("allowed_values", F.lower(text)) > 0
+    is_listed = F.array_position(rule["allowed_values"], F.lower(text)) > 0
     return (
-        F.when(is_missing, F.when(F.col("required"), "required_value_missing"))
+        F.when(is_missing, F.when(rule["required"], "required_value_missing"))
         .when(~F.coalesce(*verdicts), "invalid_type")
         .when(~is_listed, "value_not_allowed")
     )

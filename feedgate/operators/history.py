@@ -15,12 +15,12 @@ def versions(
     """One row per period in which a key existed with the same tracked values.
 
     `changes` has an `is_deleted` flag, and the first `order` column is the time of the change.
-    A period includes `valid_from` and excludes `valid_to`, which is null while it lasts. Repeated
-    changes need no removal first: they change nothing, so they open nothing.
+    A period includes `valid_from` and excludes `valid_to`, which is null while it lasts. Copies of
+    a change are removed first, because no cut between slices could separate them.
     """
     alive, time = ~F.col("is_deleted"), F.col(order[0])
     state = F.struct(alive.alias("alive"), F.when(alive, F.struct(*tracked)).alias("tracked"))
-    slices = Slices(changes.select(*keys, *order, state.alias("state")), keys, order)
+    slices = Slices(changes.select(*keys, *order, state.alias("state")).distinct(), keys, order)
     is_turn = ~F.col("state").eqNullSafe(F.col("before"))
     turns = slices.with_previous("state", "before").where(is_turn)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedgate.plans.cdc.changes import CUSTOMERS, select_changes
 from feedgate.plans.cdc.downstream import DailyExtracts, history
-from feedgate.plans.cdc.replica import load_replica, validate_replica
+from feedgate.plans.cdc.replica import compare_feeds, load_replica, validate_replica
 from feedgate.plans.cdc.topic import CUSTOMER_TOPIC, decode_messages, replication_lag
 from feedgate.sources.landed import landed_path, load
 from feedgate.storage.scratch import scratch_dir
@@ -56,3 +56,12 @@ def cdc_topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health of the customers topic per day and partition."""
     return replication_lag(load(spark, data_dir, "cdc_topic"), CUSTOMER_TOPIC)
+
+
+def cdc_feed_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes per day that the change files or the topic lost, judged by the other feed."""
+    return compare_feeds(
+        select_changes(load(spark, data_dir, "cdc_rows"), CUSTOMERS),
+        decode_messages(load(spark, data_dir, "cdc_topic"), CUSTOMER_TOPIC),
+        CUSTOMER_TOPIC.key,
+    )

@@ -1,11 +1,13 @@
-"""A stored replica of a source table, and its validation against an export of the source."""
+"""A stored replica of a source table, and checks for the rows and changes that it lacks."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgate.functions.times import utc_date
 from feedgate.operators.compare import compare_by_key
+from feedgate.operators.unions import labelled
 from feedgate.plans.cdc.changes import (
     CUSTOMERS,
     SourceTable,
@@ -79,3 +81,32 @@ def validate_replica(
     )
     Table(feed.sparkSession, child(output_dir, "summary")).append(Run().stamp(summary))
     return comparison
+
+
+def compare_feeds(file_changes: DataFrame, topic_changes: DataFrame, key: str) -> DataFrame:
+    """Per day, the changes that both feeds of a table carry, and those that one of them lost.
+
+    The inputs come from `select_changes` and `decode_messages`. A change is known by its key and
+    log position, however often it was delivered, and is dated by the files if they have it.
+    """
+    in_files, in_topic = F.col("in_files"), F.col("in_topic")
+    sightings = {
+        "files": file_changes.select(key, F.col("change_seq").alias("lsn"), "dms_timestamp"),
+        "topic": topic_changes.dropna(subset="lsn").select(key, "lsn", "changed_at"),
+    }
+    return (
+        labelled("feed", sightings)
+        .groupBy(key, "lsn")
+        .agg(
+            F.bool_or(F.col("feed") == "files").alias("in_files"),
+            F.bool_or(F.col("feed") == "topic").alias("in_topic"),
+            utc_date(F.coalesce(F.min("dms_timestamp"), F.min("changed_at"))).alias("change_date"),
+        )
+        .groupBy("change_date")
+        .agg(
+            F.count_if(in_files & in_topic).alias("in_both"),
+            F.count_if(~in_files).alias("missing_in_files"),
+            F.count_if(~in_topic).alias("missing_in_topic"),
+            F.min(F.when(in_files != in_topic, F.col("lsn"))).alias("first_missing_lsn"),
+        )
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.checks import all_failures, first_failure
 from feedgate.functions.csv import csv_fields, csv_records, csv_value
-from feedgate.functions.field_rules import BOOLEAN_TEXTS, lower_cased, text_violation
+from feedgate.functions.field_rules import BOOLEAN_TEXTS, field_rule, text_violation
 from feedgate.functions.text import has_inner_at_sign, trimmed
 from feedgate.functions.times import parse_timestamp
 from feedgate.operators.layout import computed_once
@@ -86,13 +86,11 @@ def row_errors(objects: DataFrame, schema: FileSchema) -> DataFrame:
 def rule_violations(records: DataFrame, schema: FileSchema, rules: DataFrame) -> DataFrame:
     """One row per value of `data_records` that breaks its field's row in `rules`."""
     kept = [name for name in records.columns if name not in schema.columns]
-    declared = rules.select(
-        "field_name", "field_type", "required", lower_cased("allowed_values").alias("allowed_values")
-    )
+    reason = text_violation(F.col("rule"), F.col("value")).alias("reason")
     verdicts = (
         records.unpivot(kept, list(schema.columns), "field_name", "value")
-        .join(declared, "field_name")
-        .select(*kept, "field_name", text_violation(F.col("value")).alias("reason"))
+        .join(rules.select("field_name", field_rule()), "field_name")
+        .select(*kept, "field_name", reason)
     )
     return computed_once(verdicts, "reason").where(F.col("reason").isNotNull())
 
@@ -107,7 +105,8 @@ def check_encoding(objects: DataFrame) -> DataFrame:
         F.split(octets, "\n"),
         lambda line, index: F.when(~_is_utf8(F.encode(line, "ISO-8859-1")), index + 1),
     )
-    located = F.when(_is_utf8(F.col("content")), F.array()).otherwise(F.array_compact(numbers_if_bad))
+    is_all_utf8 = _is_utf8(F.col("content"))
+    located = F.when(is_all_utf8, F.array()).otherwise(F.array_compact(numbers_if_bad))
     return (
         objects.where(is_data_file())
         .withColumn("octets", F.decode("content", "ISO-8859-1"))

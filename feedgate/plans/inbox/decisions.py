@@ -108,7 +108,9 @@ def classify(
     )
 
 
-def outcomes(objects: DataFrame, schema: FileSchema, recorded: DataFrame | None = None) -> DataFrame:
+def outcomes(
+    objects: DataFrame, schema: FileSchema, recorded: DataFrame | None = None
+) -> DataFrame:
     """The final word on each file: `decide`, except that a resend's status is its classification.
 
     `checks_run` lists the checks that the file reached.

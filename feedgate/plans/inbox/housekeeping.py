@@ -1,9 +1,9 @@
-"""Reports for operators: stored copies that have expired, and markers that are overdue."""
+"""Reports for operators: expired or damaged copies, and markers that are overdue."""
 
 from collections.abc import Mapping
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.functions.checks import names_where
@@ -11,7 +11,14 @@ from feedgate.functions.times import elapsed, plus
 from feedgate.plans.inbox.content import FILE_KEY
 from feedgate.plans.inbox.decisions import list_deliveries
 from feedgate.plans.inbox.file_schema import FileSchema
-from feedgate.plans.inbox.stages import STAGES
+from feedgate.plans.inbox.ledger import Ledger
+from feedgate.plans.inbox.stages import (
+    KEY_COLUMNS,
+    STAGES,
+    in_partner_folder,
+    upload_quarantine_key,
+)
+from feedgate.storage.objects import read_objects
 from feedgate.storage.tables import Table
 
 RETENTION = {
@@ -47,6 +54,32 @@ def retention_report(
     )
 
 
+def audit_stages(spark: SparkSession, stage_root: str) -> DataFrame:
+    """Read back every copy that the ledger promises; its `state` is intact, changed or missing."""
+    own_quarantine_key = F.when(F.col("status") == "quarantined", upload_quarantine_key())
+    keys = F.when(F.col("classification") == "new", F.array(*KEY_COLUMNS)).otherwise(
+        F.array(own_quarantine_key)
+    )
+    promised = (
+        Ledger(spark, stage_root)
+        .latest()
+        .withColumn("key", F.explode(keys))
+        .dropna(subset="key")
+        .select(
+            *FILE_KEY,
+            F.substring_index("key", "/", 1).alias("stage"),
+            in_partner_folder("key").alias("key"),
+            "calculated_sha256",
+        )
+    )
+    state = (
+        F.when(F.col("content").isNull(), "missing")
+        .when(F.sha2("content", 256) == F.col("calculated_sha256"), "intact")
+        .otherwise("changed")
+    )
+    return read_objects(promised, stage_root).select(*FILE_KEY, "stage", state.alias("state"))
+
+
 def find_overdue_markers(
     objects: DataFrame, schema: FileSchema, window: timedelta, as_of: datetime, alerts_path: str
 ) -> DataFrame:

@@ -32,7 +32,8 @@ def ingest(spark: SparkSession, inbox: str, schema: FileSchema, stage_root: str)
     results = materialize(with_stage_keys(outcomes(objects, schema, recorded), schema), "outcomes")
     pending = ledger.unrecorded(results)
     if recorded is None or not pending.isEmpty():
-        write_objects(objects.join(_copy_plan(pending, recorded), FILE_KEY), stage_root)
+        copies = objects.dropna(subset="content").join(_copy_plan(pending, recorded), FILE_KEY)
+        write_objects(copies, stage_root)
         ledger.decisions.append(Run().stamp(pending))
     return results
 

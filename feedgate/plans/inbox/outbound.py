@@ -13,11 +13,12 @@ from feedgate.plans.inbox.file_schema import CHECKSUM_SUFFIX, CUSTOMER_FILES, MA
 from feedgate.plans.inbox.stages import in_partner_folder
 from feedgate.storage.objects import write_objects
 from feedgate.storage.paths import child
+from feedgate.storage.releases import new_release
 from feedgate.storage.scratch import materialize
 
 
 def render_files(customers: DataFrame, day: date, records_per_file: int) -> DataFrame:
-    """Cut each partner's customers, sorted by id, into CSV files. The same rows give the same bytes.
+    """Cut each partner's customers, sorted by id, into CSV files with reproducible bytes.
 
     A task holds one file's records at a time, however many customers a partner has.
     """
@@ -53,7 +54,7 @@ def deliver(
     """Write files and checksums into a folder per partner, then the manifest, then the markers.
 
     A receiver that sees a marker can rely on everything else being there. The manifest is written
-    as JSON Lines to `manifests/DAY` and returned.
+    as JSON Lines to the release's `manifest` and returned.
     """
     files = materialize(render_files(customers, day, records_per_file), "outbound")
 
@@ -62,8 +63,9 @@ def deliver(
         return files.select(F.array(key).alias("keys"), content.cast("binary").alias("content"))
 
     checksums = objects(CHECKSUM_SUFFIX, F.format_string("%s  %s\n", "sha256", "file_name"))
-    write_objects(objects("", F.col("content")).union(checksums), output_dir)
     manifest = files.drop("content")
-    manifest.write.mode("overwrite").json(child(output_dir, "manifests", day.isoformat()))
-    write_objects(objects(MARKER_SUFFIX, F.lit("")), output_dir)
+    with new_release(customers.sparkSession, output_dir) as release:
+        write_objects(objects("", F.col("content")).union(checksums), release)
+        manifest.write.json(child(release, "manifest"))
+        write_objects(objects(MARKER_SUFFIX, F.lit("")), release)
     return manifest

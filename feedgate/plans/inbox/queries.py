@@ -88,6 +88,13 @@ def delivery_audit_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delivery_stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each copy that ingestion recorded is in its stage with the bytes that arrived."""
+    stage_root = scratch_dir(spark, "stages")
+    _ingest(spark, data_dir, stage_root)
+    return housekeeping.audit_stages(spark, stage_root)
+
+
 def delivery_curated_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of all validated files."""
     return _curate(spark, data_dir, scratch_dir(spark, "curated")).drop("load_id")
@@ -130,7 +137,9 @@ def delivery_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
         curated_table(spark, curated_path)
         .read()
         .groupBy("delivery_date", "load_id")
-        .agg(F.count_distinct(*PARTNER_FILE).alias("file_count"), F.count("*").alias("record_count"))
+        .agg(
+            F.count_distinct(*PARTNER_FILE).alias("file_count"), F.count("*").alias("record_count")
+        )
         .select("delivery_date", "file_count", "record_count", "load_id")
     )
 

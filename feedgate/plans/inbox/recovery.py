@@ -37,7 +37,9 @@ class Replay:
         return rows.withColumns({name: F.lit(value) for name, value in asdict(self).items()})
 
 
-def replay_files(stage_root: str, schema: FileSchema, rules: DataFrame, request: Replay) -> DataFrame:
+def replay_files(
+    stage_root: str, schema: FileSchema, rules: DataFrame, request: Replay
+) -> DataFrame:
     """Verify archived files and check them against today's `rules`; one result row per file.
 
     A replay skips the resend check and leaves the archive and the first decisions as they are.
@@ -46,7 +48,9 @@ def replay_files(stage_root: str, schema: FileSchema, rules: DataFrame, request:
     spark = rules.sparkSession
     ledger = Ledger(spark, stage_root)
     if not _was_completed(ledger.replays, request):
-        in_range = name_day("-").between(request.first_day.isoformat(), request.last_day.isoformat())
+        in_range = name_day("-").between(
+            request.first_day.isoformat(), request.last_day.isoformat()
+        )
         results = _replay_results(read_archive(spark, stage_root, in_range), schema, rules)
         ledger.replays.append(Run().stamp(request.label(results)))
     return ledger.replays.read().where(F.col("replay_id") == request.replay_id)

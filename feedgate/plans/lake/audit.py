@@ -20,6 +20,7 @@ from feedgate.plans.lake.orders import (
 from feedgate.runs import Run
 from feedgate.storage.catalog import publish_folder
 from feedgate.storage.paths import child
+from feedgate.storage.releases import new_release
 from feedgate.storage.tables import Table
 
 SCOPES = ("file", "day", "global")
@@ -32,7 +33,8 @@ class ReconciliationError(RuntimeError):
 def quarantine_orders(records: DataFrame, path: str) -> DataFrame:
     """Store the raw records that are repeats or partly unreadable, with codes, and return them."""
     codes = all_failures({"DUPLICATE_ORDER_ID": ~F.col("is_repeat"), **readability()})
-    judged = _typed_with_repeats(records).select(*ARRIVAL_ORDER, codes.alias("error_codes"), "raw.*")
+    typed = _typed_with_repeats(records)
+    judged = typed.select(*ARRIVAL_ORDER, codes.alias("error_codes"), "raw.*")
     flawed = computed_once(judged, "error_codes").where(F.size("error_codes") > 0)
     return Table(records.sparkSession, path).replace(flawed)
 
@@ -102,13 +104,13 @@ def publish_reconciled(records: DataFrame, output_dir: str, table: str, run: Run
     The daily figures are returned and kept in `reconciliation` either way. On any difference
     readers stay on the previous release and `ReconciliationError` is raised.
     """
-    spark, release = records.sparkSession, child(output_dir, "releases", run.id)
-    orders = curate_orders(records)
-    write_by_date(orders, release)
-    days = reconcile_orders(records, spark.read.schema(orders.schema).parquet(release))
-    evidence = Table(spark, child(output_dir, "reconciliation")).append(run.stamp(days))
-    if failure := evidence.where("not reconciles").first():
-        raise ReconciliationError(f"{release} differs from its source on {failure.order_date}")
+    spark, orders = records.sparkSession, curate_orders(records)
+    with new_release(spark, output_dir) as release:
+        write_by_date(orders, release)
+        days = reconcile_orders(records, spark.read.schema(orders.schema).parquet(release))
+        evidence = Table(spark, child(output_dir, "reconciliation")).append(run.stamp(days))
+        if failure := evidence.where("not reconciles").first():
+            raise ReconciliationError(f"{release} differs from its source on {failure.order_date}")
     publish_folder(spark, table, orders.schema, release, partition_by="order_date")
     return evidence.select(*days.columns)
 

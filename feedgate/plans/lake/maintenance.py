@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.numbers import MONEY_TOTAL, money_total
@@ -13,6 +13,7 @@ from feedgate.operators.joins import lookup
 from feedgate.runs import side_by_side
 from feedgate.storage.formats import FORMATS, read_lossless, write_lossless
 from feedgate.storage.paths import child, size_in_bytes
+from feedgate.storage.releases import new_release
 
 
 @dataclass(frozen=True)
@@ -74,12 +75,14 @@ def convert_formats(
     All copies are compared in one shuffle. `mismatched_rows` is 0 for a lossless one.
     """
     spark = orders.sparkSession
-    folders = {name: child(output_dir, name) for name in formats}
-    side_by_side(spark, *(partial(write_lossless, orders, folders[name], name) for name in formats))
+    with new_release(spark, output_dir) as release:
+        folders = {name: child(release, name) for name in formats}
+        writes = (partial(write_lossless, orders, folders[name], name) for name in formats)
+        side_by_side(spark, *writes)
     copies = {name: read_lossless(spark, folders[name], name, orders.schema) for name in formats}
     nulls_in_row = sum(F.col(name).isNull().cast("int") for name in orders.columns)
 
-    def figures(name: str):
+    def figures(name: str) -> Column:
         held = F.col(name)
         totals = {
             "record_count": F.sum(held),

@@ -16,7 +16,8 @@ from feedgate.sources.feeds import read_order_files
 from feedgate.sources.landed import ORDER_FIELDS
 from feedgate.storage.catalog import publish_folder
 from feedgate.storage.paths import child
-from feedgate.storage.tables import Table
+from feedgate.storage.releases import new_release
+from feedgate.storage.scratch import save
 
 ARRIVAL_ORDER = ["source_file", "line_number"]
 
@@ -50,40 +51,37 @@ def curate_orders(records: DataFrame) -> DataFrame:
 
 
 def write_by_date(orders: DataFrame, path: str) -> None:
-    """Replace the folder with Parquet files partitioned by order date."""
-    clustered = cluster_for_write(orders, "order_date")
-    clustered.write.mode("overwrite").partitionBy("order_date").parquet(path)
+    """Write a new folder of Parquet files partitioned by order date."""
+    cluster_for_write(orders, "order_date").write.partitionBy("order_date").parquet(path)
 
 
 def load_orders(spark: SparkSession, input_path: str, output_dir: str, table: str) -> DataFrame:
-    """The lake job: rebuild the folder `orders` from all order files and return it as `table`."""
-    orders, path = curate_orders(read_order_files(spark, input_path)), child(output_dir, "orders")
-    write_by_date(orders, path)
-    return publish_folder(spark, table, orders.schema, path, partition_by="order_date")
+    """The lake job: overwrite the lake with the orders of all files, and return it as `table`."""
+    orders = curate_orders(read_order_files(spark, input_path))
+    with new_release(spark, output_dir) as release:
+        write_by_date(orders, release)
+    return publish_folder(spark, table, orders.schema, release, partition_by="order_date")
 
 
 def load_orders_strictly(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Load each order file on its own, and none that holds an unreadable date or amount.
 
-    Each loaded file gets a folder below `files`. The result has a row per file, with the first
-    bad line, its reason and its value for a failed one; `load_report` keeps those findings.
+    In the new release, each loaded file has a folder below `files`. The result has a row per file,
+    with the first bad line, its reason and its value for a failed one; `report` keeps those.
     """
     typed = type_orders(read_order_files(spark, input_path))
-    report = Table(spark, child(output_dir, "load_report")).replace(_check_files(typed))
-    failed = report.where(F.col("status") == "failed").select("source_file")
-    orders = first_per_key(
-        lookup(typed, failed, ["source_file"], "left_anti").drop("raw"),
-        ["source_file", "order_id"],
-        ["line_number"],
-    ).select("source_file", *ORDER_FIELDS, _folder_name().alias("file"))
-
-    path = child(output_dir, "files")
-    cluster_for_write(orders, "file").write.mode("overwrite").partitionBy("file").parquet(path)
-    written = (
-        spark.read.schema(orders.schema)
-        .parquet(path)
-        .groupBy("source_file")
-        .agg(F.count("*").alias("written_records"), money_total_or_zero("amount").alias("total"))
+    with new_release(spark, output_dir) as release:
+        report = save(_check_files(typed), child(release, "report"))
+        failed = report.where(F.col("status") == "failed").select("source_file")
+        orders = first_per_key(
+            lookup(typed, failed, ["source_file"], "left_anti").drop("raw"),
+            ["source_file", "order_id"],
+            ["line_number"],
+        ).select("source_file", *ORDER_FIELDS, _folder_name().alias("file"))
+        stored = save(cluster_for_write(orders, "file"), child(release, "files"), "file")
+
+    written = stored.groupBy("source_file").agg(
+        F.count("*").alias("written_records"), money_total_or_zero("amount").alias("total")
     )
     is_unwritten = F.col("written_records").isNull()
     amount = F.when(is_unwritten, F.lit(0).cast(MONEY_TOTAL)).otherwise(F.col("total"))

@@ -1,9 +1,11 @@
 """Normalise customer records and judge each one, keeping every reason for a rejection."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.functions.checks import Requirements, all_failures, all_met
+from feedgate.functions.checks import all_failures, all_met
 from feedgate.functions.numbers import is_negative, is_number
 from feedgate.functions.text import cleaned, is_full_email
 from feedgate.functions.times import parse_timestamp
@@ -22,12 +24,7 @@ CUSTOMER_KEY = ["delivery_id", "customer_id"]
 
 def normalise_customers(records: DataFrame) -> DataFrame:
     """Trim all fields, turn blank ones into null and lower-case those where case means nothing."""
-    return records.withColumns(
-        {
-            name: F.lower(cleaned(name)) if name in LOWER_CASE_FIELDS else cleaned(name)
-            for name in CUSTOMER_FIELDS
-        }
-    )
+    return records.withColumns(_normalised_fields())
 
 
 def judge_customers(records: DataFrame) -> DataFrame:
@@ -42,10 +39,7 @@ def judge_customers(records: DataFrame) -> DataFrame:
 
 def with_verdict(normalised: DataFrame) -> DataFrame:
     """Add `error_codes` and `accepted` to normalised records that have `is_repeat`."""
-    requirements = _requirements(F.col("is_repeat"))
-    return normalised.withColumns(
-        {"error_codes": all_failures(requirements), "accepted": all_met(requirements)}
-    )
+    return normalised.withColumns(_verdict())
 
 
 def accepted_customers(records: DataFrame, *fields: str) -> DataFrame:
@@ -54,8 +48,8 @@ def accepted_customers(records: DataFrame, *fields: str) -> DataFrame:
     Only an id's first line can be accepted, so one aggregation replaces the join that flags
     repeats in `judge_customers`.
     """
-    is_sound = all_met(_requirements(is_repeat=F.lit(False)))
-    claims = normalise_customers(records).withColumn("is_sound", is_sound)
+    claims = normalise_customers(records.withColumn("is_repeat", F.lit(False)))
+    claims = claims.withColumn("is_sound", _verdict()["accepted"])
     first_lines = (F.min_by(name, "line_number").alias(name) for name in ("is_sound", *fields))
     return claims.groupBy(*CUSTOMER_KEY).agg(*first_lines).where("is_sound").drop("is_sound")
 
@@ -71,10 +65,19 @@ def customer_json() -> Column:
     return F.to_json(F.struct(*fields))
 
 
-def _requirements(is_repeat: Column) -> Requirements:
+@cache
+def _normalised_fields() -> dict[str, Column]:
     return {
+        name: F.lower(cleaned(name)) if name in LOWER_CASE_FIELDS else cleaned(name)
+        for name in CUSTOMER_FIELDS
+    }
+
+
+@cache
+def _verdict() -> dict[str, Column]:
+    requirements = {
         "MISSING_CUSTOMER_ID": F.col("customer_id").isNotNull(),
-        "DUPLICATE_CUSTOMER_ID": ~is_repeat,
+        "DUPLICATE_CUSTOMER_ID": ~F.col("is_repeat"),
         "INVALID_EMAIL": is_full_email(F.col("email")),
         "INVALID_COUNTRY_CODE": F.col("country_code").isin(*COUNTRY_CODES),
         "INVALID_STATUS": F.col("status").isin(*STATUSES),
@@ -83,3 +86,4 @@ def _requirements(is_repeat: Column) -> Requirements:
         "INVALID_LIFETIME_VALUE": is_number(F.col("lifetime_value")),
         "NEGATIVE_LIFETIME_VALUE": ~is_negative(F.col("lifetime_value")),
     }
+    return {"error_codes": all_failures(requirements), "accepted": all_met(requirements)}

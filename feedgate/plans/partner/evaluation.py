@@ -16,6 +16,7 @@ from feedgate.plans.partner.summaries import CUSTOMER_CODES, EVENT_CODES, both_d
 from feedgate.runs import side_by_side
 from feedgate.sources.feeds import read_partner_customers, read_partner_events
 from feedgate.storage.paths import child
+from feedgate.storage.releases import new_release
 from feedgate.storage.scratch import materialize
 
 # A feed that puts data into member names would make a document without bound. The report repeats
@@ -46,7 +47,7 @@ class EvaluationFiles:
         line = F.concat(F.rtrim(header, F.lit("}")), F.lit(',"record":'), record, F.lit("}"))
         outcome = F.when(F.col("accepted"), "accepted").otherwise("rejected")
         lines = judged.select(line.alias("line"), outcome.alias("outcome"))
-        lines.write.mode("overwrite").partitionBy("outcome").text(child(self.root, dataset))
+        lines.write.partitionBy("outcome").text(child(self.root, dataset))
 
     def read_records(self, dataset: str) -> DataFrame:
         """A dataset's records with `accepted`. The declared schema makes empty output readable."""
@@ -56,21 +57,27 @@ class EvaluationFiles:
     def write_profiles(self, profiles: DataFrame) -> DataFrame:
         """Write the column profiles and return a scan of them."""
         path = child(self.root, "profiles")
-        profiles.write.mode("overwrite").json(path)
+        profiles.write.json(path)
         return self.spark.read.schema(profiles.schema).json(path)
 
     def write_report(self, report: DataFrame) -> None:
         """Write the report documents."""
-        report.write.mode("overwrite").json(child(self.root, "report"))
+        report.write.json(child(self.root, "report"))
 
 
 def evaluate_deliveries(
     spark: SparkSession, customers_path: str, events_path: str, output_dir: str
 ) -> DataFrame:
-    """Judge customers and events, write the `EvaluationFiles`, and return `assess` per delivery."""
+    """Judge customers and events, release the `EvaluationFiles` and return the assessment."""
     records = read_partner_customers(spark, customers_path)
     lines = read_partner_events(spark, events_path)
-    files = EvaluationFiles(spark, output_dir)
+    with new_release(spark, output_dir) as release:
+        return write_evaluation(records, lines, EvaluationFiles(spark, release))
+
+
+def write_evaluation(records: DataFrame, lines: DataFrame, files: EvaluationFiles) -> DataFrame:
+    """Write all the files for raw records and lines, and return `assess` without the reasons."""
+    spark = files.spark
 
     def judge_and_write() -> DataFrame:
         customers, events = side_by_side(
@@ -103,6 +110,7 @@ def assess(
     names a customer, whether or not it is accepted.
     """
     accepted, is_known = F.col("accepted"), F.col("is_known_customer")
+    matched = F.when(is_known, F.col("customer_id")).alias("matched")
     tallies = union_all(
         [
             records.groupBy("delivery_id").agg(F.count("*").alias("customer_records")),
@@ -111,9 +119,7 @@ def assess(
                 F.count_if(accepted).alias("accepted_customers"),
                 F.count_if(~accepted).alias("rejected_customers"),
             ),
-            events.groupBy(
-                "delivery_id", "error_codes", F.when(is_known, F.col("customer_id")).alias("matched")
-            ).agg(
+            events.groupBy("delivery_id", "error_codes", matched).agg(
                 F.count_if("is_object").alias("parsed_events"),
                 F.count_if(accepted).alias("accepted_events"),
                 F.count_if(~accepted).alias("rejected_events"),

@@ -1,9 +1,11 @@
 """Parse event lines and judge each one against the rules and its delivery's accepted customers."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.functions.checks import Requirements, all_failures, all_met
+from feedgate.functions.checks import all_failures, all_met
 from feedgate.functions.json import id_of, number_of, string_of
 from feedgate.functions.numbers import is_negative
 from feedgate.functions.text import cleaned, folded, trimmed
@@ -13,6 +15,7 @@ from feedgate.operators.joins import lookup
 from feedgate.operators.layout import computed_once
 from feedgate.operators.parsing import parse_json
 from feedgate.plans.partner.customers import CUSTOMER_KEY, accepted_customers
+from feedgate.runs import side_by_side
 from feedgate.storage.scratch import materialize
 
 # The controlled values agreed with partners.
@@ -33,26 +36,9 @@ def parse_events(lines: DataFrame, **extra: Column) -> DataFrame:
     `amount` is the number text of a purchase's amount. `extra` names further columns to keep,
     which may use `line` and `members`.
     """
-    member = F.col("members")
-    texts = parse_json(lines, "line").select(
-        "delivery_id",
-        "line_number",
-        "is_json",
-        member.isNotNull().alias("is_object"),
-        cleaned(id_of(member["event_id"])).alias("event_id"),
-        cleaned(id_of(member["customer_id"])).alias("customer_id"),
-        folded(string_of(member["event_type"])).alias("event_type"),
-        trimmed(string_of(member["event_timestamp"])).alias("event_timestamp"),
-        folded(string_of(member["source"])).alias("source"),
-        number_of(member["amount"]).alias("amount"),
-        *(value.alias(name) for name, value in extra.items()),
-    )
-    return texts.withColumns(
-        {
-            "event_timestamp": parse_timestamp(F.col("event_timestamp")),
-            "amount": F.when(is_purchase(), F.col("amount")),
-        }
-    )
+    kept = (value.alias(name) for name, value in extra.items())
+    texts = parse_json(lines, "line").select("delivery_id", "line_number", *_member_texts(), *kept)
+    return texts.withColumns(_typed_members())
 
 
 def judge_events(lines: DataFrame, customers: DataFrame, **extra: Column) -> DataFrame:
@@ -62,22 +48,19 @@ def judge_events(lines: DataFrame, customers: DataFrame, **extra: Column) -> Dat
     even if that line is rejected. Finding those takes a second pass, so the parsed columns are
     written down and the JSON is parsed only once.
     """
-    parsed = materialize(parse_events(lines, **extra), "parsed_events")
-    flagged = flag_repeats(parsed, EVENT_KEY, F.col("line_number"))
-    return with_verdict(flagged, accepted_customers(customers))
+    parsed, known = side_by_side(
+        lines.sparkSession,
+        lambda: materialize(parse_events(lines, **extra), "parsed_events"),
+        lambda: materialize(accepted_customers(customers), "accepted_customers"),
+    )
+    return with_verdict(flag_repeats(parsed, EVENT_KEY, F.col("line_number")), known)
 
 
 def with_verdict(parsed: DataFrame, known_customers: DataFrame) -> DataFrame:
     """Judge parsed lines that have `is_repeat`, given the keys of the accepted customers."""
     known = known_customers.select(*CUSTOMER_KEY, F.lit(True).alias("is_known_customer"))
     joined = lookup(parsed, known, CUSTOMER_KEY).fillna(False, "is_known_customer")
-    requirements = _requirements(F.col("is_repeat"), F.col("is_known_customer"))
-    codes = (
-        F.when(~F.col("is_json"), F.array(F.lit("MALFORMED_JSON")))
-        .when(~F.col("is_object"), F.array(F.lit("EVENT_NOT_AN_OBJECT")))
-        .otherwise(all_failures(requirements))
-    )
-    return joined.withColumns({"error_codes": codes, "accepted": all_met(requirements)})
+    return joined.withColumns(_verdict())
 
 
 def sound_events(lines: DataFrame, *fields: str, **extra: Column) -> DataFrame:
@@ -86,9 +69,10 @@ def sound_events(lines: DataFrame, *fields: str, **extra: Column) -> DataFrame:
     The result has the position, both ids and the columns asked for. Only an id's first line can
     qualify, so this takes a single pass over the input.
     """
-    is_sound = all_met(_requirements(is_repeat=F.lit(False), is_known_customer=F.lit(True)))
-    claims = parse_events(lines, **extra).select(
-        *EVENT_KEY, "line_number", "customer_id", *fields, *extra, is_sound.alias("is_sound")
+    assumed = {"is_repeat": F.lit(False), "is_known_customer": F.lit(True)}
+    is_sound = _verdict()["accepted"].alias("is_sound")
+    claims = parse_events(lines, **extra, **assumed).select(
+        *EVENT_KEY, "line_number", "customer_id", *fields, *extra, is_sound
     )
     first_claims = first_per_key(computed_once(claims), EVENT_KEY, ["line_number"])
     return first_claims.where("is_sound").drop("is_sound")
@@ -107,6 +91,7 @@ def is_purchase() -> Column:
     return F.col("event_type").eqNullSafe("purchase")
 
 
+@cache
 def event_json() -> Column:
     """For `extra`: the normalised event as JSON text with all its members, null for no object.
 
@@ -126,15 +111,45 @@ def _normalised_member(name: Column, value: Column) -> Column:
     return F.coalesce(normalised.cast("variant"), value)
 
 
-def _requirements(is_repeat: Column, is_known_customer: Column) -> Requirements:
+@cache
+def _member_texts() -> tuple[Column, ...]:
+    member = F.col("members")
+    return (
+        F.col("is_json"),
+        member.isNotNull().alias("is_object"),
+        cleaned(id_of(member["event_id"])).alias("event_id"),
+        cleaned(id_of(member["customer_id"])).alias("customer_id"),
+        folded(string_of(member["event_type"])).alias("event_type"),
+        trimmed(string_of(member["event_timestamp"])).alias("event_timestamp"),
+        folded(string_of(member["source"])).alias("source"),
+        number_of(member["amount"]).alias("amount"),
+    )
+
+
+@cache
+def _typed_members() -> dict[str, Column]:
     return {
+        "event_timestamp": parse_timestamp(F.col("event_timestamp")),
+        "amount": F.when(is_purchase(), F.col("amount")),
+    }
+
+
+@cache
+def _verdict() -> dict[str, Column]:
+    requirements = {
         "MISSING_EVENT_ID": F.col("event_id").isNotNull(),
-        "DUPLICATE_EVENT_ID": ~is_repeat,
+        "DUPLICATE_EVENT_ID": ~F.col("is_repeat"),
         "MISSING_EVENT_CUSTOMER_ID": F.col("customer_id").isNotNull(),
-        "ORPHAN_CUSTOMER_ID": F.col("customer_id").isNull() | is_known_customer,
+        "ORPHAN_CUSTOMER_ID": F.col("customer_id").isNull() | F.col("is_known_customer"),
         "INVALID_EVENT_TYPE": F.col("event_type").isin(*EVENT_TYPES),
         "INVALID_EVENT_TIMESTAMP": F.col("event_timestamp").isNotNull(),
         "INVALID_EVENT_SOURCE": F.col("source").isin(*EVENT_SOURCES),
         "INVALID_PURCHASE_AMOUNT": ~is_purchase() | F.col("amount").isNotNull(),
         "NEGATIVE_PURCHASE_AMOUNT": ~is_negative(F.col("amount")),
     }
+    codes = (
+        F.when(~F.col("is_json"), F.array(F.lit("MALFORMED_JSON")))
+        .when(~F.col("is_object"), F.array(F.lit("EVENT_NOT_AN_OBJECT")))
+        .otherwise(all_failures(requirements))
+    )
+    return {"error_codes": codes, "accepted": all_met(requirements)}

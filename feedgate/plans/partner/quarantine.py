@@ -129,7 +129,9 @@ def recheck_orphans(
     Released events go to `released_events`; the others stay in `unmatched_events`.
     """
     spark = records.sparkSession
-    arrivals = deliveries.dropna(subset="arrived_at").select("delivery_id", "partner_id", "arrived_at")
+    arrivals = deliveries.dropna(subset="arrived_at").select(
+        "delivery_id", "partner_id", "arrived_at"
+    )
     known = accepted_customers(records)
     customer = ["partner_id", "customer_id"]
     earliest = first_per_key(

@@ -263,6 +263,13 @@ def schema_change_classification(spark: SparkSession, data_dir: str) -> DataFram
     return schemas.classify_schema_changes(_rules(spark, data_dir))
 
 
+def schema_upgrade_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields in which each partner's events would newly fail under the next schema version."""
+    return schemas.assess_upgrade(
+        _register(spark, data_dir), _events(spark, data_dir), _rules(spark, data_dir)
+    )
+
+
 def sensitive_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered field's classification, and the email addresses found in it."""
     return schemas.scan_sensitive_data(
@@ -293,7 +300,9 @@ def delivery_volume_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     is_history = F.col("due_at") < F.lit(VOLUME_TRAINING_ENDS)
     model_path = scratch_dir(spark, "volume_baselines")
     volume.learn_baselines(volumes.where(is_history)).save(model_path)
-    return volume.check_volumes(volumes.where(~is_history), volume.Baselines.load(spark, model_path))
+    return volume.check_volumes(
+        volumes.where(~is_history), volume.Baselines.load(spark, model_path)
+    )
 
 
 def _register(spark: SparkSession, data_dir: str) -> DataFrame:

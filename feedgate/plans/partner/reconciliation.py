@@ -26,7 +26,9 @@ def reconcile(
             outputs.select("delivery_id", "dataset", "accepted"),
         ]
     )
-    kinds = {"input": F.col("is_input"), "accepted": F.col("accepted"), "rejected": ~F.col("accepted")}
+    kinds = {
+        "input": F.col("is_input"), "accepted": F.col("accepted"), "rejected": ~F.col("accepted")
+    }
     counts = [
         F.struct(
             F.lit(dataset).alias("dataset"),

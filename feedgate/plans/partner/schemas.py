@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgate.functions.checks import names_where
-from feedgate.functions.field_rules import json_violation, lower_cased
+from feedgate.functions.field_rules import field_rule, json_violation
 from feedgate.functions.json import json_type, string_of, types_seen
 from feedgate.functions.text import contains_email, is_blank, trimmed
 from feedgate.functions.times import parse_timestamp
@@ -27,18 +27,44 @@ def event_rules(rules: DataFrame) -> DataFrame:
 
 def find_event_violations(deliveries: DataFrame, lines: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per event object and declared field that it breaks, under its announced version."""
-    declared = event_rules(rules).withColumn("allowed_values", lower_cased("allowed_values"))
-    value = F.col("members")[F.col("field_name")]
-    fields = (
-        json_objects(lines.join(_versions(deliveries), "delivery_id"), "line")
-        .join(declared, "schema_version")
-        .withColumns({"value_type": json_type(value), "text": trimmed(string_of(value))})
-    )
-    reason = json_violation(F.col("value_type"), F.col("text")).alias("reason")
+    declared = event_rules(rules).select("schema_version", "field_name", field_rule())
+    fields = _declared_members(deliveries, lines, declared)
+    reason = json_violation(F.col("rule"), F.col("value_type"), F.col("text")).alias("reason")
     verdicts = fields.select("delivery_id", "line_number", "field_name", reason)
     return computed_once(verdicts, "reason").where(F.col("reason").isNotNull())
 
 
+def assess_upgrade(deliveries: DataFrame, lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """What each partner must fix before it moves from an announced schema version to the next.
+
+    Counts, per field and reason, the events that the next version would refuse although the field
+    passes in the announced one. Both verdicts come from one pass over the events.
+    """
+    declared = event_rules(rules).select("schema_version", "field_name", field_rule())
+    older_field = ["older_version", "field_name"]
+    changed = (
+        declared.join(_version_steps(event_rules(rules)), "schema_version")
+        .join(declared.toDF(*older_field, "old"), older_field, "left")
+        .where(~F.col("rule").eqNullSafe(F.col("old")))
+        .withColumnRenamed("schema_version", "next_version")
+        .withColumnRenamed("older_version", "schema_version")
+    )
+    value = (F.col("value_type"), F.col("text"))
+    passes_now = json_violation(F.col("old"), *value).isNull()
+    reason = F.when(passes_now, json_violation(F.col("rule"), *value))
+    return (
+        _declared_members(deliveries, lines, changed)
+        .withColumn("reason", reason)
+        .transform(computed_once, "reason")
+        .dropna(subset="reason")
+        .groupBy("partner_id", "schema_version", "next_version", "field_name", "reason")
+        .agg(
+            F.count("*").alias("event_count"),
+            F.count_distinct("delivery_id").alias("delivery_count"),
+        )
+    )
+
+
 def find_drift(deliveries: DataFrame, lines: DataFrame, rules: DataFrame) -> DataFrame:
     """Members that a delivery sends unannounced, or omits although its version requires them.
 
@@ -67,7 +93,7 @@ def find_drift(deliveries: DataFrame, lines: DataFrame, rules: DataFrame) -> Dat
     )
     is_absent = F.col("drift") == "required_absent"
     return (
-        name_lists.join(_versions(deliveries), "delivery_id")
+        name_lists.join(deliveries, "delivery_id")
         .join(declared, "schema_version", "left")
         .select("delivery_id", "objects", F.explode(drifting).alias("drift", "drifting_names"))
         .withColumn("member_name", F.explode("drifting_names"))
@@ -80,13 +106,7 @@ def find_drift(deliveries: DataFrame, lines: DataFrame, rules: DataFrame) -> Dat
 
 def classify_schema_changes(rules: DataFrame) -> DataFrame:
     """What each schema version changes against the one before; only additions aren't breaking."""
-    version_before = F.lag("schema_version").over(Window.partitionBy("dataset").orderBy("schema_version"))
-    steps = (
-        rules.select("dataset", "schema_version")
-        .distinct()
-        .withColumn("older_version", version_before)
-        .dropna()
-    )
+    steps = _version_steps(rules)
     step = ["dataset", "schema_version"]
     older = rules.select(
         "dataset",
@@ -217,5 +237,18 @@ def infer_event_fields(
     )
 
 
-def _versions(deliveries: DataFrame) -> DataFrame:
-    return deliveries.select("delivery_id", "schema_version")
+def _version_steps(rules: DataFrame) -> DataFrame:
+    """Every schema version of a dataset but its first, with the `older_version` before it."""
+    in_order = Window.partitionBy("dataset").orderBy("schema_version")
+    versions = rules.select("dataset", "schema_version").distinct()
+    return versions.withColumn("older_version", F.lag("schema_version").over(in_order)).dropna()
+
+
+def _declared_members(deliveries: DataFrame, lines: DataFrame, declared: DataFrame) -> DataFrame:
+    """Each event object once per row of `declared` for its version, with that member's value."""
+    value = F.col("members")[F.col("field_name")]
+    return (
+        json_objects(lines.join(deliveries, "delivery_id"), "line")
+        .join(declared, "schema_version")
+        .withColumns({"value_type": json_type(value), "text": trimmed(string_of(value))})
+    )

@@ -98,7 +98,9 @@ def summarise_activity(customers: DataFrame, events: DataFrame) -> DataFrame:
 def summarise_reasons(verdicts: DataFrame) -> DataFrame:
     """Records per delivery, `dataset` and reason code; a record counts under each of its codes."""
     return (
-        verdicts.select("delivery_id", "dataset", F.explode("error_codes").alias("rejection_reason"))
+        verdicts.select(
+            "delivery_id", "dataset", F.explode("error_codes").alias("rejection_reason")
+        )
         .groupBy("delivery_id", "dataset", "rejection_reason")
         .agg(F.count("*").alias("rejection_count"))
     )

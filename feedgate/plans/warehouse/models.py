@@ -10,6 +10,8 @@ from feedgate.plans.warehouse.data_tests import ColumnTests, run_tests
 from feedgate.runs import Run, side_by_side
 from feedgate.storage.catalog import ensure_schema, publish_folder
 from feedgate.storage.paths import child
+from feedgate.storage.releases import new_release
+from feedgate.storage.scratch import save
 from feedgate.storage.tables import Table
 
 REVENUE_MODEL = "customer_revenue"
@@ -33,29 +35,30 @@ def build_revenue_model(
     """Publish and return `ANALYTICS_SCHEMA.customer_revenue`; its tests go to `test_results`."""
     location = child(warehouse_dir, analytics_schema)
     ensure_schema(spark, analytics_schema, location)
-    files = Table(spark, child(location, REVENUE_MODEL))
-    schema = files.replace(customer_revenue(spark.table(source_table))).schema
-    (folder,) = files.live_folders()
-    model = publish_folder(spark, f"{analytics_schema}.{REVENUE_MODEL}", schema, folder)
+    revenue = customer_revenue(spark.table(source_table))
+    with new_release(spark, child(location, REVENUE_MODEL)) as release:
+        revenue.write.parquet(release)
+    model = publish_folder(spark, f"{analytics_schema}.{REVENUE_MODEL}", revenue.schema, release)
     results = run_tests({REVENUE_MODEL: model}, REVENUE_TESTS)
     Table(spark, child(location, "test_results")).append(Run().stamp(results))
     return model
 
 
 def build_star_schema(orders: DataFrame, customer_history: DataFrame, output_dir: str) -> DataFrame:
-    """Write `dim_customer`, `dim_date` and `fact_orders`, check their links and return the facts.
+    """Release `dim_customer`, `dim_date` and `fact_orders` if their links hold; return the facts.
 
     An order is linked to the customer version that was in force at the end of its day.
     """
     spark = orders.sparkSession
-    customers, days = side_by_side(
-        spark,
-        lambda: Table(spark, child(output_dir, "dim_customer")).replace(customer_history),
-        lambda: Table(spark, child(output_dir, "dim_date")).replace(date_dimension(orders)),
-    )
-    facts = Table(spark, child(output_dir, "fact_orders")).replace(order_facts(orders, customers))
-    if dangling := dangling_keys(facts, customers, days).first():
-        raise ValueError(f"a fact row has no dimension row: {dangling.asDict()}")
+    with new_release(spark, output_dir) as release:
+        customers, days = side_by_side(
+            spark,
+            lambda: save(customer_history, child(release, "dim_customer")),
+            lambda: save(date_dimension(orders), child(release, "dim_date")),
+        )
+        facts = save(order_facts(orders, customers), child(release, "fact_orders"))
+        if dangling := dangling_keys(facts, customers, days).first():
+            raise ValueError(f"a fact row has no dimension row: {dangling.asDict()}")
     return facts
 
 

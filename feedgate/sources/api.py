@@ -78,7 +78,9 @@ class ApiLanding:
         pages = first_pages.union(_fetch(api, further))
 
         failed = pages.dropna(subset="error")
-        complete = lookup(pages, failed.select("partner_id").distinct(), ["partner_id"], "left_anti")
+        complete = lookup(
+            pages, failed.select("partner_id").distinct(), ["partner_id"], "left_anti"
+        )
         pulls = complete.where(F.col("page") == 1)
         side_by_side(
             partners.sparkSession,

@@ -28,7 +28,7 @@ def export_csv(rows: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
     """Write CSV files with headers, sorted within and across files, and return a scan of them."""
     # A global sort samples its input first, which would compute an unsaved result twice.
     in_order = materialize(rows, "export").orderBy(*order)
-    in_order.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    in_order.write.options(**_CSV_OPTIONS).csv(path)
     return rows.sparkSession.read.schema(rows.schema).options(**_CSV_OPTIONS).csv(path)
 
 
@@ -37,10 +37,12 @@ def write_lossless(rows: DataFrame, path: str, file_format: str) -> None:
     options = _options(file_format)
     if file_format == "csv":
         rows = _replace_in_texts(rows, r"\A\\", r"\\\\")
-    rows.write.mode("overwrite").format(file_format).options(**options).save(path)
+    rows.write.format(file_format).options(**options).save(path)
 
 
-def read_lossless(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:
+def read_lossless(
+    spark: SparkSession, path: str, file_format: str, schema: StructType
+) -> DataFrame:
     """Read a copy made by `write_lossless`, with the declared schema."""
     rows = spark.read.schema(schema).format(file_format).options(**_options(file_format)).load(path)
     return _replace_in_texts(rows, r"\A\\", "") if file_format == "csv" else rows

@@ -27,7 +27,11 @@ def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
 
     Later steps read only the columns they need, and a lost executor costs no recomputation.
     """
-    path = scratch_dir(rows.sparkSession, label)
+    return save(rows, scratch_dir(rows.sparkSession, label), *partition_by)
+
+
+def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write rows to a new Parquet folder and return a scan of it."""
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

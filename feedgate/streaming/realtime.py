@@ -35,8 +35,8 @@ EVENT_FIELDS = ("event_id", "event_time", "category", "amount")
 
 def start_normaliser(stream: Stream, sink: str) -> StreamingQuery:
     """Emit every line without its padding: to a Parquet folder exactly once, or to `console`."""
-    lines = stream.read("realtime_lines")
-    writer = lines.select("record_seq", "shard_id", control_trimmed("line").alias("line")).writeStream
+    lines = stream.read("realtime_lines").withColumn("line", control_trimmed("line"))
+    writer = lines.select("record_seq", "shard_id", "line").writeStream
     if sink == CONSOLE:
         return stream.start(writer.format(CONSOLE).option("truncate", False))
     return stream.start(writer.format("parquet").option("path", sink))

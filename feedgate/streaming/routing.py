@@ -86,7 +86,7 @@ def start_worker(
     input_mode: str,
     max_records: int = WORKER_MAX_RECORDS,
 ) -> StreamingQuery:
-    """Drain the `queue` or the `stream`, `max_records` at a time, acknowledging after the writes."""
+    """Drain the `queue` or the `stream`, `max_records` at a time, acknowledging after writing."""
     handle = router(destinations.tables(), receipts, input_mode)
     return stream.consume("stream_records", in_portions(handle, max_records, "record_seq"))
 

@@ -17,9 +17,11 @@ from pyspark.sql.types import StructType
 
 from feedgate.sources.landed import CUSTOMER_FIELDS, SCHEMAS
 
-BLANKS = ["", " ", "　\t", "\x85"]
+BLANKS = ["", " ", "\u3000\t", "\x85"]
 DATES = ["2025-04-01", "2025-04-30", "2025-03-31", "2025-04-14", "2025-04-15", "2024-02-29"]
-ODD_DATES = ["2025-02-29", "2025-4-7", "0000-01-01", "20250401", "2025-04", "２０２５-04-01", "1500-03-01"]
+ODD_DATES = [
+    "2025-02-29", "2025-4-7", "0000-01-01", "20250401", "2025-04", "２０２５-04-01", "1500-03-01"
+]
 TIMES = ["2025-04-01T10:00:00Z", "2025-04-01 12:00:00+02:00", "2025-04-03T23:30-01:00", *DATES[:2]]
 ODD_TIMES = ODD_DATES + [
     f"2025-04-01{time}"
@@ -42,9 +44,11 @@ ODD_JSON = [
 EMAILS = [f"user{number}@mail.example" for number in range(25)]
 ODD_EMAILS = [
     *("USER1@Mail.Example", "a@b", "a@.b", "a@b.", "a@..b", "@a.b", "a@", "a@@b.cd", "a b@c.de"),
-    *("a b@c.de", "a\x1fb@c.de", "ΟΔΟΣ@x.example", "plain", 'q"x,y@z.example'),
+    *("a\u2003b@c.de", "a\x1fb@c.de", "ΟΔΟΣ@x.example", "plain", 'q"x,y@z.example'),
+]
+ODD_TEXTS = [
+    "\\N", "\\", '"', "a,b", "a\r\nb", "a\rb", "\n", "#1", "\ufeffx", "😀", "\uffff", "a\0b"
 ]
-ODD_TEXTS = ["\\N", "\\", '"', "a,b", "a\r\nb", "a\rb", "\n", "#1", "﻿x", "😀", "￿", "a\0b"]
 HEADER = "customer_id,email,country,consent,updated_at"
 
 
@@ -59,7 +63,7 @@ class Builder:
 
     def text(self, usual, odd=(), odds=0.07):
         value = self.pick(usual, [*odd, *BLANKS], odds)
-        return self.pick([value], [f" {value}\t", f" {value}\xa0\n"], 0.1)
+        return self.pick([value], [f"\u2003{value}\t", f" {value}\xa0\n"], 0.1)
 
     def field(self, usual, odd=(), odds=0.07):
         return self.pick([self.text(usual, odd, odds)], [None], 0.02)
@@ -72,11 +76,13 @@ class Builder:
         return self.pick([json.dumps(value, ensure_ascii=self.pick([True, False]))], ODD_JSON, 0.06)
 
     def document(self, members, odds=0.08):
-        pairs = [f"{json.dumps(name)}:{self.pick(['', ' '])}{text}" for name, text in members.items()]
+        pairs = [
+            f"{json.dumps(name)}:{self.pick(['', ' '])}{text}" for name, text in members.items()
+        ]
         pairs = [pair for pair in pairs if self.random.random() > 0.02]
         text = "{" + ",".join(self.random.sample(pairs, len(pairs))) + "}"
         broken = [text[:-1], text + text, text + "]", text + ",1", f"[{text}]", text + " x", "{}"]
-        broken += ["﻿" + text, text[:-1] + ',"a":1,"a":1}', text[:-1] + ',"a":NaN}', "", "1]"]
+        broken += ["\ufeff" + text, text[:-1] + ',"a":1,"a":1}', text[:-1] + ',"a":NaN}', "", "1]"]
         return self.pick([text], [*broken, f"\t{text}\r", text.replace(",", ",\n"), "null"], odds)
 
     def partner_deliveries(self):
@@ -87,12 +93,12 @@ class Builder:
             yield number, self.pick([1, 2], [3]), version, f"c{number}", f"e{number}", due, arrived
 
     def partner_customers(self):
-        for delivery, size in ((1, 30), (2, 25), (3, 25), (4, 20), (5, 1), (7, 15), (-3, 9), (9, 9)):
+        for delivery, size in {1: 30, 2: 25, 3: 25, 4: 20, 5: 1, 7: 15, -3: 9, 9: 9}.items():
             for line in range(2, size + 2):
                 yield (
                     delivery,
                     line,
-                    self.field([f"c{n}" for n in range(16)], ["7", "C1", "😀", "￿"], 0.2),
+                    self.field([f"c{n}" for n in range(16)], ["7", "C1", "😀", "\uffff"], 0.2),
                     self.field(EMAILS, ODD_EMAILS, 0.15),
                     *(self.field(["Ada"], ODD_TEXTS + ODD_EMAILS) for _ in range(2)),
                     self.field(["DK", "SE"], ["dk", "Denmark", "XX"]),
@@ -103,28 +109,38 @@ class Builder:
                 )
 
     def partner_events(self):
-        extras = ("currency", "campaign", "note", "device", "Source", "a", "a-b", "", "é.x", "😀", "￿")
-        for delivery, size in ((1, 300), (2, 200), (3, 200), (4, 99), (6, 20), (7, 40), (8, 5), (-3, 9)):
+        extras = (
+            "currency", "campaign", "note", "device", "Source", "a", "a-b", "", "é.x", "😀", "\uffff"
+        )
+        for delivery, size in {1: 300, 2: 200, 3: 200, 4: 99, 6: 20, 7: 40, 8: 5, -3: 9}.items():
             for line in range(1, size + 1):
                 members = {
                     "event_id": self.member(self.text([f"e{n}" for n in range(700)])),
                     "customer_id": self.member(self.text([f"c{n}" for n in range(17)])),
-                    "event_type": self.member(self.text(["purchase", "Purchase", "page_view"], ["x"])),
+                    "event_type": self.member(
+                        self.text(["purchase", "Purchase", "page_view"], ["x"])
+                    ),
                     "event_timestamp": self.member(self.text(TIMES, ODD_TIMES, 0.15)),
                     "amount": self.pick(JSON_NUMBERS, ODD_JSON),
                     "source": self.member(self.text(["web", "STORE"], ["app"], 0.02)),
                 }
                 for name in self.random.sample(extras, self.pick([0, 0, 1, 3])):
-                    members[name] = self.pick([self.member(self.text(["EUR"], EMAILS))], ODD_JSON, 0.5)
+                    members[name] = self.pick(
+                        [self.member(self.text(["EUR"], EMAILS))], ODD_JSON, 0.5
+                    )
                 yield delivery, line, self.document(members)
 
     def field_rules(self):
         names = {
             "customers": [*CUSTOMER_FIELDS, "tier"],
-            "events": ["event_id", "source", "amount", "currency", "campaign", "note", "device", "a"],
+            "events": [
+                "event_id", "source", "amount", "currency", "campaign", "note", "device", "a"
+            ],
             "inbox": [*HEADER.split(","), "segment"],
         }
-        pairs = [("dk", "DK"), ("dk", "SE"), ("denmark", " DK"), ("se", None), ("", "DK"), (None, "x")]
+        pairs = [
+            ("dk", "DK"), ("dk", "SE"), ("denmark", " DK"), ("se", None), ("", "DK"), (None, "x")
+        ]
         pairs += [("enabled", "ACTIVE"), ("active", "active"), ("yes", "true"), ("TRUE", "false")]
         value_map = [{"source_value": source, "target_value": target} for source, target in pairs]
         types = ("string", "string", "email", "boolean", "timestamp", "decimal", "object", "blob")
@@ -132,11 +148,20 @@ class Builder:
             for version in (1, 2, 4):
                 for ordinal, name in enumerate(self.random.sample(fields, len(fields) - 1)):
                     yield (
-                        *(dataset, version, ordinal, name, self.pick(types), self.pick([True, False])),
+                        *(
+                            dataset,
+                            version,
+                            ordinal,
+                            name,
+                            self.pick(types),
+                            self.pick([True, False]),
+                        ),
                         self.pick([None, None, [], ["Eur", "WEB", "dk", "True", None]]),
                         self.pick([value_map], [None, []]),
                         self.pick([None, None, "", " n/a "]),
-                        self.pick(["identifier", "internal", "personal", "sensitive", "commercial"]),
+                        self.pick(
+                            ["identifier", "internal", "personal", "sensitive", "commercial"]
+                        ),
                         self.pick([None], [*fields, "unknown"], 0.3),
                     )
 
@@ -148,7 +173,7 @@ class Builder:
         odds, lines = self.pick([0, 0, 0.15]), []
         for _ in range(self.pick([0, 1, 3, 8])):
             values = (
-                self.text(["k1", "k2", "K1", "😀", "￿", "k,3"], odds=odds),
+                self.text(["k1", "k2", "K1", "😀", "\uffff", "k,3"], odds=odds),
                 self.text(EMAILS + ODD_EMAILS[-1:], ODD_EMAILS, odds),
                 self.text(["DK"], ODD_TEXTS, 0.4),
                 self.text(["true", "FALSE"], ["yes"], odds),
@@ -157,7 +182,7 @@ class Builder:
             line = ",".join(map(cell, values))
             broken = [f"{line},", "a,b", f'"x"y{line}', f'x"{line}', f'"{line}', " ", '""', "\r"]
             lines.append(self.pick([line], broken, odds * 2))
-        odd_headers = ["﻿" + HEADER, HEADER + ",", HEADER.replace("email", '"email"'), ""]
+        odd_headers = ["\ufeff" + HEADER, HEADER + ",", HEADER.replace("email", '"email"'), ""]
         ending = self.pick(["\n", "\r\n", "\n\r\n"])
         text = ending.join([self.pick([HEADER], odd_headers), *lines]) + self.pick([ending, ""])
         spoilt = [b"\xe9\n", b"\n\xc0\xaf\nok\n\xed\xa0\x80", b"\xf4\x90\x80\x80"]
@@ -166,7 +191,9 @@ class Builder:
     def inbox_objects(self):
         days = ("20250301", "20250415", "20250416", "20250430", "20250332", "20251399")
         names = [f"customers_{day}_batch00{batch}.csv" for day in days for batch in (1, 2)]
-        odd_names = [names[0] + "\n", names[0].upper(), "_notes.txt", "a b%20#.csv", names[0] + ".gz"]
+        odd_names = [
+            names[0] + "\n", names[0].upper(), "_notes.txt", "a b%20#.csv", names[0] + ".gz"
+        ]
         contents = [self.customer_file() for _ in range(70)]
         for upload in range(1, 80):
             partner = self.pick([1, 2, 3, 4])
@@ -174,7 +201,7 @@ class Builder:
                 content = self.pick(contents, contents[:1], 0.3)
                 digest = hashlib.sha256(content).hexdigest().encode()
                 wrong = [b"", digest + b"0", b"0" * 64, digest + b" \xff", b"\xef\xbb\xbf" + digest]
-                checksum = self.pick([digest, " ".encode() + digest.upper() + b" x\n"], wrong)
+                checksum = self.pick([digest, "\u2003".encode() + digest.upper() + b" x\n"], wrong)
                 for suffix, data in (("", content), (".sha256", checksum), (".complete", b"")):
                     if self.random.random() > 0.07:
                         sender = self.pick([partner], [9], 0.05)
@@ -182,7 +209,14 @@ class Builder:
                         yield upload, sender, name + suffix, arrival, data
 
     def order_feed(self):
-        names = ("orders_20250301.csv", "orders_20250420.csv", "orders_20250501.csv", "a/b é.csv", "", "z")
+        names = (
+            "orders_20250301.csv",
+            "orders_20250420.csv",
+            "orders_20250501.csv",
+            "a/b é.csv",
+            "",
+            "z",
+        )
         for name, odds in zip(names, (0.3, 0, 0.3, 0, 0, 0.1), strict=True):
             for line in range(2, 45):
                 yield (
@@ -220,16 +254,20 @@ class Builder:
                 "email": self.member(self.text(EMAILS, ODD_EMAILS, 0.4)),
                 "amount": self.pick(JSON_NUMBERS, ODD_JSON),
                 self.pick(["😀", "Email"]): "1",
-                "￿": "{}",
+                "\uffff": "{}",
             }
             payload = self.document(members, odds=0.15)
             data = base64.b64encode(payload.encode()).decode()
             odd_data = [None, "", data[:-1], data + "\n", "/w==", "!!!!", "====", "e30=e30="]
             kinesis = {"data": self.pick([data], odd_data)}
-            kinesis, body = self.pick([(kinesis, None), (None, payload)], [(kinesis, "{}"), (None, None)])
+            kinesis, body = self.pick(
+                [(kinesis, None), (None, payload)], [(kinesis, "{}"), (None, None)]
+            )
             ids = [self.pick([f"id{position}", "", None]) for _ in range(2)]
             shard = self.pick(["s0", "s1", None], ["", "queue"])
-            rows.append((position, self.near(2025, 5, 1), shard, "k", ids[0], kinesis, ids[1], body))
+            rows.append(
+                (position, self.near(2025, 5, 1), shard, "k", ids[0], kinesis, ids[1], body)
+            )
         return self.redelivered(rows)
 
     def realtime_lines(self):
@@ -241,7 +279,8 @@ class Builder:
                 "category": self.member(self.text(["rail", "Rail", "hotel"])),
                 "amount": self.pick(JSON_NUMBERS, ODD_JSON),
             }
-            line = self.pick(["", "\0\x1f "], ["\xa0"], 0.03) + self.document(members) + self.pick(["", "\r\n"])
+            padding = self.pick(["", "\0\x1f "], ["\xa0"], 0.03)
+            line = padding + self.document(members) + self.pick(["", "\r\n"])
             rows.append((position, self.near(2025, 4, 1, 10), self.pick(["s0", "s1"]), line))
         return self.redelivered(rows)
 
@@ -279,7 +318,9 @@ class Builder:
                     "after": self.pick([self.document(image, 0)], ODD_JSON),
                     "source": self.pick([self.document(origin, 0)], ODD_JSON, 0.03),
                 }
-                wrappers = [{"payload": self.document(change, 0)}, change | {"payload": self.pick(ODD_JSON)}]
+                wrappers = [
+                    {"payload": self.document(change, 0)}, change | {"payload": self.pick(ODD_JSON)}
+                ]
                 value = self.pick([self.document(self.pick([change], wrappers, 0.3))], [None], 0.05)
                 topic = self.pick(["shop.public.customers"], ["shop.public.orders"], 0.05)
                 yield topic, partition, offset, self.near(2025, 4, 1), None, value

@@ -50,7 +50,8 @@ def cdc_customer_history(tables):
         version, opening = 0, None
         for change in log:
             if opening and (change.op == "D" or change.email != opening.email):
-                yield key, version, opening.email, opening.dms_timestamp, change.dms_timestamp, False
+                period = (opening.dms_timestamp, change.dms_timestamp)
+                yield key, version, opening.email, *period, False
                 opening = None
             if not opening and change.op != "D":
                 version, opening = version + 1, change
@@ -117,3 +118,19 @@ def cdc_replication_lag(tables):
         _, kinds, lags, offsets = zip(*rows, strict=True)
         counts = map(kinds.count, ("tombstone", "invalid", "repeat"))
         yield *group, len(rows), *counts, max(set(lags) - {None}, default=None), max(offsets)
+
+
+def cdc_feed_comparison(tables):
+    logged = (change for log in _logs(tables).values() for change in log)
+    files = {(row.customer_id, row.change_seq): row.dms_timestamp for row in logged}
+    published = (change for _, change in _messages(tables) if change[4] is not None)
+    topic = grouped(published, lambda change: (change[1], change[4]))
+
+    def day(key):
+        times = [files[key]] if key in files else [change[5] for change in topic[key] if change[5]]
+        return min(times).date() if times else None
+
+    for change_date, keys in grouped(files.keys() | topic.keys(), day).items():
+        lost = [set(keys) - feed.keys() for feed in (files, topic)]
+        first = min((lsn for _, lsn in lost[0] | lost[1]), default=None)
+        yield change_date, len(keys) - sum(map(len, lost)), *map(len, lost), first

@@ -35,7 +35,8 @@ def as_date(text):
 
 
 def as_instant(text):
-    pattern = r"(.{10})(?:[T ](\d\d)(?::(\d\d)(?::(\d\d)(?:\.(\d+))?)?)?(?:Z|([+-])(\d\d):(\d\d))?)?"
+    clock = r"(\d\d)(?::(\d\d)(?::(\d\d)(?:\.(\d+))?)?)?"
+    pattern = rf"([\d-]+)(?:[T ]{clock}(?:Z|([+-])(\d\d):(\d\d))?)?"
     found = re.fullmatch(pattern, text or "", re.A)
     if not found or not (day := as_date(found[1])):
         return None

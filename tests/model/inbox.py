@@ -51,7 +51,9 @@ def _declared_digest(checksum):
 
 def _judge(row, checksum, marker):
     file = SimpleNamespace(**vars(row), key=(row.upload_id, row.object_name), marker=marker)
-    file.is_well_named = bool(re.fullmatch(r"customers_\d{8}_batch\d{3}\.csv", row.object_name, re.A))
+    file.is_well_named = bool(
+        re.fullmatch(r"customers_\d{8}_batch\d{3}\.csv", row.object_name, re.A)
+    )
     file.declared, file.digest = _declared_digest(checksum), hashlib.sha256(row.content).hexdigest()
     file.records, file.errors = _read(row.content)
     file.ready_at = marker and checksum and max(o.arrived_at for o in (row, checksum, marker))
@@ -218,6 +220,10 @@ def delivery_retention(tables):
             yield *file.key, stage, len(file.content), end, bool(end) and end <= CHECKED_AT
 
 
+def delivery_stage_audit(tables):
+    return [(*copy[:3], "intact") for copy in delivery_retention(tables)]
+
+
 def delivery_overdue_markers(tables):
     for file in files(tables):
         has_come = file.marker and file.marker.arrived_at <= CHECKED_AT

@@ -83,7 +83,9 @@ def orders_duplicate_resolution(tables):
 def orders_financial_reconciliation(tables):
     for day, rows in grouped(records(tables), lambda row: row.day).items():
         parts = grouped(rows, lambda row: row.is_repeat)
-        sums = (n for part in (rows, parts[True], parts[False]) for n in (len(part), _money(part, 0)))
+        sums = (
+            n for part in (rows, parts[True], parts[False]) for n in (len(part), _money(part, 0))
+        )
         yield day, *sums, len(parts[False]), 0, True
 
 

@@ -26,7 +26,9 @@ def customer_column_profile(tables):
         for name in FIELDS:
             values = [row.values[name] for row in rows if row.values[name]]
             if name == "lifetime_value":
-                values = [text if f.as_number(text) is None else f.as_number(text) for text in values]
+                values = [
+                    text if f.as_number(text) is None else f.as_number(text) for text in values
+                ]
             gaps = len(rows) - len(values)
             yield delivery, name, len(rows), gaps, percent(gaps, len(rows)), len(set(values))
 
@@ -136,18 +138,41 @@ def _declared_events(tables):
             yield listed[delivery], rows, rules_of(tables, "events", version)
 
 
+def _member_violations(members, rules):
+    for name, rule in rules.items():
+        kind = f.type_of(members.get(name))
+        text = f.trim(members[name]) if kind == "string" else None
+        fits = {wanted: kind == wanted for wanted in ("string", "boolean", "object")}
+        fits["decimal"] = kind == "number"
+        fits["email"] = text and f.has_inner_at(text)
+        fits["timestamp"] = f.as_instant(text)
+        if reason := violation(rule, f.is_missing(members.get(name)), fits, text):
+            yield name, reason
+
+
 def event_contract_check(tables):
     for _, rows, rules in _declared_events(tables):
         for row, members in zip(rows, _as_received(rows), strict=True):
-            for name, rule in rules.items():
-                kind = f.type_of(members.get(name))
-                text = f.trim(members[name]) if kind == "string" else None
-                fits = {wanted: kind == wanted for wanted in ("string", "boolean", "object")}
-                fits["decimal"] = kind == "number"
-                fits["email"] = text and f.has_inner_at(text)
-                fits["timestamp"] = f.as_instant(text)
-                if reason := violation(rule, f.is_missing(members.get(name)), fits, text):
-                    yield *position(row), name, reason
+            for found in _member_violations(members, rules):
+                yield *position(row), *found
+
+
+def schema_upgrade_readiness(tables):
+    versions = sorted(
+        rule.schema_version for rule in tables.field_rules if rule.dataset == "events"
+    )
+    hits = []
+    for delivery, rows, rules in _declared_events(tables):
+        following = next((number for number in versions if number > delivery.schema_version), None)
+        upgrade = (delivery.partner_id, delivery.schema_version, following)
+        next_rules = rules_of(tables, "events", following)
+        for members in _as_received(rows):
+            failing = dict(_member_violations(members, rules))
+            for name, reason in _member_violations(members, next_rules):
+                if name not in failing:
+                    hits.append(((*upgrade, name, reason), delivery.delivery_id))
+    for key, found in grouped(hits, lambda hit: hit[0]).items():
+        yield *key, len(found), len(set(found))
 
 
 def schema_drift_report(tables):

@@ -85,7 +85,9 @@ def customer_activity_summary(tables):
 
 
 def rejection_reason_summary(tables):
-    reasons = Counter((r.delivery_id, r.dataset, code) for r in everything(tables) for code in r.codes)
+    reasons = Counter(
+        (r.delivery_id, r.dataset, code) for r in everything(tables) for code in r.codes
+    )
     return [(*key, count) for key, count in reasons.items()]
 
 
@@ -209,7 +211,9 @@ def partner_scorecard(tables):
 def approx_active_customers(tables):
     days = grouped(accepted(events(tables)), lambda row: row.instant.date())
     for day, rows in days.items():
-        week = {row.customer for other in days if 0 <= (day - other).days < 7 for row in days[other]}
+        week = {
+            row.customer for other in days if 0 <= (day - other).days < 7 for row in days[other]
+        }
         yield day, len(rows), about(len({row.customer for row in rows})), about(len(week))
 
 

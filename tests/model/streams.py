@@ -98,7 +98,8 @@ def stream_shard_processor(tables):
 
 
 def stream_alert_counts(tables):
-    for key, rows in grouped(_bad(tables), lambda r: (f.floor_to(r.arrived_at, 60), r.error)).items():
+    hours = grouped(_bad(tables), lambda row: (f.floor_to(row.arrived_at, 60), row.error))
+    for key, rows in hours.items():
         yield *key, len(rows), rows[0].record_seq, rows[-1].record_seq
 
 

@@ -128,7 +128,10 @@ def _event_codes(event, is_repeat):
         ("DUPLICATE_EVENT_ID", is_repeat),
         ("MISSING_EVENT_CUSTOMER_ID", not event.customer),
         ("ORPHAN_CUSTOMER_ID", event.customer and not event.is_known),
-        ("INVALID_EVENT_TYPE", event.kind not in "page_view purchase email_open email_click".split()),
+        (
+            "INVALID_EVENT_TYPE",
+            event.kind not in "page_view purchase email_open email_click".split(),
+        ),
         ("INVALID_EVENT_TIMESTAMP", not event.instant),
         ("INVALID_EVENT_SOURCE", event.source not in ("web", "email", "store")),
         ("INVALID_PURCHASE_AMOUNT", event.kind == "purchase" and event.money is None),

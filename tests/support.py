@@ -84,7 +84,9 @@ def assert_rows(frame, expected):
     found, wanted = Counter(map(fixed, actual)), Counter(map(fixed, expected))
     missing, extra = list(wanted - found), list(found - wanted)
     if missing or extra:
-        raise AssertionError(f"{len(missing)} missing {missing[:3]}, {len(extra)} extra {extra[:3]}")
+        raise AssertionError(
+            f"{len(missing)} missing {missing[:3]}, {len(extra)} extra {extra[:3]}"
+        )
     by_fixed_values = {fixed(row): row for row in actual}
     for row in expected:
         for at in open_columns:

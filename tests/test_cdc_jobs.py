@@ -31,9 +31,9 @@ def test_a_rerun_leaves_the_replica_and_its_review_list_unchanged(spark, awkward
 
 def test_table_and_key_are_parameters(spark, table, awkward, out):
     swapped = F.when(F.col("table_name") == "customers", "people").otherwise("customers")
-    feed = table("cdc_rows").withColumn("table_name", swapped).withColumnRenamed("customer_id", "id")
+    feed = table("cdc_rows").withColumn("table_name", swapped)
     replica = Replica(spark, out, replace(CUSTOMERS, table_name="people", keys=("id",)))
-    replica.apply(feed)
+    replica.apply(feed.withColumnRenamed("customer_id", "id"))
     assert_rows(replica.read(), model.cdc_replica_load(awkward))
 
 

@@ -56,7 +56,8 @@ def test_timestamps_and_dates(spark):
 def test_numbers(spark):
     values = ["".join(parts) for size in range(6) for parts in product("05.e-+", repeat=size)]
     values += awkward.NUMBERS + awkward.ODD_NUMBERS
-    assert_agrees(spark, values, numbers.parse_decimal, lambda v: model.cents(model.as_number(v), 18))
+    in_cents = {value: model.cents(model.as_number(value), digits=18) for value in values}
+    assert_agrees(spark, values, numbers.parse_decimal, in_cents.get)
     assert_agrees(spark, values, numbers.is_negative, lambda v: (model.as_number(v) or 0) < 0)
 
     valid = frame(spark, [value for value in values if model.as_number(value) is not None])
@@ -73,7 +74,9 @@ def test_extreme_exponents_neither_stall_nor_fail(spark):
 def test_totals_are_rounded_once(spark):
     def aggregate(values):
         number = numbers.wide_number(F.col("text"))
-        return rows_of(frame(spark, values), numbers.exact_total(number), numbers.exact_mean(number))
+        return rows_of(
+            frame(spark, values), numbers.exact_total(number), numbers.exact_mean(number)
+        )
 
     assert aggregate(["0.004"] * 3) == [(Decimal("0.01"), 0)]
     assert aggregate(["0.995", "0.995"]) == [(Decimal("1.99"), 1)]
@@ -86,9 +89,10 @@ def test_json_validity(spark):
     seeds = ['{"a":1,"b":{"a":[1.5e2,null],"c":"x\\"y"}}', '{"a":true}', "[1,2]", '"a"', "-0", "{}"]
     values = damaged(seeds, '{}[]",:ab0.\\ \t\n\xa0/\'')
     parsed = parse_json(frame(spark, values), "text")
+    documents = {value: model.as_json(value) for value in values}
     assert_rows(
         parsed.select("text", "is_json", F.col("members").isNotNull()),
-        [(v, model.as_json(v) is not model.INVALID, model.as_object(v) is not None) for v in values],
+        [(value, it is not model.INVALID, isinstance(it, dict)) for value, it in documents.items()],
     )
 
 
@@ -98,7 +102,9 @@ def test_csv_splitting(spark):
         return F.transform(fields, lambda _, index: csv.csv_value(fields, index))
 
     texts = ["".join(parts) for size in range(7) for parts in product('a,"\r\n', repeat=size)]
-    assert_agrees(spark, texts, lambda t: F.transform(csv.csv_records(t), values_of), model.csv_records)
+    assert_agrees(
+        spark, texts, lambda file: F.transform(csv.csv_records(file), values_of), model.csv_records
+    )
 
 
 def test_long_values_are_processed_whole(spark):

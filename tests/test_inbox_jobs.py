@@ -12,12 +12,13 @@ from feedgate.plans.inbox import outbound
 from feedgate.plans.inbox.curated import CustomerLists, curated_table, load_curated, validated_files
 from feedgate.plans.inbox.decisions import outcomes
 from feedgate.plans.inbox.file_schema import CUSTOMER_FILES, FileSchema, load_field_rules
-from feedgate.plans.inbox.housekeeping import find_overdue_markers
+from feedgate.plans.inbox.housekeeping import audit_stages, find_overdue_markers
 from feedgate.plans.inbox.ingestion import ingest
 from feedgate.plans.inbox.ledger import Ledger
 from feedgate.plans.inbox.recovery import ArchiveError, Replay, backfill, replay_files
 from feedgate.plans.inbox.stages import stage_key
 from feedgate.sources.feeds import read_inbox
+from feedgate.storage.releases import current_release
 from feedgate.storage.tables import Table
 from tests.awkward import HEADER
 from tests.model import inbox as model
@@ -41,7 +42,9 @@ def upload(inbox, number, name, content, sidecars=(".sha256", ".complete")):
 
 def stored(root):
     partner = Path(root, "partner_id=1")
-    return {str(path.relative_to(partner)): state[0] for path, state in file_states(partner).items()}
+    return {
+        str(path.relative_to(partner)): state[0] for path, state in file_states(partner).items()
+    }
 
 
 def statuses(spark, inbox, root):
@@ -59,12 +62,15 @@ def test_files_reach_their_stages_once_even_after_a_stop(spark, tmp_path, out):
     with crash_before_commit("decisions"):
         statuses(spark, inbox, out)
 
-    expected = dict(enumerate(["validated", "duplicate", "conflict", *["quarantined"] * 3], start=1))
+    expected = dict(
+        enumerate(["validated", "duplicate", "conflict", *["quarantined"] * 3], start=1)
+    )
     assert statuses(spark, inbox, out) == expected | {7: "deferred"}
     march, april = f"customers/2025/03/31/{MARCH}", f"customers/2025/04/01/{APRIL}"
     copies = stored(out)
     for name in (march, april):
-        assert copies.pop(f"landing/{name}.sha256") and copies.pop(f"landing/{name}.complete") == b""
+        assert copies.pop(f"landing/{name}.sha256")
+        assert copies.pop(f"landing/{name}.complete") == b""
     assert copies == {
         **{f"{stage}/{march}": GOOD for stage in ("landing", "validated", "archived", "curated")},
         **{f"{stage}/{april}": BAD for stage in ("landing", "quarantined")},
@@ -77,7 +83,8 @@ def test_files_reach_their_stages_once_even_after_a_stop(spark, tmp_path, out):
 
 
 def test_a_deferred_file_is_taken_later_and_then_remembered(spark, tmp_path, out):
-    assert statuses(spark, upload(tmp_path / "a", 5, MARCH, GOOD, [".sha256"]), out) == {5: "deferred"}
+    unmarked = upload(tmp_path / "a", 5, MARCH, GOOD, [".sha256"])
+    assert statuses(spark, unmarked, out) == {5: "deferred"}
     assert statuses(spark, upload(tmp_path / "a", 5, MARCH, GOOD), out) == {5: "validated"}
     assert statuses(spark, upload(tmp_path / "b", 2, MARCH, GOOD), out) == {2: "duplicate"}
     entries = Ledger(spark, out).decisions.read().select("upload_id", "status")
@@ -110,6 +117,13 @@ def tamper(archive):
     Path(archive, "partner_id=1/archived/customers/2025/03/31", MARCH).write_bytes(GOOD + b"\n")
 
 
+def test_the_audit_finds_changed_and_lost_copies(spark, archive):
+    tamper(archive)
+    Path(archive, "partner_id=1/landing/customers/2025/04/01", APRIL).unlink()
+    findings = audit_stages(spark, archive).where("state != 'intact'")
+    assert_rows(findings, [(1, MARCH, "archived", "changed"), (2, APRIL, "landing", "missing")])
+
+
 def test_replay_applies_the_declared_rules_and_notices_tampering(spark, archive, tmp_path):
     declared = tmp_path / "schema.json"
     document = {
@@ -132,7 +146,9 @@ def test_replay_applies_the_declared_rules_and_notices_tampering(spark, archive,
         replay_files(archive, schema, rules, replace(SPRING, replay_reason="other"))
 
 
-def test_backfill_replaces_only_its_dates_and_only_from_a_sound_archive(spark, archive, tmp_path, out):
+def test_backfill_replaces_only_its_dates_and_only_from_a_sound_archive(
+    spark, archive, tmp_path, out
+):
     files = validated_files(read_inbox(spark, str(tmp_path / "in")))
     for load_id in ("initial", "rerun"):
         load_curated(files, out, load_id)
@@ -145,7 +161,8 @@ def test_backfill_replaces_only_its_dates_and_only_from_a_sound_archive(spark, a
     loads = curated_table(spark, out).read().select("object_name", "load_id")
     assert_rows(loads, [(MARCH, "initial"), (APRIL, "r1")])
     evidence = Ledger(spark, archive).backfills.read()
-    assert rows_of(evidence, "replay_reason", "records_after", "counts_match") == [("audit", 1, True)]
+    columns = ("replay_reason", "records_after", "counts_match")
+    assert rows_of(evidence, *columns) == [("audit", 1, True)]
 
 
 def test_customer_lists_go_on_after_a_stop(spark, table, awkward, out):
@@ -173,7 +190,8 @@ def test_outbound_files_pass_the_inbound_checks(spark, tmp_path, out):
     manifest = outbound.deliver(customers, out, date(2025, 6, 1), records_per_file=2)
     assert sorted(rows_of(manifest, "record_count")) == [(1,), (2,), (2,)]
 
-    written = file_states(out)
+    out = current_release(spark, out)
+    written = file_states(f"{out}/partner_id=1") | file_states(f"{out}/manifest")
     markers = {path: state for path, state in written.items() if path.suffix == ".complete"}
     others = [written[path][1] for path in written.keys() - markers.keys()]
     assert len(markers) == 3 and min(state[1] for state in markers.values()) >= max(others)
@@ -181,4 +199,4 @@ def test_outbound_files_pass_the_inbound_checks(spark, tmp_path, out):
         inbox = upload(tmp_path / "in", 1, name, content, sidecars=())
     received = validated_files(read_inbox(spark, inbox))
     digests = {hashlib.sha256(content).hexdigest() for (content,) in rows_of(received, "content")}
-    assert digests == {entry["sha256"] for entry in json_lines(f"{out}/manifests")}
+    assert digests == {entry["sha256"] for entry in json_lines(f"{out}/manifest")}

@@ -12,6 +12,7 @@ from feedgate.plans.lake import audit, evolution, maintenance, orders
 from feedgate.plans.lake.incremental import IncrementalLake
 from feedgate.runs import Run
 from feedgate.storage.formats import write_lossless
+from feedgate.storage.releases import current_release
 from feedgate.storage.tables import Table
 from tests.model import orders as model
 from tests.model import profiles
@@ -33,9 +34,11 @@ def order_files(tmp_path):
 def test_the_lake_is_the_same_after_a_second_run(spark, order_files, out):
     for _ in range(2):
         orders.load_orders(spark, order_files, out, "lake_test")
-    expected = [("o1", "c1", "a@b.example", Decimal("1.01"), FIRST), ("o2", "c2", None, None, SECOND)]
+    expected = [
+        ("o1", "c1", "a@b.example", Decimal("1.01"), FIRST), ("o2", "c2", None, None, SECOND)
+    ]
     assert_rows(spark.sql("SELECT * FROM lake_test"), expected)
-    days = sorted(path.parent.name for path in Path(out, "orders").rglob("*.parquet"))
+    days = sorted(path.parent.name for path in Path(current_release(spark, out)).rglob("*.parquet"))
     assert days == [f"order_date={FIRST}", f"order_date={SECOND}"]
 
     revenue = orders.daily_revenue(spark, "lake_test", SECOND, SECOND)
@@ -49,15 +52,18 @@ def test_a_failed_file_leaves_no_output_and_names_its_value(spark, order_files,
         report.select("status", "first_bad_line", "reason", "bad_value", "written_records"),
         [("loaded", None, None, None, 1), ("failed", 3, "INVALID_AMOUNT", "n/a", 0)],
     )
-    assert [path.name[:10] for path in Path(out, "files").glob("file=*")] == ["file=a.csv"]
+    assert [path.name[:10] for path in Path(out).rglob("file=*")] == ["file=a.csv"]
 
 
-def test_a_release_that_does_not_reconcile_is_not_published(spark, table, awkward, out, monkeypatch):
+def test_a_release_that_does_not_reconcile_is_not_published(
+    spark, table, awkward, out, monkeypatch
+):
     audit.publish_reconciled(table("order_feed"), out, "reconciled_orders", Run())
     monkeypatch.setattr(audit, "curate_orders", lambda rows: orders.curate_orders(rows).limit(9))
     with pytest.raises(audit.ReconciliationError):
         audit.publish_reconciled(table("order_feed"), out, "reconciled_orders", Run())
     assert spark.table("reconciled_orders").count() == len(model.orders_lake_load(awkward))
+    assert current_release(spark, out).endswith("release-000001")
 
 
 def test_merging_out_of_order_twice_and_after_a_stop(spark, table, awkward, out):
@@ -94,7 +100,8 @@ def test_a_lossy_copy_is_found_out(table, out, monkeypatch):
     monkeypatch.setattr(maintenance, "write_lossless", lossy)
     rows = orders.curate_orders(table("order_feed"))
     changed = rows.where(F.col("customer_id") != F.trim("customer_id")).count()
-    assert maintenance.convert_formats(rows, out, ["csv"]).first().mismatched_rows == 2 * changed > 0
+    (copy,) = maintenance.convert_formats(rows, out, ["csv"]).collect()
+    assert copy.mismatched_rows == 2 * changed > 0
 
 
 def test_each_version_has_its_own_columns_and_old_files_stay(spark, table, awkward, out):
@@ -107,5 +114,7 @@ def test_each_version_has_its_own_columns_and_old_files_stay(spark, table, awkwa
     assert before.items() <= file_states(out).items()
     declared = {*evolution.COMMON_COLUMNS, *profiles.rules_of(awkward, "events", 2)}
     assert set(Table(spark, f"{out}/version_2").read().columns) == declared
-    merged = evolution.text_members(evolution.read_versions(spark, out), "currency", "campaign", "note")
+    merged = evolution.text_members(
+        evolution.read_versions(spark, out), "currency", "campaign", "note"
+    )
     assert_rows(merged, profiles.lake_schema_evolution(awkward))

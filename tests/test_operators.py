@@ -63,7 +63,9 @@ def test_a_hot_key_is_cut_into_many_slices(skewed, configure):
     ids = [sorted(rows) for rows in grouped(rows_of(skewed), lambda row: row[1]).values()]
     numbered = [(*row, number) for rows in ids for number, row in enumerate(rows, start=1)]
     assert_rows(with_row_number(skewed, ["key"], ["id"], "number"), numbered)
-    lagged = [(*row, rows[at - 1][0] if at else None) for rows in ids for at, row in enumerate(rows)]
+    lagged = [
+        (*row, rows[at - 1][0] if at else None) for rows in ids for at, row in enumerate(rows)
+    ]
     assert_rows(slices.with_previous("id", "before").drop(SLICE), lagged)
 
 
@@ -71,10 +73,8 @@ def test_history_carries_over_slices_without_a_change(spark, configure):
     configure({"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.enabled": "false"})
     at = [datetime(2025, 1, 1, tzinfo=UTC) + timedelta(hours=hour) for hour in range(200)]
     states = ["a"] * 60 + [None] * 50 + ["deleted"] * 50 + ["a"] * 39 + ["b"]
-    changes = spark.createDataFrame(
-        [("k", time, state, state == "deleted") for time, state in zip(at, states, strict=True)] * 2,
-        "key string, time timestamp, value string, is_deleted boolean",
-    )
+    log = [("k", time, state, state == "deleted") for time, state in zip(at, states, strict=True)]
+    changes = spark.createDataFrame(log * 2, ["key", "time", "value", "is_deleted"])
     assert_rows(
         versions(changes, ["key"], ["time"], ["value"]),
         [

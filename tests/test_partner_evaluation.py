@@ -12,6 +12,7 @@ import pytest
 from feedgate import cli
 from feedgate.plans.partner.quality_checks import REPORT_ORDER, run_quality_checks
 from feedgate.sources.landed import CUSTOMER_FIELDS
+from feedgate.storage.releases import current_release
 from tests.support import assert_rows, json_lines
 
 NOON = "2025-04-01T12:00:00Z"
@@ -70,6 +71,7 @@ def files(tmp_path):
 def test_evaluation_writes_every_record_and_the_report(spark, files, out, capsys):
     cli.main(["evaluate", "--customers", files[0], "--events", files[1], "--output", out])
     assert "proceed_with_conditions" in capsys.readouterr().out
+    out = current_release(spark, out)
 
     for dataset, lines, first in (("customers", CUSTOMERS, 2), ("events", EVENTS, 1)):
         expected = {at: codes for at, (_, codes) in enumerate(lines, start=first) if codes}
@@ -91,17 +93,18 @@ def test_evaluation_writes_every_record_and_the_report(spark, files, out, capsys
     assert len(report["customers"]["rejection_counts"]) == 8
 
 
-def exported(out, report):
-    parts = sorted(Path(out, "reports", report).glob("part-*"))
+def exported(release, report):
+    parts = sorted(Path(release, "reports", report).glob("part-*"))
     return [line for part in parts for line in part.read_text().splitlines()]
 
 
 def test_quality_checks_export_the_same_sorted_reports_twice(spark, files, out):
     run_quality_checks(spark, *files, out)
-    first = {name: exported(out, name) for name in REPORT_ORDER}
+    first = {name: exported(f"{out}/release-000001", name) for name in REPORT_ORDER}
     result = run_quality_checks(spark, *files, out)
 
-    assert {name: exported(out, name) for name in REPORT_ORDER} == first
+    release = current_release(spark, out)
+    assert {name: exported(release, name) for name in REPORT_ORDER} == first
     assert first["customer_activity_summary"] == [
         "delivery_id,customer_id,country_code,event_count,purchase_count,purchase_amount",
         "1,a,DK,2,1,49.95",
@@ -109,10 +112,18 @@ def test_quality_checks_export_the_same_sorted_reports_twice(spark, files, out):
         "1,c,NO,1,1,0.00",
         "1,d,DE,1,0,0.00",
     ]
-    assert first["customer_country_summary"][1:3] == ["1,DE,1,240.75,240.75", "1,DK,1,125.50,125.50"]
-    assert first["record_reconciliation"][1:] == ["1,customers,12,4,8,12,true", "1,events,13,5,8,13,true"]
+    assert first["customer_country_summary"][1:] == [
+        "1,DE,1,240.75,240.75",
+        "1,DK,1,125.50,125.50",
+        "1,NO,1,0.00,0.00",
+        "1,SE,1,88.00,88.00",
+    ]
+    assert first["record_reconciliation"][1:] == [
+        "1,customers,12,4,8,12,true",
+        "1,events,13,5,8,13,true",
+    ]
     sizes = dict(zip(REPORT_ORDER, (4, 4, 4, 17, 2), strict=True))
     assert_rows(result, [(1, name, size, True) for name, size in sizes.items()])
-    assert json_lines(f"{out}/summary")[0]["exported_row_counts"] == sizes
+    assert json_lines(f"{release}/summary")[0]["exported_row_counts"] == sizes
     purchases = spark.sql("SELECT * FROM event_type_summary WHERE event_type = 'purchase'")
     assert_rows(purchases, [(1, "purchase", 2, 2, Decimal("49.95"))])

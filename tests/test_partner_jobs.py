@@ -52,7 +52,9 @@ def test_a_delivery_that_loses_a_record_is_not_published(table, out, monkeypatch
 
 def test_rollback_equals_never_having_published(spark, table, out):
     deliveries, records = table("partner_deliveries"), table("partner_customers")
-    never = publishing.publish_customers(deliveries, records.where("delivery_id < 3"), f"{out}2", Run())
+    never = publishing.publish_customers(
+        deliveries, records.where("delivery_id < 3"), f"{out}2", Run()
+    )
     publishing.publish_customers(deliveries, records, out, Run())
     withdrawn = spark.range(3, 20).toDF("delivery_id")
     changed = publishing.roll_back_customers(withdrawn, out, "bad export", Run()).count()
@@ -60,7 +62,9 @@ def test_rollback_equals_never_having_published(spark, table, out):
     assert changed > 0 == publishing.roll_back_customers(withdrawn, out, "again", Run()).count()
     log = Table(spark, f"{out}/customer_rollbacks").read()
     assert rows_of(log, "reason") == [("bad export",)] * changed
-    offered_again = publishing.publish_customers(deliveries, records.where("delivery_id > 2"), out, Run())
+    offered_again = publishing.publish_customers(
+        deliveries, records.where("delivery_id > 2"), out, Run()
+    )
     assert_rows(published_values(offered_again), rows_of(published_values(never)))
 
 
@@ -84,9 +88,12 @@ def test_masking_follows_the_classification(spark, table, out):
 
 def test_a_second_replay_recovers_nothing_new(spark, table, out):
     entry = [("status", [("enabled", "ACTIVE")])]
-    rules = spark.createDataFrame(entry, table("field_rules").select("field_name", "value_map").schema)
+    rules = spark.createDataFrame(
+        entry, table("field_rules").select("field_name", "value_map").schema
+    )
     records = table("partner_customers").withColumn("status", F.lit(" Enabled"))
-    recovered = quarantine.reprocess_customers(records, rules, out, "first").where("recovered").count()
+    first = quarantine.reprocess_customers(records, rules, out, "first")
+    recovered = first.where("recovered").count()
     quarantine.reprocess_customers(records, rules, out, "second")
 
     stored = Table(spark, f"{out}/recovered_customers").read()
@@ -115,7 +122,8 @@ def test_thresholds_are_parameters_and_every_run_leaves_evidence(spark, table, o
     lenient = monitoring.Thresholds(duplicate_key=Decimal(100))
     for limits, verdicts in ((monitoring.Thresholds(), {True, False}), (lenient, {True})):
         result = monitoring.check_thresholds(*inputs, limits, out, Run())
-        assert {row.passed for row in result.where("measure = 'duplicate_key'").collect()} == verdicts
+        duplicates = result.where("measure = 'duplicate_key'").collect()
+        assert {row.passed for row in duplicates} == verdicts
     assert len(set(rows_of(Table(spark, out).read(), "run_id"))) == 2
 
 
@@ -136,7 +144,9 @@ def test_a_late_delivery_is_alerted_once(spark, table, out):
 def test_daily_sketches_merge_over_runs(table, awkward, out):
     records, lines = table("partner_customers"), table("partner_events")
     for number, part in ((0, "delivery_id < 2"), (1, "delivery_id >= 2"), (1, "delivery_id >= 2")):
-        sketches = activity.store_daily_sketches(records, lines.where(part), out, Batch("w", number))
+        sketches = activity.store_daily_sketches(
+            records, lines.where(part), out, Batch("w", number)
+        )
     assert_rows(activity.active_customers(sketches), reports.approx_active_customers(awkward))
 
 

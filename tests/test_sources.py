@@ -73,7 +73,8 @@ def test_topics_are_read_from_the_start_into_the_declared_schemas(spark):
     )
     assert_rows(from_kafka(records, "cdc_topic"), [("t", 2, 5, MAY, "k", payload)])
     assert_rows(from_kafka(records, "realtime_lines"), [(500_002, MAY, "t-2", payload)])
-    assert rows_of(judge_envelopes(from_kafka(records, "stream_records")), "payload") == [(payload,)]
+    judged = judge_envelopes(from_kafka(records, "stream_records"))
+    assert rows_of(judged, "payload") == [(payload,)]
 
 
 def serve(site, partner, since, *pages):

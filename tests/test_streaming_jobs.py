@@ -58,7 +58,8 @@ def test_event_handler(spark, feed, awkward, out):
     feed.run_with_crash(
         "stream_records", lambda s: routing.start_event_handler(s, written, retries), "alerts"
     )
-    assert_rows(written.store.read().drop("shard_id", "payload"), streams.stream_event_store(awkward))
+    events = written.store.read().drop("shard_id", "payload")
+    assert_rows(events, streams.stream_event_store(awkward))
     bad = [row[:2] for row in streams.stream_quarantine(awkward)]
     assert_rows(written.quarantine.read().select("record_seq", "error"), bad)
     assert_rows(written.alerts.read().select("record_seq", "error"), bad)
@@ -99,7 +100,9 @@ def test_the_shard_processor_stores_json_envelopes_unchanged(spark, tmp_path, ou
     payload = '{ "event_id": "e1", "email": " A@B.Example", "amount": 1.50 }'
     data = base64.b64encode(payload.encode()).decode()
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "1.json").write_text(json.dumps({"record_seq": 1, "kinesis": {"data": data}}))
+    (tmp_path / "in" / "1.json").write_text(
+        json.dumps({"record_seq": 1, "kinesis": {"data": data}})
+    )
     source = ["--source", f"{tmp_path}/in", "--file-format", "json"]
     cli.main(["shard-processor", *source, "--checkpoint", f"{tmp_path}/at", "--output", out])
     assert rows_of(routing.Destinations.below(spark, out).store.read(), "payload") == [(payload,)]
@@ -162,7 +165,9 @@ def test_change_topic(spark, feed, awkward, out):
 
 
 def test_a_retried_batch_is_no_duplicate_of_itself(spark, feed, table, awkward, out):
-    gate, order = EventGate(spark, out), [("delivery_id", "ascending"), ("line_number", "ascending")]
+    gate, order = EventGate(spark, out), [
+        ("delivery_id", "ascending"), ("line_number", "ascending")
+    ]
     customers = table("partner_customers")
     feed.run_with_crash("partner_events", lambda s: gate.follow(s, customers), "lines", order)
     assert_rows(gate.counts(), reports.partner_event_stream_gate(awkward))

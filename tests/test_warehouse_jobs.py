@@ -15,7 +15,9 @@ from tests.support import assert_rows, rows_of
 def test_loads_append_whole_files_and_the_model_is_tested(spark, tmp_path, out):
     exports = tmp_path / "in"
     exports.mkdir()
-    (exports / "good.csv").write_bytes(b'header\r\no1,c1,2025-04-01,2450.00\r\n"o2",c1,,100\r\n,,,\r\n')
+    (exports / "good.csv").write_bytes(
+        b'header\r\no1,c1,2025-04-01,2450.00\r\n"o2",c1,,100\r\n,,,\r\n'
+    )
     (exports / "bad.csv").write_text("header\no3,c1,2025-04-01,5\no4,c1,2025-04-31,5\n")
     cli.main(["warehouse", "--exports", str(exports), "--output", out])
 
