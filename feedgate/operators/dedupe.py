@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgate.operators.joins import lookup
+from feedgate.operators.joins import lookup, measured
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -20,8 +20,8 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def flag_repeats(rows: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
     """Add `is_repeat`: a row at an earlier position has the same keys, none of them null.
 
-    Only keys are aggregated, and only the repeated ones are joined back, so wide rows normally
-    stay where they are. `rows` is read twice and should be cheap to scan.
+    Only keys are aggregated, and only the repeated ones are joined back, so the rows stay where
+    they are unless many keys repeat. `rows` is read twice and should be cheap to scan.
     """
     repeated = _repeated_keys(rows, keys, F.min(position).alias("_first"))
     is_repeat = F.coalesce(position > F.col("_first"), F.lit(False))
@@ -34,7 +34,7 @@ def with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _repeated_keys(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    return (
+    return measured(
         rows.dropna(subset=list(keys))
         .groupBy(*keys)
         .agg(F.count("*").alias("_copies"), *aggregates)

@@ -1,10 +1,14 @@
-"""Joins from many rows per key to one row per key."""
+"""Joins from many rows per key to few rows per key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from feedgate.operators.layout import computed_once
+from feedgate.operators.layout import computed_once, small_input_size
+from feedgate.storage.scratch import materialize
+
+MAX_BROADCAST_RULE_BYTES = 1_000_000
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -17,3 +21,23 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     """
     joined = rows.join(computed_once(facts, *keys), list(keys), how)
     return computed_once(joined, *keys)
+
+
+def measured(facts: DataFrame) -> DataFrame:
+    """Write down facts that are usually far smaller than their input, ahead of a `lookup`.
+
+    Spark would estimate them by that input and start to shuffle the other side at once. Knowing
+    their real size, it broadcasts them if it can and leaves the other side where it is.
+    """
+    return facts if small_input_size(facts) else materialize(facts, "facts")
+
+
+def join_rules(rows: DataFrame, rules: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join to rows derived from a rule table: by broadcast if its files prove small.
+
+    Rules have only a handful of keys, so a shuffle on them would crowd the rows into few tasks.
+    """
+    size = small_input_size(rules)
+    if size and size <= MAX_BROADCAST_RULE_BYTES:
+        return rows.join(F.broadcast(rules), key, how)
+    return lookup(rows, rules, [key], how)

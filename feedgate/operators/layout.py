@@ -19,7 +19,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Large inputs, and tiny ones that cost less than a shuffle, are left as they are.
     """
-    size = _small_input_size(rows)
+    size = small_input_size(rows)
     return rows.repartition(_cores(rows)) if size and size >= _WORTH_A_SHUFFLE else rows
 
 
@@ -34,7 +34,7 @@ def cluster_for_write(rows: DataFrame, partition_by: str) -> DataFrame:
 
     Rebalancing does that, but would leave all folders of a small input to a single task.
     """
-    if _small_input_size(rows):
+    if small_input_size(rows):
         return rows.repartition(_cores(rows), partition_by)
     return rows.hint("rebalance", partition_by)
 
@@ -50,14 +50,14 @@ def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     return rows.select(*others, F.inline(F.array(F.struct(*names)))).select(*rows.columns)
 
 
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
-
-
-def _small_input_size(rows: DataFrame) -> int | None:
+def small_input_size(rows: DataFrame) -> int | None:
     """The bytes of the files behind the rows if they are known to be few and small, else None."""
     files = rows.inputFiles()
     if len(files) > _MAX_FILES:
         return None
     size = sum(size_in_bytes(rows.sparkSession, unquote(file)) for file in files)
     return size if size < min(_BYTES_PER_CORE * _cores(rows), _MAX_BYTES) else None
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

@@ -8,6 +8,7 @@ from feedgate.functions.csv import csv_fields, csv_records, csv_value
 from feedgate.functions.field_rules import BOOLEAN_TEXTS, field_rule, text_violation
 from feedgate.functions.text import has_inner_at_sign, trimmed
 from feedgate.functions.times import parse_timestamp
+from feedgate.operators.joins import join_rules
 from feedgate.operators.layout import computed_once
 from feedgate.plans.inbox.file_schema import CHECKSUM_SUFFIX, MARKER_SUFFIX, FileSchema
 
@@ -89,7 +90,7 @@ def rule_violations(records: DataFrame, schema: FileSchema, rules: DataFrame) ->
     reason = text_violation(F.col("rule"), F.col("value")).alias("reason")
     verdicts = (
         records.unpivot(kept, list(schema.columns), "field_name", "value")
-        .join(rules.select("field_name", field_rule()), "field_name")
+        .transform(join_rules, rules.select("field_name", field_rule()), "field_name")
         .select(*kept, "field_name", reason)
     )
     return computed_once(verdicts, "reason").where(F.col("reason").isNotNull())

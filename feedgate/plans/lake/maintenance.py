@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.numbers import MONEY_TOTAL, money_total
 from feedgate.operators.compare import count_copies
-from feedgate.operators.joins import lookup
+from feedgate.operators.joins import lookup, measured
 from feedgate.runs import side_by_side
 from feedgate.storage.formats import FORMATS, read_lossless, write_lossless
 from feedgate.storage.paths import child, size_in_bytes
@@ -39,7 +39,7 @@ def compact(rows: DataFrame, path: str, layout: FileLayout) -> DataFrame:
     )
     bucket = F.pmod(F.xxhash64(*rows.columns), F.col("_files"))
     (
-        lookup(rows, needed, partition)
+        lookup(rows, measured(needed), partition)
         .repartition(*partition, bucket)
         .select(*rows.columns)
         .sortWithinPartitions(*partition, *layout.sort_by)

@@ -10,7 +10,7 @@ from feedgate.functions.numbers import MONEY_TOTAL, money_total, money_total_or_
 from feedgate.functions.text import folded, is_blank, trimmed
 from feedgate.functions.times import parse_date
 from feedgate.operators.dedupe import first_per_key
-from feedgate.operators.joins import lookup
+from feedgate.operators.joins import lookup, measured
 from feedgate.operators.layout import cluster_for_write
 from feedgate.sources.feeds import read_order_files
 from feedgate.sources.landed import ORDER_FIELDS
@@ -74,7 +74,7 @@ def load_orders_strictly(spark: SparkSession, input_path: str, output_dir: str)
         report = save(_check_files(typed), child(release, "report"))
         failed = report.where(F.col("status") == "failed").select("source_file")
         orders = first_per_key(
-            lookup(typed, failed, ["source_file"], "left_anti").drop("raw"),
+            lookup(typed, measured(failed), ["source_file"], "left_anti").drop("raw"),
             ["source_file", "order_id"],
             ["line_number"],
         ).select("source_file", *ORDER_FIELDS, _folder_name().alias("file"))

@@ -39,8 +39,9 @@ def store_rejections(records: DataFrame, lines: DataFrame, root: str, run: Run)
     customers = rejected_customers(records).select(
         *POSITION, "error_codes", customer_json().alias("record")
     )
-    bad_lines = judge_events(lines, records, line=F.col("line")).where("not accepted")
-    events = parse_json(bad_lines.select(*POSITION, "error_codes", "line"), "line").select(
+    verdicts = judge_events(lines, records).where("not accepted").select(*POSITION, "error_codes")
+    bad_lines = lines.join(materialize(verdicts, "rejected_events"), POSITION)
+    events = parse_json(bad_lines, "line").select(
         *POSITION, "error_codes", event_json().alias("record"), F.col("line").alias("raw_line")
     )
     rejections = both_datasets(customers, events).select(

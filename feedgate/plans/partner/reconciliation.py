@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.operators.joins import lookup
+from feedgate.operators.joins import lookup, measured
 from feedgate.operators.unions import union_all
 from feedgate.runs import Run
 from feedgate.storage.paths import child
@@ -74,4 +74,4 @@ class PublicationGate:
         blocked = self.reconciliations.read().where(~F.col("reconciles")).select("delivery_id")
         if self.withdrawals.exists():
             blocked = blocked.union(self.withdrawals.read().select("delivery_id"))
-        return lookup(rows, blocked, ["delivery_id"], "left_anti")
+        return lookup(rows, measured(blocked), ["delivery_id"], "left_anti")

@@ -8,7 +8,7 @@ from feedgate.functions.field_rules import field_rule, json_violation
 from feedgate.functions.json import json_type, string_of, types_seen
 from feedgate.functions.text import contains_email, is_blank, trimmed
 from feedgate.functions.times import parse_timestamp
-from feedgate.operators.joins import lookup
+from feedgate.operators.joins import join_rules, lookup
 from feedgate.operators.layout import computed_once
 from feedgate.operators.parsing import json_objects
 from feedgate.plans.partner.events import accepted_events
@@ -94,7 +94,7 @@ def find_drift(deliveries: DataFrame, lines: DataFrame, rules: DataFrame) -> Dat
     is_absent = F.col("drift") == "required_absent"
     return (
         name_lists.join(deliveries, "delivery_id")
-        .join(declared, "schema_version", "left")
+        .transform(join_rules, declared, "schema_version", "left")
         .select("delivery_id", "objects", F.explode(drifting).alias("drift", "drifting_names"))
         .withColumn("member_name", F.explode("drifting_names"))
         .groupBy("delivery_id", "member_name", "drift")
@@ -249,6 +249,6 @@ def _declared_members(deliveries: DataFrame, lines: DataFrame, declared: DataFra
     value = F.col("members")[F.col("field_name")]
     return (
         json_objects(lines.join(deliveries, "delivery_id"), "line")
-        .join(declared, "schema_version")
+        .transform(join_rules, declared, "schema_version")
         .withColumns({"value_type": json_type(value), "text": trimmed(string_of(value))})
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedgate.sources.landed import SCHEMAS, is_landed
+from feedgate.storage.paths import exists
 
 KAFKA_PREFIX = "kafka://"
 _MAX_PARTITIONS = 100_000
@@ -34,7 +35,8 @@ def read_stream(
         reader = reader.option("maxFilesPerTrigger", batch_limit)
     elif batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.load(_as_pattern(source) if is_landed(source) else source)
+    is_table = is_landed(source) and exists(spark, source)
+    return reader.load(_as_pattern(source) if is_table else source)
 
 
 def kafka_options(source: str, batch_limit: int | None = None) -> dict[str, str]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedgate.operators.components import connected_components
 from feedgate.operators.dedupe import first_per_key, flag_repeats
 from feedgate.operators.history import versions
-from feedgate.operators.joins import lookup
+from feedgate.operators.joins import join_rules, lookup
 from feedgate.operators.ordered import SLICE, Slices, with_row_number
 from feedgate.plans.partner.events import accepted_events
 from tests.model.formats import grouped
@@ -44,6 +44,19 @@ def test_first_per_key_reduces_before_the_shuffle(skewed):
     assert "WindowGroupLimit" in below_shuffle
 
 
+def test_rows_of_a_large_input_are_not_shuffled_for_a_few_repeats(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    rows = spark.range(50_000).withColumn("key", F.greatest("id", F.lit(5)))
+    plan = final_plan(flag_repeats(rows, ["key"], F.col("id")).where("is_repeat"))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_a_small_rule_table_is_broadcast(table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joined = join_rules(table("partner_deliveries"), table("field_rules"), "schema_version")
+    assert "BroadcastHashJoin" in final_plan(joined)
+
+
 def test_null_keys_are_no_repeats(spark):
     rows = spark.createDataFrame([(None, 1), (None, 2), ("a", 4), ("a", 3)], "key string, at int")
     expected = [(None, 1, False), (None, 2, False), ("a", 3, False), ("a", 4, True)]
