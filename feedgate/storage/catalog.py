@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedgate.storage.paths import make_folder
+from feedgate.storage.paths import absolute, make_folder
 
 
 def ensure_schema(spark: SparkSession, name: str, location: str) -> None:
     """Create a catalogue schema unless it exists."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(name)} LOCATION {_literal(location)}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(name)} {_location(spark, location)}")
 
 
 def ensure_table(
@@ -26,7 +26,7 @@ def ensure_table(
     make_folder(spark, location)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_identifier(name)} ({columns}) "
-        f"USING parquet {partitioning} LOCATION {_literal(location)}"
+        f"USING parquet {partitioning} {_location(spark, location)}"
     )
 
 
@@ -52,5 +52,7 @@ def _identifier(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location(spark: SparkSession, location: str) -> str:
+    # The catalogue would look for a relative path below its own warehouse folder.
+    escaped = absolute(spark, location).replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"

@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.storage.paths import qualified
+from feedgate.storage.paths import as_uri
 
 # Ship the task functions with the job, so that executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,7 +36,7 @@ def list_objects(spark: SparkSession, root: str, depth: int) -> DataFrame:
 
     Each level's folders are shared out among the tasks before they are listed.
     """
-    expand = partial(_expand_folders, qualified(spark, root))
+    expand = partial(_expand_folders, as_uri(spark, root))
     top = spark.range(1, numPartitions=1).select(F.lit("").alias("key"))
     entries = top.withColumn("is_file", F.lit(False)).mapInArrow(expand, _LISTING)
     for _ in range(depth):
@@ -48,7 +48,7 @@ def read_objects(keys: DataFrame, root: str) -> DataFrame:
     """Add the `content` of each row's file, null if it has no key or there is no such file."""
     spark = keys.sparkSession
     schema = keys.withColumn("content", F.lit(None).cast("binary")).schema
-    return _shared_out(keys).mapInArrow(partial(_read_files, qualified(spark, root)), schema)
+    return _shared_out(keys).mapInArrow(partial(_read_files, as_uri(spark, root)), schema)
 
 
 def write_objects(objects: DataFrame, root: str) -> None:
@@ -56,7 +56,7 @@ def write_objects(objects: DataFrame, root: str) -> None:
 
     Files appear whole, and a retried task writes the same bytes again, so losing one is harmless.
     """
-    write = partial(_write_files, qualified(objects.sparkSession, root))
+    write = partial(_write_files, as_uri(objects.sparkSession, root))
     shared_out = _shared_out(objects.select("keys", "content"), by="keys")
     copies = shared_out.select(F.explode("keys").alias("key"), "content")
     copies.mapInArrow(write, "key string").write.format("noop").mode("append").save()

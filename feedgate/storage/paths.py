@@ -24,8 +24,14 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
-def qualified(spark: SparkSession, location: str) -> str:
-    """The location as an absolute URI, so that executors resolve it as the session does."""
+def absolute(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and full path, resolved as a DataFrame writer would."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
+def as_uri(spark: SparkSession, location: str) -> str:
+    """`absolute` with percent-encoding, for libraries that take a URI."""
     filesystem, path = _resolve(spark, location)
     return filesystem.makeQualified(path).toUri().toASCIIString()
 

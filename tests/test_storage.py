@@ -1,5 +1,6 @@
 """Tables, scratch folders and plain files."""
 
+import os
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -110,6 +111,12 @@ def test_a_key_cannot_leave_its_root(spark, out):
         write_objects(rows, out)
 
 
+def test_a_relative_folder_is_published_where_it_was_written(spark, out):
+    folder = os.path.relpath(f"{out}/it's here")
+    pairs(spark, ("a", 1)).write.parquet(folder)
+    assert_rows(publish_folder(spark, "relative_pairs", pairs(spark).schema, folder), [("a", 1)])
+
+
 def test_a_managed_table_is_never_replaced(spark, out):
     pairs(spark, ("a", 1)).write.saveAsTable("managed_pairs")
     with pytest.raises(ValueError, match="no external table"):
