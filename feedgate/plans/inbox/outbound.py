@@ -11,7 +11,7 @@ from feedgate.functions.times import utc_text
 from feedgate.operators.ordered import with_row_number
 from feedgate.plans.inbox.file_schema import CHECKSUM_SUFFIX, CUSTOMER_FILES, MARKER_SUFFIX
 from feedgate.plans.inbox.stages import in_partner_folder
-from feedgate.storage.objects import write_objects
+from feedgate.storage.objects import share_out, write_objects
 from feedgate.storage.paths import child
 from feedgate.storage.releases import new_release
 from feedgate.storage.scratch import materialize
@@ -60,7 +60,8 @@ def deliver(
 
     def objects(suffix: str, content: Column) -> DataFrame:
         key = in_partner_folder(F.concat("file_name", F.lit(suffix)))
-        return files.select(F.array(key).alias("keys"), content.cast("binary").alias("content"))
+        rows = files.select(F.array(key).alias("keys"), content.cast("binary").alias("content"))
+        return share_out(rows, "keys")
 
     checksums = objects(CHECKSUM_SUFFIX, F.format_string("%s  %s\n", "sha256", "file_name"))
     manifest = files.drop("content")

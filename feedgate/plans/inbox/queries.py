@@ -1,5 +1,6 @@
 """The file delivery jobs, run over a folder of landed tables with the standard parameters."""
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from feedgate.plans.inbox.ingestion import ingest
 from feedgate.plans.inbox.ledger import Ledger
 from feedgate.plans.inbox.outbound import deliver
 from feedgate.plans.inbox.recovery import Replay, backfill, replay_files
-from feedgate.plans.inbox.stages import KEY_COLUMNS
+from feedgate.plans.inbox.stages import KEY_COLUMNS, STAGES
 from feedgate.runs import side_by_side
 from feedgate.sources.landed import landed_path, load
 from feedgate.storage.scratch import materialize, scratch_dir
@@ -72,7 +73,7 @@ def delivery_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_audit_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger that ingesting the inbox leaves behind."""
     stage_root = scratch_dir(spark, "stages")
-    _ingest(spark, data_dir, stage_root)
+    _ingest(spark, data_dir, stage_root, ["archived"])
     entries = Ledger(spark, stage_root).decisions.read()
     return entries.select(
         *FILE_KEY,
@@ -112,7 +113,7 @@ def delivery_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of replaying part of the archive under the declared rules."""
     stage_root = scratch_dir(spark, "stages")
-    _ingest(spark, data_dir, stage_root)
+    _ingest(spark, data_dir, stage_root, ["archived"])
     return replay_files(stage_root, CUSTOMER_FILES, _rules(spark, data_dir), REPLAY).select(
         *PARTNER_FILE,
         "replay_id",
@@ -129,7 +130,7 @@ def delivery_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     stage_root, curated_path = scratch_dir(spark, "stages"), scratch_dir(spark, "curated")
     side_by_side(
         spark,
-        lambda: _ingest(spark, data_dir, stage_root),
+        lambda: _ingest(spark, data_dir, stage_root, ["archived"]),
         lambda: _curate(spark, data_dir, curated_path),
     )
     backfill(spark, stage_root, curated_path, BACKFILL)
@@ -174,8 +175,10 @@ def _rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "field_rules").where(is_current)
 
 
-def _ingest(spark: SparkSession, data_dir: str, stage_root: str) -> DataFrame:
-    return ingest(spark, landed_path(data_dir, "inbox_objects"), CUSTOMER_FILES, stage_root)
+def _ingest(
+    spark: SparkSession, data_dir: str, stage_root: str, stages: Sequence[str] = STAGES
+) -> DataFrame:
+    return ingest(spark, landed_path(data_dir, "inbox_objects"), CUSTOMER_FILES, stage_root, stages)
 
 
 def _curate(spark: SparkSession, data_dir: str, path: str) -> DataFrame:

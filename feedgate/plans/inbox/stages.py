@@ -1,6 +1,8 @@
 """Where the copies of a delivered file lie. Each partner has a folder with one folder per stage."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedgate.plans.inbox.file_schema import FileSchema, name_day
@@ -29,17 +31,19 @@ def in_partner_folder(key: Column | str) -> Column:
     return F.concat(F.lit("partner_id="), F.col("partner_id").cast("string"), F.lit("/"), key)
 
 
-def with_stage_keys(outcomes: DataFrame, schema: FileSchema) -> DataFrame:
-    """Add the `KEY_COLUMNS`; a key is null if the file doesn't reach that stage."""
+def stage_keys(schema: FileSchema, stages: Sequence[str]) -> dict[str, Column]:
+    """The `KEY_COLUMNS` of an outcome: null for a stage that the file misses or that isn't kept.
+
+    The quarantine is always kept, because it may hold the only copy of a refused file.
+    """
     is_validated = F.col("status") == "validated"
     is_quarantined = (F.col("status") == "quarantined") & schema.allows_name()
-    key = {stage: stage_key(stage, schema) for stage in STAGES}
+    key = dict.fromkeys(STAGES, F.lit(None).cast("string"))
+    key |= {stage: stage_key(stage, schema) for stage in {*stages, "quarantined"}}
     destination = F.when(is_validated, key["validated"]).when(is_quarantined, key["quarantined"])
-    return outcomes.withColumns(
-        {
-            "landing_key": F.when(F.col("classification") == "new", key["landing"]),
-            "destination_key": destination,
-            "archive_key": F.when(is_validated, key["archived"]),
-            "curated_key": F.when(is_validated, key["curated"]),
-        }
-    )
+    return {
+        "landing_key": F.when(F.col("classification") == "new", key["landing"]),
+        "destination_key": destination,
+        "archive_key": F.when(is_validated, key["archived"]),
+        "curated_key": F.when(is_validated, key["curated"]),
+    }

@@ -5,7 +5,7 @@ of each block, a running sum over those few counts gives each block its first nu
 second pass adds the position. The rows themselves are never shuffled or sorted.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedgate.functions.csv import csv_fields
@@ -45,16 +45,21 @@ def read_csv_records(
 ) -> DataFrame:
     """`file_path`, `line_number` and the text fields of CSV files whose header names `fields`.
 
-    Records are numbered from 2, and another header fails the job. Files with line breaks inside
-    quotes can't be split for reading; unless `quoted_line_breaks` says whether there are any, an
-    extra scan finds the files that may have them, and only those are read whole.
+    Records are numbered from 2, and another header fails the job. A short record is padded with
+    nulls. Surplus fields stay in the last one, so an unquoted `12,50` is judged, not read as 12.
+
+    Files with line breaks inside quotes can't be split for reading. Unless `quoted_line_breaks`
+    says whether there are any, an extra scan finds them, and only those files are read whole.
     """
-    reader = spark.read.schema(text_schema(fields)).options(
+    reader = spark.read.schema(text_schema((*fields, "_corrupt_record"))).options(
         header=True, enforceSchema=False, escape='"', recursiveFileLookup=True
     )
+    all_fields = csv_fields(F.col("_corrupt_record"))
+    tail = F.array_join(F.slice(all_fields, len(fields), F.size(all_fields)), ",")
+    last_field = F.when(F.size(all_fields) > len(fields), tail).otherwise(F.col(fields[-1]))
 
     def numbered(files: DataFrame) -> DataFrame:
-        scan = _with_positions(files, list(fields))
+        scan = _with_positions(files.withColumn(fields[-1], last_field), list(fields))
         blocks = scan.groupBy(*_BLOCK).agg(*_block_extent())
         return _numbered(scan, blocks, first_number=2).select("file_path", "line_number", *fields)
 
@@ -85,7 +90,7 @@ def _with_positions(files: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def _block_extent() -> list:
+def _block_extent() -> list[Column]:
     return [F.min("_position").alias("_first_position"), F.count("*").alias("_rows")]
 
 

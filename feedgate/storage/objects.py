@@ -40,7 +40,7 @@ def list_objects(spark: SparkSession, root: str, depth: int) -> DataFrame:
     top = spark.range(1, numPartitions=1).select(F.lit("").alias("key"))
     entries = top.withColumn("is_file", F.lit(False)).mapInArrow(expand, _LISTING)
     for _ in range(depth):
-        entries = _shared_out(entries).mapInArrow(expand, _LISTING)
+        entries = share_out(entries, "key").mapInArrow(expand, _LISTING)
     return entries.where("is_file").drop("is_file")
 
 
@@ -48,25 +48,28 @@ def read_objects(keys: DataFrame, root: str) -> DataFrame:
     """Add the `content` of each row's file, null if it has no key or there is no such file."""
     spark = keys.sparkSession
     schema = keys.withColumn("content", F.lit(None).cast("binary")).schema
-    return _shared_out(keys).mapInArrow(partial(_read_files, as_uri(spark, root)), schema)
+    return share_out(keys, "key").mapInArrow(partial(_read_files, as_uri(spark, root)), schema)
 
 
 def write_objects(objects: DataFrame, root: str) -> None:
     """Write each row's `content` to each of its `keys`.
 
     Files appear whole, and a retried task writes the same bytes again, so losing one is harmless.
+    The rows should have passed `share_out`.
     """
     write = partial(_write_files, as_uri(objects.sparkSession, root))
-    shared_out = _shared_out(objects.select("keys", "content"), by="keys")
-    copies = shared_out.select(F.explode("keys").alias("key"), "content")
+    copies = objects.select(F.explode("keys").alias("key"), "content")
     copies.mapInArrow(write, "key string").write.format("noop").mode("append").save()
 
 
-def _shared_out(rows: DataFrame, by: str = "key") -> DataFrame:
-    # The cost lies in the number of requests, so Spark must not merge partitions by their bytes.
+def share_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows to a fixed number of tasks.
+
+    File work costs by the request, so Spark must not merge these partitions by their bytes.
+    """
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), by)
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
 def _open_store(root: str) -> tuple[fs.FileSystem, str]:

@@ -16,7 +16,6 @@ from feedgate.plans.inbox.housekeeping import audit_stages, find_overdue_markers
 from feedgate.plans.inbox.ingestion import ingest
 from feedgate.plans.inbox.ledger import Ledger
 from feedgate.plans.inbox.recovery import ArchiveError, Replay, backfill, replay_files
-from feedgate.plans.inbox.stages import stage_key
 from feedgate.sources.feeds import read_inbox
 from feedgate.storage.releases import current_release
 from feedgate.storage.tables import Table
@@ -100,9 +99,9 @@ def test_an_oversized_file_waits_without_holding_up_others(spark, tmp_path):
     )
 
 
-def test_unknown_stages_are_refused():
+def test_unknown_stages_are_refused(spark, tmp_path, out):
     with pytest.raises(ValueError, match="unsupported stage: attic"):
-        stage_key("attic", CUSTOMER_FILES)
+        ingest(spark, str(tmp_path), CUSTOMER_FILES, out, stages=["archived", "attic"])
 
 
 @pytest.fixture

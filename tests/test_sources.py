@@ -47,6 +47,13 @@ def test_csv_records_are_numbered_across_splits_and_quoted_breaks(spark, configu
     assert_rows(records, [*expected, ("quoted.csv", 52, "short", None)])
 
 
+@pytest.mark.parametrize("quoted_line_breaks", [False, True])
+def test_surplus_fields_are_kept(spark, tmp_path, quoted_line_breaks):
+    (tmp_path / "a.csv").write_bytes(b'a,b\r\n"x,y",12,50\r\nz,1\r\n')
+    records = read_csv_records(spark, str(tmp_path), ("a", "b"), quoted_line_breaks)
+    assert_rows(records.drop("file_path"), [(2, "x,y", "12,50"), (3, "z", "1")])
+
+
 def test_another_header_fails_the_read(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="swapped.csv"):
