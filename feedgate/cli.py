@@ -17,6 +17,7 @@ from feedgate.plans.partner.evaluation import evaluate_deliveries
 from feedgate.plans.partner.quality_checks import run_quality_checks
 from feedgate.plans.warehouse.loading import load_exports
 from feedgate.plans.warehouse.models import build_revenue_model
+from feedgate.queries import QUERIES
 from feedgate.session import build_session
 from feedgate.storage.paths import child
 from feedgate.streaming import routing
@@ -63,6 +64,13 @@ def replica(spark: SparkSession, feed: str, output: str) -> DataFrame:
     return load_replica(spark, feed, output)
 
 
+def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+    """Run one of the ready-made queries over a folder of landed tables."""
+    if name not in QUERIES:
+        raise SystemExit(f"unknown query {name}; see list-queries")
+    return QUERIES[name](spark, data_dir)
+
+
 def event_handler(stream: Stream, output: str) -> StreamingQuery:
     """Store valid events, and quarantine and alert on the others."""
     destinations = routing.Destinations.below(stream.spark, output)
@@ -99,7 +107,7 @@ def follow_topic(stream: Stream, output: str) -> StreamingQuery:
     return TopicReplica(stream.spark, output).follow(stream)
 
 
-BATCH_JOBS = (evaluate, quality_checks, ingest_files, lake, lake_strict, warehouse, replica)
+BATCH_JOBS = (evaluate, quality_checks, ingest_files, lake, lake_strict, warehouse, replica, query)
 STREAM_JOBS = (event_handler, worker, shard_processor, normalise, apply_changes, follow_topic)
 STREAM_OPTIONS = {
     "source": {"required": True, "help": "a folder, or kafka://SERVERS/TOPIC"},
@@ -114,6 +122,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
     options = vars(_parser().parse_args(arguments))
     job = options.pop("job")
+    if job is None:
+        print(*(f"{name}: {function.__doc__}" for name, function in QUERIES.items()), sep="\n")
+        return
     spark = build_session(f"feedgate {job.__name__}")
     if job in STREAM_JOBS:
         stream = Stream(spark, **{name: options.pop(name) for name in STREAM_OPTIONS})
@@ -122,14 +133,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         job(spark, **options).show(truncate=False)
 
 
-def _run_until_terminated(query: StreamingQuery) -> None:
-    """Wait for the query; on SIGTERM, let it finish its batch first."""
+def _run_until_terminated(running: StreamingQuery) -> None:
+    """Wait for the stream; on SIGTERM, let it finish its batch first."""
     shutdown = Event()
     previous = signal.signal(signal.SIGTERM, lambda *_: shutdown.set())
     try:
-        while not query.awaitTermination(1):
+        while not running.awaitTermination(1):
             if shutdown.is_set():
-                stop_between_batches(query)
+                stop_between_batches(running)
     finally:
         signal.signal(signal.SIGTERM, previous)
 
@@ -142,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for name, settings in _options(job).items():
             command.add_argument("--" + name.replace("_", "-"), **settings)
+    commands.add_parser("list-queries", help="Describe the queries.").set_defaults(job=None)
     return parser
 
 

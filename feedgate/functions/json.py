@@ -24,10 +24,11 @@ _JSON_TYPES = {
     "OBJ": "object",
     "ARR": "array",
 }
-# Integers beyond 64 bits are parsed as decimals of 19 or more digits.
-_INTEGER_TYPE = r"\A(?:BIGINT|DECIMAL\((?:19|[23]\d),0\))\z"
-_BEYOND_DOUBLE = "1e309"
-_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-\d][-+.\deE]*+|[^-"\d]++'
+# The parser makes a double of a number with an exponent or over 38 digits. Such a number is read
+# again from the text.
+_INEXACT_NUMBER = r"\d(?:[eE]|[\d.]{38})"
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|([-\d][-+.\deE]*+)'
+_TOKEN = rf'{_STRING_OR_NUMBER}|[^-"\d]++'
 
 
 def json_type(value: Column) -> Column:
@@ -46,10 +47,27 @@ def string_of(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def number_of(value: Column) -> Column:
-    """A JSON number as number text. One written with an exponent has double precision."""
-    text = F.replace(value.try_cast("string"), F.lit("Infinity"), F.lit(_BEYOND_DOUBLE))
-    return F.when(json_type(value) == "number", text)
+def number_member(name: str, text: str) -> Column:
+    """A number among the `members` parsed from the column `text`, as exact number text."""
+    value = F.col("members")[name]
+    spark_type = F.substring(F.schema_of_variant(value), 1, 3)
+    exact = F.when(spark_type.isin("BIG", "DEC"), value.try_cast("string"))
+    return exact.when(spark_type == "DOU", _as_written(name, text))
+
+
+def id_member(name: str, text: str) -> Column:
+    """An id among the `members` parsed from `text`: a string, or a non-zero integer's digits."""
+    value = F.col("members")[name]
+    spark_type, content = F.schema_of_variant(value), value.try_cast("string")
+    other = F.when(spark_type == "BIGINT", content).when(value.isNotNull(), _as_written(name, text))
+    integer = F.get(F.regexp_extract_all(other, F.lit(r"\A-?[1-9]\d*+\z"), 0), 0)
+    return F.when(spark_type == "STRING", content).otherwise(integer)
+
+
+def members_as_written(text: str) -> Column:
+    """The text of each member of a valid object if a number in it may be inexact, else null."""
+    members = F.try_parse_json(_with_quoted_numbers(text)).try_cast("map<string,string>")
+    return F.when(F.col(text).rlike(_INEXACT_NUMBER), members)
 
 
 def long_of(value: Column) -> Column:
@@ -62,13 +80,6 @@ def members_of(value: Column) -> Column:
     return value.try_cast(MEMBERS)
 
 
-def id_of(value: Column) -> Column:
-    """An identifier: a string as it is, or the digits of a non-zero integer."""
-    spark_type, text = F.schema_of_variant(value), value.try_cast("string")
-    is_integer_id = spark_type.rlike(_INTEGER_TYPE) & (text != "0")
-    return F.when((spark_type == "STRING") | is_integer_id, text)
-
-
 def is_missing(value: Column) -> Column:
     """True for an absent member, JSON null and a blank string. Never null."""
     return value.isNull() | F.is_variant_null(value) | trimmed(string_of(value)).eqNullSafe("")
@@ -81,3 +92,11 @@ def canonical_json(value: Column) -> Column:
         tokens, lambda token: F.when(is_number(token), canonical_number(token)).otherwise(token)
     )
     return F.array_join(respelled, "")
+
+
+def _as_written(name: str, text: str) -> Column:
+    return F.get_json_object(_with_quoted_numbers(text), f"$.{name}")
+
+
+def _with_quoted_numbers(text: str) -> Column:
+    return F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"')

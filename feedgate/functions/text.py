@@ -1,4 +1,4 @@
-"""Trimming, case folding and the shapes of email addresses."""
+"""Trimming, case folding, and the shapes of email addresses and file names."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,3 +58,10 @@ def has_inner_at_sign(text: Column) -> Column:
 def contains_email(text: Column) -> Column:
     """True if something shaped like an email address occurs anywhere in free text."""
     return text.contains("@") & text.rlike(EMBEDDED_EMAIL)
+
+
+def safe_file_name(name: Column) -> Column:
+    """The name if any file system takes it as one path part; else a readable, distinct stand-in."""
+    readable_end = F.right(F.regexp_replace(name, r"[^\w.-]", "_"), F.lit(100))
+    stand_in = F.concat_ws("-", F.md5(name), readable_end)
+    return F.when(name.rlike(r"\A\w[\w .-]{0,199}\z"), name).otherwise(stand_in)

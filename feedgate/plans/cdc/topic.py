@@ -73,7 +73,7 @@ def decode_messages(messages: DataFrame, topic: Topic, *keep: str) -> DataFrame:
         *(F.when(is_change, value).alias(name) for name, value in values.items()),
         *keep,
     )
-    return computed_once(decoded, "kind")
+    return computed_once(decoded, "kind", "lsn")
 
 
 def replication_lag(messages: DataFrame, topic: Topic) -> DataFrame:

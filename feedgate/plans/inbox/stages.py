@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedgate.functions.text import safe_file_name
 from feedgate.plans.inbox.file_schema import FileSchema, name_day
 
 STAGES = ("landing", "validated", "quarantined", "archived", "curated")
@@ -23,7 +24,8 @@ def upload_quarantine_key() -> Column:
 
     Such a file may have no day in its name, or share its name with other uploads.
     """
-    return F.concat_ws("/", F.lit("quarantined/uploads"), "upload_id", "object_name")
+    name = safe_file_name(F.col("object_name"))
+    return F.concat_ws("/", F.lit("quarantined/uploads"), "upload_id", name)
 
 
 def in_partner_folder(key: Column | str) -> Column:

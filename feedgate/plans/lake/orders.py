@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.functions.checks import Requirements, first_failure
 from feedgate.functions.numbers import MONEY_TOTAL, money_total, money_total_or_zero, parse_decimal
-from feedgate.functions.text import folded, is_blank, trimmed
+from feedgate.functions.text import folded, is_blank, safe_file_name, trimmed
 from feedgate.functions.times import parse_date
 from feedgate.operators.dedupe import first_per_key
 from feedgate.operators.joins import lookup, measured
@@ -77,7 +77,7 @@ def load_orders_strictly(spark: SparkSession, input_path: str, output_dir: str)
             lookup(typed, measured(failed), ["source_file"], "left_anti").drop("raw"),
             ["source_file", "order_id"],
             ["line_number"],
-        ).select("source_file", *ORDER_FIELDS, _folder_name().alias("file"))
+        ).select("source_file", *ORDER_FIELDS, safe_file_name(F.col("source_file")).alias("file"))
         stored = save(cluster_for_write(orders, "file"), child(release, "files"), "file")
 
     written = stored.groupBy("source_file").agg(
@@ -123,10 +123,3 @@ def _check_files(typed: DataFrame) -> DataFrame:
             F.min_by(bad_value, bad_line).alias("bad_value"),
         )
     )
-
-
-def _folder_name() -> Column:
-    """A short, readable folder name that differs for any two source files."""
-    base_name = F.substring_index("source_file", "/", -1)
-    readable = F.left(F.regexp_replace(base_name, r"[^\w.-]", "_"), F.lit(100))
-    return F.concat_ws("-", readable, F.md5("source_file"))

@@ -22,10 +22,8 @@ from feedgate.storage.scratch import materialize
 # A feed that puts data into member names would make a document without bound. The report repeats
 # this many columns of a delivery at most; `profiles` always has all of them.
 MAX_REPORT_COLUMNS = 1000
-RECORD_FILE_SCHEMA = (
-    "delivery_id bigint, line_number bigint, error_codes array<string>, record variant, "
-    "outcome string"
-)
+_HEADER_SCHEMA = "delivery_id bigint, line_number bigint, error_codes array<string>"
+_RECORD_MEMBER = ',"record":'
 
 
 @dataclass(frozen=True)
@@ -44,15 +42,25 @@ class EvaluationFiles:
         """Write judged rows whose `record` column is JSON text, or null if they have none."""
         header = F.to_json(F.struct("delivery_id", "line_number", "error_codes"))
         record = F.coalesce("record", F.lit("null"))
-        line = F.concat(F.rtrim(header, F.lit("}")), F.lit(',"record":'), record, F.lit("}"))
+        line = F.concat(F.rtrim(header, F.lit("}")), F.lit(_RECORD_MEMBER), record, F.lit("}"))
         outcome = F.when(F.col("accepted"), "accepted").otherwise("rejected")
         lines = judged.select(line.alias("line"), outcome.alias("outcome"))
         lines.write.partitionBy("outcome").text(child(self.root, dataset))
 
     def read_records(self, dataset: str) -> DataFrame:
-        """A dataset's records with `accepted`. The declared schema makes empty output readable."""
-        records = self.spark.read.schema(RECORD_FILE_SCHEMA).json(child(self.root, dataset))
-        return records.withColumn("accepted", F.col("outcome") == "accepted").drop("outcome")
+        """A dataset's rows with `accepted`; also if there are none.
+
+        `record` is cut out as text, because the JSON reader would pass its numbers through doubles.
+        """
+        reader = self.spark.read.schema("value string, outcome string")
+        header = F.substring_index("value", _RECORD_MEMBER, 1)
+        start = F.length(header) + len(_RECORD_MEMBER) + 1
+        fields = F.from_json(F.concat(header, F.lit("}")), _HEADER_SCHEMA)
+        return reader.text(child(self.root, dataset)).select(
+            F.inline(F.array(fields)),
+            F.substring("value", start, F.length("value") - start).alias("record"),
+            (F.col("outcome") == "accepted").alias("accepted"),
+        )
 
     def write_profiles(self, profiles: DataFrame) -> DataFrame:
         """Write the column profiles and return a scan of them."""

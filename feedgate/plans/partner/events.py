@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.checks import all_failures, all_met
-from feedgate.functions.json import id_of, number_of, string_of
+from feedgate.functions.json import id_member, number_member, string_of
 from feedgate.functions.numbers import is_negative
 from feedgate.functions.text import cleaned, folded, trimmed
 from feedgate.functions.times import parse_timestamp
@@ -38,7 +38,8 @@ def parse_events(lines: DataFrame, **extra: Column) -> DataFrame:
     """
     kept = (value.alias(name) for name, value in extra.items())
     texts = parse_json(lines, "line").select("delivery_id", "line_number", *_member_texts(), *kept)
-    return texts.withColumns(_typed_members())
+    # The cut also keeps each generated method small enough for the JVM to compile it.
+    return computed_once(texts).withColumns(_typed_members())
 
 
 def judge_events(lines: DataFrame, customers: DataFrame, **extra: Column) -> DataFrame:
@@ -117,12 +118,12 @@ def _member_texts() -> tuple[Column, ...]:
     return (
         F.col("is_json"),
         member.isNotNull().alias("is_object"),
-        cleaned(id_of(member["event_id"])).alias("event_id"),
-        cleaned(id_of(member["customer_id"])).alias("customer_id"),
+        cleaned(id_member("event_id", "line")).alias("event_id"),
+        cleaned(id_member("customer_id", "line")).alias("customer_id"),
         folded(string_of(member["event_type"])).alias("event_type"),
         trimmed(string_of(member["event_timestamp"])).alias("event_timestamp"),
         folded(string_of(member["source"])).alias("source"),
-        number_of(member["amount"]).alias("amount"),
+        number_member("amount", "line").alias("amount"),
     )
 
 

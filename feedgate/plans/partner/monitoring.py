@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.checks import has_code
-from feedgate.functions.json import id_of
+from feedgate.functions.json import id_member
 from feedgate.functions.numbers import percent
 from feedgate.functions.text import cleaned
 from feedgate.functions.times import elapsed
@@ -192,7 +192,7 @@ def score_partners(deliveries: DataFrame, records: DataFrame, lines: DataFrame)
 def segment_coverage(deliveries: DataFrame, records: DataFrame, lines: DataFrame) -> DataFrame:
     """Per partner and country, the customers that any of the partner's events ever names."""
     partners = deliveries.select("delivery_id", "partner_id")
-    customer_id = cleaned(id_of(F.col("members")["customer_id"])).alias("customer_id")
+    customer_id = cleaned(id_member("customer_id", "line")).alias("customer_id")
     mentions = computed_once(parse_json(lines, "line").select("delivery_id", customer_id))
     sightings = union_all([accepted_customers(records, "country_code"), mentions.distinct()])
     is_record = F.col("country_code").isNotNull()

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.json import (
     canonical_json,
-    id_of,
+    id_member,
     is_missing,
     json_type,
+    members_as_written,
     string_of,
     types_seen,
 )
@@ -80,19 +81,14 @@ def profile_customer_columns(records: DataFrame) -> DataFrame:
 def profile_event_members(lines: DataFrame) -> DataFrame:
     """Types, missing and distinct values per delivery and member, for whatever members occur."""
     value, value_type = F.col("value"), F.col("value_type")
-    text = trimmed(value.try_cast("string"))
-    ignores_case = F.col("member_name").isin(*LOWER_CASE_MEMBERS)
-    content = (
-        F.when(value_type == "string", F.when(ignores_case, F.lower(text)).otherwise(text))
-        .when(value_type == "null", "")
-        .when(value_type == "number", canonical_number(value.try_cast("string")))
-        .otherwise(canonical_json(value))
-    )
+    objects = json_objects(lines, "line").withColumn("written", members_as_written("line"))
+    number = F.coalesce(F.col("written")[F.col("member_name")], value.try_cast("string"))
     has_value = F.col("content") != ""
     members = (
-        member_rows(json_objects(lines, "line"), "delivery_id")
+        member_rows(objects, "delivery_id", "written")
         .withColumn("value_type", json_type(value))
-        .groupBy("delivery_id", "member_name", "value_type", content.alias("content"))
+        .withColumn("number", F.when(value_type == "number", number))
+        .groupBy("delivery_id", "member_name", "value_type", _comparable_content().alias("content"))
         .agg(F.count("*").alias("copies"), F.count_if("opens_object").alias("objects"))
         .groupBy("delivery_id", "member_name")
         .agg(
@@ -203,6 +199,19 @@ def missing_by_segment(customers: DataFrame, lines: DataFrame) -> DataFrame:
     return counts.select("dataset", "segment", "field_name", "record_count", "missing_count", share)
 
 
+def _comparable_content() -> Column:
+    """A text that is equal for equal values of a member, and empty where it has no value."""
+    value, value_type, name = F.col("value"), F.col("value_type"), F.col("member_name")
+    text = value.try_cast("string")
+    return (
+        F.when((value_type == "string") & name.isin(*LOWER_CASE_MEMBERS), folded(text))
+        .when(value_type == "string", trimmed(text))
+        .when(value_type == "null", "")
+        .when(value_type == "number", canonical_number(F.col("number")))
+        .otherwise(canonical_json(value))
+    )
+
+
 def _count_missing(rows: DataFrame, segment: Column, gaps: Mapping[str, Column]) -> DataFrame:
     return (
         rows.groupBy(F.coalesce(segment, F.lit("")).alias("segment"))
@@ -222,7 +231,7 @@ def _keyed_records(customers: DataFrame, lines: DataFrame) -> DataFrame:
         "received_text": F.to_json(F.array(*CUSTOMER_FIELDS)),
     }
     event_view = {
-        "business_key": cleaned(id_of(member["event_id"])),
+        "business_key": cleaned(id_member("event_id", "line")),
         "time_text": trimmed(string_of(member["event_timestamp"])),
         "received_text": F.col("line"),
     }

@@ -8,9 +8,10 @@ from feedgate.functions.field_rules import field_rule, json_violation
 from feedgate.functions.json import json_type, string_of, types_seen
 from feedgate.functions.text import contains_email, is_blank, trimmed
 from feedgate.functions.times import parse_timestamp
-from feedgate.operators.joins import join_rules, lookup
+from feedgate.operators.joins import join_rules, lookup, measured
 from feedgate.operators.layout import computed_once
 from feedgate.operators.parsing import json_objects
+from feedgate.operators.unions import union_all
 from feedgate.plans.partner.events import accepted_events
 from feedgate.plans.partner.profiles import member_rows, string_members
 from feedgate.plans.partner.summaries import both_datasets
@@ -41,13 +42,12 @@ def assess_upgrade(deliveries: DataFrame, lines: DataFrame, rules: DataFrame) ->
     passes in the announced one. Both verdicts come from one pass over the events.
     """
     declared = event_rules(rules).select("schema_version", "field_name", field_rule())
-    older_field = ["older_version", "field_name"]
+    field = ["schema_version", "field_name"]
     changed = (
-        declared.join(_version_steps(event_rules(rules)), "schema_version")
-        .join(declared.toDF(*older_field, "old"), older_field, "left")
+        declared.withColumnRenamed("schema_version", "next_version")
+        .join(measured(_upgrades(deliveries, event_rules(rules))), "next_version")
+        .join(declared.withColumnRenamed("rule", "old"), field, "left")
         .where(~F.col("rule").eqNullSafe(F.col("old")))
-        .withColumnRenamed("schema_version", "next_version")
-        .withColumnRenamed("older_version", "schema_version")
     )
     value = (F.col("value_type"), F.col("text"))
     passes_now = json_violation(F.col("old"), *value).isNull()
@@ -244,6 +244,18 @@ def _version_steps(rules: DataFrame) -> DataFrame:
     return versions.withColumn("older_version", F.lag("schema_version").over(in_order)).dropna()
 
 
+def _upgrades(deliveries: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every announced version, declared or not, with the lowest declared `next_version` above."""
+    version = F.col("schema_version")
+    both = union_all([deliveries.select(version), rules.select(version.alias("declared"))])
+    next_version = F.array_min(F.filter("declared", lambda declared: declared > version))
+    return (
+        both.agg(*(F.collect_set(name).alias(name) for name in both.columns))
+        .withColumn("schema_version", F.explode(version))
+        .select(version, next_version.alias("next_version"))
+    )
+
+
 def _declared_members(deliveries: DataFrame, lines: DataFrame, declared: DataFrame) -> DataFrame:
     """Each event object once per row of `declared` for its version, with that member's value."""
     value = F.col("members")[F.col("field_name")]

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.checks import first_failure
-from feedgate.functions.json import id_of, number_of, string_of
+from feedgate.functions.json import id_member, number_member, string_of
 from feedgate.functions.numbers import parse_decimal
 from feedgate.functions.text import folded, null_if_empty
 from feedgate.operators.parsing import parse_json
@@ -57,7 +57,7 @@ def judge_envelopes(envelopes: DataFrame, normalise: bool = True) -> DataFrame:
     event = {
         "event_id": F.col("event_id"),
         "email": folded(received) if normalise else received,
-        "customer_id": id_of(member["customer_id"]),
+        "customer_id": id_member("customer_id", "payload"),
         "amount": parse_decimal(F.col("amount")),
         "member_names": F.sort_array(F.map_keys(member)),
         "payload": _with_folded_email() if normalise else F.col("payload"),
@@ -67,9 +67,9 @@ def judge_envelopes(envelopes: DataFrame, normalise: bool = True) -> DataFrame:
         parse_json(envelopes.withColumn("payload", _payload()), "payload")
         .withColumns(
             {
-                "event_id": id_of(member["event_id"]),
+                "event_id": id_member("event_id", "payload"),
                 "email": string_of(member["email"]),
-                "amount": number_of(member["amount"]),
+                "amount": number_member("amount", "payload"),
             }
         )
         .withColumn("error", error)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedgate.functions.json import id_of, number_of, string_of
+from feedgate.functions.json import id_member, number_member, string_of
 from feedgate.functions.numbers import money_total_or_zero, parse_decimal
 from feedgate.functions.text import control_trimmed
 from feedgate.functions.times import (
@@ -46,10 +46,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the `EVENT_FIELDS`, and `is_event` for an object with an id and a readable time."""
     member = F.col("members")
     texts = {
-        "event_id": id_of(member["event_id"]),
+        "event_id": id_member("event_id", "text"),
         "event_time": string_of(member["event_time"]),
         "category": string_of(member["category"]),
-        "amount": number_of(member["amount"]),
+        "amount": number_member("amount", "text"),
     }
     parsed = (
         parse_json(lines.withColumn("text", control_trimmed("line")), "text")

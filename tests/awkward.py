@@ -36,8 +36,9 @@ ODD_NUMBERS = [
     *("9999999999999999.995", "123456789012345678901234.565", "3e26", "NaN", "1.5d", "1_0", "."),
     *("e5", "١٢", "--3", "0x1F", "1e", "-7"),
 ]
-JSON_NUMBERS = NUMBERS + ["-3", "-0", "1e2", "100", "1.005e0", "99999999999", "1e30", "0"]
+JSON_NUMBERS = NUMBERS + ["-3", "-0", "1e2", "100", "1.005e0", "99999999999", "1e30", "2e23", "0"]
 ODD_JSON = [
+    '[{"a":1,"A":{"😀":2,"\\uffff":3}},{"a":"x","B":[1.5,-2]}]',
     *("null", "true", "0", "7", "-7", "7.0", "12345678901234567890", '""', '" "', '"7"', "[]"),
     *('{"a":1,"b":[1e2]}', '{"b": [100], "a": 1.0}', '["5", 5]', '"x\\u00a0"', '"İΣ \\"q\\"\\n"'),
 ]
@@ -98,7 +99,7 @@ class Builder:
                 yield (
                     delivery,
                     line,
-                    self.field([f"c{n}" for n in range(16)], ["7", "C1", "😀", "\uffff"], 0.2),
+                    self.field([f"c{n}" for n in range(16)], ["7", "C1", *ODD_TEXTS], 0.2),
                     self.field(EMAILS, ODD_EMAILS, 0.15),
                     *(self.field(["Ada"], ODD_TEXTS + ODD_EMAILS) for _ in range(2)),
                     self.field(["DK", "SE"], ["dk", "Denmark", "XX"]),
@@ -192,7 +193,7 @@ class Builder:
         days = ("20250301", "20250415", "20250416", "20250430", "20250332", "20251399")
         names = [f"customers_{day}_batch00{batch}.csv" for day in days for batch in (1, 2)]
         odd_names = [
-            names[0] + "\n", names[0].upper(), "_notes.txt", "a b%20#.csv", names[0] + ".gz"
+            names[0] + "\n", names[0].upper(), "_notes.txt", "a b%20#.csv", "../up.gz", "x" * 300
         ]
         contents = [self.customer_file() for _ in range(70)]
         for upload in range(1, 80):

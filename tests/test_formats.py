@@ -9,7 +9,7 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from feedgate.functions import csv, numbers, text, times
+from feedgate.functions import csv, json, numbers, text, times
 from feedgate.operators.parsing import parse_json
 from tests import awkward
 from tests.model import formats as model
@@ -96,6 +96,17 @@ def test_json_validity(spark):
     )
 
 
+def test_json_ids_and_numbers_are_exact(spark):
+    written = ["2e23", "-1e-400", "1e400", "7" * 45, "1e2", "0." + "3" * 50, *awkward.ODD_JSON]
+    documents = {f'{{"n": {{"a": 1e5}}, "s": "\\"a\\":2e5", "a": {value}}}' for value in written}
+    parsed = parse_json(frame(spark, documents), "text")
+    readers = (json.id_member("a", "text"), json.number_member("a", "text"))
+    for document, identifier, number in rows_of(parsed, "text", *readers):
+        members = model.as_object(document)
+        assert identifier == model.id_member(members, "a")
+        assert model.as_number(number) == model.number_member(members, "a")
+
+
 def test_csv_splitting(spark):
     def values_of(record):
         fields = csv.csv_fields(record)

@@ -52,7 +52,7 @@ def test_a_failed_file_leaves_no_output_and_names_its_value(spark, order_files,
         report.select("status", "first_bad_line", "reason", "bad_value", "written_records"),
         [("loaded", None, None, None, 1), ("failed", 3, "INVALID_AMOUNT", "n/a", 0)],
     )
-    assert [path.name[:10] for path in Path(out).rglob("file=*")] == ["file=a.csv"]
+    assert [path.name[-5:] for path in Path(out).rglob("file=*")] == ["a.csv"]
 
 
 def test_a_release_that_does_not_reconcile_is_not_published(

@@ -1,35 +1,23 @@
 """Every query against its brute-force model, and against its SQL where it has some."""
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from feedgate.plans.cdc import duckdb_sql as cdc_sql
-from feedgate.plans.cdc import queries as cdc
-from feedgate.plans.inbox import queries as file_deliveries
 from feedgate.plans.lake import duckdb_sql as lake_sql
-from feedgate.plans.lake import queries as lake
 from feedgate.plans.partner import duckdb_sql as partner_sql
-from feedgate.plans.partner import queries as partner
 from feedgate.plans.warehouse import duckdb_sql as warehouse_sql
-from feedgate.plans.warehouse import queries as warehouse
-from feedgate.streaming import queries as streaming
+from feedgate.queries import QUERIES
 from tests.model import changes, inbox, orders, profiles, publishing, reports, streams
 from tests.support import assert_rows
 
-
-def public_functions(*modules):
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-QUERIES = public_functions(partner, file_deliveries, lake, warehouse, cdc, streaming)
-MODELS = public_functions(reports, profiles, publishing, inbox, orders, changes, streams)
+MODELS = {
+    name: getattr(module, name)
+    for module in (reports, profiles, publishing, inbox, orders, changes, streams)
+    for name in QUERIES
+    if hasattr(module, name)
+}
 SQL = {
     name.lower(): sql
     for module in (partner_sql, lake_sql, warehouse_sql, cdc_sql)

@@ -3,7 +3,10 @@
 import base64
 import json
 import os
+import signal
+import time
 from dataclasses import replace
+from threading import Thread
 
 import pyarrow.parquet as pq
 import pytest
@@ -108,6 +111,21 @@ def test_the_shard_processor_stores_json_envelopes_unchanged(spark, tmp_path, ou
     assert rows_of(routing.Destinations.below(spark, out).store.read(), "payload") == [(payload,)]
 
 
+def test_a_paced_job_stops_cleanly_on_sigterm(spark, feed, awkward, out):
+    def terminate_once_running():
+        while not spark.streams.active or not spark.streams.active[0].lastProgress:
+            time.sleep(0.05)
+        signal.raise_signal(signal.SIGTERM)
+
+    feed.deliver("realtime_lines", range(3))
+    paths = ["--source", feed.stream.source, "--checkpoint", feed.stream.checkpoint, "--sink", out]
+    Thread(target=terminate_once_running, daemon=True).start()
+    cli.main(["normalise", *paths, "--batch-limit", "1", "--interval", "1000 days"])
+    assert 0 < spark.read.parquet(out).count() < len(awkward.realtime_lines)
+    cli.main(["normalise", *paths])
+    assert_rows(spark.read.parquet(out), streams.realtime_normalize(awkward))
+
+
 def test_a_stop_and_a_full_replay_reconcile(spark, feed, awkward, out):
     feed.deliver("stream_records", range(3))
     counts = routing.rehearse_recovery(feed.stream, routing.Destinations.below(spark, out))
