@@ -1,11 +1,9 @@
 """Control over where and how often expensive row work runs."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.storage.paths import size_in_bytes
+from feedgate.storage.paths import input_files, size_in_bytes
 
 # Spark makes no split of a file smaller than 4 MB, so less than this per core leaves cores idle.
 _BYTES_PER_CORE = 3_000_000
@@ -52,10 +50,10 @@ def computed_once(rows: DataFrame, *names: str) -> DataFrame:
 
 def small_input_size(rows: DataFrame) -> int | None:
     """The bytes of the files behind the rows if they are known to be few and small, else None."""
-    files = rows.inputFiles()
-    if len(files) > _MAX_FILES:
+    files = input_files(rows, _MAX_FILES)
+    if files is None:
         return None
-    size = sum(size_in_bytes(rows.sparkSession, unquote(file)) for file in files)
+    size = sum(size_in_bytes(rows.sparkSession, file) for file in files)
     return size if size < min(_BYTES_PER_CORE * _cores(rows), _MAX_BYTES) else None
 
 

@@ -4,7 +4,7 @@ A path that ends in `.parquet` is a landed table. Any other path is a file, fold
 files as they were sent. Both give the same columns, so a job doesn't care which it gets.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.sources.landed import CUSTOMER_FIELDS, ORDER_FIELDS, is_landed, read_landed
@@ -13,7 +13,7 @@ from feedgate.storage.objects import list_objects, read_objects
 from feedgate.storage.scratch import materialize
 
 MAX_OBJECT_BYTES = 512 * 1024 * 1024
-_DELIVERY_FOLDER = r"/delivery_id=(\d+)/[^/]+\z"
+_DELIVERY_FOLDER = r"(?<=/delivery_id=)\d+(?=/[^/]+\z)"
 _UPLOADED_OBJECT = r"(?s)\Apartner_id=(\d+)/upload_id=(\d+)/(.+)\z"
 
 
@@ -73,14 +73,10 @@ def read_inbox(spark: SparkSession, path: str, max_bytes: int = MAX_OBJECT_BYTES
 
 
 def _by_delivery(rows: DataFrame) -> DataFrame:
-    return rows.select(_delivery_id(rows.inputFiles()).alias("delivery_id"), "*").drop("file_path")
-
-
-def _delivery_id(files: list[str]) -> Column:
-    folders = {file.split("/")[-2] for file in files}
-    deliveries = {folder for folder in folders if folder.startswith("delivery_id=")}
-    if len(files) == len(deliveries):
-        return F.regexp_extract("file_path", _DELIVERY_FOLDER, 1).cast("bigint")
-    if len(files) == 1:
-        return F.lit(1).cast("bigint")
-    raise ValueError("several files need a folder delivery_id=N each")
+    from_folder = F.regexp_substr("file_path", F.lit(_DELIVERY_FOLDER)).cast("bigint")
+    files = rows.select("file_path").distinct()
+    file_count, delivery_count = files.agg(F.count("*"), F.count_distinct(from_folder)).first()
+    if file_count not in (1, delivery_count):
+        raise ValueError("several files need a folder delivery_id=N each")
+    delivery_id = F.coalesce(from_folder, F.lit(1)).alias("delivery_id")
+    return rows.select(delivery_id, "*").drop("file_path")

@@ -1,8 +1,8 @@
 """Text and CSV files with every row's file and line number, however the files are split.
 
-A task knows a row's position only within its own block of the file. A first pass counts the rows
-of each block, a running sum over those few counts gives each block its first number, and the
-second pass adds the position. The rows themselves are never shuffled or sorted.
+A task knows a row's position only within its own block of the file. The rows are written down with
+those positions, a running sum over the few block sizes gives each block its first number, and the
+two are added. The rows themselves are never shuffled or sorted.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.csv import csv_fields
 from feedgate.sources.landed import text_schema
+from feedgate.storage.scratch import materialize
 
 # A block summary has about 200 bytes, and 100 TB are under a million blocks of 128 MB.
 MAX_BROADCAST_BLOCKS = 2_000_000
@@ -80,14 +81,16 @@ def _files_with_open_quotes(spark: SparkSession, path: str) -> list[str]:
 
 
 def _with_positions(files: DataFrame, columns: list[str]) -> DataFrame:
-    # A file scan returns the same rows in the same order on every attempt, so the ids are stable.
-    return files.select(
+    positioned = files.select(
         *columns,
         "_metadata.file_path",
         F.col("_metadata.file_size").alias("_file_size"),
         F.col("_metadata.file_block_start").alias("_block_start"),
         F.monotonically_increasing_id().alias("_position"),
     )
+    # A retried task reads the same rows in the same order. A second scan might not, because
+    # Spark cuts files by the number of executors that are alive when the scan is planned.
+    return materialize(positioned, "positioned_rows")
 
 
 def _block_extent() -> list[Column]:
@@ -98,7 +101,7 @@ def _numbered(scan: DataFrame, blocks: DataFrame, first_number: int) -> DataFram
     through_block = Window.partitionBy("file_path").orderBy("_block_start")
     rows_before = F.sum("_rows").over(through_block) - F.col("_rows")
     shifts = blocks.withColumn("_shift", rows_before + first_number - F.col("_first_position"))
-    # Every block fills a task or is the last of its file, which bounds their number.
-    if scan.rdd.getNumPartitions() + len(scan.inputFiles()) <= MAX_BROADCAST_BLOCKS:
+    shifts = materialize(shifts, "block_shifts")
+    if shifts.count() <= MAX_BROADCAST_BLOCKS:
         shifts = F.broadcast(shifts)
     return scan.join(shifts, _BLOCK).withColumn("line_number", F.col("_position") + F.col("_shift"))

@@ -1,8 +1,9 @@
 """Small metadata operations on any file system that the Spark session is configured for."""
 
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def child(base: str, *names: str) -> str:
@@ -42,6 +43,13 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return filesystem.getContentSummary(path).getLength()
 
 
+def input_files(rows: DataFrame, limit: int) -> list[str] | None:
+    """The files behind a DataFrame, or None if there are more than `limit`."""
+    # `DataFrame.inputFiles` would first fetch every path from the JVM, one call each.
+    uris = rows._jdf.inputFiles()
+    return [unquote(uri) for uri in uris] if len(uris) <= limit else None
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, path = _resolve(spark, location)

@@ -69,7 +69,7 @@ class Table:
         return self._current().last_batches.get(writer, -1)
 
     def live_folders(self) -> list[str]:
-        """The folders that hold the table now. Other data folders are safe to expire."""
+        """The folders that hold the table now. Others may be expired while no job runs."""
         return [paths.child(self.path, folder) for folder in self._current().folders]
 
     def read(self) -> DataFrame:

@@ -13,7 +13,7 @@ from feedgate.sources.feeds import read_partner_events
 from feedgate.sources.streams import from_kafka, kafka_options
 from feedgate.sources.text_files import read_csv_records, read_lines
 from feedgate.streaming.envelopes import judge_envelopes
-from tests.support import assert_rows, crash_before_commit, rows_of
+from tests.support import assert_rows, crash_before_commit, final_plan, rows_of
 
 APRIL, MAY = datetime(2025, 4, 1, tzinfo=UTC), datetime(2025, 5, 1, tzinfo=UTC)
 
@@ -37,6 +37,14 @@ def test_line_numbers_are_the_same_for_any_split(spark, configure, tmp_path, spl
     )
 
 
+def test_line_numbers_survive_a_change_of_split_size(spark, configure, tmp_path):
+    (tmp_path / "lines").write_text("".join(f"{number}\n" for number in range(1, 500)))
+    lines = read_lines(spark, str(tmp_path)).drop("file_path")
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    assert_rows(lines, [(number, str(number)) for number in range(1, 500)])
+    assert "FileScan text" not in final_plan(lines)
+
+
 def test_csv_records_are_numbered_across_splits_and_quoted_breaks(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "200"})
     (tmp_path / "plain.csv").write_text("a,b\n" + "".join(f"{n}, x \n\n" for n in range(200)))
