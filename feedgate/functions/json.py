@@ -4,6 +4,8 @@ A cast can't tell the number `5` from the string `"5"`, so every reader here tes
 and gives null for a value of another type or an absent member.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,11 +26,13 @@ _JSON_TYPES = {
     "OBJ": "object",
     "ARR": "array",
 }
-# The parser makes a double of a number with an exponent or over 38 digits. Such a number is read
-# again from the text.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"[-\d][-+.\deE]*+"
+_OTHER = r'[^-"\d]++'
+# The parser makes a double of a number with an exponent or over 38 digits. To keep such a number
+# exact, the text is parsed again with every number boxed as a string in an object of this key.
 _INEXACT_NUMBER = r"\d(?:[eE]|[\d.]{38})"
-_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|([-\d][-+.\deE]*+)'
-_TOKEN = rf'{_STRING_OR_NUMBER}|[^-"\d]++'
+_BOX = "_number_as_written_"
 
 
 def json_type(value: Column) -> Column:
@@ -59,17 +63,12 @@ def id_member(name: str, text: str) -> Column:
     """An id among the `members` parsed from `text`: a string, or a non-zero integer's digits."""
     value = F.col("members")[name]
     spark_type, content = F.schema_of_variant(value), value.try_cast("string")
-    other = F.when(spark_type == "BIGINT", content).when(value.isNotNull(), _as_written(name, text))
+    is_wide = spark_type.startswith("DECIMAL") | (spark_type == "DOUBLE")
+    other = F.when(spark_type == "BIGINT", content).when(is_wide, _as_written(name, text))
     integer = F.get(F.regexp_extract_all(other, F.lit(r"\A-?[1-9]\d*+\z"), 0), 0)
     return F.when(spark_type == "STRING", content).otherwise(integer)
 
 
-def members_as_written(text: str) -> Column:
-    """The text of each member of a valid object if a number in it may be inexact, else null."""
-    members = F.try_parse_json(_with_quoted_numbers(text)).try_cast("map<string,string>")
-    return F.when(F.col(text).rlike(_INEXACT_NUMBER), members)
-
-
 def long_of(value: Column) -> Column:
     """A JSON integer that fits 64 bits."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
@@ -85,9 +84,32 @@ def is_missing(value: Column) -> Column:
     return value.isNull() | F.is_variant_null(value) | trimmed(string_of(value)).eqNullSafe("")
 
 
+def exact_members(text: str) -> Column:
+    """The members of a valid object if `members` may hold an inexact number, else null.
+
+    Their numbers are boxed, so they are good only for `json_text`.
+    """
+    is_needed = F.col("members").isNotNull() & F.col(text).rlike(_INEXACT_NUMBER)
+    return F.when(is_needed, members_of(F.try_parse_json(_with_boxed_numbers(text))))
+
+
+def json_text(value: Column) -> Column:
+    """A value or map of members as JSON text, with boxed numbers as they were written."""
+    return F.regexp_replace(F.to_json(value), rf'\{{"{_BOX}":"({_NUMBER})"\}}', "$1")
+
+
+def with_changed_strings(text: str, change: Callable[[Column, Column], Column]) -> Column:
+    """The object parsed from `text` as JSON text, with `change(name, content)` for each string."""
+
+    def changed(name: Column, value: Column) -> Column:
+        return F.coalesce(change(name, string_of(value)).cast("variant"), value)
+
+    return json_text(F.transform_values(F.coalesce(exact_members(text), "members"), changed))
+
+
 def canonical_json(value: Column) -> Column:
     """JSON text that is equal for equal values, whatever their layout, order or number spelling."""
-    tokens = F.regexp_extract_all(F.to_json(value), F.lit(_TOKEN), 0)
+    tokens = F.regexp_extract_all(json_text(value), F.lit(f"{_STRING}|{_NUMBER}|{_OTHER}"), 0)
     respelled = F.transform(
         tokens, lambda token: F.when(is_number(token), canonical_number(token)).otherwise(token)
     )
@@ -95,8 +117,9 @@ def canonical_json(value: Column) -> Column:
 
 
 def _as_written(name: str, text: str) -> Column:
-    return F.get_json_object(_with_quoted_numbers(text), f"$.{name}")
+    return F.get_json_object(_with_boxed_numbers(text), f"$.{name}.{_BOX}")
 
 
-def _with_quoted_numbers(text: str) -> Column:
-    return F.regexp_replace(text, _STRING_OR_NUMBER, '"$1$2"')
+def _with_boxed_numbers(text: str) -> Column:
+    up_to_number = rf"\G((?:{_STRING}|{_OTHER})*+)({_NUMBER})"
+    return F.regexp_replace(text, up_to_number, f'$1{{"{_BOX}":"$2"}}')

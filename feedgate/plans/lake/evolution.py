@@ -38,7 +38,7 @@ def store_versions(
         .agg(F.sort_array(F.collect_set("field_name")))
         .collect()
     )
-    events = accepted_events(lines, records, line=F.col("line")).join(
+    events = accepted_events(lines, records, "line").join(
         deliveries.select("delivery_id", "schema_version"), "delivery_id"
     )
     events = materialize(events.select(*COMMON_COLUMNS, "line"), "events", "schema_version")

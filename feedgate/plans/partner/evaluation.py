@@ -10,7 +10,7 @@ from feedgate.functions.checks import has_code
 from feedgate.functions.numbers import percent
 from feedgate.operators.unions import union_all
 from feedgate.plans.partner.customers import customer_json, judge_customers
-from feedgate.plans.partner.events import event_json, judge_events
+from feedgate.plans.partner.events import judge_events
 from feedgate.plans.partner.profiles import profile_customer_columns, profile_event_members
 from feedgate.plans.partner.summaries import CUSTOMER_CODES, EVENT_CODES, both_datasets
 from feedgate.runs import side_by_side
@@ -52,14 +52,14 @@ class EvaluationFiles:
 
         `record` is cut out as text, because the JSON reader would pass its numbers through doubles.
         """
-        reader = self.spark.read.schema("value string, outcome string")
+        lines = self.spark.read.text(child(self.root, dataset), recursiveFileLookup=True)
         header = F.substring_index("value", _RECORD_MEMBER, 1)
         start = F.length(header) + len(_RECORD_MEMBER) + 1
         fields = F.from_json(F.concat(header, F.lit("}")), _HEADER_SCHEMA)
-        return reader.text(child(self.root, dataset)).select(
+        return lines.select(
             F.inline(F.array(fields)),
             F.substring("value", start, F.length("value") - start).alias("record"),
-            (F.col("outcome") == "accepted").alias("accepted"),
+            F.col("_metadata.file_path").rlike(r"/outcome=accepted/[^/]+\z").alias("accepted"),
         )
 
     def write_profiles(self, profiles: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def write_evaluation(records: DataFrame, lines: DataFrame, files: EvaluationFile
         customers, events = side_by_side(
             spark,
             lambda: materialize(judge_customers(records).drop("received"), "judged_customers"),
-            lambda: judge_events(lines, records, record=event_json()),
+            lambda: judge_events(lines, records, "record"),
         )
         written = customers.withColumn("record", customer_json())
         assessment, *_ = side_by_side(

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.checks import all_failures, all_met
-from feedgate.functions.json import id_member, number_member, string_of
+from feedgate.functions.json import with_changed_strings
 from feedgate.functions.numbers import is_negative
 from feedgate.functions.text import cleaned, folded, trimmed
 from feedgate.functions.times import parse_timestamp
 from feedgate.operators.dedupe import first_per_key, flag_repeats
 from feedgate.operators.joins import lookup
 from feedgate.operators.layout import computed_once
-from feedgate.operators.parsing import parse_json
+from feedgate.operators.members import read_members
 from feedgate.plans.partner.customers import CUSTOMER_KEY, accepted_customers
 from feedgate.runs import side_by_side
 from feedgate.storage.scratch import materialize
@@ -22,27 +22,36 @@ from feedgate.storage.scratch import materialize
 EVENT_TYPES = ("page_view", "purchase", "email_open", "email_click")
 EVENT_SOURCES = ("web", "email", "store")
 
-EVENT_MEMBERS = ("event_id", "customer_id", "event_type", "event_timestamp", "amount", "source")
-LOWER_CASE_MEMBERS = ("event_type", "source")
+# The standard members in their agreed order, with the kind of value each holds.
+EVENT_MEMBERS = {
+    "event_id": "id",
+    "customer_id": "id",
+    "event_type": "code",
+    "event_timestamp": "string",
+    "amount": "number",
+    "source": "code",
+}
+LOWER_CASE_MEMBERS = tuple(name for name, kind in EVENT_MEMBERS.items() if kind == "code")
 EVENT_KEY = ["delivery_id", "event_id"]
 
-# One line of JSON in which no string is padded or holds an escape.
-_TIDY_JSON = r'(?U)\A(?:[^"\r\n]++|"(?!\s)[^"\\]*+(?<!\s)")*+\z'
 
-
-def parse_events(lines: DataFrame, **extra: Column) -> DataFrame:
+def parse_events(lines: DataFrame, *keep: str) -> DataFrame:
     """The normalised standard members of every line; a missing or unreadable one is null.
 
-    `amount` is the number text of a purchase's amount. `extra` names further columns to keep,
-    which may use `line` and `members`.
+    `amount` is the number text of a purchase's amount. `keep` may ask for the `line` itself and
+    for `record`, the whole normalised event as JSON text.
     """
-    kept = (value.alias(name) for name, value in extra.items())
-    texts = parse_json(lines, "line").select("delivery_id", "line_number", *_member_texts(), *kept)
+    offered = read_members(lines, "line", EVENT_MEMBERS)
+    if "record" in keep:
+        record = F.when(F.col("is_plain"), F.col("line")).otherwise(event_json())
+        offered = offered.withColumn("record", record)
+    columns = ("delivery_id", "line_number", "is_json", "is_object", *EVENT_MEMBERS, *keep)
     # The cut also keeps each generated method small enough for the JVM to compile it.
-    return computed_once(texts).withColumns(_typed_members())
+    texts = computed_once(offered.select(*columns))
+    return texts.withColumns(_normalised_texts()).withColumns(_typed_members())
 
 
-def judge_events(lines: DataFrame, customers: DataFrame, **extra: Column) -> DataFrame:
+def judge_events(lines: DataFrame, customers: DataFrame, *keep: str) -> DataFrame:
     """Every line as in `parse_events`, with `error_codes`, `accepted` and `is_known_customer`.
 
     `customers` are the raw records. The first line of a delivery that names an event id claims it,
@@ -51,7 +60,7 @@ def judge_events(lines: DataFrame, customers: DataFrame, **extra: Column) -> Dat
     """
     parsed, known = side_by_side(
         lines.sparkSession,
-        lambda: materialize(parse_events(lines, **extra), "parsed_events"),
+        lambda: materialize(parse_events(lines, *keep), "parsed_events"),
         lambda: materialize(accepted_customers(customers), "accepted_customers"),
     )
     return with_verdict(flag_repeats(parsed, EVENT_KEY, F.col("line_number")), known)
@@ -64,26 +73,24 @@ def with_verdict(parsed: DataFrame, known_customers: DataFrame) -> DataFrame:
     return joined.withColumns(_verdict())
 
 
-def sound_events(lines: DataFrame, *fields: str, **extra: Column) -> DataFrame:
+def sound_events(lines: DataFrame, *fields: str) -> DataFrame:
     """The lines that break no rule, leaving open whether their customer is known.
 
-    The result has the position, both ids and the columns asked for. Only an id's first line can
-    qualify, so this takes a single pass over the input.
+    The result has the position, both ids and the `fields` of `parse_events` asked for. Only an
+    id's first line can qualify, so this takes a single pass over the input.
     """
     assumed = {"is_repeat": F.lit(False), "is_known_customer": F.lit(True)}
     is_sound = _verdict()["accepted"].alias("is_sound")
-    claims = parse_events(lines, **extra, **assumed).select(
-        *EVENT_KEY, "line_number", "customer_id", *fields, *extra, is_sound
-    )
+    parsed = parse_events(lines, *(name for name in fields if name not in EVENT_MEMBERS))
+    columns = (*EVENT_KEY, "line_number", "customer_id", *fields)
+    claims = parsed.withColumns(assumed).select(*columns, is_sound)
     first_claims = first_per_key(computed_once(claims), EVENT_KEY, ["line_number"])
     return first_claims.where("is_sound").drop("is_sound")
 
 
-def accepted_events(
-    lines: DataFrame, customers: DataFrame, *fields: str, **extra: Column
-) -> DataFrame:
+def accepted_events(lines: DataFrame, customers: DataFrame, *fields: str) -> DataFrame:
     """The lines that `judge_events` accepts, in one pass, with the columns of `sound_events`."""
-    sound = sound_events(lines, *fields, **extra)
+    sound = sound_events(lines, *fields)
     return lookup(sound, accepted_customers(customers), CUSTOMER_KEY, "left_semi")
 
 
@@ -94,37 +101,18 @@ def is_purchase() -> Column:
 
 @cache
 def event_json() -> Column:
-    """For `extra`: the normalised event as JSON text with all its members, null for no object.
+    """All parsed `members`, normalised, as JSON text; null where the line is no object."""
+    return with_changed_strings("line", _normalised_string)
 
-    Writing JSON costs more than parsing it, so a line that is already normal is used as it is.
-    """
-    is_normal = F.col("line").rlike(_TIDY_JSON)
-    for name in LOWER_CASE_MEMBERS:
-        text = string_of(F.col("members")[name])
-        is_normal &= text.eqNullSafe(F.lower(text))
-    rewritten = F.to_json(F.transform_values("members", _normalised_member))
-    return F.when(F.col("members").isNotNull() & is_normal, F.col("line")).otherwise(rewritten)
 
-
-def _normalised_member(name: Column, value: Column) -> Column:
-    text = trimmed(string_of(value))
-    normalised = F.when(name.isin(*LOWER_CASE_MEMBERS), F.lower(text)).otherwise(text)
-    return F.coalesce(normalised.cast("variant"), value)
+def _normalised_string(name: Column, text: Column) -> Column:
+    return F.when(name.isin(*LOWER_CASE_MEMBERS), folded(text)).otherwise(trimmed(text))
 
 
 @cache
-def _member_texts() -> tuple[Column, ...]:
-    member = F.col("members")
-    return (
-        F.col("is_json"),
-        member.isNotNull().alias("is_object"),
-        cleaned(id_member("event_id", "line")).alias("event_id"),
-        cleaned(id_member("customer_id", "line")).alias("customer_id"),
-        folded(string_of(member["event_type"])).alias("event_type"),
-        trimmed(string_of(member["event_timestamp"])).alias("event_timestamp"),
-        folded(string_of(member["source"])).alias("source"),
-        number_member("amount", "line").alias("amount"),
-    )
+def _normalised_texts() -> dict[str, Column]:
+    normalisers = {"id": cleaned, "code": folded, "string": trimmed, "number": F.col}
+    return {name: normalisers[kind](name) for name, kind in EVENT_MEMBERS.items()}
 
 
 @cache

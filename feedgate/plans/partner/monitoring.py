@@ -10,16 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.checks import has_code
-from feedgate.functions.json import id_member
 from feedgate.functions.numbers import percent
-from feedgate.functions.text import cleaned
 from feedgate.functions.times import elapsed
-from feedgate.operators.layout import computed_once
-from feedgate.operators.parsing import parse_json
 from feedgate.operators.unions import union_all
 from feedgate.plans.partner.customers import accepted_customers, judge_customers
 from feedgate.plans.partner.evaluation import recommend
-from feedgate.plans.partner.events import judge_events
+from feedgate.plans.partner.events import judge_events, parse_events
 from feedgate.plans.partner.summaries import CODE_CATALOGUE, both_datasets
 from feedgate.runs import Run
 from feedgate.storage.scratch import materialize
@@ -192,8 +188,7 @@ def score_partners(deliveries: DataFrame, records: DataFrame, lines: DataFrame)
 def segment_coverage(deliveries: DataFrame, records: DataFrame, lines: DataFrame) -> DataFrame:
     """Per partner and country, the customers that any of the partner's events ever names."""
     partners = deliveries.select("delivery_id", "partner_id")
-    customer_id = cleaned(id_member("customer_id", "line")).alias("customer_id")
-    mentions = computed_once(parse_json(lines, "line").select("delivery_id", customer_id))
+    mentions = parse_events(lines).select("delivery_id", "customer_id")
     sightings = union_all([accepted_customers(records, "country_code"), mentions.distinct()])
     is_record = F.col("country_code").isNotNull()
     customers, active = F.count("*"), F.count_if("is_active")

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.json import (
     canonical_json,
-    id_member,
+    exact_members,
     is_missing,
     json_type,
-    members_as_written,
     string_of,
     types_seen,
 )
@@ -24,7 +23,7 @@ from feedgate.functions.times import parse_timestamp
 from feedgate.operators.layout import computed_once
 from feedgate.operators.parsing import json_objects
 from feedgate.plans.partner.customers import normalise_customers
-from feedgate.plans.partner.events import EVENT_MEMBERS, LOWER_CASE_MEMBERS
+from feedgate.plans.partner.events import EVENT_MEMBERS, LOWER_CASE_MEMBERS, parse_events
 from feedgate.plans.partner.summaries import both_datasets
 from feedgate.sources.landed import CUSTOMER_FIELDS
 
@@ -81,13 +80,11 @@ def profile_customer_columns(records: DataFrame) -> DataFrame:
 def profile_event_members(lines: DataFrame) -> DataFrame:
     """Types, missing and distinct values per delivery and member, for whatever members occur."""
     value, value_type = F.col("value"), F.col("value_type")
-    objects = json_objects(lines, "line").withColumn("written", members_as_written("line"))
-    number = F.coalesce(F.col("written")[F.col("member_name")], value.try_cast("string"))
+    objects = json_objects(lines, "line").withColumn("exact", exact_members("line"))
     has_value = F.col("content") != ""
     members = (
-        member_rows(objects, "delivery_id", "written")
+        member_rows(objects, "delivery_id", "exact")
         .withColumn("value_type", json_type(value))
-        .withColumn("number", F.when(value_type == "number", number))
         .groupBy("delivery_id", "member_name", "value_type", _comparable_content().alias("content"))
         .agg(F.count("*").alias("copies"), F.count_if("opens_object").alias("objects"))
         .groupBy("delivery_id", "member_name")
@@ -145,7 +142,6 @@ def date_ranges(customers: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct business keys and the span of time covered, per delivery and dataset."""
     return (
         _keyed_records(customers, lines)
-        .withColumn("instant", parse_timestamp(F.col("time_text")))
         .groupBy("delivery_id", "dataset")
         .agg(
             F.count("*").alias("record_count"),
@@ -207,8 +203,7 @@ def _comparable_content() -> Column:
         F.when((value_type == "string") & name.isin(*LOWER_CASE_MEMBERS), folded(text))
         .when(value_type == "string", trimmed(text))
         .when(value_type == "null", "")
-        .when(value_type == "number", canonical_number(F.col("number")))
-        .otherwise(canonical_json(value))
+        .otherwise(canonical_json(F.coalesce(F.col("exact")[name], value)))
     )
 
 
@@ -224,20 +219,19 @@ def _count_missing(rows: DataFrame, segment: Column, gaps: Mapping[str, Column])
 
 
 def _keyed_records(customers: DataFrame, lines: DataFrame) -> DataFrame:
-    member = F.col("members")
     customer_view = {
         "business_key": cleaned("customer_id"),
-        "time_text": trimmed("signup_timestamp"),
+        "instant": parse_timestamp(F.col("time_text")),
         "received_text": F.to_json(F.array(*CUSTOMER_FIELDS)),
     }
     event_view = {
-        "business_key": cleaned(id_member("event_id", "line")),
-        "time_text": trimmed(string_of(member["event_timestamp"])),
+        "business_key": F.col("event_id"),
+        "instant": F.col("event_timestamp"),
         "received_text": F.col("line"),
     }
     return both_datasets(
-        customers.withColumns(customer_view),
-        json_objects(lines, "line").withColumns(event_view),
+        customers.withColumn("time_text", trimmed("signup_timestamp")).withColumns(customer_view),
+        parse_events(lines, "line").where("is_object").withColumns(event_view),
         "delivery_id",
         "line_number",
         *event_view,

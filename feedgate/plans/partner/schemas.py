@@ -180,7 +180,7 @@ def infer_event_fields(
     values in at least `min_evidence` events. Values are gathered only once that count is known.
     """
     field, value_type, text = ["partner_id", "field_name"], F.col("value_type"), F.col("text")
-    objects = accepted_events(lines, records, members=F.col("members")).join(
+    objects = json_objects(accepted_events(lines, records, "line"), "line").join(
         deliveries.select("delivery_id", "partner_id"), "delivery_id"
     )
     value = F.col("value")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.checks import first_failure
-from feedgate.functions.json import id_member, number_member, string_of
+from feedgate.functions.json import id_member, number_member, string_of, with_changed_strings
 from feedgate.functions.numbers import parse_decimal
 from feedgate.functions.text import folded, null_if_empty
 from feedgate.operators.parsing import parse_json
@@ -90,9 +90,7 @@ def _payload() -> Column:
 
 
 def _with_folded_email() -> Column:
-    email = folded("email")
-    members = F.map_concat(
-        F.map_filter("members", lambda name, _: name != "email"),
-        F.create_map(F.lit("email"), email.cast("variant")),
+    rewritten = with_changed_strings(
+        "payload", lambda name, text: F.when(name == "email", folded(text)).otherwise(text)
     )
-    return F.when(email == F.col("email"), F.col("payload")).otherwise(F.to_json(members))
+    return F.when(folded("email") == F.col("email"), F.col("payload")).otherwise(rewritten)

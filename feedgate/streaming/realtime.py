@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedgate.functions.json import id_member, number_member, string_of
 from feedgate.functions.numbers import money_total_or_zero, parse_decimal
 from feedgate.functions.text import control_trimmed
 from feedgate.functions.times import (
@@ -20,7 +19,7 @@ from feedgate.functions.times import (
 )
 from feedgate.operators.dedupe import first_per_key
 from feedgate.operators.layout import computed_once
-from feedgate.operators.parsing import parse_json
+from feedgate.operators.members import read_members
 from feedgate.operators.unions import union_all
 from feedgate.runs import side_by_side
 from feedgate.storage.paths import child
@@ -30,7 +29,7 @@ from feedgate.streaming.runner import Stream, cached, refresh_windows
 CONSOLE = "console"
 EMITTED_LINES = "record_seq bigint, shard_id string, line string"
 ALLOWED_LATENESS = timedelta(minutes=10)
-EVENT_FIELDS = ("event_id", "event_time", "category", "amount")
+EVENT_FIELDS = {"event_id": "id", "event_time": "string", "category": "string", "amount": "number"}
 
 
 def start_normaliser(stream: Stream, sink: str) -> StreamingQuery:
@@ -44,16 +43,8 @@ def start_normaliser(stream: Stream, sink: str) -> StreamingQuery:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the `EVENT_FIELDS`, and `is_event` for an object with an id and a readable time."""
-    member = F.col("members")
-    texts = {
-        "event_id": id_member("event_id", "text"),
-        "event_time": string_of(member["event_time"]),
-        "category": string_of(member["category"]),
-        "amount": number_member("amount", "text"),
-    }
     parsed = (
-        parse_json(lines.withColumn("text", control_trimmed("line")), "text")
-        .withColumns(texts)
+        read_members(lines.withColumn("text", control_trimmed("line")), "text", EVENT_FIELDS)
         .withColumn("event_time", parse_timestamp(F.col("event_time")))
         .withColumn("amount", parse_decimal(F.col("amount")))
         .select(*lines.columns, *EVENT_FIELDS)

@@ -38,7 +38,7 @@ ODD_NUMBERS = [
 ]
 JSON_NUMBERS = NUMBERS + ["-3", "-0", "1e2", "100", "1.005e0", "99999999999", "1e30", "2e23", "0"]
 ODD_JSON = [
-    '[{"a":1,"A":{"😀":2,"\\uffff":3}},{"a":"x","B":[1.5,-2]}]',
+    '[{"a":1,"A":{"😀":2,"\\uffff":3}},{"a":"x","B":[1.5,-2,1e400]}]',
     *("null", "true", "0", "7", "-7", "7.0", "12345678901234567890", '""', '" "', '"7"', "[]"),
     *('{"a":1,"b":[1e2]}', '{"b": [100], "a": 1.0}', '["5", 5]', '"x\\u00a0"', '"İΣ \\"q\\"\\n"'),
 ]
@@ -81,7 +81,7 @@ class Builder:
             f"{json.dumps(name)}:{self.pick(['', ' '])}{text}" for name, text in members.items()
         ]
         pairs = [pair for pair in pairs if self.random.random() > 0.02]
-        text = "{" + ",".join(self.random.sample(pairs, len(pairs))) + "}"
+        text = "{" + ",".join(self.pick([pairs, self.random.sample(pairs, len(pairs))])) + "}"
         broken = [text[:-1], text + text, text + "]", text + ",1", f"[{text}]", text + " x", "{}"]
         broken += ["\ufeff" + text, text[:-1] + ',"a":1,"a":1}', text[:-1] + ',"a":NaN}', "", "1]"]
         return self.pick([text], [*broken, f"\t{text}\r", text.replace(",", ",\n"), "null"], odds)

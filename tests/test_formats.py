@@ -10,6 +10,7 @@ from itertools import product
 from pyspark.sql import functions as F
 
 from feedgate.functions import csv, json, numbers, text, times
+from feedgate.operators.members import read_members
 from feedgate.operators.parsing import parse_json
 from tests import awkward
 from tests.model import formats as model
@@ -96,6 +97,25 @@ def test_json_validity(spark):
     )
 
 
+def test_plain_lines_read_the_same_as_parsed_ones(spark):
+    kinds = {"a": "id", "n": "number", "c": "code", "m": "number"}
+    start = '{"a":"b","n":0.5,"c":"b","m":null'
+    seeds = [start + end for end in ("}", ',"b":"a","bb":1}', ',"aa":"b:","":0,"b":0}')]
+    seeds.append(seeds[1].replace(":", ": ").replace(",", ", "))
+    values = damaged(seeds, '{}",:abB01.-\\ \t\xa0\u0661', count=8000)
+    read = read_members(frame(spark, values), "text", kinds)
+
+    def expected(value):
+        members = model.as_object(value)
+        found = members or {}
+        texts = (model.id_member(found, "a"), model.string_member(found, "c"))
+        return members is not None, *texts, *(model.number_member(found, name) for name in "nm")
+
+    for value, *texts, first, second in rows_of(read, "text", "is_object", *"acnm"):
+        assert (*texts, model.as_number(first), model.as_number(second)) == expected(value)
+    assert 100 < read.where("is_plain").count() < read.where("is_object").count() - 100
+
+
 def test_json_ids_and_numbers_are_exact(spark):
     written = ["2e23", "-1e-400", "1e400", "7" * 45, "1e2", "0." + "3" * 50, *awkward.ODD_JSON]
     documents = {f'{{"n": {{"a": 1e5}}, "s": "\\"a\\":2e5", "a": {value}}}' for value in written}
