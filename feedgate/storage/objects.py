@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgate.operators.layout import small_input_size
 from feedgate.storage.paths import as_uri
 
 # Ship the task functions with the job, so that executors don't need this package installed.
@@ -68,8 +69,10 @@ def share_out(rows: DataFrame, *keys: str) -> DataFrame:
     File work costs by the request, so Spark must not merge these partitions by their bytes.
     """
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    tasks = spark.sparkContext.defaultParallelism
+    if not small_input_size(rows):
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
 
 
 def _open_store(root: str) -> tuple[fs.FileSystem, str]:
