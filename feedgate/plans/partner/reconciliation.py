@@ -74,4 +74,6 @@ class PublicationGate:
         blocked = self.reconciliations.read().where(~F.col("reconciles")).select("delivery_id")
         if self.withdrawals.exists():
             blocked = blocked.union(self.withdrawals.read().select("delivery_id"))
+        if blocked.isEmpty():
+            return rows
         return lookup(rows, measured(blocked), ["delivery_id"], "left_anti")
