@@ -33,17 +33,22 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     The label is some node of the component. A task holds about `edges_per_chunk` edges at most.
     """
     levels = []
-    while not levels or not edges.isEmpty():
+    edges = materialize(edges.select("left", "right").distinct(), "edges")
+    while (count := edges.count()) or not levels:
         contract = partial(_contract_chunks, len(levels), edges_per_chunk)
-        groups = edges.select("left", "right").distinct().mapInArrow(contract, _GROUPS)
-        groups = materialize(groups, "groups")
+        # Full chunks contract furthest, so small files are read together.
+        chunks = edges.coalesce(count // edges_per_chunk + 1)
+        groups = materialize(chunks.mapInArrow(contract, _GROUPS), "groups")
+        if count < edges_per_chunk:
+            levels.append(groups.select("node", F.col("group").alias("component")))
+            break
         parents = groups.groupBy("node").agg(
             F.min_by("group", F.struct("priority", "group")).alias("component")
         )
         levels.append(parents)
         ties = lookup(groups, parents, ["node"]).where(F.col("group") != F.col("component"))
         edges = ties.select(F.col("group").alias("left"), F.col("component").alias("right"))
-        edges = materialize(edges, "ties")
+        edges = materialize(edges.distinct(), "ties")
 
     labels = levels.pop()
     while levels:

@@ -75,7 +75,8 @@ def share_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
-def _open_store(root: str) -> tuple[fs.FileSystem, str]:
+def open_store(root: str) -> tuple[fs.FileSystem, str]:
+    """For use inside tasks: the file system of a URI, and the path within it."""
     filesystem, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
     return filesystem, base.rstrip("/")
 
@@ -87,7 +88,7 @@ def _path_below(base: str, key: str) -> str:
 
 
 def _expand_folders(root: str, batches: Batches) -> Batches:
-    filesystem, base = _open_store(root)
+    filesystem, base = open_store(root)
     schema = pa.schema(
         {
             "key": pa.string(),
@@ -115,7 +116,7 @@ def _children(filesystem: fs.FileSystem, base: str, folder: str) -> list[dict]:
 
 
 def _read_files(root: str, batches: Batches) -> Batches:
-    read = partial(_read_file, *_open_store(root))
+    read = partial(_read_file, *open_store(root))
     with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
         for batch in batches:
             for start in range(0, batch.num_rows, _REQUESTS_PER_TASK):
@@ -135,7 +136,7 @@ def _read_file(filesystem: fs.FileSystem, base: str, key: str | None) -> bytes |
 
 
 def _write_files(root: str, batches: Batches) -> Batches:
-    filesystem, base = _open_store(root)
+    filesystem, base = open_store(root)
     make_folder = lru_cache(filesystem.create_dir)
 
     def put(path: str, content: bytes) -> None:
