@@ -25,7 +25,7 @@ from pyspark.sql.types import DataType
 
 from feedgate.llm.alignment import common_length
 from feedgate.llm.frames import Arrays, map_chunks, stage, text_of
-from feedgate.llm.latent import NO_TERM, STRIDE, Factorisation, cut_passages, fit_term_vectors
+from feedgate.llm.latent import NO_TERM, STRIDE, Factorisation, LatentSpace, cut_passages, fit_space
 from feedgate.llm.ragged import bounds_of, owners_of
 from feedgate.llm.words import word_hashes
 
@@ -44,7 +44,7 @@ class LeakRules:
     is a leak, and so is its answer with `paraphrase_overlap` of the other words. An excerpt without
     a stated answer has its last `closing_words` words as one. Fewer than `min_words` common words
     never count. Candidates need `min_cosine`, less for passages that are short, and `min_shared` of
-    the benchmark passage's words. Items are sent out in blocks of about `block_chars` characters.
+    the benchmark passage's IDF. Items are sent out in blocks of about `block_chars` characters.
     """
 
     copy_overlap: float = 0.7
@@ -52,7 +52,7 @@ class LeakRules:
     min_words: int = 8
     closing_words: int = 4
     excerpt_words: int = 64
-    min_cosine: float = 0.45
+    min_cosine: float = 0.5
     min_shared: float = 0.35
     block_chars: int = 2_000_000
 
@@ -80,14 +80,14 @@ def with_leaks(
     )
     items = stage(items.distinct().hint("rebalance"), "items")
     focus = items.select(F.concat_ws(" ", "question", "answer").alias("text"))
-    term_vectors = fit_term_vectors(docs, focus, factorisation)
+    space = fit_space(docs, focus, factorisation)
 
     arrow_type = to_arrow_type(DataType.fromDDL(_LEAKS))
     searched = docs.withColumn("leaks", F.array().cast(_LEAKS))
     for number, block in enumerate(_blocks(items, rules.block_chars)):
         if number:
             searched = stage(searched, "searched")
-        search = partial(_search_chunks, block, term_vectors, rules, arrow_type)
+        search = partial(_search_chunks, block, space, rules, arrow_type)
         found = map_chunks(text_of("text"), search, _LEAKS)
         searched = searched.withColumn("leaks", F.sort_array(F.concat("leaks", found)))
     return searched
@@ -125,18 +125,19 @@ class _Excerpt(NamedTuple):
 class _Searcher:
     """One block of the benchmark, cut into excerpts and passages and placed in the latent space."""
 
-    def __init__(self, items: list[Item], term_vectors: np.ndarray, rules: LeakRules):
-        self.items, self.term_vectors, self.rules = items, term_vectors, rules
+    def __init__(self, items: list[Item], space: LatentSpace, rules: LeakRules):
+        self.items, self.term_vectors, self.rules = items, space.term_vectors, rules
         self.excerpts = list(_excerpts(items, rules))
         words = [excerpt.words for excerpt in self.excerpts]
         passages = cut_passages(np.concatenate(words), bounds_of(list(map(len, words))))
         self.owners = owners_of(passages.bounds)
         self.offsets = (np.arange(len(self.owners)) - passages.bounds[self.owners]) * STRIDE
         self.terms = passages.terms()
-        self.sizes = (self.terms != NO_TERM).sum(axis=1)
-        self.directions = _unit(passages.times(term_vectors))
+        self.shares = space.idf[self.terms] / space.idf[self.terms].sum(axis=1, keepdims=True)
+        self.directions = _unit(passages.times(self.term_vectors))
         # A short passage fills only part of the one that holds it, which lowers their cosine.
-        self.floors = (rules.min_cosine * np.sqrt(self.sizes / (2 * STRIDE))).astype(np.float32)
+        filled = (self.terms != NO_TERM).mean(axis=1, dtype=np.float32)
+        self.floors = rules.min_cosine * np.sqrt(filled)
 
     def leaks(self, texts: list[str]) -> list[list[tuple]]:
         """For each text, the best finding for every item that it gives away."""
@@ -164,8 +165,8 @@ class _Searcher:
             hits = np.flatnonzero(cosines >= self.floors)
             for first in range(0, len(hits), _PAIRS_PER_STEP):
                 rows, queries = np.divmod(hits[first : first + _PAIRS_PER_STEP], len(self.floors))
-                shared = _shared_terms(self.terms[queries], passages.terms(top + rows))
-                enough = shared >= self.rules.min_shared * self.sizes[queries]
+                present = _present(self.terms[queries], passages.terms(top + rows))
+                enough = (self.shares[queries] * present).sum(axis=1) >= self.rules.min_shared
                 for row, query in zip(rows[enough], queries[enough], strict=True):
                     text = texts[top + row]
                     start = (top + row - passages.bounds[text]) * STRIDE - self.offsets[query]
@@ -189,13 +190,13 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(lengths, 1e-12)[:, None]
 
 
-def _shared_terms(wanted: np.ndarray, offered: np.ndarray) -> np.ndarray:
-    """For each row, how many of the wanted terms are among those offered."""
+def _present(wanted: np.ndarray, offered: np.ndarray) -> np.ndarray:
+    """Which of each row's wanted terms are among those offered in that row."""
     present = np.zeros(wanted.T.shape, bool)
     wanted = np.ascontiguousarray(wanted.T)
     for terms in np.ascontiguousarray(offered.T):
         present |= wanted == terms
-    return (present & (wanted != NO_TERM)).sum(axis=0)
+    return present.T
 
 
 def _verify(excerpt: _Excerpt, around: np.ndarray, rules: LeakRules) -> tuple[float, bool] | None:
@@ -214,11 +215,11 @@ def _verify(excerpt: _Excerpt, around: np.ndarray, rules: LeakRules) -> tuple[fl
 
 def _search_chunks(
     items: list[Item],
-    term_vectors: np.ndarray,
+    space: LatentSpace,
     rules: LeakRules,
     arrow_type: pa.DataType,
     chunks: Arrays,
 ) -> Arrays:
-    searcher = _Searcher(items, term_vectors, rules)
+    searcher = _Searcher(items, space, rules)
     for texts in chunks:
         yield pa.array(searcher.leaks(texts.to_pylist()), arrow_type)

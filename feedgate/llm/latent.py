@@ -42,6 +42,16 @@ class Factorisation:
     seed: int = 0
 
 
+class LatentSpace(NamedTuple):
+    """Each term's `idf`, and that times its row of the singular vectors.
+
+    A passage lies at the sum of the `term_vectors` of its words.
+    """
+
+    idf: np.ndarray
+    term_vectors: np.ndarray
+
+
 class Passages(NamedTuple):
     """Texts as `blocks` of terms. Passage i is the block `firsts[i]` and the one after it."""
 
@@ -80,13 +90,10 @@ def cut_passages(hashes: np.ndarray, bounds: np.ndarray) -> Passages:
     return Passages(terms.reshape(-1, STRIDE), firsts, bounds_of(passages))
 
 
-def fit_term_vectors(
+def fit_space(
     corpus: DataFrame, focus: DataFrame, factorisation: Factorisation = Factorisation()
-) -> np.ndarray:
-    """For each term, its IDF times its row of the singular vectors of all texts of both tables.
-
-    A passage's place in the latent space is the sum of the vectors of its words.
-    """
+) -> LatentSpace:
+    """Factorise the passages of every `text` of both tables."""
     texts = corpus.select(text_of("text").alias("text"), F.lit(0).alias("side")).union(
         focus.select(text_of("text"), F.lit(1))
     )
@@ -104,7 +111,7 @@ def fit_term_vectors(
     for _ in range(factorisation.power_iterations + 1):
         multiply = partial(_gram_product, idf * basis, weights.astype(np.float32))
         basis = _singular_vectors(basis, idf * _distributed_sum(texts, multiply, width, np.float32))
-    return idf * basis[:, : factorisation.rank]
+    return LatentSpace(idf.ravel(), idf * basis[:, : factorisation.rank])
 
 
 def _singular_vectors(probes: np.ndarray, product: np.ndarray) -> np.ndarray:

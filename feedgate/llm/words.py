@@ -11,6 +11,7 @@ import numpy as np
 from feedgate.llm.ragged import bounds_of
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
+_CHARACTERS_IN_CACHE = 400_000
 
 
 def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -49,6 +50,10 @@ def span_hashes(letters: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words of the texts, and their bounds."""
+    if len(texts) > 1 and sum(map(len, texts)) > _CHARACTERS_IN_CACHE:
+        half = len(texts) // 2
+        (early, early_bounds), (late, late_bounds) = map(word_hashes, (texts[:half], texts[half:]))
+        return np.append(early, late), np.append(early_bounds, late_bounds[1:] + len(early))
     codes, bounds = code_points(texts)
     letters = translate(codes, word_letter, np.uint32)
     starts, _ = word_spans(letters)
