@@ -1,6 +1,8 @@
 """Small metadata operations on any file system that the Spark session is configured for."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +81,13 @@ def make_folder(spark: SparkSession, location: str) -> None:
     filesystem.mkdirs(path)
 
 
+def move(spark: SparkSession, location: str, target: str) -> None:
+    """Give a file or folder a new, unused name on the same file system."""
+    filesystem, path = _resolve(spark, location)
+    if not filesystem.rename(path, _resolve(spark, target)[1]):
+        raise OSError(f"could not move {location} to {target}")
+
+
 def create_session_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a new, uniquely named folder in `parent` that goes away when the application ends."""
     folder = child(parent, f"{label}-{uuid.uuid4().hex}")
@@ -88,6 +97,18 @@ def create_session_folder(spark: SparkSession, parent: str, label: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new, uniquely named folder in `parent`, and remove it when the block ends."""
+    folder = child(parent, f"temporary-{uuid.uuid4().hex}")
+    filesystem, path = _resolve(spark, folder)
+    filesystem.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        filesystem.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

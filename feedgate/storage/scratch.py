@@ -1,25 +1,38 @@
 """Working folders on the storage that the cluster shares, as named by `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedgate.runs import unique_name
-from feedgate.storage.paths import child, create_session_folder
+from feedgate.storage.paths import child, create_session_folder, temporary_folder
 
 _session_folders: dict[tuple[str, str], str] = {}
 _lock = Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
-    """An unused path that every executor can reach. It lasts as long as the application."""
-    root = _shared_root(spark)
-    key = (spark.sparkContext.applicationId, root)
-    with _lock:
-        if key not in _session_folders:
-            _session_folders[key] = create_session_folder(spark, root, "feedgate")
-    return child(_session_folders[key], unique_name(label))
+    """An unused path that every executor can reach.
+
+    It lasts until the enclosing `scratch_scope` ends, or else as long as the application.
+    """
+    return child(_scope.get() or _session_folder(spark), unique_name(label))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release at the end of a block all the scratch space that was taken within it."""
+    with temporary_folder(spark, _session_folder(spark)) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
@@ -36,6 +49,15 @@ def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _session_folder(spark: SparkSession) -> str:
+    root = _shared_root(spark)
+    key = (spark.sparkContext.applicationId, root)
+    with _lock:
+        if key not in _session_folders:
+            _session_folders[key] = create_session_folder(spark, root, "feedgate")
+    return _session_folders[key]
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -7,8 +7,9 @@ deleted. Each table takes one writer at a time.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,9 @@ from feedgate.operators.layout import cluster_for_write
 from feedgate.runs import unique_name
 from feedgate.storage import paths
 
+Days = Collection[date | None]
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Batch(NamedTuple):
     """A numbered step of one writer. A table takes each step once, so retries are harmless."""
@@ -72,12 +76,16 @@ class Table:
         """The folders that hold the table now. Others may be expired while no job runs."""
         return [paths.child(self.path, folder) for folder in self._current().folders]
 
-    def read(self) -> DataFrame:
-        """The rows as they are now; later commits don't change the returned DataFrame."""
+    def read(self, days: Days | None = None) -> DataFrame:
+        """The rows as they are now, or those of some partitions. Later commits don't show."""
         manifest = self._current()
         if manifest.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        return self._scan(manifest.folders, manifest.columns)
+        return self._scan(self._folders_of(manifest, days), manifest.columns)
+
+    def days_of(self, rows: DataFrame) -> Days:
+        """The partitions that the rows belong to."""
+        return [day for (day,) in rows.select(self.partition_by).distinct().collect()]
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add rows and return a scan of what was added."""
@@ -96,21 +104,28 @@ class Table:
         return self._commit(self._current(), [], rows, batch)
 
     def replace_where(
-        self, scope: Column | DataFrame, rows: DataFrame, batch: Batch | None = None
+        self,
+        scope: Column | DataFrame,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        days: Days | None = None,
     ) -> None:
         """Drop the stored rows in `scope` and add `rows`, in one commit.
 
         The scope is a condition, or a DataFrame of distinct keys. Only folders that hold rows in
-        the scope are rewritten.
+        the scope are rewritten. A caller that knows their `days` spares the scan that finds them.
         """
         self._fold_small_commits()
         current = self._current()
-        touched = self._folders_holding(current, scope)
+        if days is None:
+            touched = self._folders_holding(current, scope)
+        else:
+            touched = set(self._folders_of(current, days))
         if touched:
             stored = self._scan(sorted(touched), current.columns)
             rows = rows.unionByName(_outside(stored, scope))
         kept = [folder for folder in current.folders if folder not in touched]
-        self._commit(current, kept, rows, batch)
+        self._commit(current, kept, self._condense(rows), batch)
 
     def _fold_small_commits(self) -> None:
         current = self._current()
@@ -129,6 +144,12 @@ class Table:
         """The rows that are still worth keeping out of those of several commits."""
         return rows
 
+    def _folders_of(self, manifest: _Manifest, days: Days | None) -> list[str]:
+        if days is None:
+            return manifest.folders
+        wanted = {f"{self.partition_by}={day or _NULL_PARTITION}" for day in days}
+        return [folder for folder in manifest.folders if folder.partition("/")[2] in wanted]
+
     def _folders_holding(self, manifest: _Manifest, scope: Column | DataFrame) -> set[str]:
         if not manifest.folders:
             return set()
@@ -192,7 +213,7 @@ class KeyedTable(Table):
 
     The winner doesn't depend on when a row came, so late, repeated and replayed input is safe.
     An upsert writes only its own rows and readers pick the winners, which keeps a small batch
-    cheap however large the table is.
+    cheap however large the table is. A key's partition must never change.
     """
 
     def __init__(
@@ -201,14 +222,15 @@ class KeyedTable(Table):
         path: str,
         keys: Sequence[str],
         precedence: Sequence[Column | str] = (),
+        partition_by: str | None = None,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, partition_by)
         self.keys = list(keys)
         self.precedence = list(precedence or keys)
 
-    def read(self) -> DataFrame:
+    def read(self, days: Days | None = None) -> DataFrame:
         """The current row of every key. Filters on key columns reach the files."""
-        stored = super().read()
+        stored = super().read(days)
         return self._condense(stored) if len(self._known.commits) > 1 else stored
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, compact: bool = False) -> None:

@@ -69,6 +69,14 @@ def test_replace_where_rewrites_only_the_folders_it_must(spark, out):
     assert [Path(folder).name for folder in before - set(stored.live_folders())] == [f"day={first}"]
 
 
+def test_replacing_keys_across_commits_revives_no_older_version(spark, out):
+    stored = KeyedTable(spark, out, ["key"], [F.desc("version")])
+    for version in (1, 2):
+        stored.upsert(pairs(spark, ("kept", version), ("replaced", version), ("gone", version)))
+    stored.replace_where(F.col("key") != "kept", pairs(spark, ("replaced", 0)))
+    assert_rows(stored.read(), [("kept", 2), ("replaced", 0)])
+
+
 def test_folding_keeps_the_winners_and_spares_the_large_commit(spark, out):
     stored = KeyedTable(spark, out, ["key"], [F.desc("version")])
     stored.max_commits = 3
@@ -102,7 +110,7 @@ def test_files_survive_writing_listing_and_reading(spark, out):
     write_objects(spark.createDataFrame(rows, "keys array<string>, content binary"), out)
 
     keys = list_objects(spark, out, depth=1).select("key").union(spark.createDataFrame([("gone",)]))
-    assert_rows(read_objects(keys, out), [*contents.items(), ("gone", None)])
+    assert_rows(read_objects(keys, out).select("key", "content"), [*contents.items(), ("gone", None)])
 
 
 def test_a_key_cannot_leave_its_root(spark, out):
