@@ -47,7 +47,7 @@ class DailyExtracts:
         self.watermarks = Table(spark, child(root, "watermarks"))
 
     def watermark(self) -> date | None:
-        """The last day that has been handed over."""
+        """The last day that has been handed over for good."""
         if not self.watermarks.exists():
             return None
         return self.watermarks.read().agg(F.max("extract_date")).first()[0]
@@ -55,8 +55,9 @@ class DailyExtracts:
     def advance(self, changes: DataFrame, source: SourceTable, through: date | None = None) -> None:
         """Extract the days past the watermark up to `through`, the last day that is complete.
 
-        The watermark moves only after the extracts are stored. If a run stops in between, the
-        next one replaces those days.
+        Without `through`, the newest day may still get changes. It is written too, but stays past
+        the watermark, so the next run replaces it. The watermark moves only after the extracts are
+        stored; if a run stops in between, the next one replaces those days as well.
         """
         watermark, day = self.watermark(), F.col("extract_date")
         is_new = day > watermark if watermark else F.lit(True)
@@ -66,7 +67,8 @@ class DailyExtracts:
             recent = changes.where(F.col("dms_timestamp") >= _end_of(watermark))
             changes = union_all([recent, self._last_handed_over(source, watermark)])
         self.extracts.replace_where(is_new, net_changes(changes, source).where(is_new))
-        self.watermarks.append(self.extracts.read().agg(F.max(day).alias("extract_date")))
+        last_closed = F.date_sub(F.max(day), 0 if through else 1)
+        self.watermarks.append(self.extracts.read().agg(last_closed.alias("extract_date")))
 
     def _last_handed_over(self, source: SourceTable, watermark: date) -> DataFrame:
         """Whether each key exists at the watermark, in the form of a change on that day."""

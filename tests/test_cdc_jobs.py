@@ -2,7 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
@@ -11,6 +11,7 @@ from feedgate.plans.cdc.downstream import DailyExtracts, history
 from feedgate.plans.cdc.queries import SNAPSHOT_TAKEN_AT
 from feedgate.plans.cdc.replica import STATUSES, Replica, load_replica, validate_replica
 from feedgate.plans.cdc.topic import Topic, decode_messages
+from feedgate.sources.landed import load
 from feedgate.storage.tables import Table
 from tests.model import changes as model
 from tests.support import assert_rows, crash_before_commit, rows_of
@@ -63,7 +64,20 @@ def test_extracts_go_on_from_the_watermark_without_the_older_changes(spark, tabl
 
     assert_rows(daily.extracts.read(), model.cdc_incremental_extract(awkward))
     assert handed_over < set(daily.extracts.live_folders())
-    assert (daily.watermark(),) == max(rows_of(daily.extracts.read(), "extract_date"))
+    open_day = daily.watermark() + timedelta(days=1)
+    assert (open_day,) == max(rows_of(daily.extracts.read(), "extract_date"))
+
+
+def test_a_feed_cut_in_mid_day_loses_no_change(spark, sample, out):
+    changes = select_changes(load(spark, sample.folder, "cdc_rows"), CUSTOMERS)
+    daily, noon = DailyExtracts(spark, out), SNAPSHOT_TAKEN_AT + timedelta(hours=12)
+    daily.advance(changes.where(F.col("dms_timestamp") < F.lit(noon)), CUSTOMERS)
+    daily.advance(changes, CUSTOMERS)
+
+    assert_rows(daily.extracts.read(), model.cdc_incremental_extract(sample))
+    applied = {row[1]: row for row in sorted(rows_of(daily.extracts.read()))}
+    replica = {(key, *row[3:5]) for key, row in applied.items() if row[2] != "delete"}
+    assert replica == {tuple(row[:3]) for row in model.cdc_replica_load(sample)}
 
 
 def test_validation_reports_its_counts(spark, table, awkward, out):
