@@ -31,12 +31,21 @@ def csv_fields(record: Column) -> Column:
     return F.when(is_plain, F.split(record, ",")).when(record.rlike(_GOOD_RECORD), quoted_fields)
 
 
-def csv_value(fields: Column, index: int) -> Column:
-    """The unquoted value at a zero-based position of `csv_fields`; null past the end."""
-    field = F.get(fields, index)
-    inside = F.substring(field, 2, F.length(field) - 2)
-    unquoted = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+def csv_value(fields: Column, index: Column | int) -> Column:
+    """The unquoted value at a zero-based position of `csv_fields`; null outside them."""
+    return _unquoted(F.get(fields, index))
+
+
+def csv_values(record: Column) -> Column:
+    """All unquoted values of one record; null if its quoting is broken."""
+    fields = csv_fields(record)
+    return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(fields)
+
+
+def ends_within_quotes(text: Column, in_first_record: bool = False) -> Column:
+    """Whether a text that begins with a record ends inside a quoted field."""
+    separator = "," if in_first_record else r"(?:,|\r?\n)"
+    return text.contains('"') & text.rlike(rf"\A(?:{_ANY_FIELD}{separator})*+{_OPEN_QUOTE}\z")
 
 
 def csv_line(*values: Column) -> Column:
@@ -44,6 +53,11 @@ def csv_line(*values: Column) -> Column:
     return F.concat_ws(",", *(_csv_field(F.coalesce(value, F.lit(""))) for value in values))
 
 
+def _unquoted(field: Column) -> Column:
+    inside = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def _csv_field(value: Column) -> Column:
     quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(value.rlike(r'[,"\r\n]'), quoted).otherwise(value)

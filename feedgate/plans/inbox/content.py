@@ -1,13 +1,14 @@
 """Checks on the bytes of delivered files: encoding, CSV structure and field values."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgate.functions.checks import all_failures, first_failure
-from feedgate.functions.csv import csv_fields, csv_records, csv_value
+from feedgate.functions.csv import csv_fields, csv_value, csv_values
 from feedgate.functions.field_rules import BOOLEAN_TEXTS, field_rule, text_violation
 from feedgate.functions.text import has_inner_at_sign, trimmed
 from feedgate.functions.times import parse_timestamp
+from feedgate.operators.csv_blocks import contents, each_record, file_columns, is_cut, record_runs
 from feedgate.operators.joins import join_rules
 from feedgate.operators.layout import computed_once
 from feedgate.plans.inbox.file_schema import CHECKSUM_SUFFIX, MARKER_SUFFIX, FileSchema
@@ -22,31 +23,34 @@ def is_data_file() -> Column:
     return ~name.endswith(CHECKSUM_SUFFIX) & ~name.endswith(MARKER_SUFFIX)
 
 
+def data_files(objects: DataFrame) -> DataFrame:
+    """The key and content of the objects that are no sidecars."""
+    return contents(objects.where(is_data_file()), *FILE_KEY)
+
+
 def split_records(files: DataFrame, schema: FileSchema) -> DataFrame:
-    """One row per CSV record of each file's `content`, with its trimmed values and any `fault`.
+    """One row per CSV record of the files, with its trimmed values, any `fault` and the `header`.
 
     Record 1 is the header, and every file has that row. A file that isn't UTF-8 or has another
     header has no further rows. The files' other columns are kept.
     """
     header = ",".join(rf'(?:\Q{name}\E|"\Q{name}\E")' for name in schema.columns)
-    records, fields = F.col("records"), F.col("fields")
+    fields = F.col("fields")
     file_fault = first_failure(
         {
-            "invalid_encoding": records.isNotNull(),
-            "invalid_columns": F.get(records, 0).rlike(rf"\A{header}\z"),
+            "invalid_encoding": F.col("is_utf8"),
+            "invalid_columns": F.col("header").rlike(rf"\A{header}\z"),
         }
     )
-    readable = F.when(F.col("file_fault").isNull(), records).otherwise(F.array(F.lit("")))
     row_fault = first_failure({"malformed_row": F.size(fields) == len(schema.columns)})
+    runs = record_runs(files).withColumn("file_fault", file_fault)
     return (
-        files.withColumn("text", F.try_validate_utf8(F.col("content").cast("string")))
-        .withColumn("records", csv_records(F.col("text")))
-        .withColumn("file_fault", file_fault)
-        .select("*", F.posexplode(readable).alias("position", "record"))
+        each_record(runs, F.col("file_fault").isNull())
         .withColumn("fields", csv_fields(F.col("record")))
         .select(
-            *files.drop("content").columns,
-            (F.col("position").cast("bigint") + 1).alias("record_number"),
+            *file_columns(files),
+            "record_number",
+            "header",
             F.coalesce("file_fault", row_fault).alias("fault"),
             *(trimmed(csv_value(fields, at)).alias(name) for at, name in enumerate(schema.columns)),
         )
@@ -55,7 +59,7 @@ def split_records(files: DataFrame, schema: FileSchema) -> DataFrame:
 
 def data_records(files: DataFrame, schema: FileSchema) -> DataFrame:
     """The well-formed data records among `split_records`."""
-    records = computed_once(split_records(files, schema), "fault")
+    records = computed_once(split_records(files, schema).drop("header"), "fault")
     return records.where(_is_data_record()).drop("fault")
 
 
@@ -75,12 +79,25 @@ def record_errors(schema: FileSchema) -> Column:
 
 
 def row_errors(objects: DataFrame, schema: FileSchema) -> DataFrame:
-    """Every structural and field error of every data file, whatever its name or sidecars."""
+    """Every structural and field error of every data file, whatever its name or sidecars.
+
+    A wrong header also has the `expected` and `actual` names; none are actual if it is unreadable.
+    """
+    names = {
+        "expected": F.lit(list(schema.columns)),
+        "actual": F.coalesce(csv_values(F.col("header")), F.array()),
+    }
     field, reason = (F.split_part("error", F.lit(":"), F.lit(part)) for part in (1, 2))
     return (
-        split_records(objects.where(is_data_file()), schema)
+        split_records(data_files(objects), schema)
         .withColumn("error", F.explode(record_errors(schema)))
-        .select(*FILE_KEY, "record_number", field.alias("field"), reason.alias("reason"))
+        .select(
+            *FILE_KEY,
+            "record_number",
+            field.alias("field"),
+            reason.alias("reason"),
+            *(F.when(reason == "invalid_columns", names[side]).alias(side) for side in names),
+        )
     )
 
 
@@ -108,12 +125,12 @@ def check_encoding(objects: DataFrame) -> DataFrame:
     )
     is_all_utf8 = _is_utf8(F.col("content"))
     located = F.when(is_all_utf8, F.array()).otherwise(F.array_compact(numbers_if_bad))
-    return (
-        objects.where(is_data_file())
-        .withColumn("octets", F.decode("content", "ISO-8859-1"))
+    files = data_files(objects)
+    findings = (
+        files.withColumn("octets", F.decode("content", "ISO-8859-1"))
         .withColumn("bad_lines", located)
         .select(
-            *FILE_KEY,
+            *files.drop("content").columns,
             (line_ends + open_last_line.cast("bigint")).alias("line_count"),
             F.size(bad_lines).cast("bigint").alias("bad_line_count"),
             F.array_min(bad_lines).cast("bigint").alias("first_bad_line"),
@@ -121,6 +138,23 @@ def check_encoding(objects: DataFrame) -> DataFrame:
             (F.substring("content", 1, 3) == F.lit(_BYTE_ORDER_MARK)).alias("has_bom"),
         )
     )
+    return _over_blocks(findings) if is_cut(files) else findings
+
+
+def _over_blocks(findings: DataFrame) -> DataFrame:
+    lines = F.col("line_count")
+    lines_before = F.sum(lines).over(Window.partitionBy(*FILE_KEY).orderBy("block")) - lines
+    return (
+        findings.withColumn("first_bad_line", F.col("first_bad_line") + lines_before)
+        .groupBy(*FILE_KEY)
+        .agg(
+            F.sum(lines).alias("line_count"),
+            F.sum("bad_line_count").alias("bad_line_count"),
+            F.min("first_bad_line").alias("first_bad_line"),
+            F.bool_and("valid_utf8").alias("valid_utf8"),
+            F.min_by("has_bom", "block").alias("has_bom"),
+        )
+    )
 
 
 def _is_data_record() -> Column:

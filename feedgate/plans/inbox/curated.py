@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.text import null_if_empty
 from feedgate.functions.times import parse_timestamp
+from feedgate.operators.csv_blocks import contents
 from feedgate.plans.inbox.content import FILE_KEY, data_records
-from feedgate.plans.inbox.decisions import PARTNER_FILE, outcomes
+from feedgate.plans.inbox.decisions import PARTNER_FILE, examine
 from feedgate.plans.inbox.file_schema import CUSTOMER_FILES, delivery_date
 from feedgate.runs import Run
 from feedgate.storage.paths import child
@@ -18,14 +19,14 @@ from feedgate.storage.tables import KeyedTable, Table
 
 def validated_files(objects: DataFrame) -> DataFrame:
     """`partner_id`, `object_name` and `content` of the customer files that ingestion validates."""
-    validated = outcomes(objects, CUSTOMER_FILES).where(F.col("status") == "validated")
+    validated = examine(objects, CUSTOMER_FILES).outcomes.where(F.col("status") == "validated")
     keys = materialize(validated.select(*FILE_KEY), "validated_files")
-    return objects.join(keys, FILE_KEY, "left_semi").select(*PARTNER_FILE, "content")
+    return contents(objects.join(keys, FILE_KEY, "left_semi"), *PARTNER_FILE)
 
 
 def curate(files: DataFrame) -> DataFrame:
     """The normalised, typed records of validated files, with the file and record they came from."""
-    dated = files.select(*PARTNER_FILE, delivery_date().alias("delivery_date"), "content")
+    dated = contents(files, *PARTNER_FILE, delivery_date().alias("delivery_date"))
     return data_records(dated, CUSTOMER_FILES).select(
         *PARTNER_FILE,
         "record_number",
@@ -75,7 +76,7 @@ class CustomerLists:
         if self.merged_files.exists():
             files = files.join(self.merged_files.read(), PARTNER_FILE, "left_anti")
         self.customers.upsert(curate(files).drop("delivery_date"))
-        self.merged_files.append(Run().stamp(files.select(*PARTNER_FILE)))
+        self.merged_files.append(Run().stamp(files.select(*PARTNER_FILE).distinct()))
 
     def read(self) -> DataFrame:
         """One row per partner and customer, with the file that it came from."""

@@ -1,15 +1,17 @@
 """Decide the fate of each delivered file, and tell new files from resends."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.checks import first_failure, translate
 from feedgate.functions.text import null_if_empty
+from feedgate.operators.csv_blocks import is_cut
 from feedgate.operators.dedupe import first_per_key
 from feedgate.operators.joins import lookup
-from feedgate.operators.layout import computed_once
 from feedgate.operators.unions import union_all
-from feedgate.plans.inbox.content import is_data_file, record_errors, split_records
+from feedgate.plans.inbox.content import FILE_KEY, is_data_file, row_errors
 from feedgate.plans.inbox.file_schema import CHECKSUM_SUFFIX, MARKER_SUFFIX, FileSchema
 from feedgate.storage.scratch import materialize
 
@@ -22,7 +24,6 @@ _LAST_CHECK = {
     "delivery_not_complete": "marker",
     "checksum_file_missing": "checksum_file",
     "invalid_checksum_file": "checksum_file",
-    "file_too_large": "checksum",
     "checksum_mismatch": "checksum",
     "schema_validation_failed": "content",
     "all_checks_passed": "content",
@@ -30,64 +31,68 @@ _LAST_CHECK = {
 _LEADING_DIGEST = r"(?U)\A\s*+([0-9a-fA-F]{64})(?:\s|\z)"
 
 
+class Examination(NamedTuple):
+    """The final word on each file, and the `row_errors` of those refused for their content."""
+
+    outcomes: DataFrame
+    errors: DataFrame
+
+
 def data_file_name() -> Column:
     """The name of the data file that an object is, or is a sidecar of."""
     without_suffix = F.regexp_replace("object_name", r"\.\w+\z", "")
     return F.when(is_data_file(), F.col("object_name")).otherwise(without_suffix)
 
 
-def list_deliveries(objects: DataFrame) -> DataFrame:
-    """One row per data file with its size, both digests and the arrival of its sidecars.
+def objects_of(listing: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of a listing that are one of the data files, or a sidecar of one."""
+    wanted = files.select("upload_id", F.col("object_name").alias("data_file"))
+    named = listing.withColumn("data_file", data_file_name())
+    return named.join(wanted, wanted.columns, "left_semi").drop("data_file")
+
+
+def list_arrivals(listing: DataFrame) -> DataFrame:
+    """One row per data file of a listing, with its size and the arrival of its sidecars.
 
     `ready_at` is when the last of the three objects came, and null while one is missing.
     """
-    return _gather(_describe(objects))
+    return _gather(listing)
 
 
-def decide(objects: DataFrame, schema: FileSchema) -> DataFrame:
-    """`list_deliveries` with each file's own `status`, `reason` and `error_count`.
+def list_deliveries(objects: DataFrame) -> DataFrame:
+    """`list_arrivals` of objects that have been read, with both digests of each data file."""
+    content = F.col("content")
+    if not is_cut(objects):
+        size = F.length(content).cast("bigint")
+        whole = {"block": F.lit(0), "size_bytes": size, "sha256": F.sha2(content, 256)}
+        objects = objects.withColumns(whole)
+    is_checksum = F.col("object_name").endswith(CHECKSUM_SUFFIX)
+    text = F.try_validate_utf8(content.cast("string"))
+    digest = null_if_empty(F.lower(F.regexp_extract(text, _LEADING_DIGEST, 1)))
+    # The first block with a word decides, unless some block isn't UTF-8.
+    say = F.when(text.isNull(), -1).when(text.rlike(r"(?U)\S"), F.col("block"))
+    return _gather(
+        objects,
+        F.max(F.when(is_data_file(), F.col("sha256"))).alias("calculated_sha256"),
+        F.min_by(F.when(is_checksum, digest), F.when(is_checksum, say)).alias("declared_sha256"),
+    )
 
-    Contents are hashed and checked in the one scan that reads them; only findings are shuffled.
-    """
-    described = _describe(objects)
-    facts = described.drop("content").columns
-    errors = F.when(_was_read(), F.size(record_errors(schema)))
-    checked = computed_once(split_records(described, schema).withColumn("errors", errors), "errors")
-    findings = checked.where((F.col("record_number") == 1) | (F.col("errors") > 0))
-    deliveries = _gather(findings.select(*facts, "errors"), F.sum("errors").alias("error_count"))
 
-    failure = first_failure(
-        {
-            "invalid_filename": schema.allows_name(),
-            "delivery_not_complete": F.col("marker_at").isNotNull(),
-            "checksum_file_missing": F.col("checksum_at").isNotNull(),
-            "invalid_checksum_file": F.col("declared_sha256").isNotNull(),
-            "file_too_large": _was_read(),
-            "checksum_mismatch": F.col("declared_sha256") == F.col("calculated_sha256"),
-            "schema_validation_failed": F.col("error_count") == 0,
-        }
-    )
-    reason = F.col("reason")
-    status = (
-        F.when(reason == "all_checks_passed", "validated")
-        .when(reason.isin("delivery_not_complete", "file_too_large"), "deferred")
-        .otherwise("quarantined")
-    )
-    counted = F.when(reason == "schema_validation_failed", F.col("error_count")).otherwise(0)
-    decided = deliveries.withColumn("reason", F.coalesce(failure, F.lit("all_checks_passed")))
-    return decided.withColumns({"status": status, "error_count": counted})
+def decide(objects: DataFrame, schema: FileSchema) -> DataFrame:
+    """`list_deliveries` with each file's own `status`, `reason` and `error_count`."""
+    return _with_verdict(list_deliveries(objects), row_errors(objects, schema), schema)
 
 
 def classify(
     deliveries: DataFrame, schema: FileSchema, recorded: DataFrame | None = None
 ) -> DataFrame:
-    """Add `classification` (new, duplicate or conflict) and `first_upload_id`.
+    """Add `classification` (new, duplicate or conflict), `first_upload_id` and `first_sha256`.
 
-    Both are null for a file that doesn't count as received because its name or sidecars are
+    They are null for a file that doesn't count as received because its name or sidecars are
     wrong. A file that `recorded` entries of earlier runs call new stays the first of its name.
     """
     has_sidecars = F.col("marker_at").isNotNull() & F.col("declared_sha256").isNotNull()
-    is_received = schema.allows_name() & has_sidecars & _was_read()
+    is_received = schema.allows_name() & has_sidecars
     claim = [*PARTNER_FILE, "ready_at", "upload_id", "declared_sha256"]
     claims = deliveries.where(is_received).select(*claim, F.lit(False).alias("is_recorded"))
     if recorded is not None:
@@ -105,62 +110,78 @@ def classify(
         *deliveries.columns,
         F.when(is_received, classification).alias("classification"),
         F.when(is_received, F.col("first.upload_id")).alias("first_upload_id"),
+        F.when(is_received, F.col("first.declared_sha256")).alias("first_sha256"),
     )
 
 
-def outcomes(
+def examine(
     objects: DataFrame, schema: FileSchema, recorded: DataFrame | None = None
-) -> DataFrame:
-    """The final word on each file: `decide`, except that a resend's status is its classification.
+) -> Examination:
+    """`decide`, except that a resend's status is its classification.
 
-    `checks_run` lists the checks that the file reached.
+    `checks_run` lists the checks that a file reached. Records are checked last, so only those of
+    new files with the right checksum are parsed.
     """
-    classified = classify(materialize(decide(objects, schema), "decisions"), schema, recorded)
+    classified = classify(materialize(list_deliveries(objects), "deliveries"), schema, recorded)
+    sound = classified.where((F.col("classification") == "new") & _is_intact()).select(*FILE_KEY)
+    errors = materialize(row_errors(objects.join(sound, FILE_KEY, "left_semi"), schema), "errors")
+
     is_resend = F.coalesce(F.col("classification") != "new", F.lit(False))
     last_check = F.when(is_resend, "resend").otherwise(translate(F.col("reason"), _LAST_CHECK))
     depth = F.array_position(F.lit(CHECKS), last_check).cast("int")
-    return classified.withColumns(
+    outcomes = _with_verdict(classified, errors, schema).withColumns(
         {
             "status": F.when(is_resend, F.col("classification")).otherwise(F.col("status")),
             "reason": F.when(~is_resend, F.col("reason")),
             "checks_run": F.slice(F.lit(CHECKS), 1, depth),
         }
     )
+    return Examination(outcomes, errors)
+
 
+def _is_intact() -> Column:
+    return F.col("declared_sha256") == F.col("calculated_sha256")
 
-def _was_read() -> Column:
-    return F.col("size_bytes").isNotNull()
-
-
-def _describe(objects: DataFrame) -> DataFrame:
-    """Each object's contribution to the row of its data file."""
-    name, content = F.col("object_name"), F.col("content")
-    is_checksum, is_marker = name.endswith(CHECKSUM_SUFFIX), name.endswith(MARKER_SUFFIX)
-    digest = F.regexp_extract(F.try_validate_utf8(content.cast("string")), _LEADING_DIGEST, 1)
-    of_data_file = {
-        "partner_id": F.col("partner_id"),
-        "arrived_at": F.col("arrived_at"),
-        "size_bytes": F.length(content).cast("bigint"),
-        "calculated_sha256": F.sha2(content, 256),
-        "content": content,
-    }
-    return objects.select(
-        "upload_id",
-        data_file_name().alias("object_name"),
-        *(F.when(is_data_file(), fact).alias(label) for label, fact in of_data_file.items()),
-        null_if_empty(F.when(is_checksum, F.lower(digest))).alias("declared_sha256"),
-        F.when(is_checksum, F.col("arrived_at")).alias("checksum_at"),
-        F.when(is_marker, F.col("arrived_at")).alias("marker_at"),
+
+def _with_verdict(deliveries: DataFrame, errors: DataFrame, schema: FileSchema) -> DataFrame:
+    counts = errors.groupBy(*FILE_KEY).agg(F.count("*").alias("error_count"))
+    failure = first_failure(
+        {
+            "invalid_filename": schema.allows_name(),
+            "delivery_not_complete": F.col("marker_at").isNotNull(),
+            "checksum_file_missing": F.col("checksum_at").isNotNull(),
+            "invalid_checksum_file": F.col("declared_sha256").isNotNull(),
+            "checksum_mismatch": _is_intact(),
+            "schema_validation_failed": F.col("error_count").isNull(),
+        }
+    )
+    reason = F.col("reason")
+    status = (
+        F.when(reason == "all_checks_passed", "validated")
+        .when(reason == "delivery_not_complete", "deferred")
+        .otherwise("quarantined")
+    )
+    counted = F.when(reason == "schema_validation_failed", F.col("error_count")).otherwise(0)
+    return (
+        deliveries.join(counts, FILE_KEY, "left")
+        .withColumn("reason", F.coalesce(failure, F.lit("all_checks_passed")))
+        .withColumns({"status": status, "error_count": counted})
     )
 
 
-def _gather(described: DataFrame, *aggregates: Column) -> DataFrame:
-    facts = described.drop("upload_id", "object_name", "content", "errors").columns
+def _gather(objects: DataFrame, *aggregates: Column) -> DataFrame:
+    name, arrival = F.col("object_name"), F.col("arrived_at")
+    own = ("partner_id", "arrived_at", "size_bytes")
     is_complete = F.col("checksum_at").isNotNull() & F.col("marker_at").isNotNull()
-    last_arrival = F.greatest("arrived_at", "checksum_at", "marker_at")
+    last_arrival = F.greatest(arrival, "checksum_at", "marker_at")
     return (
-        described.groupBy("upload_id", "object_name")
-        .agg(*(F.max(fact).alias(fact) for fact in facts), *aggregates)
-        .where(F.col("arrived_at").isNotNull())
+        objects.groupBy("upload_id", data_file_name().alias("object_name"))
+        .agg(
+            *(F.max(F.when(is_data_file(), F.col(fact))).alias(fact) for fact in own),
+            F.max(F.when(name.endswith(CHECKSUM_SUFFIX), arrival)).alias("checksum_at"),
+            F.max(F.when(name.endswith(MARKER_SUFFIX), arrival)).alias("marker_at"),
+            *aggregates,
+        )
+        .where(arrival.isNotNull())
         .withColumn("ready_at", F.when(is_complete, last_arrival))
     )

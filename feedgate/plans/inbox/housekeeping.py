@@ -18,7 +18,7 @@ from feedgate.plans.inbox.stages import (
     in_partner_folder,
     upload_quarantine_key,
 )
-from feedgate.storage.objects import read_objects
+from feedgate.storage.objects import hash_objects
 from feedgate.storage.tables import Table
 
 RETENTION = {
@@ -73,11 +73,11 @@ def audit_stages(spark: SparkSession, stage_root: str) -> DataFrame:
         )
     )
     state = (
-        F.when(F.col("content").isNull(), "missing")
-        .when(F.sha2("content", 256) == F.col("calculated_sha256"), "intact")
+        F.when(F.col("sha256").isNull(), "missing")
+        .when(F.col("sha256") == F.col("calculated_sha256"), "intact")
         .otherwise("changed")
     )
-    return read_objects(promised, stage_root).select(*FILE_KEY, "stage", state.alias("state"))
+    return hash_objects(promised, stage_root).select(*FILE_KEY, "stage", state.alias("state"))
 
 
 def find_overdue_markers(

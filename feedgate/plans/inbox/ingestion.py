@@ -4,49 +4,43 @@ The ledger is written last and is the only proof that a file was handled. Copies
 stopped are written again by the next one, and never make their file look like a duplicate.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.operators.dedupe import first_per_key
 from feedgate.operators.unions import union_all
 from feedgate.plans.inbox.content import FILE_KEY
-from feedgate.plans.inbox.decisions import PARTNER_FILE, outcomes
+from feedgate.plans.inbox.decisions import PARTNER_FILE, examine, list_arrivals, objects_of
 from feedgate.plans.inbox.file_schema import CHECKSUM_SUFFIX, MARKER_SUFFIX, FileSchema
 from feedgate.plans.inbox.ledger import Ledger
-from feedgate.plans.inbox.stages import STAGES, in_partner_folder, stage_keys, upload_quarantine_key
-from feedgate.runs import Run
-from feedgate.sources.feeds import read_inbox
-from feedgate.storage.objects import share_out, write_objects
+from feedgate.plans.inbox.stages import in_partner_folder, stage_keys, upload_quarantine_key
+from feedgate.sources.inbox import open_inbox
 from feedgate.storage.scratch import materialize
 
 
-def ingest(
-    spark: SparkSession,
-    inbox: str,
-    schema: FileSchema,
-    stage_root: str,
-    stages: Sequence[str] = STAGES,
-) -> DataFrame:
+def ingest(spark: SparkSession, inbox_path: str, schema: FileSchema, stage_root: str) -> DataFrame:
     """Check, store and record the files of an inbox, and return each one's outcome and keys.
 
     New files land with their sidecars. Valid ones are then copied to the validated, archived and
     curated stages, and bad ones to quarantine. Resends and deferred files aren't stored, and the
-    inbox itself is never changed. Name fewer `stages` to keep fewer copies.
+    inbox itself is never changed. A file that the listing shows as it was when it was last decided
+    isn't opened again.
     """
-    keys = stage_keys(schema, stages)
-    objects, ledger = read_inbox(spark, inbox), Ledger(spark, stage_root)
-    recorded = ledger.decisions.read() if ledger.decisions.exists() else None
-    results = materialize(outcomes(objects, schema, recorded).withColumns(keys), "outcomes")
+    inbox, ledger = open_inbox(spark, inbox_path), Ledger(spark, stage_root)
+    recorded, settled, wanted = None, [], None
+    if ledger.decisions.exists():
+        recorded, arrivals = ledger.decisions.read(), list_arrivals(inbox.listing)
+        settled = [materialize(ledger.unchanged(arrivals), "settled")]
+        wanted = objects_of(inbox.listing, arrivals.join(*settled, FILE_KEY, "left_anti"))
+
+    objects = inbox.read(wanted)
+    outcomes, errors = examine(objects, schema, recorded)
+    results = materialize(outcomes.withColumns(stage_keys(schema)), "outcomes")
     pending = ledger.unrecorded(results)
     if recorded is None or not pending.isEmpty():
-        contents = share_out(objects.dropna(subset="content"), *FILE_KEY)
-        # A merge join keeps that partitioning, so the contents are shuffled only once.
-        plan = _copy_plan(pending, recorded).hint("merge")
-        write_objects(contents.join(plan, FILE_KEY), stage_root)
-        ledger.decisions.append(Run().stamp(pending))
-    return results
+        inbox.copy(objects, _copy_plan(pending, recorded), stage_root)
+        ledger.record(pending, errors)
+    return union_all([results, *settled])
 
 
 def _copy_plan(pending: DataFrame, recorded: DataFrame | None) -> DataFrame:

@@ -1,23 +1,36 @@
 """The audit trail of a stage root. Entries are only ever added."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.operators.dedupe import first_per_key
+from feedgate.operators.joins import lookup
 from feedgate.plans.inbox.content import FILE_KEY
 from feedgate.plans.inbox.decisions import PARTNER_FILE
+from feedgate.runs import Run
 from feedgate.storage.paths import child
-from feedgate.storage.tables import Table
+from feedgate.storage.tables import KeyedTable, Table
+
+_CONTENT = [*FILE_KEY, "calculated_sha256"]
 
 
 class Ledger:
-    """The tables `decisions`, `replays` and `backfills` in the folder `ledger`."""
+    """The tables `decisions`, `errors`, `replays` and `backfills` in the folder `ledger`."""
 
     def __init__(self, spark: SparkSession, stage_root: str):
         self.decisions = Table(spark, child(stage_root, "ledger", "decisions"))
+        self.errors = KeyedTable(
+            spark, child(stage_root, "ledger", "errors"), [*_CONTENT, "record_number", "field"]
+        )
         self.replays = Table(spark, child(stage_root, "ledger", "replays"))
         self.backfills = Table(spark, child(stage_root, "ledger", "backfills"))
 
+    def record(self, outcomes: DataFrame, errors: DataFrame) -> None:
+        """Enter outcomes, after the errors that explain them."""
+        explained = lookup(errors, outcomes.select(*_CONTENT), FILE_KEY, "inner")
+        self.errors.upsert(explained.withColumnRenamed("reason", "error"))
+        self.decisions.append(Run().stamp(outcomes))
+
     def latest(self) -> DataFrame:
         """Each file's most recent decision; a deferred file gets another once it is complete."""
         return first_per_key(self.decisions.read(), FILE_KEY, [F.desc("recorded_at")])
@@ -27,6 +40,47 @@ class Ledger:
         validated = self.decisions.read().where(F.col("status") == "validated")
         return first_per_key(validated, PARTNER_FILE, ["recorded_at"])
 
+    def evidence(self) -> DataFrame:
+        """Why each quarantined or conflicting file was refused, from the ledger alone.
+
+        A file refused for its content has a row per error. Any other has one row, for record 0,
+        with the `expected` and `actual` digests where those are the reason.
+        """
+        reason = F.col("reason")
+        refused = self.latest().where(F.col("status").isin("quarantined", "conflict"))
+        refused = refused.withColumn("reason", F.coalesce(reason, "status"))
+        for_content = reason == "schema_validation_failed"
+
+        def digest(if_mismatch: str, if_conflict: str) -> Column:
+            mismatch = F.when(reason == "checksum_mismatch", F.array(if_mismatch))
+            return mismatch.when(reason == "conflict", F.array(if_conflict))
+
+        of_files = refused.where(~for_content).select(
+            *FILE_KEY,
+            F.lit(0).cast("bigint").alias("record_number"),
+            F.lit("").alias("field"),
+            "partner_id",
+            "reason",
+            reason.alias("error"),
+            digest("declared_sha256", "first_sha256").alias("expected"),
+            digest("calculated_sha256", "declared_sha256").alias("actual"),
+        )
+        faulty = refused.where(for_content).select(*_CONTENT, "partner_id", "reason")
+        of_records = lookup(self.errors.read(), faulty, _CONTENT, "inner")
+        return of_files.unionByName(of_records.drop("calculated_sha256"))
+
+    def unchanged(self, arrivals: DataFrame) -> DataFrame:
+        """The outcomes of the listed files that still have the size and times last recorded."""
+        times = F.struct("arrived_at", "checksum_at", "marker_at").alias("times")
+        listed = arrivals.select(*FILE_KEY, times, F.col("size_bytes").alias("listed_bytes"))
+        latest = self.latest().drop("run_id", "recorded_at")
+        return (
+            latest.select("*", times)
+            .join(listed, [*FILE_KEY, "times"])
+            .where(F.coalesce("listed_bytes", "size_bytes") == F.col("size_bytes"))
+            .select(*latest.columns)
+        )
+
     def unrecorded(self, outcomes: DataFrame) -> DataFrame:
         """The outcomes that differ from their file's most recent decision, or are its first."""
         if not self.decisions.exists():

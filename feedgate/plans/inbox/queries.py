@@ -1,6 +1,5 @@
 """The file delivery jobs, run over a folder of landed tables with the standard parameters."""
 
-from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +14,9 @@ from feedgate.plans.inbox.ingestion import ingest
 from feedgate.plans.inbox.ledger import Ledger
 from feedgate.plans.inbox.outbound import deliver
 from feedgate.plans.inbox.recovery import Replay, backfill, replay_files
-from feedgate.plans.inbox.stages import KEY_COLUMNS, STAGES
+from feedgate.plans.inbox.stages import KEY_COLUMNS
 from feedgate.runs import side_by_side
+from feedgate.sources.csv_files import load_csv_files
 from feedgate.sources.landed import landed_path, load
 from feedgate.storage.scratch import materialize, scratch_dir
 
@@ -39,13 +39,18 @@ def delivery_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_row_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every structural and field error in the delivered files."""
-    return content.row_errors(_inbox(spark, data_dir), CUSTOMER_FILES)
+    return content.row_errors(_inbox(spark, data_dir), CUSTOMER_FILES).drop("expected", "actual")
+
+
+def raw_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered file and record, read by the file's own header with its extra columns."""
+    files = content.data_files(_inbox(spark, data_dir))
+    return load_csv_files(files, CUSTOMER_FILES.columns, scratch_dir(spark, "raw_records"))
 
 
 def delivery_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value in the delivered files that breaks its declared rule."""
-    files = _inbox(spark, data_dir).where(content.is_data_file()).select(*FILE_KEY, "content")
-    records = content.data_records(files, CUSTOMER_FILES)
+    records = content.data_records(content.data_files(_inbox(spark, data_dir)), CUSTOMER_FILES)
     return content.rule_violations(records, CUSTOMER_FILES, _rules(spark, data_dir))
 
 
@@ -73,7 +78,7 @@ def delivery_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_audit_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger that ingesting the inbox leaves behind."""
     stage_root = scratch_dir(spark, "stages")
-    _ingest(spark, data_dir, stage_root, ["archived"])
+    _ingest(spark, data_dir, stage_root)
     entries = Ledger(spark, stage_root).decisions.read()
     return entries.select(
         *FILE_KEY,
@@ -89,6 +94,13 @@ def delivery_audit_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delivery_failure_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why ingestion refused each file: its errors, its header or its checksums, from the ledger."""
+    stage_root = scratch_dir(spark, "stages")
+    _ingest(spark, data_dir, stage_root)
+    return Ledger(spark, stage_root).evidence()
+
+
 def delivery_stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each copy that ingestion recorded is in its stage with the bytes that arrived."""
     stage_root = scratch_dir(spark, "stages")
@@ -113,7 +125,7 @@ def delivery_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of replaying part of the archive under the declared rules."""
     stage_root = scratch_dir(spark, "stages")
-    _ingest(spark, data_dir, stage_root, ["archived"])
+    _ingest(spark, data_dir, stage_root)
     return replay_files(stage_root, CUSTOMER_FILES, _rules(spark, data_dir), REPLAY).select(
         *PARTNER_FILE,
         "replay_id",
@@ -130,7 +142,7 @@ def delivery_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     stage_root, curated_path = scratch_dir(spark, "stages"), scratch_dir(spark, "curated")
     side_by_side(
         spark,
-        lambda: _ingest(spark, data_dir, stage_root, ["archived"]),
+        lambda: _ingest(spark, data_dir, stage_root),
         lambda: _curate(spark, data_dir, curated_path),
     )
     backfill(spark, stage_root, curated_path, BACKFILL)
@@ -147,7 +159,7 @@ def delivery_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every copy that ingestion keeps, with its expiry."""
-    outcomes = decisions.outcomes(_inbox(spark, data_dir), CUSTOMER_FILES)
+    outcomes = decisions.examine(_inbox(spark, data_dir), CUSTOMER_FILES).outcomes
     return housekeeping.retention_report(outcomes, CHECKED_AT)
 
 
@@ -175,10 +187,8 @@ def _rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "field_rules").where(is_current)
 
 
-def _ingest(
-    spark: SparkSession, data_dir: str, stage_root: str, stages: Sequence[str] = STAGES
-) -> DataFrame:
-    return ingest(spark, landed_path(data_dir, "inbox_objects"), CUSTOMER_FILES, stage_root, stages)
+def _ingest(spark: SparkSession, data_dir: str, stage_root: str) -> DataFrame:
+    return ingest(spark, landed_path(data_dir, "inbox_objects"), CUSTOMER_FILES, stage_root)
 
 
 def _curate(spark: SparkSession, data_dir: str, path: str) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgate.operators.csv_blocks import contents
 from feedgate.operators.unions import union_all
 from feedgate.plans.inbox.content import data_records, rule_violations
 from feedgate.plans.inbox.curated import curate, curated_table
@@ -87,7 +88,7 @@ def backfill(spark: SparkSession, stage_root: str, curated_path: str, request: R
 
 
 def read_archive(spark: SparkSession, stage_root: str, wanted: Column) -> DataFrame:
-    """The `content` and `checksum_verified` of the archived files whose ledger entry is wanted.
+    """The blocks of the archived files whose entry is wanted; the last has `checksum_verified`.
 
     The ledger names the files, so the archive is never listed and a lost file is noticed.
     """
@@ -95,13 +96,13 @@ def read_archive(spark: SparkSession, stage_root: str, wanted: Column) -> DataFr
     keys = entries.select(
         *PARTNER_FILE, "calculated_sha256", in_partner_folder("archive_key").alias("key")
     )
-    is_intact = F.sha2("content", 256).eqNullSafe(F.col("calculated_sha256"))
+    is_intact = F.col("content").isNotNull() & (F.col("sha256") == F.col("calculated_sha256"))
     files = read_objects(keys, stage_root).withColumn("checksum_verified", is_intact)
     return materialize(files, "archive")
 
 
 def _replay_results(files: DataFrame, schema: FileSchema, rules: DataFrame) -> DataFrame:
-    records = data_records(files.select(*PARTNER_FILE, "content"), schema)
+    records = data_records(contents(files, *PARTNER_FILE), schema)
     findings = union_all(
         [
             files.select(*PARTNER_FILE, "checksum_verified"),

@@ -1,7 +1,5 @@
 """Where the copies of a delivered file lie. Each partner has a folder with one folder per stage."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,15 +31,11 @@ def in_partner_folder(key: Column | str) -> Column:
     return F.concat(F.lit("partner_id="), F.col("partner_id").cast("string"), F.lit("/"), key)
 
 
-def stage_keys(schema: FileSchema, stages: Sequence[str]) -> dict[str, Column]:
-    """The `KEY_COLUMNS` of an outcome: null for a stage that the file misses or that isn't kept.
-
-    The quarantine is always kept, because it may hold the only copy of a refused file.
-    """
+def stage_keys(schema: FileSchema) -> dict[str, Column]:
+    """The `KEY_COLUMNS` of an outcome, null for a stage that the file doesn't reach."""
     is_validated = F.col("status") == "validated"
     is_quarantined = (F.col("status") == "quarantined") & schema.allows_name()
-    key = dict.fromkeys(STAGES, F.lit(None).cast("string"))
-    key |= {stage: stage_key(stage, schema) for stage in {*stages, "quarantined"}}
+    key = {stage: stage_key(stage, schema) for stage in STAGES}
     destination = F.when(is_validated, key["validated"]).when(is_quarantined, key["quarantined"])
     return {
         "landing_key": F.when(F.col("classification") == "new", key["landing"]),

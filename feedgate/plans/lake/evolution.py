@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.json import string_of
 from feedgate.functions.text import cleaned
+from feedgate.operators.joins import lookup
 from feedgate.operators.parsing import parse_json
 from feedgate.operators.unions import union_all
 from feedgate.plans.partner.events import accepted_events
@@ -38,9 +39,8 @@ def store_versions(
         .agg(F.sort_array(F.collect_set("field_name")))
         .collect()
     )
-    events = accepted_events(lines, records, "line").join(
-        deliveries.select("delivery_id", "schema_version"), "delivery_id"
-    )
+    announced = deliveries.select("delivery_id", "schema_version")
+    events = lookup(accepted_events(lines, records, "line"), announced, ["delivery_id"], "inner")
     events = materialize(events.select(*COMMON_COLUMNS, "line"), "events", "schema_version")
 
     def store(folder: str, rows: DataFrame, names: list[str]) -> None:

@@ -1,15 +1,20 @@
 """Keep the lake current with scheduled runs that merge only the order files not seen before."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgate.operators.csv_blocks import contents
 from feedgate.operators.dedupe import first_per_key
 from feedgate.operators.joins import lookup
 from feedgate.plans.lake.orders import ARRIVAL_ORDER, type_orders
-from feedgate.runs import side_by_side
+from feedgate.runs import Run, side_by_side
+from feedgate.sources.csv_files import READABLE, as_feed
 from feedgate.sources.landed import ORDER_FIELDS
+from feedgate.storage.objects import list_objects, read_objects
 from feedgate.storage.paths import child
-from feedgate.storage.scratch import materialize
+from feedgate.storage.scratch import materialize, scratch_scope
 from feedgate.storage.tables import Batch, KeyedTable, Table
 
 _WRITER = "order_merge"
@@ -28,34 +33,66 @@ class IncrementalLake:
         self.orders = Table(spark, child(root, "orders"), partition_by="order_date")
         self.files = Table(spark, child(root, "merged_files"))
         self.quarantine = KeyedTable(spark, child(root, "without_order_id"), ARRIVAL_ORDER)
+        self.unreadable = Table(spark, child(root, "unreadable_files"))
+
+    def merge_folder(self, folder: str, files_per_run: int = 10_000) -> None:
+        """Merge the CSV files of a folder, known by their names. Merged ones aren't opened again.
+
+        A file that can't be read is noted in `unreadable` and tried again next time.
+        """
+        names = list_objects(self.spark, folder, depth=0).select(F.col("key").alias("source_file"))
+        unseen = materialize(self._unseen(names), "unseen_files")
+        for rows in batched(unseen.toLocalIterator(), files_per_run):
+            files = self.spark.createDataFrame(rows, unseen.schema)
+            blocks = read_objects(files.withColumn("key", F.col("source_file")), folder)
+            with scratch_scope(self.spark):
+                feed = as_feed(materialize(contents(blocks, "source_file"), "files"), ORDER_FIELDS)
+                is_readable = F.col("status") == READABLE
+                self.unreadable.append(Run().stamp(feed.files.where(~is_readable)))
+                records = feed.records.select(*ARRIVAL_ORDER, *ORDER_FIELDS)
+                self._merge_files(feed.files.where(is_readable), records)
 
     def merge(self, records: DataFrame, before_file: str | None = None) -> None:
-        """Merge the unseen files among `records`, or only those whose name sorts before a cut-off.
+        """Merge the unseen files of a landed feed, or only those that sort before a cut-off.
 
-        A later file's record replaces the stored order. Only the dates that lose a row to a
-        correction are rewritten.
+        Only the names are scanned to find them, and their range is pushed down to the files.
         """
-        batch = Batch(_WRITER, self.orders.last_batch(_WRITER) + 1)
-        is_unfinished = F.col("run_number") >= batch.number
+        name = F.col("source_file")
         if before_file is not None:
-            records = records.where(F.col("source_file") < before_file)
+            records = records.where(name < before_file)
+        unseen = materialize(self._unseen(records.select(name).distinct()), "unseen_files")
         if self.files.exists():
-            merged = self.files.read().where(~is_unfinished).select("source_file")
-            records = lookup(records, merged, ["source_file"], "left_anti")
+            in_range = records.where(name.between(*unseen.agg(F.min(name), F.max(name)).first()))
+            records = materialize(lookup(in_range, unseen, ["source_file"], "left_semi"), "records")
+        self._merge_files(unseen, records)
+
+    def _next_run(self) -> int:
+        return self.orders.last_batch(_WRITER) + 1
+
+    def _unseen(self, files: DataFrame) -> DataFrame:
+        if not self.files.exists():
+            return files
+        merged = self.files.read().where(F.col("run_number") < self._next_run())
+        return files.join(merged, "source_file", "left_anti")
 
-        taken = records.select("source_file", F.lit(batch.number).alias("run_number")).distinct()
+    def _merge_files(self, files: DataFrame, records: DataFrame) -> None:
+        """A later file's record replaces the stored order. Only its old date is rewritten."""
+        batch = Batch(_WRITER, self._next_run())
+        taken = files.select("source_file", F.lit(batch.number).alias("run_number"))
         has_id = F.col("order_id").isNotNull()
         changes, *_ = side_by_side(
             self.spark,
             lambda: materialize(_latest(_first_of_each_file(records.where(has_id))), "orders"),
-            lambda: self.files.replace_where(is_unfinished, taken),
+            lambda: self.files.replace_where(F.col("run_number") >= batch.number, taken),
             lambda: self.quarantine.upsert(records.where(~has_id)),
         )
-        changed_ids = changes.select("order_id")
+        changed_ids, days = changes.select("order_id"), []
         if self.orders.exists():
-            stored = lookup(self.orders.read(), changed_ids, ["order_id"], "left_semi")
+            corrected = lookup(self.orders.read(), changed_ids, ["order_id"], "left_semi")
+            days = self.orders.days_of(corrected)
+            stored = lookup(self.orders.read(days), changed_ids, ["order_id"], "left_semi")
             changes = _latest(changes.unionByName(stored))
-        self.orders.replace_where(changed_ids, changes, batch)
+        self.orders.replace_where(changed_ids, changes, batch, days)
 
 
 def _first_of_each_file(records: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from feedgate.functions.times import parse_date
 from feedgate.operators.dedupe import first_per_key
 from feedgate.operators.joins import lookup, measured
 from feedgate.operators.layout import cluster_for_write
+from feedgate.sources.csv_files import READABLE, extra_columns
 from feedgate.sources.feeds import read_order_files
 from feedgate.sources.landed import ORDER_FIELDS
 from feedgate.storage.catalog import publish_folder
@@ -47,7 +48,8 @@ def readability() -> Requirements:
 
 def curate_orders(records: DataFrame) -> DataFrame:
     """One typed row per order id: the first to arrive. Records without an id count as one order."""
-    return type_orders(first_per_key(records, ["order_id"], ARRIVAL_ORDER)).select(*ORDER_FIELDS)
+    firsts = first_per_key(records, ["order_id"], ARRIVAL_ORDER)
+    return type_orders(firsts).select(*ORDER_FIELDS, *extra_columns(records))
 
 
 def write_by_date(orders: DataFrame, path: str) -> None:
@@ -56,10 +58,15 @@ def write_by_date(orders: DataFrame, path: str) -> None:
 
 
 def load_orders(spark: SparkSession, input_path: str, output_dir: str, table: str) -> DataFrame:
-    """The lake job: overwrite the lake with the orders of all files, and return it as `table`."""
-    orders = curate_orders(read_order_files(spark, input_path))
+    """The lake job: overwrite the lake with the orders of all files, and return it as `table`.
+
+    Files that can't be read, or that lack a column, are listed in the release's `_file_faults`.
+    """
+    feed = read_order_files(spark, input_path)
+    orders = curate_orders(feed.records)
     with new_release(spark, output_dir) as release:
         write_by_date(orders, release)
+        feed.write_faults(release)
     return publish_folder(spark, table, orders.schema, release, partition_by="order_date")
 
 
@@ -67,17 +74,20 @@ def load_orders_strictly(spark: SparkSession, input_path: str, output_dir: str)
     """Load each order file on its own, and none that holds an unreadable date or amount.
 
     In the new release, each loaded file has a folder below `files`. The result has a row per file,
-    with the first bad line, its reason and its value for a failed one; `report` keeps those.
+    with the first bad line, its reason and its value for a failed one; `report` keeps those. A file
+    that isn't readable CSV, or that lacks a column, fails at its header.
     """
-    typed = type_orders(read_order_files(spark, input_path))
+    records, files = read_order_files(spark, input_path)
+    typed, columns = type_orders(records), (*ORDER_FIELDS, *extra_columns(records))
+    findings = _check_files(typed) if files is None else _with_headers(_check_files(typed), files)
     with new_release(spark, output_dir) as release:
-        report = save(_check_files(typed), child(release, "report"))
+        report = save(findings, child(release, "report"))
         failed = report.where(F.col("status") == "failed").select("source_file")
         orders = first_per_key(
             lookup(typed, measured(failed), ["source_file"], "left_anti").drop("raw"),
             ["source_file", "order_id"],
             ["line_number"],
-        ).select("source_file", *ORDER_FIELDS, safe_file_name(F.col("source_file")).alias("file"))
+        ).select("source_file", *columns, safe_file_name(F.col("source_file")).alias("file"))
         stored = save(cluster_for_write(orders, "file"), child(release, "files"), "file")
 
     written = stored.groupBy("source_file").agg(
@@ -106,6 +116,28 @@ def daily_revenue(spark: SparkSession, table: str, first_day: date, last_day: da
     )
 
 
+def _with_headers(findings: DataFrame, files: DataFrame) -> DataFrame:
+    """The findings on the records of each file, overruled by a fault of the file itself."""
+    fault = F.when(F.col("status") != READABLE, F.upper("status")).when(
+        F.size("missing_columns") > 0, "MISSING_COLUMN"
+    )
+    faults = files.select("source_file", fault.alias("fault"), "missing_columns")
+    if_faulty = {
+        "status": F.lit("failed"),
+        "first_bad_line": F.lit(1),
+        "reason": F.col("fault"),
+        "bad_value": F.array_join("missing_columns", ","),
+    }
+    is_sound = F.col("fault").isNull()
+    overruled = {name: F.when(is_sound, F.col(name)).otherwise(if_faulty[name]) for name in if_faulty}
+    return (
+        faults.join(findings, "source_file", "left")
+        .fillna({"status": "loaded", "input_records": 0})
+        .withColumns(overruled)
+        .select(*findings.columns)
+    )
+
+
 def _check_files(typed: DataFrame) -> DataFrame:
     reason = F.col("reason")
     bad_line = F.when(reason.isNotNull(), F.col("line_number"))

@@ -7,38 +7,38 @@ files as they were sent. Both give the same columns, so a job doesn't care which
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgate.sources.csv_files import CsvFeed, read_csv_feed
 from feedgate.sources.landed import CUSTOMER_FIELDS, ORDER_FIELDS, is_landed, read_landed
-from feedgate.sources.text_files import read_csv_records, read_lines
-from feedgate.storage.objects import list_objects, read_objects
-from feedgate.storage.scratch import materialize
+from feedgate.sources.text_files import read_lines
 
-MAX_OBJECT_BYTES = 512 * 1024 * 1024
 _DELIVERY_FOLDER = r"(?<=/delivery_id=)\d+(?=/[^/]+\z)"
-_UPLOADED_OBJECT = r"(?s)\Apartner_id=(\d+)/upload_id=(\d+)/(.+)\z"
 
 
-def read_partner_customers(spark: SparkSession, path: str) -> DataFrame:
+def read_partner_customers(spark: SparkSession, path: str) -> CsvFeed:
     """Customer records by `delivery_id` and `line_number`, all fields as text.
 
     Give one CSV file, which becomes delivery 1, or folders `delivery_id=N` with one file each.
     """
     if is_landed(path):
-        return read_landed(spark, path, "partner_customers")
-    return _by_delivery(read_csv_records(spark, path, CUSTOMER_FIELDS))
+        return CsvFeed(read_landed(spark, path, "partner_customers"))
+    records, files = read_csv_feed(spark, path, CUSTOMER_FIELDS)
+    return CsvFeed(_by_delivery(records, files), files)
 
 
 def read_partner_events(spark: SparkSession, path: str) -> DataFrame:
     """Physical JSON Lines by `delivery_id` and `line_number`, laid out like the customers."""
     if is_landed(path):
         return read_landed(spark, path, "partner_events")
-    return _by_delivery(read_lines(spark, path))
+    lines = read_lines(spark, path)
+    return _by_delivery(lines, lines.select("file_path").distinct())
 
 
-def read_order_files(spark: SparkSession, path: str) -> DataFrame:
+def read_order_files(spark: SparkSession, path: str) -> CsvFeed:
     """Order records by `source_file` and `line_number`, all fields as text."""
     if is_landed(path):
-        return read_landed(spark, path, "order_feed")
-    return read_csv_records(spark, path, ORDER_FIELDS).withColumnRenamed("file_path", "source_file")
+        return CsvFeed(read_landed(spark, path, "order_feed"))
+    feed = read_csv_feed(spark, path, ORDER_FIELDS)
+    return CsvFeed(*(rows.withColumnRenamed("file_path", "source_file") for rows in feed))
 
 
 def read_warehouse_exports(spark: SparkSession, path: str) -> DataFrame:
@@ -48,33 +48,8 @@ def read_warehouse_exports(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path).withColumnRenamed("file_path", "source_file")
 
 
-def read_inbox(spark: SparkSession, path: str, max_bytes: int = MAX_OBJECT_BYTES) -> DataFrame:
-    """The data files and sidecars in the upload folders `partner_id=P/upload_id=U`.
-
-    Partners may still be writing, so the objects are read once and every later step works on that
-    snapshot: the bytes that get stored are the bytes that were checked. An object larger than
-    `max_bytes` is listed with null content.
-    """
-    if is_landed(path):
-        return read_landed(spark, path, "inbox_objects")
-    uploaded = list_objects(spark, path, depth=2).where(F.col("key").rlike(_UPLOADED_OBJECT))
-    partner, upload, name = (F.regexp_extract("name", _UPLOADED_OBJECT, at) for at in (1, 2, 3))
-    fits = F.col("size_bytes") <= max_bytes
-    readable = uploaded.withColumns({"name": F.col("key"), "key": F.when(fits, F.col("key"))})
-    present = read_objects(readable, path).where(F.col("content").isNotNull() | ~fits)
-    objects = present.select(
-        upload.cast("bigint").alias("upload_id"),
-        partner.cast("bigint").alias("partner_id"),
-        name.alias("object_name"),
-        F.col("modified_at").alias("arrived_at"),
-        "content",
-    )
-    return materialize(objects, "inbox")
-
-
-def _by_delivery(rows: DataFrame) -> DataFrame:
+def _by_delivery(rows: DataFrame, files: DataFrame) -> DataFrame:
     from_folder = F.regexp_substr("file_path", F.lit(_DELIVERY_FOLDER)).cast("bigint")
-    files = rows.select("file_path").distinct()
     file_count, delivery_count = files.agg(F.count("*"), F.count_distinct(from_folder)).first()
     if file_count not in (1, delivery_count):
         raise ValueError("several files need a folder delivery_id=N each")

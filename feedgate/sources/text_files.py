@@ -2,18 +2,24 @@
 
 A task knows a row's position only within its own block of the file. The rows are written down with
 those positions, a running sum over the few block sizes gives each block its first number, and the
-two are added. The rows themselves are never shuffled or sorted.
+two are added. No task needs a whole file.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import sys
+from collections import Counter
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedgate.functions.csv import csv_fields
-from feedgate.sources.landed import text_schema
+from feedgate.storage import objects
 from feedgate.storage.scratch import materialize
 
-# A block summary has about 200 bytes, and 100 TB are under a million blocks of 128 MB.
-MAX_BROADCAST_BLOCKS = 2_000_000
+# Ship the task functions with the job, so that executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BYTE_ORDER_MARK = "\ufeff"
 _COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zst|zstd)\z"
@@ -25,15 +31,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Lines end in LF or CRLF. Apart from its line end, a line is returned unchanged.
     """
-    scan = _with_positions(spark.read.text(path, lineSep="\n", recursiveFileLookup=True), ["value"])
+    scan = _with_positions(spark.read.text(path, lineSep="\n", recursiveFileLookup=True))
     blocks = scan.groupBy(*_BLOCK, "_file_size").agg(
-        *_block_extent(), F.sum(F.octet_length("value") + 1).alias("_bytes")
+        F.min("_position").alias("_first_position"),
+        F.count("*").alias("_rows"),
+        F.sum(F.octet_length("value") + 1).alias("_bytes"),
     )
     # The line reader swallows a leading byte order mark. It shows as three bytes that no line
     # accounts for, or two if the last line has no line end.
     unread = F.col("_file_size") - F.sum("_bytes").over(Window.partitionBy("file_path"))
     had_mark = unread.isin(2, 3) & ~F.col("file_path").rlike(_COMPRESSED)
-    lines = _numbered(scan, blocks.withColumn("_had_mark", had_mark), first_number=1)
+    lines = _numbered(scan, blocks.withColumn("_had_mark", had_mark))
 
     value = F.col("value")
     text = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
@@ -41,48 +49,37 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("file_path", "line_number", F.concat_ws("", mark, text).alias("line"))
 
 
-def read_csv_records(
-    spark: SparkSession, path: str, fields: tuple[str, ...], quoted_line_breaks: bool | None = None
-) -> DataFrame:
-    """`file_path`, `line_number` and the text fields of CSV files whose header names `fields`.
-
-    Records are numbered from 2, and another header fails the job. A short record is padded with
-    nulls. Surplus fields stay in the last one, so an unquoted `12,50` is judged, not read as 12.
+def read_line_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as numbered blocks of whole lines, in the layout of `operators.csv_blocks`.
 
-    Files with line breaks inside quotes can't be split for reading. Unless `quoted_line_breaks`
-    says whether there are any, an extra scan finds them, and only those files are read whole.
+    Spark's reader splits and decompresses the files. It drops a leading byte order mark, and it
+    doesn't see empty files or names that begin with `_` or `.`.
     """
-    reader = spark.read.schema(text_schema((*fields, "_corrupt_record"))).options(
-        header=True, enforceSchema=False, escape='"', recursiveFileLookup=True
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        "_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary")
     )
-    all_fields = csv_fields(F.col("_corrupt_record"))
-    tail = F.array_join(F.slice(all_fields, len(fields), F.size(all_fields)), ",")
-    last_field = F.when(F.size(all_fields) > len(fields), tail).otherwise(F.col(fields[-1]))
-
-    def numbered(files: DataFrame) -> DataFrame:
-        scan = _with_positions(files.withColumn(fields[-1], last_field), list(fields))
-        blocks = scan.groupBy(*_BLOCK).agg(*_block_extent())
-        return _numbered(scan, blocks, first_number=2).select("file_path", "line_number", *fields)
-
-    unsplittable = _files_with_open_quotes(spark, path) if quoted_line_breaks is None else []
-    if not unsplittable:
-        return numbered(reader.csv(path, multiLine=bool(quoted_line_breaks)))
-    is_unsplittable = F.col("_metadata.file_path").isin(unsplittable)
-    whole = numbered(reader.csv(path, multiLine=True).where(is_unsplittable))
-    return whole.unionByName(numbered(reader.csv(path, multiLine=False).where(~is_unsplittable)))
-
-
-def _files_with_open_quotes(spark: SparkSession, path: str) -> list[str]:
-    # A subset of the listing that Spark already holds in order to plan the scan.
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    quoted = lines.where(F.col("value").contains('"'))
-    files = quoted.where(csv_fields(F.col("value")).isNull()).select("_metadata.file_path")
-    return [row.file_path for row in files.distinct().collect()]
-
-
-def _with_positions(files: DataFrame, columns: list[str]) -> DataFrame:
+    schema = "file_path string, block bigint, content binary"
+    blocks = lines.mapInArrow(partial(_join_lines, objects.BLOCK_BYTES), schema)
+    return materialize(blocks, "line_blocks").withColumn("is_whole", F.lit(False))
+
+
+def _join_lines(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    made = Counter()
+    for batch in batches:
+        splits = pa.Table.from_batches([batch]).group_by(batch.schema.names[:2], use_threads=False)
+        for path, start, lines in zip(*splits.aggregate([("value", "list")]).columns, strict=True):
+            step = len(lines) * block_bytes // lines.values.nbytes + 1
+            for first in range(0, len(lines), step):
+                content = b"\n".join([*lines.values[first : first + step].to_pylist(), b""])
+                # A split has hardly more lines than bytes, so these numbers follow the file's order.
+                number = 2 * start.as_py() + made[path, start]
+                made[path, start] += 1
+                yield pa.record_batch({"file_path": [path], "block": [number], "content": [content]})
+
+
+def _with_positions(files: DataFrame) -> DataFrame:
     positioned = files.select(
-        *columns,
+        "value",
         "_metadata.file_path",
         F.col("_metadata.file_size").alias("_file_size"),
         F.col("_metadata.file_block_start").alias("_block_start"),
@@ -93,15 +90,9 @@ def _with_positions(files: DataFrame, columns: list[str]) -> DataFrame:
     return materialize(positioned, "positioned_rows")
 
 
-def _block_extent() -> list[Column]:
-    return [F.min("_position").alias("_first_position"), F.count("*").alias("_rows")]
-
-
-def _numbered(scan: DataFrame, blocks: DataFrame, first_number: int) -> DataFrame:
+def _numbered(scan: DataFrame, blocks: DataFrame) -> DataFrame:
     through_block = Window.partitionBy("file_path").orderBy("_block_start")
     rows_before = F.sum("_rows").over(through_block) - F.col("_rows")
-    shifts = blocks.withColumn("_shift", rows_before + first_number - F.col("_first_position"))
-    shifts = materialize(shifts, "block_shifts")
-    if shifts.count() <= MAX_BROADCAST_BLOCKS:
-        shifts = F.broadcast(shifts)
-    return scan.join(shifts, _BLOCK).withColumn("line_number", F.col("_position") + F.col("_shift"))
+    shifts = blocks.withColumn("_shift", rows_before + 1 - F.col("_first_position"))
+    shifted = scan.join(materialize(shifts, "block_shifts"), _BLOCK)
+    return shifted.withColumn("line_number", F.col("_position") + F.col("_shift"))

@@ -2,21 +2,27 @@
 
 Spark's file sources skip empty files, such as completion markers, and its writers choose their own
 file names. Deliveries need both, so tasks reach the store directly through Arrow's file systems.
-A file is addressed by a `key` column, relative to a root folder.
+A file is addressed by a `key` column, relative to a root folder, and is streamed in blocks, so it
+may have any size.
 """
 
+import hashlib
+import io
 import posixpath
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache, partial
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from feedgate.operators.layout import small_input_size
 from feedgate.storage.paths import as_uri
@@ -24,12 +30,23 @@ from feedgate.storage.paths import as_uri
 # Ship the task functions with the job, so that executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BLOCK_BYTES = 1 << 20
+_BLOCKS = pa.schema(
+    {
+        "block": pa.int64(),
+        "is_whole": pa.bool_(),
+        "content": pa.binary(),
+        "size_bytes": pa.int64(),
+        "sha256": pa.string(),
+    }
+)
 _LISTING = "key string, is_file boolean, size_bytes bigint, modified_at timestamp"
 # On these a put is atomic but slow to answer, so each task keeps several requests in flight.
 _OBJECT_STORES = ("s3", "gcs", "abfs")
 _REQUESTS_PER_TASK = 16
 
 Batches = Iterator[pa.RecordBatch]
+_Source = Callable[[dict], Iterable[bytes]]
 
 
 def list_objects(spark: SparkSession, root: str, depth: int) -> DataFrame:
@@ -46,10 +63,21 @@ def list_objects(spark: SparkSession, root: str, depth: int) -> DataFrame:
 
 
 def read_objects(keys: DataFrame, root: str) -> DataFrame:
-    """Add the `content` of each row's file, null if it has no key or there is no such file."""
-    spark = keys.sparkSession
-    schema = keys.withColumn("content", F.lit(None).cast("binary")).schema
-    return share_out(keys, "key").mapInArrow(partial(_read_files, as_uri(spark, root)), schema)
+    """A row for each `block` of each row's file, with its `content`, which ends with a line.
+
+    `is_whole` says that it is the only one. The last block has the file's `size_bytes` and
+    `sha256`. A file that doesn't exist has one block with null content.
+    """
+    read = partial(_read_files, as_uri(keys.sparkSession, root), BLOCK_BYTES)
+    schema = StructType([*keys.schema, *from_arrow_schema(_BLOCKS)])
+    return share_out(keys, "key").mapInArrow(read, schema)
+
+
+def hash_objects(keys: DataFrame, root: str) -> DataFrame:
+    """Add the `sha256` of each row's file, null if there is no such file."""
+    schema = keys.withColumn("sha256", F.lit(None).cast("string")).schema
+    hash_files = partial(_hash_files, as_uri(keys.sparkSession, root))
+    return share_out(keys, "key").mapInArrow(hash_files, schema)
 
 
 def write_objects(objects: DataFrame, root: str) -> None:
@@ -58,9 +86,18 @@ def write_objects(objects: DataFrame, root: str) -> None:
     Files appear whole, and a retried task writes the same bytes again, so losing one is harmless.
     The rows should have passed `share_out`.
     """
-    write = partial(_write_files, as_uri(objects.sparkSession, root))
-    copies = objects.select(F.explode("keys").alias("key"), "content")
-    copies.mapInArrow(write, "key string").write.format("noop").mode("append").save()
+    copies = objects.select(F.explode("keys").alias("target"), "content")
+    _write_all(copies, root, lambda: lambda row: [row["content"]])
+
+
+def copy_objects(objects: DataFrame, source_root: str, root: str) -> None:
+    """Copy the file at each row's `key` to each of its `keys`, as `write_objects` would.
+
+    The job fails if a file no longer has the row's `sha256`.
+    """
+    copies = objects.select(F.explode("keys").alias("target"), "key", "sha256")
+    source = as_uri(objects.sparkSession, source_root)
+    _write_all(share_out(copies, "target"), root, lambda: partial(_verified, *open_store(source)))
 
 
 def share_out(rows: DataFrame, *keys: str) -> DataFrame:
@@ -115,45 +152,103 @@ def _children(filesystem: fs.FileSystem, base: str, folder: str) -> list[dict]:
     ]
 
 
-def _read_files(root: str, batches: Batches) -> Batches:
-    read = partial(_read_file, *open_store(root))
-    with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _REQUESTS_PER_TASK):
-                rows = batch.slice(start, _REQUESTS_PER_TASK)
-                contents = list(pool.map(read, rows["key"].to_pylist()))
-                yield rows.append_column("content", pa.array(contents, pa.binary()))
+def _open_file(filesystem: fs.FileSystem, base: str, key: str) -> io.BufferedReader:
+    return io.BufferedReader(filesystem.open_input_stream(_path_below(base, key), compression=None))
+
 
+def _read_files(root: str, block_bytes: int, batches: Batches) -> Batches:
+    store = open_store(root)
 
-def _read_file(filesystem: fs.FileSystem, base: str, key: str | None) -> bytes | None:
-    if key is None:
-        return None
+    def begin(key: str) -> Iterator[dict]:
+        blocks = _file_blocks(*store, key, block_bytes)
+        return chain([next(blocks)], blocks)
+
+    def combine(batch: pa.RecordBatch, rows: list[int], blocks: list[dict]) -> pa.RecordBatch:
+        own, added = batch.take(pa.array(rows, "int64")), pa.RecordBatch.from_pylist(blocks, _BLOCKS)
+        return pa.record_batch(own.columns + added.columns, own.schema.names + _BLOCKS.names)
+
+    with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
+        for batch in batches:
+            keys, rows, blocks, size = batch["key"].to_pylist(), [], [], 0
+            for first in range(0, len(keys), _REQUESTS_PER_TASK):
+                opened = pool.map(begin, keys[first : first + _REQUESTS_PER_TASK])
+                for row, file_blocks in enumerate(opened, first):
+                    for block in file_blocks:
+                        rows.append(row)
+                        blocks.append(block)
+                        if (size := size + len(block["content"] or b"")) >= BLOCK_BYTES:
+                            yield combine(batch, rows, blocks)
+                            rows, blocks, size = [], [], 0
+            yield combine(batch, rows, blocks)
+
+
+def _file_blocks(filesystem: fs.FileSystem, base: str, key: str, block_bytes: int) -> Iterator[dict]:
     try:
-        with filesystem.open_input_stream(_path_below(base, key), compression=None) as stream:
-            return stream.read()
+        stream = _open_file(filesystem, base, key)
     except FileNotFoundError:
-        return None
+        yield {"block": 0, "is_whole": True, "content": None}
+        return
+    with stream:
+        digest, size, is_last = hashlib.sha256(), 0, False
+        while not is_last:
+            block = {"block": size, "content": stream.read(block_bytes) + stream.readline()}
+            digest.update(block["content"])
+            size, is_last = size + len(block["content"]), not stream.peek(1)
+            totals = {"size_bytes": size, "sha256": digest.hexdigest()} if is_last else {}
+            yield {**block, **totals, "is_whole": is_last and block["block"] == 0}
+
+
+def _hash_files(root: str, batches: Batches) -> Batches:
+    store = open_store(root)
+
+    def digest(key: str) -> str | None:
+        try:
+            with _open_file(*store, key) as stream:
+                return hashlib.file_digest(stream, "sha256").hexdigest()
+        except FileNotFoundError:
+            return None
+
+    with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
+        for batch in batches:
+            digests = pa.array(pool.map(digest, batch["key"].to_pylist()), pa.string())
+            yield batch.append_column("sha256", digests)
+
+
+def _verified(filesystem: fs.FileSystem, base: str, row: dict) -> Iterator[bytes]:
+    digest = hashlib.sha256()
+    with _open_file(filesystem, base, row["key"]) as stream:
+        while chunk := stream.read(BLOCK_BYTES):
+            digest.update(chunk)
+            yield chunk
+    if digest.hexdigest() != row["sha256"]:
+        raise OSError(f"{row['key']} changed after it was checked")
+
+
+def _write_all(copies: DataFrame, root: str, open_source: Callable[[], _Source]) -> None:
+    write = partial(_write_files, as_uri(copies.sparkSession, root), open_source)
+    copies.mapInArrow(write, "target string").write.format("noop").mode("append").save()
 
 
-def _write_files(root: str, batches: Batches) -> Batches:
+def _write_files(root: str, open_source: Callable[[], _Source], batches: Batches) -> Batches:
     filesystem, base = open_store(root)
-    make_folder = lru_cache(filesystem.create_dir)
+    make_folder, chunks_of = lru_cache(filesystem.create_dir), open_source()
 
-    def put(path: str, content: bytes) -> None:
+    def put(path: str, row: dict) -> None:
         with filesystem.open_output_stream(path, compression=None) as stream:
-            stream.write(content)
+            for chunk in chunks_of(row):
+                stream.write(chunk)
 
     for batch in batches:
-        files = [_path_below(base, key) for key in batch["key"].to_pylist()]
-        contents = batch["content"].to_pylist()
+        rows = batch.to_pylist()
+        files = [_path_below(base, row["target"]) for row in rows]
         if filesystem.type_name in _OBJECT_STORES:
             with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
-                list(pool.map(put, files, contents))
+                list(pool.map(put, files, rows))
         else:
             draft_name = f".draft-{uuid.uuid4().hex}"
-            for path, content in zip(files, contents, strict=True):
+            for path, row in zip(files, rows, strict=True):
                 folder = posixpath.dirname(path)
                 make_folder(folder)
-                put(f"{folder}/{draft_name}", content)
+                put(f"{folder}/{draft_name}", row)
                 filesystem.move(f"{folder}/{draft_name}", path)
-        yield batch.select(["key"])
+        yield batch.select(["target"])

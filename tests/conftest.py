@@ -7,6 +7,7 @@ import pytest
 
 from feedgate.session import build_session
 from feedgate.sources.landed import SCHEMAS, load
+from feedgate.storage import objects
 from tests.awkward import write_awkward_tables, write_table
 from tests.support import Tables
 
@@ -38,13 +39,15 @@ def configure(spark):
             spark.conf.set(name, value)
 
     yield change
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         spark.conf.set(name, value)
 
 
 @pytest.fixture(scope="session")
 def sample():
     """Tables with the typical dirt of real feeds."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return Tables(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -71,6 +74,12 @@ def table(spark, awkward):
     return lambda name: load(spark, awkward.folder, name)
 
 
+@pytest.fixture
+def small_blocks(monkeypatch):
+    """Cut files at nearly every line, as the blocks of a very large file would somewhere."""
+    monkeypatch.setattr(objects, "BLOCK_BYTES", 2)
+
+
 @pytest.fixture
 def out(tmp_path):
     """An output folder that doesn't exist yet. Its name has a space, as real paths may."""

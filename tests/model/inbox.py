@@ -238,3 +238,44 @@ def delivery_encoding_check(tables):
         bad = [number for number, line in enumerate(lines, start=1) if _text(line) is None]
         has_mark = file.content.startswith(b"\xef\xbb\xbf")
         yield *file.key, len(lines), len(bad), min(bad, default=None), not bad, has_mark
+
+
+def delivery_failure_evidence(tables):
+    for file in files(tables):
+        if file.reason == "schema_validation_failed":
+            for number, field, error in file.errors:
+                names = None, None
+                if error == "invalid_columns":
+                    names = HEADER, next(iter(f.csv_records(_text(file.content))), None) or []
+                yield *file.key, number, field, file.partner_id, file.reason, error, *names
+        elif file.status in ("quarantined", "conflict"):
+            reason, digests = file.reason or "conflict", (None, None)
+            if reason == "checksum_mismatch":
+                digests = [file.declared], [file.digest]
+            elif reason == "conflict":
+                digests = [file.first.declared], [file.declared]
+            yield *file.key, 0, "", file.partner_id, reason, reason, *digests
+
+
+def loaded_rows(content):
+    """The rows that one file gives when it is read by its own header."""
+    records = f.csv_records(_text(content) or "")
+    names = records[0] if records else None
+    status = f.failed(
+        ("invalid_encoding", _text(content) is None),
+        ("broken_quoting", None in records),
+        ("no_header", not records),
+        ("repeated_column", names and len(set(names)) < len(names)),
+        ("readable", True),
+    )[0]
+    yield 1, status, *[None] * 7
+    for number, values in enumerate(records[1:] if status == "readable" else [], start=2):
+        shape = ("complete", "long", "short")[(len(values) > len(names)) - (len(values) < len(names))]
+        fields = list(zip([*names, *[""] * len(values)], values, strict=False))
+        extra = [field for field in fields if field[0] not in HEADER]
+        wanted = map(dict(fields).get, HEADER)
+        yield number, shape, *wanted, [name for name, _ in extra], [value for _, value in extra]
+
+
+def raw_csv_load(tables):
+    return [(*file.key, *row) for file in files(tables) for row in loaded_rows(file.content)]

@@ -5,18 +5,23 @@ import json
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedgate.plans.inbox import outbound
+from feedgate.plans.inbox.content import FILE_KEY, check_encoding, row_errors
 from feedgate.plans.inbox.curated import CustomerLists, curated_table, load_curated, validated_files
-from feedgate.plans.inbox.decisions import outcomes
+from feedgate.plans.inbox.decisions import decide
 from feedgate.plans.inbox.file_schema import CUSTOMER_FILES, FileSchema, load_field_rules
 from feedgate.plans.inbox.housekeeping import audit_stages, find_overdue_markers
 from feedgate.plans.inbox.ingestion import ingest
 from feedgate.plans.inbox.ledger import Ledger
 from feedgate.plans.inbox.recovery import ArchiveError, Replay, backfill, replay_files
-from feedgate.sources.feeds import read_inbox
+from feedgate.plans.inbox.stages import stage_key
+from feedgate.sources.inbox import UploadFolders
+from feedgate.storage import objects
 from feedgate.storage.releases import current_release
 from feedgate.storage.tables import Table
 from tests.awkward import HEADER
@@ -90,18 +95,63 @@ def test_a_deferred_file_is_taken_later_and_then_remembered(spark, tmp_path, out
     assert_rows(entries, [(5, "deferred"), (5, "validated"), (2, "duplicate")])
 
 
-def test_an_oversized_file_waits_without_holding_up_others(spark, tmp_path):
-    upload(tmp_path, 1, MARCH, GOOD)
-    objects = read_inbox(spark, upload(tmp_path, 2, APRIL, GOOD * 10), max_bytes=500)
-    assert_rows(
-        outcomes(objects, CUSTOMER_FILES).select("upload_id", "status", "reason", "classification"),
-        [(1, "validated", "all_checks_passed", "new"), (2, "deferred", "file_too_large", None)],
-    )
+def test_a_file_of_many_blocks_is_validated_archived_and_replayed(spark, table, tmp_path, out):
+    content = GOOD + b'k2,b@c.example,"two\nlines",true,2025-03-30\n' * 100_000
+    assert len(content) > 4 * objects.BLOCK_BYTES
+    upload(tmp_path / "in", 2, APRIL, content + b"k3,nowhere,,true,2025-03-30\n")
+    inbox = upload(tmp_path / "in", 1, MARCH, content)
+    assert statuses(spark, inbox, out) == {1: "validated", 2: "quarantined"}
+
+    assert stored(out)[f"archived/customers/2025/03/31/{MARCH}"] == content
+    evidence = Ledger(spark, out).evidence()
+    assert_rows(evidence.select("record_number", "error"), [(100_003, "invalid_email")])
+    replayed = replay_files(out, CUSTOMER_FILES, table("field_rules").limit(0), SPRING)
+    assert_rows(replayed.select("checksum_verified", "record_count"), [(True, 100_001)])
+
+
+def test_uploads_cut_at_any_line_are_judged_like_whole_ones(spark, small_blocks, awkward, tmp_path):
+    def is_uploaded(name):
+        return name.startswith("customers_")
+
+    for row in filter(lambda row: is_uploaded(row.object_name), awkward.inbox_objects):
+        upload(tmp_path, row.upload_id, row.object_name, row.content, sidecars=())
+    blocks = UploadFolders(spark, str(tmp_path)).read()
+    digest = F.when(F.col("status") == "validated", F.col("calculated_sha256"))
+    decided = decide(blocks, CUSTOMER_FILES)
+    for found, expected in (
+        (decided.select(*FILE_KEY, "status", "reason", digest, "error_count"), model.delivery_decisions),
+        (row_errors(blocks, CUSTOMER_FILES).drop("expected", "actual"), model.delivery_row_errors),
+        (check_encoding(blocks), model.delivery_encoding_check),
+    ):
+        assert_rows(found, [row for row in expected(awkward) if is_uploaded(row[1])])
+
+
+def test_a_second_run_opens_only_new_and_changed_deliveries(spark, tmp_path, out, monkeypatch):
+    inbox = upload(tmp_path / "in", 1, MARCH, GOOD)
+    upload(inbox, 2, APRIL, BAD, sidecars=[".sha256"])
+    statuses(spark, inbox, out)
+    Path(inbox, "partner_id=1/upload_id=2", f"{APRIL}.complete").touch()
+    upload(inbox, 3, MARCH, BAD)
+
+    reader = Mock(wraps=objects.read_objects)
+    monkeypatch.setattr("feedgate.sources.inbox.read_objects", reader)
+    assert statuses(spark, inbox, out) == {1: "validated", 2: "quarantined", 3: "conflict"}
+    assert set(rows_of(reader.call_args.args[0], "upload_id")) == {(2,), (3,)}
+    assert set(rows_of(Ledger(spark, out).errors.read(), "upload_id")) == {(2,)}
+
+
+def test_a_file_that_changes_after_its_check_is_not_stored(spark, tmp_path, out):
+    inbox = UploadFolders(spark, upload(tmp_path / "in", 1, MARCH, GOOD))
+    checked = inbox.read()
+    upload(tmp_path / "in", 1, MARCH, BAD)
+    with pytest.raises(Exception, match="changed after it was checked"):
+        inbox.copy(checked, spark.createDataFrame([(1, MARCH, ["copy"])], [*FILE_KEY, "keys"]), out)
+    assert not Path(out, "copy").exists()
 
 
-def test_unknown_stages_are_refused(spark, tmp_path, out):
+def test_unknown_stages_are_refused(spark):
     with pytest.raises(ValueError, match="unsupported stage: attic"):
-        ingest(spark, str(tmp_path), CUSTOMER_FILES, out, stages=["archived", "attic"])
+        stage_key("attic", CUSTOMER_FILES)
 
 
 @pytest.fixture
@@ -148,7 +198,7 @@ def test_replay_applies_the_declared_rules_and_notices_tampering(spark, archive,
 def test_backfill_replaces_only_its_dates_and_only_from_a_sound_archive(
     spark, archive, tmp_path, out
 ):
-    files = validated_files(read_inbox(spark, str(tmp_path / "in")))
+    files = validated_files(UploadFolders(spark, str(tmp_path / "in")).read())
     for load_id in ("initial", "rerun"):
         load_curated(files, out, load_id)
     tamper(archive)
@@ -196,6 +246,6 @@ def test_outbound_files_pass_the_inbound_checks(spark, tmp_path, out):
     assert len(markers) == 3 and min(state[1] for state in markers.values()) >= max(others)
     for name, content in stored(out).items():
         inbox = upload(tmp_path / "in", 1, name, content, sidecars=())
-    received = validated_files(read_inbox(spark, inbox))
+    received = validated_files(UploadFolders(spark, inbox).read())
     digests = {hashlib.sha256(content).hexdigest() for (content,) in rows_of(received, "content")}
     assert digests == {entry["sha256"] for entry in json_lines(f"{out}/manifest")}

@@ -3,12 +3,13 @@
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from feedgate.plans.lake import audit, evolution, maintenance, orders
+from feedgate.plans.lake import audit, evolution, incremental, maintenance, orders
 from feedgate.plans.lake.incremental import IncrementalLake
 from feedgate.runs import Run
 from feedgate.storage.formats import write_lossless
@@ -55,6 +56,40 @@ def test_a_failed_file_leaves_no_output_and_names_its_value(spark, order_files,
     assert [path.name[-5:] for path in Path(out).rglob("file=*")] == ["a.csv"]
 
 
+def test_the_strict_load_has_a_row_for_every_file_and_keeps_extra_columns(spark, tmp_path, out):
+    contents = {
+        "header": HEADER,
+        "other": "amount,note,order_date,email,customer_id,order_id\n1,kept,,,,o1\n",
+        "quote": HEADER + 'o1,"open\n',
+        "short": "order_id\no1\n",
+    }
+    (folder := tmp_path / "in").mkdir()
+    for name, text in contents.items():
+        (folder / name).write_text(text)
+    report = orders.load_orders_strictly(spark, str(folder), out).orderBy("source_file")
+    assert rows_of(report, "status", "reason", "written_records") == [
+        ("loaded", None, 0),
+        ("loaded", None, 1),
+        ("failed", "BROKEN_QUOTING", 0),
+        ("failed", "MISSING_COLUMN", 0),
+    ]
+    (written,) = spark.read.parquet(f"{current_release(spark, out)}/files").collect()
+    assert (written.order_id, written.extra_columns) == ("o1", {"note": "kept"})
+
+
+def test_a_merge_opens_no_merged_file(spark, order_files, out, monkeypatch):
+    lake = IncrementalLake(spark, out)
+    lake.merge_folder(order_files)
+    Path(order_files, "c.csv").write_text(HEADER + "o2,c3,,2025-04-01,2\n")
+    reader = Mock(wraps=incremental.read_objects)
+    monkeypatch.setattr(incremental, "read_objects", reader)
+    lake.merge_folder(order_files)
+
+    assert rows_of(reader.call_args.args[0], "key") == [("c.csv",)]
+    merged = lake.orders.read().select("order_id", "order_date", "source_file", "file_count")
+    assert_rows(merged, [("o1", SECOND, "b.csv", 2), ("o2", FIRST, "c.csv", 2)])
+
+
 def test_a_release_that_does_not_reconcile_is_not_published(
     spark, table, awkward, out, monkeypatch
 ):
