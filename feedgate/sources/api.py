@@ -1,17 +1,21 @@
-"""Poll partners' paged JSON APIs from saved watermarks, and land the responses unchanged.
+"""Poll partners' paged event APIs from saved watermarks, and land the pages unchanged.
 
-A page is `{"total_pages": N, "items": [...]}`. Tasks fetch every partner's first page, and then all
-remaining pages at once, so one large partner doesn't end up in one task. A partner's watermark
-moves only when all of its pages have landed; otherwise the next poll asks for the same span again.
+A poll asks for the time span that starts at a partner's watermark, page by page, and the last page
+names the next watermark. Only whole spans are landed. If a page stays unanswered or is refused, the
+partner's poll ends there, and the next one asks for that span again. A partner's requests depend on
+one another, so partners are polled side by side and each in order.
 """
 
 import sys
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from http import HTTPStatus
 from http.client import HTTPException
+from itertools import batched, count, groupby
+from operator import itemgetter
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
@@ -19,9 +23,14 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from feedgate.operators.dedupe import first_per_key
 from feedgate.operators.joins import lookup
+from feedgate.operators.unions import union_all
 from feedgate.runs import Run, side_by_side
+from feedgate.sources.landed import SCHEMAS
 from feedgate.storage.paths import child
 from feedgate.storage.scratch import materialize
 from feedgate.storage.tables import KeyedTable, Table
@@ -29,119 +38,186 @@ from feedgate.storage.tables import KeyedTable, Table
 # Ship the task functions with the job, so that executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BEGINNING = datetime(1970, 1, 1, tzinfo=UTC)
-_RETRYABLE_STATUSES = (408, 429, 500, 502, 503, 504)
-_REQUEST = ["partner_id", "since", "until", "page"]
-_RESPONSES = (
-    "partner_id bigint, since timestamp, until timestamp, page int, "
-    "body binary, attempts int, error string"
-)
+MAX_ATTEMPTS = 4
+# The HTTP statuses worth another attempt. None stands for no answer at all.
+_PASSING_FAULTS = (None, 408, 429, 500, 502, 503, 504)
+_SPAN = ["partner_id", "span_start"]
+_REQUEST = [*_SPAN, "page", "attempt"]
+_RESPONSES_PER_BATCH = 64
 
+Batches = Iterator[pa.RecordBatch]
 
-def http_get(url: str) -> bytes:
-    """The body at a URL."""
+
+def http_get(url: str) -> tuple[Mapping[str, str], str]:
+    """The headers and the body at a URL."""
     with urlopen(url, timeout=30) as response:
-        return response.read()
+        return response.headers, response.read().decode(errors="replace")
 
 
 @dataclass(frozen=True)
-class Api:
-    """How to reach the API.
+class HttpApi:
+    """A live API that answers with JSON Lines and the headers `Span-End` and `Has-More`.
 
-    `url_template` is filled with `partner_id`, `page` (from 1) and the datetimes `since` and
-    `until`, as in `.../{partner_id}/events?after={since:%Y-%m-%dT%H:%M:%SZ}&page={page}`. Give
-    another `fetch` to add authentication. At most `connections` requests run at once.
+    `url_template` is filled with `partner_id`, `page` (from 1) and the datetime `span_start`, as in
+    `.../{partner_id}/events?after={span_start:%Y-%m-%dT%H:%M:%SZ}&page={page}`. Give another
+    `fetch` to add authentication. At most `connections` requests run at once.
     """
 
     url_template: str
-    fetch: Callable[[str], bytes] = http_get
-    max_attempts: int = 4
+    fetch: Callable[[str], tuple[Mapping[str, str], str]] = http_get
+    max_attempts: int = MAX_ATTEMPTS
     first_pause_seconds: float = 0.5
     connections: int = 8
 
+    def exchange(self, starts: DataFrame, until: datetime | None) -> DataFrame:
+        """Every request of a poll from each partner's `span_start`, with its response."""
+        ask = partial(_ask_server, self.url_template, self.fetch, self.first_pause_seconds)
+        poll = partial(_poll_servers, ask, _rules(self.max_attempts, until))
+        partners = starts.repartition(self.connections, "partner_id")
+        return partners.mapInArrow(poll, SCHEMAS["api_responses"])
+
+
+@dataclass(frozen=True)
+class RecordedApi:
+    """A table of recorded responses, to repeat a poll. A request that it lacks gets no answer."""
+
+    responses: DataFrame
+    max_attempts: int = MAX_ATTEMPTS
+
+    def exchange(self, starts: DataFrame, until: datetime | None) -> DataFrame:
+        """As `HttpApi.exchange`. The poll sees no bodies; they are joined to it afterwards."""
+        heads = union_all([starts, self.responses.drop("body")]).repartition("partner_id")
+        in_order = heads.sortWithinPartitions("partner_id", F.isnotnull("page"), *_REQUEST[1:])
+        poll = partial(_poll_recording, _rules(self.max_attempts, until))
+        asked = in_order.mapInArrow(poll, SCHEMAS["api_responses"]).drop("body")
+        bodies = first_per_key(self.responses.select(*_REQUEST, "body"), _REQUEST, ["attempt"])
+        return asked.join(bodies, _REQUEST, "left")
+
 
 class ApiLanding:
-    """The landed `responses`, the `failures` that held a partner back, and the `watermarks`."""
+    """The landed `pages`, the `failures` of single attempts, and the partners' `watermarks`."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.responses = Table(spark, child(root, "responses"))
+        self.pages = Table(spark, child(root, "pages"))
         self.failures = Table(spark, child(root, "failures"))
         self.watermarks = KeyedTable(
             spark, child(root, "watermarks"), ["partner_id"], [F.desc("watermark")]
         )
 
-    def poll(self, api: Api, partners: DataFrame, until: datetime) -> None:
-        """Fetch for each `partner_id` what is newer than its watermark, up to `until`."""
-        first_pages = _fetch(api, self._first_requests(partners, until))
-        further = first_pages.where(F.col("error").isNull() & (F.col("total_pages") > 1))
-        further = further.withColumn("page", F.explode(F.sequence(F.lit(2), "total_pages")))
-        pages = first_pages.union(_fetch(api, further))
+    def poll(
+        self, api: HttpApi | RecordedApi, partners: DataFrame, until: datetime | None = None
+    ) -> None:
+        """Land the spans that start before `until`, for each `partner_id` and first `watermark`.
 
-        failed = pages.dropna(subset="error")
-        complete = lookup(
-            pages, failed.select("partner_id").distinct(), ["partner_id"], "left_anti"
-        )
-        pulls = complete.where(F.col("page") == 1)
+        A span whose end doesn't advance is still open and isn't landed. Watermarks move last.
+        """
+        starts = partners.select("partner_id", "watermark")
+        if self.watermarks.exists():
+            starts = starts.unionByName(self.watermarks.read().join(partners, "partner_id", "semi"))
+        starts = starts.groupBy("partner_id").agg(F.max("watermark").alias("span_start"))
+        # Requests have side effects, so their responses are written down before anything uses them.
+        responses = materialize(api.exchange(starts, until), "api_responses")
+
+        is_answered = F.col("status_code").eqNullSafe(HTTPStatus.OK.value)
+        is_last = ~F.col("has_more").eqNullSafe(True)
+        spans = responses.where(is_answered & is_last & (F.col("span_end") > F.col("span_start")))
+        pages = lookup(responses.where(is_answered), spans.select(_SPAN), _SPAN, "left_semi")
+        failures = responses.where(~is_answered).select(*_REQUEST, "status_code")
         side_by_side(
             partners.sparkSession,
-            lambda: self.failures.append(Run().stamp(failed)),
-            lambda: self.responses.replace_where(
-                pulls.select("partner_id", "since"), complete.drop("error")
-            ),
+            lambda: self.failures.append(Run().stamp(failures)),
+            lambda: self.pages.replace_where(spans.select(_SPAN), pages),
         )
-        self.watermarks.upsert(pulls.select("partner_id", F.col("until").alias("watermark")))
-
-    def items(self, item_schema: str) -> DataFrame:
-        """The items of all landed pages as rows of the schema, with their `partner_id`."""
-        page = F.from_json(F.col("body").cast("string"), f"items array<struct<{item_schema}>>")
-        return self.responses.read().select("partner_id", F.inline(page["items"]))
+        self.watermarks.upsert(spans.select("partner_id", F.col("span_end").alias("watermark")))
 
-    def _first_requests(self, partners: DataFrame, until: datetime) -> DataFrame:
-        starts = partners.select("partner_id", F.lit(BEGINNING).alias("watermark"))
-        if self.watermarks.exists():
-            starts = starts.unionByName(self.watermarks.read().join(partners, "partner_id", "semi"))
+    def lines(self) -> DataFrame:
+        """The lines of all landed pages, numbered from 1 in each. Only a line feed ends a line."""
+        body = F.col("body")
+        lines = F.split(body, "\n")
+        whole = F.slice(lines, 1, F.size(lines) - body.endswith("\n").cast("int"))
         return (
-            starts.groupBy("partner_id")
-            .agg(F.max("watermark").alias("since"))
-            .withColumns({"until": F.lit(until), "page": F.lit(1)})
-            .where(F.col("since") < F.col("until"))
+            self.pages.read()
+            .where(body != "")
+            .select(*_SPAN, "page", F.posexplode(whole).alias("line_number", "line"))
+            .withColumn("line_number", F.col("line_number").cast("bigint") + 1)
         )
 
 
-def _fetch(api: Api, requests: DataFrame) -> DataFrame:
-    """Requests have side effects, so their responses are written down before anything uses them."""
-    shared_out = requests.select(*_REQUEST).repartition(api.connections, "partner_id", "page")
-    page = F.try_parse_json(F.col("body").cast("string"))
-    unreadable = F.when(F.col("total_pages").isNull(), "response is no page")
-    responses = (
-        shared_out.mapInArrow(partial(_fetch_pages, api), _RESPONSES)
-        .withColumn("total_pages", F.try_variant_get(page, "$.total_pages", "int"))
-        .withColumn("error", F.coalesce("error", unreadable))
-    )
-    return materialize(responses, "api_pages")
-
-
-def _fetch_pages(api: Api, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for index, request in enumerate(batch.to_pylist()):
-            span = {name: request[name].astimezone(UTC) for name in ("since", "until")}
-            body, attempts, error = _get(api, api.url_template.format(**request | span))
-            yield (
-                batch.slice(index, 1)
-                .append_column("body", pa.array([body], pa.binary()))
-                .append_column("attempts", pa.array([attempts], pa.int32()))
-                .append_column("error", pa.array([error], pa.string()))
-            )
-
-
-def _get(api: Api, url: str) -> tuple[bytes | None, int, str | None]:
-    attempt = 1
-    while True:
-        try:
-            return api.fetch(url), attempt, None
-        except (OSError, HTTPException) as error:
-            is_hopeless = isinstance(error, HTTPError) and error.code not in _RETRYABLE_STATUSES
-            if is_hopeless or attempt >= api.max_attempts:
-                return None, attempt, repr(error)
-        time.sleep(api.first_pause_seconds * 2 ** (attempt - 1))
-        attempt += 1
+@dataclass(frozen=True)
+class _Rules:
+    """How a task polls, and the layout of the responses that it returns."""
+
+    max_attempts: int
+    until: datetime | None
+    schema: pa.Schema
+
+    def poll(self, ask: Callable[[dict], dict], start: dict) -> Iterator[dict]:
+        """One partner's requests and responses."""
+        watermark = start["span_start"]
+        while self.until is None or watermark < self.until:
+            span = {"partner_id": start["partner_id"], "span_start": watermark.astimezone(UTC)}
+            for page in count(1):
+                for attempt in range(1, self.max_attempts + 1):
+                    request = {**span, "page": page, "attempt": attempt}
+                    yield (response := {**ask(request), **request})
+                    if response.get("status_code") not in _PASSING_FAULTS:
+                        break
+                if response.get("status_code") != HTTPStatus.OK:
+                    return
+                if not response["has_more"]:
+                    break
+            if not response["span_end"] or response["span_end"] <= watermark:
+                return
+            watermark = response["span_end"]
+
+    def as_batches(self, responses: Iterable[dict]) -> Batches:
+        for rows in batched(responses, _RESPONSES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(rows, self.schema)
+
+    def as_rows(self, batches: Batches) -> Iterator[dict]:
+        """The rows with their times in UTC, where no two instants look alike."""
+        for batch in batches:
+            in_utc = pa.schema(map(self.schema.field, batch.schema.names))
+            yield from batch.cast(in_utc).to_pylist()
+
+
+def _rules(max_attempts: int, until: datetime | None) -> _Rules:
+    return _Rules(max_attempts, until, to_arrow_schema(StructType.fromDDL(SCHEMAS["api_responses"])))
+
+
+def _ask_server(url_template: str, fetch: Callable, first_pause: float, request: dict) -> dict:
+    if request["attempt"] > 1:
+        time.sleep(first_pause * 2 ** (request["attempt"] - 2))
+    try:
+        headers, body = fetch(url_template.format(**request))
+        span_end = datetime.fromisoformat(headers.get("Span-End", "")).astimezone(UTC)
+    except HTTPError as refusal:
+        return {"status_code": refusal.code}
+    except (OSError, HTTPException, ValueError):
+        return {}
+    has_more = headers.get("Has-More") == "true"
+    return {"status_code": HTTPStatus.OK, "span_end": span_end, "has_more": has_more, "body": body}
+
+
+def _poll_servers(ask: Callable[[dict], dict], rules: _Rules, starts: Batches) -> Batches:
+    return rules.as_batches(row for start in rules.as_rows(starts) for row in rules.poll(ask, start))
+
+
+def _poll_recording(rules: _Rules, batches: Batches) -> Batches:
+    """Each partner's start comes first, then its responses in the order in which a poll asks."""
+    place = itemgetter(*_REQUEST)
+
+    def replay(recorded: Iterator[dict]) -> Iterator[dict]:
+        start, upcoming = next(recorded), next(recorded, None)
+
+        def ask(request: dict) -> dict:
+            nonlocal upcoming
+            while upcoming and place(upcoming) < place(request):
+                upcoming = next(recorded, None)
+            return upcoming if upcoming and place(upcoming) == place(request) else {}
+
+        if start["page"] is None:
+            yield from rules.poll(ask, start)
+
+    partners = groupby(rules.as_rows(batches), itemgetter("partner_id"))
+    return rules.as_batches(row for _, recorded in partners for row in replay(recorded))

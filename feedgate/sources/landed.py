@@ -57,6 +57,10 @@ SCHEMAS = {
         "message_key string, message_value string"
     ),
     "source_snapshot": "customer_id string, email string, updated_at timestamp",
+    "api_responses": (
+        "partner_id bigint, span_start timestamp, page bigint, attempt bigint, status_code int, "
+        "span_end timestamp, has_more boolean, body string"
+    ),
 }
 
 

@@ -9,6 +9,7 @@ import hashlib
 import json
 import random
 from datetime import UTC, datetime, timedelta
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -330,6 +331,18 @@ class Builder:
         for number in range(5, 30):
             yield f"c{number}", self.pick(EMAILS[:2]), datetime(2025, 1, 1, tzinfo=UTC)
 
+    def api_responses(self):
+        days = [datetime(2025, 3, 1, tzinfo=UTC) + timedelta(days=15 * step) for step in range(-1, 7)]
+        rows = []
+        for partner, span, page, attempt in product(range(30), range(7), range(1, 4), range(1, 6)):
+            status = self.pick([200, 200, 200, 503, 429, None], [404], 0.02)
+            end = self.pick([days[span + 1]], [*days, None], 0.06)
+            body = self.pick(["{}\n", "a\r\n\n b"], ["", "\n", None], 0.2)
+            has_more = self.pick([page < 2], [True, None], 0.05)
+            if self.random.random() > 0.05:
+                rows.append((partner, days[span], page, attempt, status, end, has_more, body))
+        return self.redelivered(rows)
+
 
 def write_table(path, name, rows):
     """Write tuples as a Parquet file with the declared schema of the input `name`."""

@@ -9,12 +9,12 @@ from feedgate.plans.lake import duckdb_sql as lake_sql
 from feedgate.plans.partner import duckdb_sql as partner_sql
 from feedgate.plans.warehouse import duckdb_sql as warehouse_sql
 from feedgate.queries import QUERIES
-from tests.model import changes, inbox, orders, profiles, publishing, reports, streams
+from tests.model import changes, inbox, orders, polling, profiles, publishing, reports, streams
 from tests.support import assert_rows
 
 MODELS = {
     name: getattr(module, name)
-    for module in (reports, profiles, publishing, inbox, orders, changes, streams)
+    for module in (reports, profiles, publishing, polling, inbox, orders, changes, streams)
     for name in QUERIES
     if hasattr(module, name)
 }

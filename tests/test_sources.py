@@ -2,20 +2,27 @@
 
 import gzip
 import json
+import random
 from datetime import UTC, datetime
+from pathlib import Path
 from urllib.error import HTTPError
 
 import pytest
 from pyspark.sql import functions as F
 
-from feedgate.sources.api import Api, ApiLanding
+from feedgate import cli
+from feedgate.sources.api import ApiLanding, HttpApi
+from feedgate.sources.csv_files import read_csv_feed
 from feedgate.sources.feeds import read_partner_events
 from feedgate.sources.streams import from_kafka, kafka_options
-from feedgate.sources.text_files import read_csv_records, read_lines
+from feedgate.sources.text_files import read_lines
+from feedgate.storage.releases import current_release
 from feedgate.streaming.envelopes import judge_envelopes
+from tests.awkward import HEADER
+from tests.model.inbox import loaded_rows
 from tests.support import assert_rows, crash_before_commit, final_plan, rows_of
 
-APRIL, MAY = datetime(2025, 4, 1, tzinfo=UTC), datetime(2025, 5, 1, tzinfo=UTC)
+APRIL, MAY, JUNE = (datetime(2025, month, 1, tzinfo=UTC) for month in (4, 5, 6))
 
 
 def by_name(rows):
@@ -51,21 +58,57 @@ def test_csv_records_are_numbered_across_splits_and_quoted_breaks(spark, configu
     (tmp_path / "quoted.csv").write_text("a,b\n" + '"1\n2","q""q"\n' * 50 + "short\n")
     expected = [("plain.csv", number + 2, str(number), " x ") for number in range(200)]
     expected += [("quoted.csv", number + 2, "1\n2", 'q"q') for number in range(50)]
-    records = by_name(read_csv_records(spark, str(tmp_path), ("a", "b")))
+    records = by_name(read_csv_feed(spark, str(tmp_path), ("a", "b")).records)
     assert_rows(records, [*expected, ("quoted.csv", 52, "short", None)])
 
 
-@pytest.mark.parametrize("quoted_line_breaks", [False, True])
-def test_surplus_fields_are_kept(spark, tmp_path, quoted_line_breaks):
+def test_surplus_fields_are_kept(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'a,b\r\n"x,y",12,50\r\nz,1\r\n')
-    records = read_csv_records(spark, str(tmp_path), ("a", "b"), quoted_line_breaks)
+    records = read_csv_feed(spark, str(tmp_path), ("a", "b")).records
     assert_rows(records.drop("file_path"), [(2, "x,y", "12,50"), (3, "z", "1")])
 
 
-def test_another_header_fails_the_read(spark, tmp_path):
-    (tmp_path / "swapped.csv").write_text("b,a\n1,2\n")
-    with pytest.raises(Exception, match="swapped.csv"):
-        read_csv_records(spark, str(tmp_path), ("a", "b")).collect()
+def test_each_file_is_read_by_its_own_header_and_fails_alone(spark, tmp_path):
+    (tmp_path / "swapped").write_text("b,note,a\n1,kept,2\n  \n3,,4\n")
+    (tmp_path / "header only").write_text("a,b\n")
+    (tmp_path / "unclosed").write_text('a,b\n1,"2\n' + "3,4\n" * 47)
+    (tmp_path / "narrow.gz").write_bytes(gzip.compress(b"a\n5\n"))
+    records, files = read_csv_feed(spark, str(tmp_path), ("a", "b"))
+    assert_rows(
+        by_name(records),
+        [
+            ("swapped", 2, "2", "1", [("note", "kept")]),
+            ("swapped", 3, None, "  ", []),
+            ("swapped", 4, "4", "3", [("note", "")]),
+            ("narrow.gz", 2, "5", None, []),
+        ],
+    )
+    assert_rows(
+        by_name(files).select("file_path", "status", "missing_columns"),
+        [
+            ("swapped", "readable", []),
+            ("header%20only", "readable", []),
+            ("unclosed", "broken_quoting", None),
+            ("narrow.gz", "readable", ["b"]),
+        ],
+    )
+
+
+def test_files_cut_at_any_line_load_like_whole_ones(spark, small_blocks, awkward, tmp_path, out):
+    rng = random.Random(0)
+    fields = ["", " ", "a", 'a"b', '""', '"a,\n\n""b\r\n"', '"\n,"', '"\n"', "é"]
+    contents = [row.content for row in awkward.inbox_objects] + [b"\n\r\n\n\n"]
+    for _ in range(150):
+        records = (",".join(rng.sample(fields, rng.randint(1, 4))) for _ in range(rng.randint(1, 9)))
+        contents.append(("email," + rng.choice(["\n", "\r\n\n"]).join(records)).encode())
+        contents.append("".join(rng.choices(['"', ",", "\n", "a", "\r"], k=30)).encode())
+    (folder := tmp_path / "in").mkdir()
+    for number, content in enumerate(contents):
+        (folder / str(number)).write_bytes(content)
+
+    cli.main(["load-csv", "--folder", str(folder), "--columns", HEADER, "--output", out])
+    expected = [(str(n), *row) for n, content in enumerate(contents) for row in loaded_rows(content)]
+    assert_rows(spark.read.parquet(current_release(spark, out)), expected)
 
 
 def test_deliveries_come_from_folder_names(spark, tmp_path):
@@ -92,29 +135,33 @@ def test_topics_are_read_from_the_start_into_the_declared_schemas(spark):
     assert rows_of(judged, "payload") == [(payload,)]
 
 
-def serve(site, partner, since, *pages):
-    for number, ids in enumerate(pages, start=1):
-        page = {"total_pages": len(pages), "items": [{"id": item} for item in ids]}
-        (site / f"{partner}-{since}-{number}.json").write_text(json.dumps(page))
+def partners(spark, count):
+    return spark.range(1, count + 1).toDF("partner_id").withColumn("watermark", F.lit(APRIL))
 
 
-def test_polls_continue_from_each_partners_watermark(spark, tmp_path, out):
-    api = Api(tmp_path.as_uri() + "/{partner_id}-{since:%Y%m}-{page}.json", max_attempts=1)
-    landing, partners = ApiLanding(spark, out), spark.range(1, 3).toDF("partner_id")
-    serve(tmp_path, 1, "197001", [1, 2], [3])
-    serve(tmp_path, 2, "197001", [4], [5])
-    (tmp_path / "2-197001-2.json").write_text("<html>maintenance</html>")
+def test_polls_land_whole_spans_and_continue_from_each_watermark(spark, tmp_path, out):
+    def serve(partner, start, end, *bodies):
+        for page, body in enumerate(bodies, start=1):
+            headers = {"Span-End": end.isoformat(), "Has-More": json.dumps(page < len(bodies))}
+            (tmp_path / f"{partner}-{start:%m}-{page}").write_text(json.dumps([headers, body]))
+
+    template = f"{tmp_path}/{{partner_id}}-{{span_start:%m}}-{{page}}"
+    api = HttpApi(template, lambda url: json.loads(Path(url).read_text()), max_attempts=1)
+    landing = ApiLanding(spark, out)
+    serve(1, APRIL, MAY, "a\nb\n", "c")
+    serve(2, APRIL, MAY, "d", "e")
+    (tmp_path / "2-04-2").write_text("<html>maintenance</html>")
     with crash_before_commit("watermarks"):
-        landing.poll(api, partners, APRIL)
-    landing.poll(api, partners, APRIL)
-    assert_rows(landing.items("id int"), [(1, 1), (1, 2), (1, 3)])
-    assert_rows(landing.watermarks.read(), [(1, APRIL)])
+        landing.poll(api, partners(spark, 2))
+    landing.poll(api, partners(spark, 2))
+    assert_rows(landing.lines().select("line"), map(tuple, "abc"))
+    assert_rows(landing.watermarks.read(), [(1, MAY)])
 
-    serve(tmp_path, 1, "202504", [6])
-    serve(tmp_path, 2, "197001", [4], [5])
-    landing.poll(api, partners, MAY)
-    assert_rows(landing.items("id int"), [(1, 1), (1, 2), (1, 3), (1, 6), (2, 4), (2, 5)])
-    assert_rows(landing.watermarks.read(), [(1, MAY), (2, MAY)])
+    serve(1, MAY, JUNE, "f")
+    serve(2, APRIL, MAY, "d", "e")
+    landing.poll(api, partners(spark, 2))
+    assert_rows(landing.lines().select("line"), map(tuple, "abcdef"))
+    assert_rows(landing.watermarks.read(), [(1, JUNE), (2, MAY)])
 
 
 def test_retries_are_bounded_and_only_for_passing_errors(spark, out):
@@ -123,10 +170,10 @@ def test_retries_are_bounded_and_only_for_passing_errors(spark, out):
     def fetch(url):
         if (status := answers[url].pop(0)) != 200:
             raise HTTPError(url, status, "refused", None, None)
-        return b'{"total_pages": 1, "items": []}'
+        return {"Span-End": MAY.isoformat()}, ""
 
-    api = Api("{partner_id}", fetch, max_attempts=3, first_pause_seconds=0)
+    api = HttpApi("{partner_id}", fetch, max_attempts=3, first_pause_seconds=0)
     landing = ApiLanding(spark, out)
-    landing.poll(api, spark.range(1, 4).toDF("partner_id"), MAY)
-    assert_rows(landing.responses.read().select("partner_id", "attempts"), [(1, 3)])
-    assert_rows(landing.failures.read().select("partner_id", "attempts"), [(2, 3), (3, 1)])
+    landing.poll(api, partners(spark, 3), MAY)
+    assert_rows(landing.pages.read().select("partner_id", "attempt"), [(1, 3)])
+    assert_rows(landing.failures.read().groupBy("partner_id").count(), [(1, 2), (2, 3), (3, 1)])
