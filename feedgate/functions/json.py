@@ -33,6 +33,19 @@ _OTHER = r'[^-"\d]++'
 # exact, the text is parsed again with every number boxed as a string in an object of this key.
 _INEXACT_NUMBER = r"\d(?:[eE]|[\d.]{38})"
 _BOX = "_number_as_written_"
+# The parser refuses a number of over 1,000 digits, and a number has up to three runs of them.
+_LONGEST_DIGIT_RUN = 300
+
+
+def with_short_numbers(text: Column) -> Column:
+    """The text with very long numbers cut short, so that the parser can judge it.
+
+    Such numbers become doubles either way, so the readers here take them from the text as written.
+    """
+    short_run = rf"\d{{1,{_LONGEST_DIGIT_RUN}}}+"
+    up_to_excess = rf'\G((?:{_STRING}|[^"\d]++|{short_run}(?!\d))*+{short_run})\d++'
+    is_long = F.octet_length(text) > 3 * _LONGEST_DIGIT_RUN
+    return F.when(is_long, F.regexp_replace(text, up_to_excess, "$1")).otherwise(text)
 
 
 def json_type(value: Column) -> Column:

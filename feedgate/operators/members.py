@@ -21,6 +21,8 @@ _NUMBER = r"(?:null|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+)"
 # The kinds of member, and what a plain value of each looks like. A code is a lower-case string.
 _PLAIN_VALUES = {"id": _STRING, "string": _STRING, "code": '"[a-z_]*+"', "number": _NUMBER}
 _MAX_FURTHER_MEMBERS = 16
+# Longer lines could reach the parser's limits on names and strings, so it must judge them all.
+_MAX_PLAIN_BYTES = 50_000
 
 _Layout = tuple[tuple[str, str], ...]
 
@@ -32,12 +34,24 @@ def read_members(rows: DataFrame, column: str, kinds: Mapping[str, str]) -> Data
     and no code in upper case. The `members` of `parse_json` are there only for the other lines.
     """
     layout = tuple(kinds.items())
-    pieces = F.when(F.col(column).rlike(_plain_pattern(layout)), F.split(column, '"'))
+    is_short = F.octet_length(column) <= _MAX_PLAIN_BYTES
+    pieces = F.when(is_short & F.col(column).rlike(_plain_pattern(layout)), F.split(column, '"'))
     cut = computed_once(rows.withColumn("_pieces", pieces), "_pieces")
     others = cut.withColumn("_other", F.when(F.col("_pieces").isNull(), F.col(column)))
     return parse_json(others, "_other").select(*rows.columns, "members", *_readers(layout))
 
 
+def plain_members(rows: DataFrame, column: str) -> DataFrame:
+    """A row for each member of plain lines: its `position`, `member_name` and `written` value."""
+    members = F.regexp_extract_all(column, F.lit(r'"([^"]*+": ?(?:"[^"]*+"|[^,}]++))'))
+    after_colon = F.substr("member", F.length("member_name") + 3)
+    return (
+        rows.select("*", F.posexplode(members).alias("position", "member"))
+        .withColumn("member_name", F.substring_index("member", '"', 1))
+        .withColumn("written", F.ltrim(after_colon))
+    )
+
+
 def _plain_pattern(layout: _Layout) -> str:
     agreed = ", ?".join(rf'"\Q{name}\E": ?{_PLAIN_VALUES[kind]}' for name, kind in layout)
     not_agreed = "".join(rf'(?!"\Q{name}\E")' for name, _ in layout)

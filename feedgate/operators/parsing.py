@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.functions.json import MEMBERS
+from feedgate.functions.json import MEMBERS, with_short_numbers
 from feedgate.operators.layout import computed_once
 
 
@@ -15,8 +15,8 @@ def parse_json(rows: DataFrame, column: str) -> DataFrame:
     hash is the second element only if the text was one complete value.
     """
     text = F.col(column)
-    seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    readable, seal = with_short_numbers(text), F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), readable, F.lit(","), seal.cast("string"), F.lit("]"))
     is_json = F.try_variant_get("_sealed", "$[1]", "bigint").eqNullSafe(seal)
     members = F.when(is_json, F.try_variant_get("_sealed", "$[0]", MEMBERS))
     parsed = rows.withColumn("_sealed", F.try_parse_json(wrapped)).select(

@@ -59,10 +59,10 @@ def rejected_customers(records: DataFrame) -> DataFrame:
     return computed_once(judge_customers(records), "error_codes").where(F.size("error_codes") > 0)
 
 
-def customer_json() -> Column:
+def customer_json(*further: str) -> Column:
     """A normalised record as the text of a JSON object, with blank fields as empty strings."""
     fields = (F.coalesce(name, F.lit("")).alias(name) for name in CUSTOMER_FIELDS)
-    return F.to_json(F.struct(*fields))
+    return F.to_json(F.struct(*fields, *further))
 
 
 @cache

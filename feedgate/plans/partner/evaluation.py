@@ -3,26 +3,30 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.functions.checks import has_code
 from feedgate.functions.numbers import percent
 from feedgate.operators.unions import union_all
 from feedgate.plans.partner.customers import customer_json, judge_customers
-from feedgate.plans.partner.events import judge_events
-from feedgate.plans.partner.profiles import profile_customer_columns, profile_event_members
+from feedgate.plans.partner.events import judge_parsed, parse_events
+from feedgate.plans.partner.mapping import POSITION
+from feedgate.plans.partner.profiles import (
+    kept_for_profile,
+    profile_customer_columns,
+    profile_parsed_events,
+)
 from feedgate.plans.partner.summaries import CUSTOMER_CODES, EVENT_CODES, both_datasets
 from feedgate.runs import side_by_side
+from feedgate.sources.csv_files import CsvFeed, extra_columns
 from feedgate.sources.feeds import read_partner_customers, read_partner_events
 from feedgate.storage.paths import child
 from feedgate.storage.releases import new_release
 from feedgate.storage.scratch import materialize
 
-# A feed that puts data into member names would make a document without bound. The report repeats
-# this many columns of a delivery at most; `profiles` always has all of them.
-MAX_REPORT_COLUMNS = 1000
 _HEADER_SCHEMA = "delivery_id bigint, line_number bigint, error_codes array<string>"
+_EVENT_VERDICT = ("customer_id", "is_object", "is_known_customer", "error_codes", "accepted")
 _RECORD_MEMBER = ',"record":'
 
 
@@ -31,8 +35,9 @@ class EvaluationFiles:
     """The JSON Lines output of an evaluation.
 
     `DATASET/outcome=accepted` and `DATASET/outcome=rejected` hold one line per record, with its
-    delivery, line number, codes and normalised content. `profiles` holds one line per delivery and
-    column, and `report` one document per delivery.
+    delivery, line number, codes and normalised content. The report has a document per delivery in
+    `report/deliveries` and a line per delivery and column in `report/profiles`. Customer files that
+    couldn't be read are listed in `_file_faults`.
     """
 
     spark: SparkSession
@@ -62,51 +67,57 @@ class EvaluationFiles:
             F.col("_metadata.file_path").rlike(r"/outcome=accepted/[^/]+\z").alias("accepted"),
         )
 
-    def write_profiles(self, profiles: DataFrame) -> DataFrame:
-        """Write the column profiles and return a scan of them."""
-        path = child(self.root, "profiles")
-        profiles.write.json(path)
-        return self.spark.read.schema(profiles.schema).json(path)
-
-    def write_report(self, report: DataFrame) -> None:
-        """Write the report documents."""
-        report.write.json(child(self.root, "report"))
+    def write_report(self, section: str, lines: DataFrame) -> None:
+        """Write one section of the report."""
+        lines.write.json(child(self.root, "report", section))
 
 
 def evaluate_deliveries(
     spark: SparkSession, customers_path: str, events_path: str, output_dir: str
 ) -> DataFrame:
     """Judge customers and events, release the `EvaluationFiles` and return the assessment."""
-    records = read_partner_customers(spark, customers_path)
+    feed = read_partner_customers(spark, customers_path)
     lines = read_partner_events(spark, events_path)
     with new_release(spark, output_dir) as release:
-        return write_evaluation(records, lines, EvaluationFiles(spark, release))
+        return write_evaluation(feed, lines, EvaluationFiles(spark, release))
 
 
-def write_evaluation(records: DataFrame, lines: DataFrame, files: EvaluationFiles) -> DataFrame:
-    """Write all the files for raw records and lines, and return `assess` without the reasons."""
-    spark = files.spark
+def write_evaluation(feed: CsvFeed, lines: DataFrame, files: EvaluationFiles) -> DataFrame:
+    """Write all the files for raw records and lines, and return `assess` without the reasons.
 
-    def judge_and_write() -> DataFrame:
-        customers, events = side_by_side(
-            spark,
-            lambda: materialize(judge_customers(records).drop("received"), "judged_customers"),
-            lambda: judge_events(lines, records, "record"),
-        )
-        written = customers.withColumn("record", customer_json())
-        assessment, *_ = side_by_side(
+    Each line is decoded once. Its verdict is reached on narrow columns, and the files, the counts
+    and the profiles all start from those two written results.
+    """
+    spark, records = files.spark, feed.records
+    feed.write_faults(files.root)
+    customers, parsed = side_by_side(
+        spark,
+        lambda: materialize(judge_customers(records).drop("received"), "judged_customers"),
+        lambda: materialize(parse_events(lines, "record", **kept_for_profile()), "parsed_events"),
+    )
+
+    def report(verdicts: DataFrame) -> DataFrame:
+        assessment = materialize(assess(records, lines, customers, verdicts), "assessment")
+        files.write_report("deliveries", _report(assessment))
+        return assessment.drop("customer_reasons", "event_reasons")
+
+    def judge_events() -> DataFrame:
+        judged = judge_parsed(parsed, customers.where("accepted"))
+        verdicts = materialize(judged.select(*POSITION, *_EVENT_VERDICT), "event_verdicts")
+        assessment, _ = side_by_side(
             spark,
-            lambda: materialize(assess(records, lines, customers, events), "assessment"),
-            lambda: files.write_records("customers", written),
-            lambda: files.write_records("events", events),
+            lambda: report(verdicts),
+            lambda: files.write_records("events", _with_verdicts(parsed, verdicts)),
         )
         return assessment
 
-    assessment, profiles = side_by_side(
-        spark, judge_and_write, lambda: files.write_profiles(_profiles(records, lines))
+    assessment, *_ = side_by_side(
+        spark,
+        judge_events,
+        lambda: files.write_records("customers", _with_record(customers)),
+        lambda: files.write_report("profiles", _profiles(records, parsed)),
     )
-    files.write_report(_report(assessment, profiles))
-    return assessment.drop("customer_reasons", "event_reasons")
+    return assessment
 
 
 def assess(
@@ -188,10 +199,22 @@ def _events_balance() -> Column:
     return F.col("event_lines") == F.col("accepted_events") + F.col("rejected_events")
 
 
-def _profiles(records: DataFrame, lines: DataFrame) -> DataFrame:
+def _with_record(customers: DataFrame) -> DataFrame:
+    return customers.withColumn("record", customer_json(*extra_columns(customers)))
+
+
+def _with_verdicts(parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Only the rejections are joined, so the records stay where they are unless those are many."""
+    rejections = verdicts.where("not accepted").select(*POSITION, "error_codes")
+    return parsed.join(rejections, POSITION, "left").withColumns(
+        {"accepted": F.isnull("error_codes"), "error_codes": F.coalesce("error_codes", F.array())}
+    )
+
+
+def _profiles(records: DataFrame, parsed: DataFrame) -> DataFrame:
     return both_datasets(
         profile_customer_columns(records),
-        profile_event_members(lines).withColumnRenamed("member_name", "column_name"),
+        profile_parsed_events(parsed).withColumnRenamed("member_name", "column_name"),
         "delivery_id",
         "column_name",
         "null_count",
@@ -199,22 +222,14 @@ def _profiles(records: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _report(assessment: DataFrame, profiles: DataFrame) -> DataFrame:
-    by_name = Window.partitionBy("delivery_id").orderBy("dataset", "column_name")
-    inlined = (
-        profiles.withColumn("rank", F.row_number().over(by_name))
-        .where(F.col("rank") <= MAX_REPORT_COLUMNS)
-        .groupBy("delivery_id")
-        .agg(_profile("customers").alias("of_customers"), _profile("events").alias("of_events"))
-    )
-    return assessment.join(inlined, "delivery_id", "left").select(
+def _report(assessment: DataFrame) -> DataFrame:
+    return assessment.select(
         "delivery_id",
         F.struct(
             F.col("customer_records").alias("input_records"),
             F.col("accepted_customers").alias("accepted_records"),
             F.col("rejected_customers").alias("rejected_records"),
             F.col("customer_reasons").alias("rejection_counts"),
-            "of_customers.*",
         ).alias("customers"),
         F.struct(
             F.col("event_lines").alias("input_lines"),
@@ -222,7 +237,6 @@ def _report(assessment: DataFrame, profiles: DataFrame) -> DataFrame:
             F.col("accepted_events").alias("accepted_records"),
             F.col("rejected_events").alias("rejected_records"),
             F.col("event_reasons").alias("rejection_counts"),
-            "of_events.*",
         ).alias("events"),
         F.struct(
             F.col("accepted_customers").alias("valid_customers"),
@@ -236,15 +250,3 @@ def _report(assessment: DataFrame, profiles: DataFrame) -> DataFrame:
         ).alias("reconciliation"),
         "recommendation",
     )
-
-
-def _profile(dataset: str) -> Column:
-    """Aggregate: a dataset's column profiles in the layout of the report."""
-    entry = F.struct("column_name", "null_count", "distinct_count")
-    entries = F.sort_array(F.collect_list(F.when(F.col("dataset") == dataset, entry)))
-    names = entries["column_name"]
-    return F.struct(
-        names.alias("columns"),
-        F.map_from_arrays(names, entries["null_count"]).alias("null_counts"),
-        F.map_from_arrays(names, entries["distinct_count"]).alias("distinct_counts"),
-    )

@@ -14,7 +14,7 @@ from feedgate.operators.dedupe import first_per_key, flag_repeats
 from feedgate.operators.joins import lookup
 from feedgate.operators.layout import computed_once
 from feedgate.operators.members import read_members
-from feedgate.plans.partner.customers import CUSTOMER_KEY, accepted_customers
+from feedgate.plans.partner.customers import CUSTOMER_KEY, accepted_customers, judge_customers
 from feedgate.runs import side_by_side
 from feedgate.storage.scratch import materialize
 
@@ -35,17 +35,18 @@ LOWER_CASE_MEMBERS = tuple(name for name, kind in EVENT_MEMBERS.items() if kind
 EVENT_KEY = ["delivery_id", "event_id"]
 
 
-def parse_events(lines: DataFrame, *keep: str) -> DataFrame:
+def parse_events(lines: DataFrame, *keep: str, **derived: Column) -> DataFrame:
     """The normalised standard members of every line; a missing or unreadable one is null.
 
     `amount` is the number text of a purchase's amount. `keep` may ask for the `line` itself and
-    for `record`, the whole normalised event as JSON text.
+    for `record`, the whole normalised event as JSON text. Further columns may be `derived` from
+    those of `read_members`.
     """
-    offered = read_members(lines, "line", EVENT_MEMBERS)
+    offered = read_members(lines, "line", EVENT_MEMBERS).withColumns(derived)
     if "record" in keep:
         record = F.when(F.col("is_plain"), F.col("line")).otherwise(event_json())
         offered = offered.withColumn("record", record)
-    columns = ("delivery_id", "line_number", "is_json", "is_object", *EVENT_MEMBERS, *keep)
+    columns = ("delivery_id", "line_number", "is_json", "is_object", *EVENT_MEMBERS, *keep, *derived)
     # The cut also keeps each generated method small enough for the JVM to compile it.
     texts = computed_once(offered.select(*columns))
     return texts.withColumns(_normalised_texts()).withColumns(_typed_members())
@@ -63,7 +64,23 @@ def judge_events(lines: DataFrame, customers: DataFrame, *keep: str) -> DataFram
         lambda: materialize(parse_events(lines, *keep), "parsed_events"),
         lambda: materialize(accepted_customers(customers), "accepted_customers"),
     )
-    return with_verdict(flag_repeats(parsed, EVENT_KEY, F.col("line_number")), known)
+    return judge_parsed(parsed, known)
+
+
+def judge_parsed(parsed: DataFrame, known_customers: DataFrame) -> DataFrame:
+    """`judge_events` for lines that are parsed and written down, given the accepted customers."""
+    return with_verdict(flag_repeats(parsed, EVENT_KEY, F.col("line_number")), known_customers)
+
+
+def judge_deliveries(records: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The verdicts on customers and on events, judging each customer only once."""
+    verdict = (*CUSTOMER_KEY, "line_number", "error_codes", "accepted")
+    customers, parsed = side_by_side(
+        lines.sparkSession,
+        lambda: materialize(judge_customers(records).select(*verdict), "customer_verdicts"),
+        lambda: materialize(parse_events(lines), "parsed_events"),
+    )
+    return customers, judge_parsed(parsed, customers.where("accepted"))
 
 
 def with_verdict(parsed: DataFrame, known_customers: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ values before they are counted, so one aggregation serves any number of columns.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.json import (
@@ -20,12 +20,15 @@ from feedgate.functions.json import (
 from feedgate.functions.numbers import canonical_number, is_number, percent
 from feedgate.functions.text import cleaned, folded, is_blank, trimmed
 from feedgate.functions.times import parse_timestamp
+from feedgate.operators.joins import lookup
 from feedgate.operators.layout import computed_once
+from feedgate.operators.members import plain_members
 from feedgate.operators.parsing import json_objects
 from feedgate.plans.partner.customers import normalise_customers
 from feedgate.plans.partner.events import EVENT_MEMBERS, LOWER_CASE_MEMBERS, parse_events
 from feedgate.plans.partner.summaries import both_datasets
 from feedgate.sources.landed import CUSTOMER_FIELDS
+from feedgate.storage.scratch import materialize
 
 # 2^14 buckets: a standard error of 0.8 percent in at most 8 KB per sketch.
 SKETCH_BITS = 14
@@ -79,34 +82,29 @@ def profile_customer_columns(records: DataFrame) -> DataFrame:
 
 def profile_event_members(lines: DataFrame) -> DataFrame:
     """Types, missing and distinct values per delivery and member, for whatever members occur."""
-    value, value_type = F.col("value"), F.col("value_type")
     objects = json_objects(lines, "line").withColumn("exact", exact_members("line"))
-    has_value = F.col("content") != ""
-    members = (
-        member_rows(objects, "delivery_id", "exact")
-        .withColumn("value_type", json_type(value))
-        .groupBy("delivery_id", "member_name", "value_type", _comparable_content().alias("content"))
-        .agg(F.count("*").alias("copies"), F.count_if("opens_object").alias("objects"))
-        .groupBy("delivery_id", "member_name")
-        .agg(
-            F.sum("objects").alias("objects"),
-            F.sum(F.when(has_value, F.col("copies")).otherwise(0)).alias("value_count"),
-            F.count_if(has_value).alias("distinct_count"),
-            types_seen(value_type).alias("json_types"),
-        )
-    )
-    return (
-        members.withColumn("parsed_count", F.sum("objects").over(Window.partitionBy("delivery_id")))
-        .where(F.col("member_name").isNotNull())
-        .select(
-            "delivery_id",
-            "member_name",
-            "parsed_count",
-            (F.col("parsed_count") - F.col("value_count")).alias("null_count"),
-            "distinct_count",
-            "json_types",
-        )
+    return _profile_members(_comparable_members(objects))
+
+
+def kept_for_profile() -> dict[str, Column]:
+    """What `parse_events` must derive, besides `record`, to serve `profile_parsed_events`."""
+    return {"members": F.col("members"), "exact": exact_members("line")}
+
+
+def profile_parsed_events(parsed: DataFrame) -> DataFrame:
+    """`profile_event_members` without parsing the lines again."""
+    written = F.col("written")
+    is_string, is_null = written.startswith('"'), written == "null"
+    content = F.when(is_string, F.btrim(written, F.lit('"'))).when(is_null, "")
+    plain = plain_members(parsed.where("is_object and members is null"), "record").select(
+        "delivery_id",
+        "member_name",
+        (F.col("position") == 0).alias("opens_object"),
+        F.when(is_string, "string").when(is_null, "null").otherwise("number").alias("value_type"),
+        content.otherwise(canonical_number(written)).alias("content"),
     )
+    others = _comparable_members(parsed.where(F.col("members").isNotNull()))
+    return _profile_members(plain.unionByName(others))
 
 
 def estimate_member_distincts(lines: DataFrame) -> DataFrame:
@@ -195,6 +193,39 @@ def missing_by_segment(customers: DataFrame, lines: DataFrame) -> DataFrame:
     return counts.select("dataset", "segment", "field_name", "record_count", "missing_count", share)
 
 
+def _comparable_members(objects: DataFrame) -> DataFrame:
+    typed = member_rows(objects, "delivery_id", "exact").withColumn(
+        "value_type", json_type(F.col("value"))
+    )
+    content = _comparable_content().alias("content")
+    return typed.select("delivery_id", "member_name", "opens_object", "value_type", content)
+
+
+def _profile_members(values: DataFrame) -> DataFrame:
+    has_value = F.col("content") != ""
+    members = (
+        values.groupBy("delivery_id", "member_name", "value_type", "content")
+        .agg(F.count("*").alias("copies"), F.count_if("opens_object").alias("objects"))
+        .groupBy("delivery_id", "member_name")
+        .agg(
+            F.sum("objects").alias("objects"),
+            F.sum(F.when(has_value, F.col("copies")).otherwise(0)).alias("value_count"),
+            F.count_if(has_value).alias("distinct_count"),
+            types_seen(F.col("value_type")).alias("json_types"),
+        )
+    )
+    members = materialize(members, "members")
+    sizes = members.groupBy("delivery_id").agg(F.sum("objects").alias("parsed_count"))
+    return lookup(members.dropna(subset="member_name"), sizes, ["delivery_id"]).select(
+        "delivery_id",
+        "member_name",
+        "parsed_count",
+        (F.col("parsed_count") - F.col("value_count")).alias("null_count"),
+        "distinct_count",
+        "json_types",
+    )
+
+
 def _comparable_content() -> Column:
     """A text that is equal for equal values of a member, and empty where it has no value."""
     value, value_type, name = F.col("value"), F.col("value_type"), F.col("member_name")

@@ -94,14 +94,14 @@ def event_target() -> Target:
 
 def publish_customers(deliveries: DataFrame, records: DataFrame, root: str, run: Run) -> DataFrame:
     """Upsert the accepted customers into `validated_customers` and return that table."""
-    return _publish(customer_target(), deliveries, records, judge_customers(records), root, run)
+    return publish(customer_target(), deliveries, records, judge_customers(records), root, run)
 
 
 def publish_events(
     deliveries: DataFrame, records: DataFrame, lines: DataFrame, root: str, run: Run
 ) -> DataFrame:
     """Upsert the accepted events into `validated_events` and return that table."""
-    return _publish(event_target(), deliveries, lines, judge_events(lines, records), root, run)
+    return publish(event_target(), deliveries, lines, judge_events(lines, records), root, run)
 
 
 def roll_back_customers(withdrawn: DataFrame, root: str, reason: str, run: Run) -> DataFrame:
@@ -157,14 +157,17 @@ def count_outcomes(records: DataFrame, lines: DataFrame) -> DataFrame:
     return union_all(counts)
 
 
-def _publish(
+def publish(
     target: Target, deliveries: DataFrame, raw: DataFrame, judged: DataFrame, root: str, run: Run
 ) -> DataFrame:
-    """Every step can be repeated, so a stopped run is redone by running it again."""
+    """Upsert the accepted rows of the deliveries whose `raw` and `judged` rows reconcile.
+
+    Every step can be repeated, so a stopped run is redone by running it again.
+    """
     spark = raw.sparkSession
     files = deliveries.select("delivery_id", F.col(target.file_column).alias("source_file"))
     lineage = {"ingestion_timestamp_utc": F.lit(run.started_at), "ingestion_run_id": F.lit(run.id)}
-    typed = target.typed(judged, "accepted").join(files, "delivery_id", "left")
+    typed = lookup(target.typed(judged, "accepted"), files, ["delivery_id"])
     staged = target.staged(spark, root).append(typed.withColumns(lineage))
 
     gate, table = PublicationGate(spark, root), target.published(spark, root)

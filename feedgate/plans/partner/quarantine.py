@@ -36,10 +36,23 @@ def store_rejections(records: DataFrame, lines: DataFrame, root: str, run: Run)
 
     The deliveries in the input lose their earlier rows, also if nothing of them is rejected now.
     """
-    customers = rejected_customers(records).select(
+    verdicts = (rejected_customers(records), judge_events(lines, records))
+    return store_verdicts(records, lines, *verdicts, root, run)
+
+
+def store_verdicts(
+    records: DataFrame,
+    lines: DataFrame,
+    judged_customers: DataFrame,
+    judged_events: DataFrame,
+    root: str,
+    run: Run,
+) -> DataFrame:
+    """`store_rejections` for input that has been judged already."""
+    customers = judged_customers.where(F.size("error_codes") > 0).select(
         *POSITION, "error_codes", customer_json().alias("record")
     )
-    verdicts = judge_events(lines, records).where("not accepted").select(*POSITION, "error_codes")
+    verdicts = judged_events.where("not accepted").select(*POSITION, "error_codes")
     bad_lines = lines.join(materialize(verdicts, "rejected_events"), POSITION)
     events = parse_json(bad_lines, "line").select(
         *POSITION, "error_codes", event_json().alias("record"), F.col("line").alias("raw_line")
@@ -140,7 +153,7 @@ def recheck_orphans(
     ).select(*customer, F.struct("delivery_id", "arrived_at").alias("earliest"))
 
     sound = sound_events(lines, "event_type", "event_timestamp", "amount", "source")
-    orphans = lookup(sound, known, CUSTOMER_KEY, "left_anti").join(arrivals, "delivery_id", "left")
+    orphans = lookup(lookup(sound, known, CUSTOMER_KEY, "left_anti"), arrivals, ["delivery_id"])
     in_time = F.col("earliest.arrived_at") <= plus("arrived_at", grace)
     outcome = {
         "status": F.when(in_time, "released").otherwise("unmatched"),

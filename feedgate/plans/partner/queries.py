@@ -18,11 +18,18 @@ from feedgate.plans.partner import (
 )
 from feedgate.plans.partner.customers import accepted_customers, judge_customers
 from feedgate.plans.partner.evaluation import evaluate_deliveries
-from feedgate.plans.partner.events import accepted_events, judge_events, sound_events
+from feedgate.plans.partner.events import (
+    accepted_events,
+    judge_deliveries,
+    judge_events,
+    sound_events,
+)
 from feedgate.plans.partner.identity import cluster_customers
 from feedgate.plans.partner.quality_checks import run_quality_checks
 from feedgate.plans.partner.reconciliation import PublicationGate, reconcile
+from feedgate.plans.partner.release import DeliveryReleases
 from feedgate.runs import Run
+from feedgate.sources.api import ApiLanding, RecordedApi
 from feedgate.sources.landed import landed_path, load
 from feedgate.storage.scratch import scratch_dir
 
@@ -31,6 +38,9 @@ FRESHNESS_CHECKED_AT = datetime(2025, 5, 20, tzinfo=UTC)
 WITHDRAWN_FROM = datetime(2025, 5, 1, tzinfo=UTC)
 VOLUME_TRAINING_ENDS = datetime(2025, 5, 1, tzinfo=UTC)
 ORPHAN_GRACE = timedelta(days=14)
+API_FEEDS_BEGIN = datetime(2025, 3, 1, tzinfo=UTC)
+# One poll catches up to mid-April, the next goes on from its watermarks as far as the APIs answer.
+POLL_CUT_OFFS = (datetime(2025, 4, 15, tzinfo=UTC), None)
 
 
 def partner_customer_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,6 +217,13 @@ def publish_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.roll_back_customers(withdrawn, root, "deliveries withdrawn", Run())
 
 
+def partner_delivery_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each scheduled delivery was published or held, and what of it is current."""
+    releases = DeliveryReleases(spark, scratch_dir(spark, "publication"))
+    releases.release(*_feed(spark, data_dir), _rules(spark, data_dir), Run())
+    return releases.report()
+
+
 def controlled_value_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The controlled fields of every customer record, translated through the rule table."""
     records, rules = _customers(spark, data_dir), _mapping_rules(spark, data_dir)
@@ -305,6 +322,16 @@ def delivery_volume_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def api_incremental_pull(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event line that two polls of the partners' recorded APIs land for validation."""
+    recording = load(spark, data_dir, "api_responses")
+    partners = recording.select("partner_id", F.lit(API_FEEDS_BEGIN).alias("watermark")).distinct()
+    landing = ApiLanding(spark, scratch_dir(spark, "api_landing"))
+    for until in POLL_CUT_OFFS:
+        landing.poll(RecordedApi(recording), partners, until)
+    return landing.lines()
+
+
 def _register(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "partner_deliveries")
 
@@ -334,6 +361,5 @@ def _file_paths(data_dir: str) -> tuple[str, str]:
 
 
 def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = _customers(spark, data_dir)
-    customers, events = judge_customers(records), judge_events(_events(spark, data_dir), records)
+    customers, events = judge_deliveries(_customers(spark, data_dir), _events(spark, data_dir))
     return summaries.both_datasets(customers, events, "delivery_id", "error_codes", "accepted")

@@ -1,6 +1,6 @@
 """Proof that no record was lost, and the gate that keeps unproven deliveries from publication."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.operators.joins import lookup, measured
@@ -20,22 +20,30 @@ def reconcile(
     Both frames have a row per record with `delivery_id` and `dataset`, and `outputs` also has
     `accepted`. The input is counted on its own, so a step that drops or doubles rows shows up.
     """
+    return reconcile_counts(inputs.withColumn("count", F.lit(1)), outputs, datasets)
+
+
+def reconcile_counts(
+    inputs: DataFrame, outputs: DataFrame, datasets: tuple[str, ...] = DATASETS
+) -> DataFrame:
+    """`reconcile` for inputs of which each row stands for `count` records."""
     records = union_all(
         [
-            inputs.select("delivery_id", "dataset", F.lit(True).alias("is_input")),
-            outputs.select("delivery_id", "dataset", "accepted"),
+            inputs.select("delivery_id", "dataset", "count"),
+            outputs.select("delivery_id", "dataset", F.col("accepted").cast("int")),
         ]
     )
     kinds = {
-        "input": F.col("is_input"), "accepted": F.col("accepted"), "rejected": ~F.col("accepted")
+        "input": F.col("count"), "accepted": F.col("accepted"), "rejected": 1 - F.col("accepted")
     }
+
+    def total(dataset: str, size: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("dataset") == dataset, size)), F.lit(0))
+
     counts = [
         F.struct(
             F.lit(dataset).alias("dataset"),
-            *(
-                F.count_if((F.col("dataset") == dataset) & is_kind).alias(f"{kind}_count")
-                for kind, is_kind in kinds.items()
-            ),
+            *(total(dataset, size).alias(f"{kind}_count") for kind, size in kinds.items()),
         )
         for dataset in datasets
     ]

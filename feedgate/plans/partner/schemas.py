@@ -180,9 +180,9 @@ def infer_event_fields(
     values in at least `min_evidence` events. Values are gathered only once that count is known.
     """
     field, value_type, text = ["partner_id", "field_name"], F.col("value_type"), F.col("text")
-    objects = json_objects(accepted_events(lines, records, "line"), "line").join(
-        deliveries.select("delivery_id", "partner_id"), "delivery_id"
-    )
+    partners = deliveries.select("delivery_id", "partner_id")
+    events = lookup(accepted_events(lines, records, "line"), partners, ["delivery_id"], "inner")
+    objects = json_objects(events, "line")
     value = F.col("value")
     values = (
         member_rows(objects, "partner_id")
@@ -260,7 +260,7 @@ def _declared_members(deliveries: DataFrame, lines: DataFrame, declared: DataFra
     """Each event object once per row of `declared` for its version, with that member's value."""
     value = F.col("members")[F.col("field_name")]
     return (
-        json_objects(lines.join(deliveries, "delivery_id"), "line")
+        json_objects(lookup(lines, deliveries, ["delivery_id"], "inner"), "line")
         .transform(join_rules, declared, "schema_version")
         .withColumns({"value_type": json_type(value), "text": trimmed(string_of(value))})
     )

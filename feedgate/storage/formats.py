@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedgate.storage.scratch import materialize
-
 FORMATS = ("csv", "json", "orc", "parquet")
 
 # RFC 4180 quoting. Spark's defaults would escape with backslashes and trim the values.
@@ -26,9 +24,7 @@ _LOSSLESS_CSV_OPTIONS = {**_CSV_OPTIONS, "nullValue": r"\N", "quoteAll": True}
 
 def export_csv(rows: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
     """Write CSV files with headers, sorted within and across files, and return a scan of them."""
-    # A global sort samples its input first, which would compute an unsaved result twice.
-    in_order = materialize(rows, "export").orderBy(*order)
-    in_order.write.options(**_CSV_OPTIONS).csv(path)
+    rows.orderBy(*order).write.options(**_CSV_OPTIONS).csv(path)
     return rows.sparkSession.read.schema(rows.schema).options(**_CSV_OPTIONS).csv(path)
 
 

@@ -5,7 +5,8 @@ from datetime import UTC, datetime, timedelta
 
 from tests.model import formats as f
 from tests.model.formats import grouped
-from tests.model.profiles import register, rules_of
+from tests.model.profiles import register, rules_of, schema_drift_report
+from tests.model.reports import partner_evaluation
 from tests.model.verdicts import (
     FIELDS,
     accepted,
@@ -73,6 +74,29 @@ def publish_rollback(tables):
             yield key, row.delivery_id, "removed", None, None, None
 
 
+def partner_delivery_release(tables):
+    advice = {row[0]: row[-1] for row in partner_evaluation(tables)}
+    breaking = {row[0] for row in schema_drift_report(tables) if row[-1]}
+    reasons = {
+        key: f.failed(
+            ("not_arrived", not delivery.arrived_at),
+            ("breaking_schema", key in breaking),
+            ("nothing_usable", advice.get(key, "stop") == "stop"),
+        )
+        for key, delivery in register(tables).items()
+    }
+    published = (
+        _current(row for row in rows if reasons.get(row.delivery_id) == [])
+        for rows in (customers(tables), events(tables))
+    )
+    current = [Counter(row.delivery_id for row in table.values()) for table in published]
+    sent = grouped(everything(tables), lambda row: row.delivery_id)
+    for key, delivery in register(tables).items():
+        rows, status = sent.get(key, []), "held" if reasons[key] else "released"
+        counts = (*map(len, (rows, accepted(rows), rejected(rows))), *(own[key] for own in current))
+        yield key, delivery.arrived_at, status, reasons[key], *counts, NOT_NULL
+
+
 def _json_of(values):
     return None if values is None else Satisfies(lambda text: f.as_object(text) == values, values)
 

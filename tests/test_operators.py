@@ -12,6 +12,7 @@ from feedgate.operators.history import versions
 from feedgate.operators.joins import join_rules, lookup
 from feedgate.operators.ordered import SLICE, Slices, with_row_number
 from feedgate.plans.partner.events import accepted_events
+from feedgate.plans.partner.schemas import find_event_violations
 from tests.model.formats import grouped
 from tests.support import assert_rows, final_plan, rows_of
 
@@ -39,6 +40,24 @@ def test_lookup_splits_a_hot_key_between_two_aggregates(skewed, configure):
     assert "skew=true" in final_plan(flag_repeats(skewed, ["key"], F.col("id")))
 
 
+def test_a_hot_delivery_is_split_where_it_meets_the_register(spark, table, configure):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    lines = spark.range(6000, numPartitions=8).select(
+        F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") % 200).alias("delivery_id"),
+        F.col("id").alias("line_number"),
+        F.to_json(F.struct("id")).alias("line"),
+    )
+    violations = find_event_violations(table("partner_deliveries"), lines, table("field_rules"))
+    assert "skew=true" in final_plan(violations)
+
+
 def test_first_per_key_reduces_before_the_shuffle(skewed):
     below_shuffle = final_plan(first_per_key(skewed, ["key"], ["id"])).split("Exchange")[-1]
     assert "WindowGroupLimit" in below_shuffle

@@ -5,14 +5,17 @@ The people and events are made up for the test.
 
 import json
 from decimal import Decimal
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
 
 from feedgate import cli
+from feedgate.plans.partner.evaluation import evaluate_deliveries
 from feedgate.plans.partner.quality_checks import REPORT_ORDER, run_quality_checks
 from feedgate.sources.landed import CUSTOMER_FIELDS
 from feedgate.storage.releases import current_release
+from tests.model.profiles import event_member_profile
 from tests.support import assert_rows, json_lines
 
 NOON = "2025-04-01T12:00:00Z"
@@ -68,6 +71,11 @@ def files(tmp_path):
     return str(customers), str(events)
 
 
+def profiles(release, dataset):
+    lines = json_lines(f"{release}/report/profiles")
+    return {line["column_name"]: line for line in lines if line["dataset"] == dataset}
+
+
 def test_evaluation_writes_every_record_and_the_report(spark, files, out, capsys):
     cli.main(["evaluate", "--customers", files[0], "--events", files[1], "--output", out])
     assert "proceed_with_conditions" in capsys.readouterr().out
@@ -81,18 +89,50 @@ def test_evaluation_writes_every_record_and_the_report(spark, files, out, capsys
     records = {line["line_number"]: line["record"] for line in json_lines(f"{out}/events")}
     assert records[1] == json.loads(event("1", "a", extra={"kept": [1]})) and records[13] is None
 
-    (report,) = json_lines(f"{out}/report")
+    (report,) = json_lines(f"{out}/report/deliveries")
     assert list(report["customers"].values())[:3] == [12, 4, 8]
     assert list(report["events"].values())[:4] == [13, 12, 5, 8]
     assert list(report["coverage"].values()) == [4, 4, 100, 72.73]
     assert report["reconciliation"] == {"customers_balance": True, "events_balance": True}
-    assert report["customers"]["columns"] == sorted(CUSTOMER_FIELDS)
-    assert report["customers"]["null_counts"]["email"] == 1
-    assert report["customers"]["distinct_counts"]["customer_id"] == 10
+    columns = profiles(out, "customers")
+    assert sorted(columns) == sorted(CUSTOMER_FIELDS)
+    assert columns["email"]["null_count"] == 1
+    assert columns["customer_id"]["distinct_count"] == 10
     assert report["events"]["rejection_counts"][ORPHAN] == 3
     assert len(report["customers"]["rejection_counts"]) == 8
 
 
+def test_the_report_has_every_member_and_order_changes_no_verdict(spark, files, out):
+    wide = event("1", "a", **{f"member{number}": number for number in range(1099)})
+    in_order = event("2", "a", "purchase", amount=int("9" * 1200))
+    swapped = json.dumps(dict(reversed((json.loads(in_order) | {"event_id": "3"}).items())))
+    Path(files[1]).write_text("\n".join([wide, in_order, swapped]))
+    evaluate_deliveries(spark, *files, out)
+
+    out = current_release(spark, out)
+    assert len(profiles(out, "events")) == 1105
+    assert profiles(out, "events")["amount"]["distinct_count"] == 1
+    accepted = sorted(json_lines(f"{out}/events/outcome=accepted"), key=itemgetter("line_number"))
+    assert [line["record"] for line in accepted] == list(map(json.loads, [wide, in_order, swapped]))
+
+
+@pytest.mark.parametrize("data", ["awkward", "sample"])
+def test_the_reported_profiles_equal_those_of_a_full_parse(spark, request, data, out):
+    tables = request.getfixturevalue(data)
+    evaluate_deliveries(spark, tables.path("partner_customers"), tables.path("partner_events"), out)
+    lines = json_lines(f"{current_release(spark, out)}/report/profiles")
+    figures = itemgetter("delivery_id", "column_name", "null_count", "distinct_count")
+    assert sorted(figures(line) for line in lines if line["dataset"] == "events") == sorted(
+        map(itemgetter(0, 1, 3, 4), event_member_profile(tables))
+    )
+
+
+def test_the_query_command_writes_every_row(spark, sample, out):
+    name = "partner_customer_validation"
+    cli.main(["query", "--name", name, "--data-dir", sample.folder, "--output", out])
+    assert spark.read.parquet(out).count() == len(sample.partner_customers)
+
+
 def exported(release, report):
     parts = sorted(Path(release, "reports", report).glob("part-*"))
     return [line for part in parts for line in part.read_text().splitlines()]

@@ -6,10 +6,12 @@ from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from statistics import mean, median
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedgate.plans.partner import activity, mapping, monitoring, publishing, quarantine, queries
 from feedgate.plans.partner.customers import judge_customers
+from feedgate.plans.partner.release import DeliveryReleases
 from feedgate.runs import Run
 from feedgate.storage.tables import Batch, Table
 from tests.model import publishing as model
@@ -50,16 +52,23 @@ def test_a_delivery_that_loses_a_record_is_not_published(table, out, monkeypatch
     assert set(rows_of(result, "delivery_id")) == {(1,)}
 
 
-def test_rollback_equals_never_having_published(spark, table, out):
+@pytest.mark.parametrize(
+    "runs", [["true"], ["true", "true"], ["delivery_id % 2 = 0", "delivery_id % 2 != 0"]]
+)
+def test_rollback_equals_never_having_published(spark, table, out, runs):
     deliveries, records = table("partner_deliveries"), table("partner_customers")
     never = publishing.publish_customers(
         deliveries, records.where("delivery_id < 3"), f"{out}2", Run()
     )
-    publishing.publish_customers(deliveries, records, out, Run())
+    for offered in runs:
+        publishing.publish_customers(deliveries, records.where(offered), out, Run())
+    published = publishing.customer_target().published(spark, out)
     withdrawn = spark.range(3, 20).toDF("delivery_id")
     changed = publishing.roll_back_customers(withdrawn, out, "bad export", Run()).count()
+    assert_rows(published_values(published.read()), rows_of(published_values(never)))
 
     assert changed > 0 == publishing.roll_back_customers(withdrawn, out, "again", Run()).count()
+    assert_rows(published_values(published.read()), rows_of(published_values(never)))
     log = Table(spark, f"{out}/customer_rollbacks").read()
     assert rows_of(log, "reason") == [("bad export",)] * changed
     offered_again = publishing.publish_customers(
@@ -68,6 +77,23 @@ def test_rollback_equals_never_having_published(spark, table, out):
     assert_rows(published_values(offered_again), rows_of(published_values(never)))
 
 
+def test_releasing_in_parts_and_after_a_stop_gives_the_same_result(spark, table, awkward, out):
+    deliveries, releases = table("partner_deliveries"), DeliveryReleases(spark, out)
+    rest = [table(name) for name in ("partner_customers", "partner_events", "field_rules")]
+    releases.release(deliveries.where("delivery_id > 2"), *rest, Run())
+    with crash_before_commit("validated_events"):
+        releases.release(deliveries, *rest, Run())
+    releases.release(deliveries, *rest, Run())
+
+    expected = list(model.partner_delivery_release(awkward))
+    assert_rows(releases.report(), expected)
+    held = [row for row in expected if row[2] == "held"]
+    alerts = releases.alerts.read().select("delivery_id", "hold_reasons")
+    assert_rows(alerts, [(row[0], row[3]) for row in held])
+    assert releases.held.read().count() == sum(row[4] for row in held) > 0
+    assert Table(spark, f"{out}/rejected_records").read().count() == sum(row[6] for row in expected)
+
+
 def test_a_rerun_replaces_a_deliverys_rejections(table, out):
     records, lines, rerun = table("partner_customers"), table("partner_events"), Run()
     before = quarantine.store_rejections(records, lines, out, Run())
