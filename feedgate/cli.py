@@ -12,15 +12,23 @@ from pyspark.sql.streaming import StreamingQuery
 from feedgate.plans.cdc.replica import Replica, load_replica
 from feedgate.plans.inbox.file_schema import CUSTOMER_FILES, FileSchema
 from feedgate.plans.inbox.ingestion import ingest
+from feedgate.plans.inbox.ledger import Ledger
 from feedgate.plans.lake.orders import load_orders, load_orders_strictly
 from feedgate.plans.partner.evaluation import evaluate_deliveries
 from feedgate.plans.partner.quality_checks import run_quality_checks
+from feedgate.plans.partner.release import DeliveryReleases
 from feedgate.plans.warehouse.loading import load_exports
 from feedgate.plans.warehouse.models import build_revenue_model
 from feedgate.queries import QUERIES
+from feedgate.runs import Run
 from feedgate.session import build_session
+from feedgate.sources.csv_files import load_csv_folder
+from feedgate.sources.feeds import read_partner_customers, read_partner_events
+from feedgate.sources.landed import read_landed
 from feedgate.storage.paths import child
+from feedgate.storage.scratch import save
 from feedgate.streaming import routing
+from feedgate.streaming.intake import InboxIntake
 from feedgate.streaming.outputs import Receipts, RetryList
 from feedgate.streaming.realtime import CONSOLE, start_normaliser
 from feedgate.streaming.replication import TopicReplica, follow_change_files
@@ -37,12 +45,39 @@ def quality_checks(spark: SparkSession, customers: str, events: str, output: str
     return run_quality_checks(spark, customers, events, output)
 
 
+def release(
+    spark: SparkSession, deliveries: str, customers: str, events: str, rules: str, output: str
+) -> DataFrame:
+    """Check the scheduled deliveries, hold the unfit ones and publish the rest."""
+    feed, releases = read_partner_customers(spark, customers), DeliveryReleases(spark, output)
+    run = Run()
+    feed.write_faults(child(output, "inputs", run.id))
+    releases.release(
+        read_landed(spark, deliveries, "partner_deliveries"),
+        feed.records,
+        read_partner_events(spark, events),
+        read_landed(spark, rules, "field_rules"),
+        run,
+    )
+    return releases.report()
+
+
 def ingest_files(spark: SparkSession, inbox: str, stage_root: str, schema: str = "") -> DataFrame:
     """Check uploaded files and copy them to their stages."""
     declared = FileSchema.load(spark, schema) if schema else CUSTOMER_FILES
     return ingest(spark, inbox, declared, stage_root)
 
 
+def failure_evidence(spark: SparkSession, stage_root: str, output: str) -> DataFrame:
+    """Write from the ingestion ledger why each refused file was refused."""
+    return save(Ledger(spark, stage_root).evidence(), output)
+
+
+def load_csv(spark: SparkSession, folder: str, columns: str, output: str) -> DataFrame:
+    """Load CSV files by their own headers; `columns` are the wanted names, separated by commas."""
+    return load_csv_folder(spark, folder, columns.split(","), output)
+
+
 def lake(spark: SparkSession, orders: str, output: str, table: str = "orders") -> DataFrame:
     """Publish order files as a table partitioned by order date."""
     return load_orders(spark, orders, output, table)
@@ -64,11 +99,12 @@ def replica(spark: SparkSession, feed: str, output: str) -> DataFrame:
     return load_replica(spark, feed, output)
 
 
-def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
-    """Run one of the ready-made queries over a folder of landed tables."""
+def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> DataFrame:
+    """Run a ready-made query over landed tables; `output` gets all of its rows as Parquet."""
     if name not in QUERIES:
         raise SystemExit(f"unknown query {name}; see list-queries")
-    return QUERIES[name](spark, data_dir)
+    result = QUERIES[name](spark, data_dir)
+    return save(result, output) if output else result
 
 
 def event_handler(stream: Stream, output: str) -> StreamingQuery:
@@ -78,11 +114,16 @@ def event_handler(stream: Stream, output: str) -> StreamingQuery:
     return routing.start_event_handler(stream, destinations, retries)
 
 
-def worker(stream: Stream, output: str, input_mode: str = "queue") -> StreamingQuery:
+def worker(
+    stream: Stream,
+    output: str,
+    input_mode: str = "queue",
+    max_records: int = routing.WORKER_MAX_RECORDS,
+) -> StreamingQuery:
     """Drain the queue or the stream, acknowledging each record after its output is written."""
     destinations = routing.Destinations.below(stream.spark, output)
     receipts = Receipts(stream.spark, child(output, "receipts"))
-    return routing.start_worker(stream, destinations, receipts, input_mode)
+    return routing.start_worker(stream, destinations, receipts, input_mode, max_records)
 
 
 def shard_processor(stream: Stream, output: str) -> StreamingQuery:
@@ -107,8 +148,33 @@ def follow_topic(stream: Stream, output: str) -> StreamingQuery:
     return TopicReplica(stream.spark, output).follow(stream)
 
 
-BATCH_JOBS = (evaluate, quality_checks, ingest_files, lake, lake_strict, warehouse, replica, query)
-STREAM_JOBS = (event_handler, worker, shard_processor, normalise, apply_changes, follow_topic)
+def watch_inbox(stream: Stream, output: str) -> StreamingQuery:
+    """Decide each uploaded file as soon as its checksum file and marker are there."""
+    return InboxIntake(stream.spark, output).follow(stream)
+
+
+BATCH_JOBS = (
+    evaluate,
+    quality_checks,
+    release,
+    ingest_files,
+    failure_evidence,
+    load_csv,
+    lake,
+    lake_strict,
+    warehouse,
+    replica,
+    query,
+)
+STREAM_JOBS = (
+    event_handler,
+    worker,
+    shard_processor,
+    normalise,
+    apply_changes,
+    follow_topic,
+    watch_inbox,
+)
 STREAM_OPTIONS = {
     "source": {"required": True, "help": "a folder, or kafka://SERVERS/TOPIC"},
     "checkpoint": {"required": True, "help": "the folder that keeps this job's progress"},
@@ -160,7 +226,11 @@ def _parser() -> argparse.ArgumentParser:
 def _options(job: Callable) -> dict[str, dict]:
     _, *parameters = inspect.signature(job).parameters.values()
     own = {
-        option.name: {"required": option.default is option.empty, "default": option.default}
+        option.name: {
+            "required": option.default is option.empty,
+            "default": option.default,
+            "type": option.annotation,
+        }
         for option in parameters
     }
     return STREAM_OPTIONS | own if job in STREAM_JOBS else own

@@ -1,12 +1,22 @@
 """Watch the inbox, and decide each file as soon as it and both of its sidecars are there."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedgate.functions.times import elapsed
 from feedgate.plans.inbox.content import FILE_KEY
-from feedgate.plans.inbox.decisions import data_file_name, decide, list_deliveries
+from feedgate.plans.inbox.decisions import (
+    data_file_name,
+    decide,
+    list_arrivals,
+    list_deliveries,
+    objects_of,
+)
 from feedgate.plans.inbox.file_schema import CUSTOMER_FILES, FileSchema
+from feedgate.sources.inbox import UploadFolders
+from feedgate.sources.landed import is_landed
 from feedgate.storage.paths import child
 from feedgate.storage.tables import Batch, KeyedTable, Table
 from feedgate.streaming.runner import Stream, cached
@@ -15,10 +25,10 @@ _DELIVERY = ["upload_id", "data_file"]
 
 
 class InboxIntake:
-    """`decisions` has a row per released file; `waiting` has the objects of incomplete ones.
+    """`decisions` has a row per released file.
 
-    Objects wait in a table rather than in stream state, because they can be large and the wait
-    has no limit. They leave it with their file's decision.
+    Incomplete files wait where they were uploaded. Landed objects wait in the table `waiting`
+    rather than in stream state, because they can be large and the wait has no limit.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: FileSchema = CUSTOMER_FILES):
@@ -27,8 +37,26 @@ class InboxIntake:
         self.waiting = Table(spark, child(root, "waiting"))
 
     def follow(self, stream: Stream) -> StreamingQuery:
-        """Take in the objects of every batch, in whatever order they come."""
-        return stream.consume("inbox_objects", self._take_in)
+        """Watch upload folders or a landed table. Objects may come in any order."""
+        if is_landed(stream.source):
+            return stream.consume("inbox_objects", self._take_in)
+        # Spark's file source would never show a marker, because it skips empty files.
+        return stream.poll(partial(self._look_into, stream.source))
+
+    def _look_into(self, folders: str) -> None:
+        """Open only the files that are complete and have no decision yet."""
+        inbox = UploadFolders(self.decisions.spark, folders)
+        complete = list_arrivals(inbox.listing).dropna(subset="ready_at")
+        if self.decisions.exists():
+            complete = complete.join(self.decisions.read(), FILE_KEY, "left_anti")
+            if complete.isEmpty():
+                return
+        self._release(inbox.read(objects_of(inbox.listing, complete)), None)
+
+    def _release(self, objects: DataFrame, batch: Batch | None) -> None:
+        released = decide(objects, self.schema).dropna(subset="ready_at")
+        wait = elapsed("arrived_at", "ready_at")
+        self.decisions.upsert(released.withColumn("wait_seconds", wait), batch)
 
     def _take_in(self, arrivals: DataFrame, batch: Batch) -> None:
         with cached(arrivals.withColumn("data_file", data_file_name())) as objects:
@@ -37,9 +65,7 @@ class InboxIntake:
                 earlier = self.waiting.read().join(touched, _DELIVERY, "left_semi")
                 objects = objects.unionByName(earlier.join(objects, FILE_KEY, "left_anti"))
 
-            released = decide(objects, self.schema).dropna(subset="ready_at")
-            wait = elapsed("arrived_at", "ready_at")
-            self.decisions.upsert(released.withColumn("wait_seconds", wait), batch)
+            self._release(objects, batch)
             complete = list_deliveries(objects).dropna(subset="ready_at").select(*FILE_KEY)
             incomplete = objects.join(complete.toDF(*_DELIVERY), _DELIVERY, "left_anti")
             self.waiting.replace_where(touched, incomplete, batch)

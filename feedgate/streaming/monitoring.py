@@ -8,43 +8,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedgate.functions.numbers import percent
-from feedgate.functions.times import elapsed, window_start
+from feedgate.functions.times import HOUR, elapsed, window_start
 from feedgate.storage.paths import child
 from feedgate.storage.tables import Batch, KeyedTable, Table
 from feedgate.streaming.envelopes import judge_envelopes
-from feedgate.streaming.runner import Stream, cached, refresh_windows
+from feedgate.streaming.runner import DAY, Stream, cached, refresh_windows, with_day
 
 
-class AlertCounts(KeyedTable):
+class AlertCounts:
     """The alerts per hour of arrival and error, so that a flood of them stays readable."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, ["window_start", "error"], [F.desc("alert_count")])
-
-    def follow(self, stream: Stream, lateness_limit: str | None = None) -> StreamingQuery:
-        """Keep the table up to date. Only the positions of bad records are held as state.
-
-        By default a row counts however late it is delivered. A `lateness_limit` such as `"7 days"`
-        gives that up for a bound on the state.
-        """
-        judged = judge_envelopes(stream.read("stream_records"))
-        alerts = judged.select("record_seq", "arrived_at", "error").dropna(subset="error")
-        if lateness_limit:
-            alerts = alerts.withWatermark("arrived_at", lateness_limit)
-        counts = (
-            alerts.dropDuplicates(["record_seq", "arrived_at"])
-            .groupBy(F.window("arrived_at", "1 hour"), "error")
-            .agg(
-                F.count("*").alias("alert_count"),
-                F.min("record_seq").alias("first_record_seq"),
-                F.max("record_seq").alias("last_record_seq"),
-            )
-            .select(F.col("window.start").alias("window_start"), "*")
-            .drop("window")
-        )
-        updates = counts.writeStream.outputMode("update")
-        # A retried batch must run again to rebuild its state. Counts only grow, so that is safe.
-        return stream.start(updates.foreachBatch(lambda rows, _: self.upsert(rows)))
+    def __init__(self, spark: SparkSession, root: str):
+        self.alerts = KeyedTable(spark, child(root, "alerts"), ["record_seq"], partition_by=DAY)
+        self.hours = Table(spark, child(root, "hours"), DAY)
+
+    def follow(self, stream: Stream) -> StreamingQuery:
+        """Keep the counts up to date. A row counts in its own hour, however late it comes."""
+        return stream.consume("stream_records", self._update)
+
+    def read(self) -> DataFrame:
+        """The counts so far."""
+        return self.hours.read().drop(DAY)
+
+    def _update(self, envelopes: DataFrame, batch: Batch) -> None:
+        hour = window_start("arrived_at", HOUR).alias("window_start")
+        bad = judge_envelopes(envelopes).select(hour, "record_seq", "error").dropna(subset="error")
+        with cached(with_day(bad)) as alerts:
+            self.alerts.upsert(alerts, batch)
+            refresh_windows(self.hours, self.alerts, alerts, _count_alerts, batch)
 
 
 class ShardMetrics:
@@ -52,14 +43,18 @@ class ShardMetrics:
 
     def __init__(self, spark: SparkSession, root: str, width: timedelta = timedelta(minutes=10)):
         self.width = width
-        self.deliveries = Table(spark, child(root, "deliveries"))
-        self.windows = Table(spark, child(root, "windows"))
+        self.deliveries = Table(spark, child(root, "deliveries"), DAY)
+        self.windows = Table(spark, child(root, "windows"), DAY)
         self.batches = Table(spark, child(root, "batches"))
 
     def follow(self, stream: Stream) -> StreamingQuery:
         """Keep `windows` up to date and add a row to `batches` for every batch."""
         return stream.consume("stream_records", self._update)
 
+    def read(self) -> DataFrame:
+        """The windows so far."""
+        return self.windows.read().drop(DAY)
+
     def _update(self, envelopes: DataFrame, batch: Batch) -> None:
         started = time.monotonic()
         delivered = judge_envelopes(envelopes).select(
@@ -69,9 +64,9 @@ class ShardMetrics:
             F.col("error").isNotNull().alias("is_error"),
             "arrived_at",
         )
-        with cached(delivered):
+        with cached(with_day(delivered)) as delivered:
             self.deliveries.append(delivered.drop("arrived_at"), batch)
-            refresh_windows(self.windows, self.deliveries.read(), delivered, _summarise, batch)
+            refresh_windows(self.windows, self.deliveries, delivered, _summarise, batch)
             seconds = time.monotonic() - started
             measured = delivered.agg(
                 F.lit(batch.number).alias("batch_number"),
@@ -82,6 +77,14 @@ class ShardMetrics:
             self.batches.append(measured, batch)
 
 
+def _count_alerts(alerts: DataFrame) -> DataFrame:
+    return alerts.groupBy("window_start", "error").agg(
+        F.count("*").alias("alert_count"),
+        F.min("record_seq").alias("first_record_seq"),
+        F.max("record_seq").alias("last_record_seq"),
+    )
+
+
 def _summarise(deliveries: DataFrame) -> DataFrame:
     records, errors = F.count("*"), F.count_if("is_error")
     return (

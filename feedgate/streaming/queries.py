@@ -1,7 +1,5 @@
 """The streaming jobs, each run to the end of a landed table; the result is what it stored."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,7 +73,7 @@ def stream_shard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, records, errors and position per channel and ten minutes."""
     metrics = ShardMetrics(spark, scratch_dir(spark, "shard_metrics"))
     metrics.follow(_envelopes(spark, data_dir)).awaitTermination()
-    return metrics.windows.read()
+    return metrics.read()
 
 
 def realtime_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +94,7 @@ def realtime_minute_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live totals per minute and category."""
     live = realtime.MinuteTotals(spark, scratch_dir(spark, "minute_totals"))
     live.follow(_stream(spark, data_dir, "realtime_lines")).awaitTermination()
-    return live.totals.read()
+    return live.read()
 
 
 def realtime_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +138,8 @@ def cdc_topic_replica(spark: SparkSession, data_dir: str) -> DataFrame:
 def partner_event_stream_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's accepted, rejected and duplicate lines when ids are unique over all."""
     gate = EventGate(spark, scratch_dir(spark, "event_gate"))
-    # The files of a landed table aren't in stream order, so they must be ordered in one batch.
-    stream = replace(_stream(spark, data_dir, "partner_events"), batch_bytes=None)
-    gate.follow(stream, load(spark, data_dir, "partner_customers")).awaitTermination()
+    lines = load(spark, data_dir, "partner_events")
+    gate.catch_up(lines, load(spark, data_dir, "partner_customers"))
     return gate.counts()
 
 

@@ -24,7 +24,7 @@ from feedgate.operators.unions import union_all
 from feedgate.runs import side_by_side
 from feedgate.storage.paths import child
 from feedgate.storage.tables import Batch, KeyedTable, Table
-from feedgate.streaming.runner import Stream, cached, refresh_windows
+from feedgate.streaming.runner import DAY, Stream, cached, refresh_windows, with_day
 
 CONSOLE = "console"
 EMITTED_LINES = "record_seq bigint, shard_id string, line string"
@@ -110,8 +110,14 @@ class MinuteTotals:
     def __init__(self, spark: SparkSession, root: str, lateness: timedelta = ALLOWED_LATENESS):
         self.lateness = lateness
         identity = ["window_start", "event_time", "event_id"]
-        self.counted = KeyedTable(spark, child(root, "counted_events"), identity, ["record_seq"])
-        self.totals = Table(spark, child(root, "totals"))
+        self.counted = KeyedTable(
+            spark, child(root, "counted_events"), identity, ["record_seq"], DAY
+        )
+        self.totals = Table(spark, child(root, "totals"), DAY)
+
+    def read(self) -> DataFrame:
+        """The totals so far."""
+        return self.totals.read().drop(DAY)
 
     def follow(self, stream: Stream) -> StreamingQuery:
         """Bring `totals` up to date with every batch, open minutes included."""
@@ -119,9 +125,10 @@ class MinuteTotals:
 
     def _update(self, lines: DataFrame, batch: Batch) -> None:
         punctual = _events_by_minute(lines).where(~_is_late(self.lateness))
-        with cached(punctual.select("window_start", *EVENT_FIELDS, "record_seq")) as events:
+        events = with_day(punctual.select("window_start", *EVENT_FIELDS, "record_seq"))
+        with cached(events):
             self.counted.upsert(events, batch)
-            refresh_windows(self.totals, self.counted.read(), events, _total_minutes, batch)
+            refresh_windows(self.totals, self.counted, events, _total_minutes, batch)
 
 
 class LateEvents(KeyedTable):
@@ -148,7 +155,7 @@ def corrected_totals(live: MinuteTotals, late: LateEvents) -> DataFrame:
     )
     late_totals = _total_minutes(additions).withColumn("late_count", F.col("event_count"))
     return (
-        union_all([live.totals.read(), late_totals])
+        union_all([live.read(), late_totals])
         .groupBy("window_start", "category")
         .agg(
             F.sum("event_count").alias("event_count"),

@@ -18,7 +18,7 @@ from feedgate.streaming.envelopes import is_from, judge_envelopes
 from feedgate.streaming.outputs import Alerts, EventStore, Output, Quarantine, Receipts, RetryList
 from feedgate.streaming.runner import Handler, Stream, cached, in_portions, stop_between_batches
 
-WORKER_MAX_RECORDS = 100_000_000
+WORKER_MAX_RECORDS = 5_000_000
 
 
 @dataclass(frozen=True)

@@ -1,7 +1,7 @@
 """How a stream is read, paced and handed to a job batch by batch."""
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -9,14 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedgate.functions.numbers import floor_divide
+from feedgate.functions.times import utc_date
 from feedgate.operators.joins import lookup
 from feedgate.operators.layout import spread_batch
 from feedgate.operators.ordered import with_row_number
 from feedgate.sources.streams import read_stream
 from feedgate.storage.paths import child, read_text
+from feedgate.storage.scratch import materialize, scratch_scope
 from feedgate.storage.tables import Batch, Table
 
 Handler = Callable[[DataFrame, Batch], None]
+DAY = "window_date"
+PORTION = "portion"
 
 
 @dataclass(frozen=True)
@@ -49,11 +54,21 @@ class Stream:
 
     def consume(self, name: str, handle: Handler) -> StreamingQuery:
         """Call `handle` with each batch of the input `name`; progress is saved when it returns."""
+        return self.process(self.read(name), lambda rows, batch: handle(spread_batch(rows), batch))
 
-        def on_batch(rows: DataFrame, number: int) -> None:
-            handle(spread_batch(rows), self.batch(number))
+    def process(self, rows: DataFrame, handle: Handler, mode: str = "append") -> StreamingQuery:
+        """`consume` for any streaming DataFrame. A batch's scratch space is released after it."""
 
-        return self.start(self.read(name).writeStream.foreachBatch(on_batch))
+        def on_batch(batch_rows: DataFrame, number: int) -> None:
+            with scratch_scope(self.spark):
+                handle(batch_rows, self.batch(number))
+
+        return self.start(rows.writeStream.outputMode(mode).foreachBatch(on_batch))
+
+    def poll(self, look: Callable[[], None]) -> StreamingQuery:
+        """Call `look` at this stream's pace, for a source that Spark has no reader for."""
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return self.process(ticks, lambda *_: look())
 
     def batch(self, number: int) -> Batch:
         """A batch's identity. It survives a restart, but a fresh checkpoint is a new writer."""
@@ -71,6 +86,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def with_portion(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
+    """Add the `portion`, from 0, that each row falls in if `size` are taken at a time in order."""
+    numbered = with_row_number(rows, [], order, PORTION)
+    return numbered.withColumn(PORTION, floor_divide(F.col(PORTION) - 1, size))
+
+
 def in_portions(handle: Handler, max_records: int, position: str) -> Handler:
     """A handler that passes `handle` at most `max_records` rows at a time, in stream order.
 
@@ -82,11 +103,10 @@ def in_portions(handle: Handler, max_records: int, position: str) -> Handler:
         if size <= max_records:
             handle(rows, batch)
             return
-        with cached(with_row_number(rows, [], [position], "_number")) as numbered:
-            for first in range(1, size + 1, max_records):
-                portion = numbered.where(F.col("_number").between(first, first + max_records - 1))
-                writer = f"{batch.writer}/{first}+{max_records}"
-                handle(portion.drop("_number"), Batch(writer, batch.number))
+        portions = materialize(with_portion(rows, [position], max_records), "portions", PORTION)
+        for number, first in enumerate(range(0, size, max_records)):
+            portion = spread_batch(portions.where(F.col(PORTION) == number).drop(PORTION))
+            handle(portion, Batch(f"{batch.writer}/{first}+{max_records}", batch.number))
 
     return handle_portions
 
@@ -106,7 +126,7 @@ def stop_between_batches(query: StreamingQuery) -> None:
 
 def refresh_windows(
     totals: Table,
-    facts: DataFrame,
+    facts: Table,
     arrivals: DataFrame,
     summarise: Callable[[DataFrame], DataFrame],
     batch: Batch,
@@ -114,12 +134,13 @@ def refresh_windows(
     """Recompute from the stored `facts` the totals of each `window_start` that a batch touched.
 
     Unlike a watermark this never drops a late row, and unlike unbounded state it keeps nothing in
-    executors. The batch's time range is pushed down, so older files are skipped.
+    executors. Both tables are partitioned by `DAY`, and only the touched days are read.
     """
-    touched = arrivals.select("window_start").distinct()
-    micros = F.unix_micros("window_start")
-    bounds = arrivals.agg(F.min(micros), F.max(micros)).first()
-    first, last = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in bounds)
-    recent = facts.where(F.col("window_start").between(first, last))
-    current = summarise(lookup(recent, touched, ["window_start"], "left_semi"))
-    totals.replace_where(touched, current, batch)
+    touched, days = arrivals.select("window_start").distinct(), facts.days_of(arrivals)
+    current = summarise(lookup(facts.read(days), touched, ["window_start"], "left_semi"))
+    totals.replace_where(touched, with_day(current), batch, days)
+
+
+def with_day(windows: DataFrame) -> DataFrame:
+    """Add `DAY`, the UTC date of each row's `window_start`."""
+    return windows.withColumn(DAY, utc_date("window_start"))

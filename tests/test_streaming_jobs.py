@@ -6,7 +6,10 @@ import os
 import signal
 import time
 from dataclasses import replace
+from datetime import UTC, date, datetime
+from pathlib import Path
 from threading import Thread
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,22 +18,24 @@ from feedgate import cli
 from feedgate.plans.cdc.replica import Replica
 from feedgate.storage.tables import Batch
 from feedgate.streaming import realtime, routing
-from feedgate.streaming.event_gate import EventGate
+from feedgate.streaming.event_gate import EventGate, OutOfOrder
 from feedgate.streaming.intake import InboxIntake
 from feedgate.streaming.monitoring import AlertCounts, ShardMetrics
 from feedgate.streaming.outputs import Receipts, RetryList
 from feedgate.streaming.replication import TopicReplica, follow_change_files
 from feedgate.streaming.runner import Stream, in_portions
+from tests.awkward import write_table
 from tests.model import changes, inbox, reports, streams
 from tests.model.formats import as_json
 from tests.support import assert_rows, crash_before_commit, rows_of
+from tests.test_inbox_jobs import GOOD, MARCH, upload
 
 
 class Feed:
     """A folder that receives one of the awkward tables in three segments."""
 
     def __init__(self, spark, tables, folder):
-        self.tables, self.folder = tables, folder / "source"
+        self.tables, self.folder = tables, folder / "source.parquet"
         self.folder.mkdir()
         self.stream = Stream(spark, str(self.folder), str(folder / "progress"), batch_limit=1)
 
@@ -91,6 +96,17 @@ def test_the_worker_acknowledges_only_what_is_stored(spark, feed, awkward, out):
         routing.start_worker(stream, written, receipts, "carrier pigeon")
 
 
+def test_the_workers_limit_can_be_set_and_leaves_no_scratch(spark, feed, out, configure, tmp_path):
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    configure({"spark.checkpoint.dir": str(tmp_path / "shared")})
+    feed.deliver("stream_records", [0])
+    size = spark.read.parquet(feed.stream.source).count()
+    paths = ["--source", feed.stream.source, "--checkpoint", feed.stream.checkpoint, "--output", out]
+    cli.main(["worker", *paths, "--max-records", str(size // 3 + 1)])
+    assert len(Receipts(spark, f"{out}/receipts").live_folders()) == 3
+    assert [list(folder.iterdir()) for folder in (tmp_path / "shared").iterdir()] == [[]]
+
+
 def test_portions_are_bounded_and_in_order(spark):
     portions = []
     handle = in_portions(lambda rows, _: portions.append(sorted(rows_of(rows))), 2, "id")
@@ -141,7 +157,7 @@ def test_alert_counts(spark, feed, awkward, out):
 def test_shard_metrics(spark, feed, awkward, out):
     metrics = ShardMetrics(spark, out)
     feed.run_with_crash("stream_records", metrics.follow, "windows")
-    assert_rows(metrics.windows.read(), streams.stream_shard_metrics(awkward))
+    assert_rows(metrics.read(), streams.stream_shard_metrics(awkward))
     sizes = dict(rows_of(metrics.batches.read(), "batch_number", "input_rows"))
     assert sizes.keys() == {0, 1, 2} and sum(sizes.values()) == len(awkward.stream_records)
 
@@ -165,7 +181,25 @@ def test_search_index(spark, feed, awkward, out):
 def test_minute_totals(spark, feed, awkward, out):
     live = realtime.MinuteTotals(spark, out)
     feed.run_with_crash("realtime_lines", live.follow, "totals", [("record_seq", "descending")])
-    assert_rows(live.totals.read(), streams.realtime_minute_totals(awkward))
+    assert_rows(live.read(), streams.realtime_minute_totals(awkward))
+
+
+def test_one_old_row_rereads_only_its_own_day(spark, feed, out):
+    def send(name, *days):
+        moments = [datetime(2025, 4, day, tzinfo=UTC) for day in days]
+        events = (json.dumps({"event_id": name, "event_time": str(at)}) for at in moments)
+        rows = [(len(name), at, "s0", line) for at, line in zip(moments, events, strict=True)]
+        write_table(feed.folder / name, "realtime_lines", rows)
+        live.follow(feed.stream).awaitTermination()
+
+    live = realtime.MinuteTotals(spark, out)
+    send("first", 1, 2, 3, 4)
+    live.counted.read = Mock(wraps=live.counted.read)
+    send("second", 1, 5)
+    (days,) = live.counted.read.call_args.args
+    folders = {Path(file).parent.name[-10:] for file in live.counted.read(days).inputFiles()}
+    assert folders == {str(date(2025, 4, 1)), str(date(2025, 4, 5))}
+    assert sorted(rows_of(live.read(), "event_count")) == [(1,)] * 4 + [(2,)]
 
 
 def test_change_files(spark, feed, awkward, out):
@@ -191,6 +225,38 @@ def test_a_retried_batch_is_no_duplicate_of_itself(spark, feed, table, awkward,
     assert_rows(gate.counts(), reports.partner_event_stream_gate(awkward))
 
 
+def test_the_gate_refuses_a_batch_that_goes_back(spark, feed, table, out):
+    feed.deliver("partner_events", range(3))
+    with pytest.raises(Exception, match=OutOfOrder.__name__):
+        EventGate(spark, out).follow(feed.stream, table("partner_customers")).awaitTermination()
+
+
+def test_the_gate_takes_an_unordered_table_in_bounded_batches(spark, feed, table, awkward, out):
+    feed.deliver("partner_events", range(3))
+    gate, lines = EventGate(spark, out), spark.read.parquet(feed.stream.source)
+    inputs = (lines, table("partner_customers"), len(awkward.partner_events) // 4 + 1)
+    with crash_before_commit("progress"):
+        gate.catch_up(*inputs)
+    gate.catch_up(*inputs)
+    assert_rows(gate.counts(), reports.partner_event_stream_gate(awkward))
+    assert len(gate.lines.live_folders()) == 4
+
+
+def test_an_upload_is_released_when_its_empty_marker_arrives(spark, tmp_path, out):
+    folders = upload(tmp_path / "in", 1, MARCH, GOOD, sidecars=[".sha256"])
+    decisions = InboxIntake(spark, out).decisions
+
+    def released():
+        cli.main(["watch-inbox", "--source", folders, "--checkpoint", f"{out}/at", "--output", out])
+        return rows_of(decisions.read(), "upload_id", "status")
+
+    assert released() == []
+    Path(folders, "partner_id=1/upload_id=1", f"{MARCH}.complete").touch()
+    assert released() == [(1, "validated")]
+    commits = decisions.live_folders()
+    assert released() == [(1, "validated")] and decisions.live_folders() == commits
+
+
 def test_files_wait_for_their_sidecars_across_batches(spark, feed, awkward, out):
     intake = InboxIntake(spark, out)
     feed.run_with_crash("inbox_objects", intake.follow, "waiting")
