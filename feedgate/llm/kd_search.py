@@ -198,6 +198,8 @@ def _search_shard(
     k: int, metric: str, exclude_self: bool, leaf_size: int, shard: pa.Table, block: pa.Table
 ) -> pa.Table:
     """The rows of a shard that beat the kth result (`score`, `vec_id`) of a block's queries."""
+    if not len(shard) or not len(block):
+        return block.select(["query_id", "vec_id", "score"]).slice(0, 0)
     points, queries = _matrices(shard, block)
     query_ids = block["query_id"].to_numpy()
     known = block["score"].fill_null(0).to_numpy()
