@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from feedgate.llm import byte_bpe
 from feedgate.llm.decontamination import drop_contaminated
-from feedgate.llm.frames import stage
 from feedgate.llm.line_chunks import remove_repeated_chunks
 from feedgate.llm.near_duplicates import drop_near_duplicates
 from feedgate.llm.queries import TOXIC_SCORE, toxicity_model
@@ -18,6 +17,7 @@ from feedgate.llm.tables import load
 from feedgate.llm.toxicity import drop_toxic
 from feedgate.llm.vocabulary import read_vocabulary
 from feedgate.operators.layout import spread
+from feedgate.storage.scratch import save, scratch_dir, scratch_scope
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,5 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result to shared storage."""
     docs = load(spark, sf_dir, "documents")
     for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), name)
+        output = scratch_dir(spark, name)
+        with scratch_scope(spark):
+            docs = save(function(spark, docs, sf_dir), output)
     return docs
