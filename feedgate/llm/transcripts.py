@@ -56,7 +56,7 @@ def fit_role_model(
         return F.transform(
             F.split(text_of(turn["text"]), "\n"),
             lambda line, number: F.struct(
-                (2 * role + (number > 0).cast("int")).alias("state"), _features(line).alias("seen")
+                (2 * role + (number > 0).cast("int")).alias("state"), line_features(line).alias("seen")
             ),
         )
 
@@ -102,7 +102,7 @@ def parse_transcripts(
     place = F.struct("conv_id", "part", digest_of("text").alias("digest")).alias("place")
     parts = parts.select(place, text_of("text").alias("text")).where(trimmed("text") != "")
     parts = stage(parts.distinct().select("place", F.split("text", "\r?\n").alias("lines")), "parts")
-    seen = F.transform("lines", _features)
+    seen = F.transform("lines", line_features)
 
     summary = map_chunks(seen, partial(_summarise_parts, model), _SUMMARY)
     summaries = parts.select("place", summary.alias("summary"))
@@ -118,7 +118,7 @@ def parse_transcripts(
     return _render(decoded, template)
 
 
-def _features(line: Column) -> Column:
+def line_features(line: Column) -> Column:
     """What the model sees of a line."""
     marker = F.regexp_extract(line, _MARKER, 0)
     ending = F.regexp_replace(F.right(F.rtrim(line), F.lit(1)), r"[\p{L}\d]", "a")
