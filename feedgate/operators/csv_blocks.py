@@ -56,7 +56,7 @@ def record_runs(files: DataFrame) -> DataFrame:
 
 
 def each_record(runs: DataFrame, is_readable: Column) -> DataFrame:
-    """Add `record_number`, from 1, and `record`. A file that isn't readable has one empty record."""
+    """Add `record_number`, from 1, and `record`. An unreadable file has one empty record."""
     records = F.when(is_readable, F.col("records")).when(F.col("records_before") == 0, F.lit([""]))
     numbered = runs.select("*", F.posexplode(records).alias("record_number", "record"))
     number = F.col("records_before") + F.col("record_number") + 1

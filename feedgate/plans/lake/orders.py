@@ -129,7 +129,9 @@ def _with_headers(findings: DataFrame, files: DataFrame) -> DataFrame:
         "bad_value": F.array_join("missing_columns", ","),
     }
     is_sound = F.col("fault").isNull()
-    overruled = {name: F.when(is_sound, F.col(name)).otherwise(if_faulty[name]) for name in if_faulty}
+    overruled = {
+        name: F.when(is_sound, F.col(name)).otherwise(value) for name, value in if_faulty.items()
+    }
     return (
         faults.join(findings, "source_file", "left")
         .fillna({"status": "loaded", "input_records": 0})

@@ -46,9 +46,9 @@ def parse_events(lines: DataFrame, *keep: str, **derived: Column) -> DataFrame:
     if "record" in keep:
         record = F.when(F.col("is_plain"), F.col("line")).otherwise(event_json())
         offered = offered.withColumn("record", record)
-    columns = ("delivery_id", "line_number", "is_json", "is_object", *EVENT_MEMBERS, *keep, *derived)
+    columns = ("delivery_id", "line_number", "is_json", "is_object", *EVENT_MEMBERS, *keep)
     # The cut also keeps each generated method small enough for the JVM to compile it.
-    texts = computed_once(offered.select(*columns))
+    texts = computed_once(offered.select(*columns, *derived))
     return texts.withColumns(_normalised_texts()).withColumns(_typed_members())
 
 

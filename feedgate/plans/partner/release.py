@@ -38,7 +38,12 @@ class DeliveryReleases:
         self.alerts = Table(spark, child(root, "hold_alerts"))
 
     def release(
-        self, deliveries: DataFrame, records: DataFrame, lines: DataFrame, rules: DataFrame, run: Run
+        self,
+        deliveries: DataFrame,
+        records: DataFrame,
+        lines: DataFrame,
+        rules: DataFrame,
+        run: Run,
     ) -> None:
         """Check the listed deliveries that aren't released yet, and publish those that are fit."""
         if self.decisions.exists():

@@ -182,7 +182,8 @@ class _Rules:
 
 
 def _rules(max_attempts: int, until: datetime | None) -> _Rules:
-    return _Rules(max_attempts, until, to_arrow_schema(StructType.fromDDL(SCHEMAS["api_responses"])))
+    schema = StructType.fromDDL(SCHEMAS["api_responses"])
+    return _Rules(max_attempts, until, to_arrow_schema(schema))
 
 
 def _ask_server(url_template: str, fetch: Callable, first_pause: float, request: dict) -> dict:
@@ -200,7 +201,8 @@ def _ask_server(url_template: str, fetch: Callable, first_pause: float, request:
 
 
 def _poll_servers(ask: Callable[[dict], dict], rules: _Rules, starts: Batches) -> Batches:
-    return rules.as_batches(row for start in rules.as_rows(starts) for row in rules.poll(ask, start))
+    partners = rules.as_rows(starts)
+    return rules.as_batches(row for start in partners for row in rules.poll(ask, start))
 
 
 def _poll_recording(rules: _Rules, batches: Batches) -> Batches:

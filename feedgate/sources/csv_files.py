@@ -99,9 +99,9 @@ def load_csv_files(files: DataFrame, columns: Sequence[str], output_dir: str) ->
     """
     surplus = F.size("values") - F.size("names")
     shape = F.when(surplus < 0, "short").when(surplus > 0, "long").otherwise("complete")
-    is_data = F.col("record_number") > 1
+    status = F.when(F.col("record_number") > 1, shape).otherwise(F.col("status"))
     records = _each_value_list(_headed_runs(files)).withColumns(
-        {"status": F.when(is_data, shape).otherwise(F.col("status")), "other": _other_fields(columns)}
+        {"status": status, "other": _other_fields(columns)}
     )
     table = records.select(
         *file_columns(files),
@@ -143,6 +143,7 @@ def _value_under(name: str) -> Column:
 
 def _other_fields(wanted: Sequence[str]) -> Column:
     def named(value: Column, at: Column) -> Column:
-        return F.struct(F.coalesce(F.get("names", at), F.lit("")).alias("name"), value.alias("value"))
+        name = F.coalesce(F.get("names", at), F.lit(""))
+        return F.struct(name.alias("name"), value.alias("value"))
 
     return F.filter(F.transform("values", named), lambda field: ~field["name"].isin(*wanted))

@@ -39,7 +39,7 @@ class UploadFolders:
         self.listing = materialize(listing, "listing")
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
-        """A snapshot of the wanted rows of the listing, or of all, as blocks that any task can take.
+        """A snapshot of the wanted rows of the listing, or of all, cut into blocks.
 
         Partners may still be writing, so every check works on these bytes.
         """
@@ -47,7 +47,7 @@ class UploadFolders:
         return materialize(read_objects(chosen, self.root).dropna(subset="content"), "inbox")
 
     def copy(self, objects: DataFrame, plan: DataFrame, root: str) -> None:
-        """Copy objects to their `keys` in the plan, failing if one has changed since it was read."""
+        """Copy objects to their `keys` in the plan, failing if one changed since it was read."""
         sources = objects.dropna(subset="sha256").select(*_OBJECT, "key", "sha256")
         copy_objects(sources.join(plan, _OBJECT), self.root, root)
 

@@ -71,10 +71,11 @@ def _join_lines(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             step = len(lines) * block_bytes // lines.values.nbytes + 1
             for first in range(0, len(lines), step):
                 content = b"\n".join([*lines.values[first : first + step].to_pylist(), b""])
-                # A split has hardly more lines than bytes, so these numbers follow the file's order.
+                # A split has hardly more lines than bytes, so the numbers keep the file's order.
                 number = 2 * start.as_py() + made[path, start]
                 made[path, start] += 1
-                yield pa.record_batch({"file_path": [path], "block": [number], "content": [content]})
+                block = {"file_path": path.as_py(), "block": number, "content": content}
+                yield pa.RecordBatch.from_pylist([block])
 
 
 def _with_positions(files: DataFrame) -> DataFrame:

@@ -164,7 +164,8 @@ def _read_files(root: str, block_bytes: int, batches: Batches) -> Batches:
         return chain([next(blocks)], blocks)
 
     def combine(batch: pa.RecordBatch, rows: list[int], blocks: list[dict]) -> pa.RecordBatch:
-        own, added = batch.take(pa.array(rows, "int64")), pa.RecordBatch.from_pylist(blocks, _BLOCKS)
+        own = batch.take(pa.array(rows, pa.int64()))
+        added = pa.RecordBatch.from_pylist(blocks, _BLOCKS)
         return pa.record_batch(own.columns + added.columns, own.schema.names + _BLOCKS.names)
 
     with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
@@ -182,7 +183,9 @@ def _read_files(root: str, block_bytes: int, batches: Batches) -> Batches:
             yield combine(batch, rows, blocks)
 
 
-def _file_blocks(filesystem: fs.FileSystem, base: str, key: str, block_bytes: int) -> Iterator[dict]:
+def _file_blocks(
+    filesystem: fs.FileSystem, base: str, key: str, block_bytes: int
+) -> Iterator[dict]:
     try:
         stream = _open_file(filesystem, base, key)
     except FileNotFoundError:

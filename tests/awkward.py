@@ -332,7 +332,7 @@ class Builder:
             yield f"c{number}", self.pick(EMAILS[:2]), datetime(2025, 1, 1, tzinfo=UTC)
 
     def api_responses(self):
-        days = [datetime(2025, 3, 1, tzinfo=UTC) + timedelta(days=15 * step) for step in range(-1, 7)]
+        days = [datetime(2025, 3, 1, tzinfo=UTC) + timedelta(days=15 * n) for n in range(-1, 7)]
         rows = []
         for partner, span, page, attempt in product(range(30), range(7), range(1, 4), range(1, 6)):
             status = self.pick([200, 200, 200, 503, 429, None], [404], 0.02)

@@ -270,7 +270,8 @@ def loaded_rows(content):
     )[0]
     yield 1, status, *[None] * 7
     for number, values in enumerate(records[1:] if status == "readable" else [], start=2):
-        shape = ("complete", "long", "short")[(len(values) > len(names)) - (len(values) < len(names))]
+        surplus = len(values) - len(names)
+        shape = "long" if surplus > 0 else "short" if surplus else "complete"
         fields = list(zip([*names, *[""] * len(values)], values, strict=False))
         extra = [field for field in fields if field[0] not in HEADER]
         wanted = map(dict(fields).get, HEADER)

@@ -117,9 +117,9 @@ def test_uploads_cut_at_any_line_are_judged_like_whole_ones(spark, small_blocks,
         upload(tmp_path, row.upload_id, row.object_name, row.content, sidecars=())
     blocks = UploadFolders(spark, str(tmp_path)).read()
     digest = F.when(F.col("status") == "validated", F.col("calculated_sha256"))
-    decided = decide(blocks, CUSTOMER_FILES)
+    verdict = (*FILE_KEY, "status", "reason", digest, "error_count")
     for found, expected in (
-        (decided.select(*FILE_KEY, "status", "reason", digest, "error_count"), model.delivery_decisions),
+        (decide(blocks, CUSTOMER_FILES).select(*verdict), model.delivery_decisions),
         (row_errors(blocks, CUSTOMER_FILES).drop("expected", "actual"), model.delivery_row_errors),
         (check_encoding(blocks), model.delivery_encoding_check),
     ):

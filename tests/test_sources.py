@@ -99,7 +99,8 @@ def test_files_cut_at_any_line_load_like_whole_ones(spark, small_blocks, awkward
     fields = ["", " ", "a", 'a"b', '""', '"a,\n\n""b\r\n"', '"\n,"', '"\n"', "é"]
     contents = [row.content for row in awkward.inbox_objects] + [b"\n\r\n\n\n"]
     for _ in range(150):
-        records = (",".join(rng.sample(fields, rng.randint(1, 4))) for _ in range(rng.randint(1, 9)))
+        widths = rng.choices(range(1, 5), k=rng.randint(1, 9))
+        records = [",".join(rng.sample(fields, width)) for width in widths]
         contents.append(("email," + rng.choice(["\n", "\r\n\n"]).join(records)).encode())
         contents.append("".join(rng.choices(['"', ",", "\n", "a", "\r"], k=30)).encode())
     (folder := tmp_path / "in").mkdir()
@@ -107,7 +108,7 @@ def test_files_cut_at_any_line_load_like_whole_ones(spark, small_blocks, awkward
         (folder / str(number)).write_bytes(content)
 
     cli.main(["load-csv", "--folder", str(folder), "--columns", HEADER, "--output", out])
-    expected = [(str(n), *row) for n, content in enumerate(contents) for row in loaded_rows(content)]
+    expected = [(str(n), *row) for n, data in enumerate(contents) for row in loaded_rows(data)]
     assert_rows(spark.read.parquet(current_release(spark, out)), expected)
 
 

@@ -110,7 +110,8 @@ def test_files_survive_writing_listing_and_reading(spark, out):
     write_objects(spark.createDataFrame(rows, "keys array<string>, content binary"), out)
 
     keys = list_objects(spark, out, depth=1).select("key").union(spark.createDataFrame([("gone",)]))
-    assert_rows(read_objects(keys, out).select("key", "content"), [*contents.items(), ("gone", None)])
+    blocks = read_objects(keys, out).select("key", "content")
+    assert_rows(blocks, [*contents.items(), ("gone", None)])
 
 
 def test_a_key_cannot_leave_its_root(spark, out):

@@ -101,8 +101,8 @@ def test_the_workers_limit_can_be_set_and_leaves_no_scratch(spark, feed, out, co
     configure({"spark.checkpoint.dir": str(tmp_path / "shared")})
     feed.deliver("stream_records", [0])
     size = spark.read.parquet(feed.stream.source).count()
-    paths = ["--source", feed.stream.source, "--checkpoint", feed.stream.checkpoint, "--output", out]
-    cli.main(["worker", *paths, "--max-records", str(size // 3 + 1)])
+    paths = ["--source", feed.stream.source, "--checkpoint", feed.stream.checkpoint]
+    cli.main(["worker", *paths, "--output", out, "--max-records", str(size // 3 + 1)])
     assert len(Receipts(spark, f"{out}/receipts").live_folders()) == 3
     assert [list(folder.iterdir()) for folder in (tmp_path / "shared").iterdir()] == [[]]
 
