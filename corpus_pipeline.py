@@ -26,7 +26,7 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated chunks of lines, correct `n_chars`, and drop documents that this leaves blank."""
+    """Cut repeated chunks of lines, correct `n_chars`, and drop documents that are left blank."""
     cut = remove_repeated_chunks(docs.select("doc_id", "text", F.struct("*").alias("row")))
     is_whole = F.col("removed_lines") == 0
     n_chars = F.when(is_whole, F.col("row.n_chars")).otherwise(F.length("text"))
