@@ -112,9 +112,10 @@ def _merge_shard(batches: Batches) -> Batches:
 
 def _continue_numbering(index: DataFrame) -> DataFrame:
     """Count on where a history began in an earlier shard. Only a shard's last key can go on."""
-    lasts = index.groupBy("shard").agg(F.max(F.struct("position", "url_key", "capture")).alias("end"))
-    so_far = F.sum("end.capture").over(Window.partitionBy("end.url_key").orderBy("shard"))
-    carried = lasts.select((F.col("shard") + 1).alias("shard"), "end.url_key", so_far.alias("before"))
+    last_row = F.max(F.struct("position", "url_key", "capture")).alias("last")
+    lasts = index.groupBy("shard").agg(last_row).select("shard", "last.*")
+    so_far = F.sum("capture").over(Window.partitionBy("url_key").orderBy("shard"))
+    carried = lasts.select((F.col("shard") + 1).alias("shard"), "url_key", so_far.alias("before"))
     joined = index.join(stage(carried, "carried"), ["shard", "url_key"], "left")
     number = F.col("capture") + F.coalesce("before", F.lit(0))
     return joined.withColumn("capture", number).select(*index.columns)

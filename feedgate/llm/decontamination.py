@@ -78,7 +78,7 @@ def with_leaks(
         text_of("text").alias("question"),
         text_of(answer or F.lit("")).alias("answer"),
     )
-    items = stage(items.distinct().hint("rebalance"), "items")
+    items = stage(items.distinct(), "items")
     focus = items.select(F.concat_ws(" ", "question", "answer").alias("text"))
     space = fit_space(docs, focus, factorisation)
 
@@ -106,7 +106,7 @@ def drop_contaminated(
 
 def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[Item]]:
     block, chars = [], 0
-    for item in items.coalesce(items.sparkSession.sparkContext.defaultParallelism).toLocalIterator():
+    for item in items.toLocalIterator():
         block.append(tuple(item))
         chars += len(item.question) + len(item.answer) + 1
         if chars >= block_chars:

@@ -59,7 +59,7 @@ def top_k(
 
     search = partial(_search_shard, k, metric, exclude_self, leaf_size)
     hits_schema = f"query_id bigint, vec_id bigint, score {number}"
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     best = vectors.sparkSession.createDataFrame([], f"{hits_schema}, rank int").limit(0)
     first = 0
     while first < shards:
@@ -69,7 +69,7 @@ def top_k(
         cells = points.withColumn("block", _each(0, blocks)).groupBy("shard", "block")
         visitors = bounded.withColumn("shard", _each(first, end)).groupBy("shard", "block")
         hits = cells.cogroup(visitors).applyInArrow(search, hits_schema)
-        ranked = hits.unionByName(best.drop("rank")).withColumn("rank", F.row_number().over(by_score))
+        ranked = hits.unionByName(best.drop("rank")).withColumn("rank", rank)
         best, first = stage(ranked.where(F.col("rank") <= k), "neighbours"), end
     return best.select("query_id", "rank", "vec_id", "score")
 
@@ -188,7 +188,8 @@ def _matrices(*tables: pa.Table) -> list[np.ndarray]:
     width = max(1, *(size.max() for size in sizes))
     largest = max(np.abs(flat.astype(float)).max(initial=0) for flat in values)
     too_wide = values[0].dtype.kind == "i" and width * (2 * largest) ** 2 >= 2**53
-    matrices = [np.zeros((len(size), width), np.longdouble if too_wide else float) for size in sizes]
+    dtype = np.longdouble if too_wide else float
+    matrices = [np.zeros((len(size), width), dtype) for size in sizes]
     for matrix, size, flat in zip(matrices, sizes, values, strict=True):
         matrix[np.arange(width) < size[:, None]] = flat
     return matrices

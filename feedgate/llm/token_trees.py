@@ -28,7 +28,7 @@ _OVERGROWN = 4
 
 
 def with_token_tree(docs: DataFrame, vocabulary: Vocabulary, leaf_chars: int = 128) -> DataFrame:
-    """Add the `token_tree` and `n_tokens` of each `text`. Leaves hold about `leaf_chars` characters.
+    """Add the `token_tree` and `n_tokens` of each `text`, with leaves of about `leaf_chars`.
 
     Every row comes back, repeated ones too. Null and empty texts have 0 tokens, and texts of any
     length are counted whole. No rows give no rows.
@@ -44,9 +44,8 @@ def with_logged_edits(docs: DataFrame, log: DataFrame) -> DataFrame:
     counts once, and one without a doc_id is ignored. A document without edits gets null.
     """
     edit = F.struct("start", "end", "replacement").alias("edit")
-    entries = log.dropna(subset="doc_id").select("doc_id", F.struct("sequence", edit).alias("entry"))
-    ordered = F.sort_array(F.collect_set("entry"))["edit"].alias("edits")
-    per_document = stage(entries.groupBy("doc_id").agg(ordered), "edits")
+    ordered = F.sort_array(F.collect_set(F.struct("sequence", edit)))["edit"].alias("edits")
+    per_document = stage(log.dropna(subset="doc_id").groupBy("doc_id").agg(ordered), "edits")
     keys = {"doc_id": F.col("doc_id")}
     return with_facts(docs, per_document, keys, lambda logged: {"edits": logged["edits"]})
 

@@ -20,7 +20,7 @@ _CHUNK_BYTES = 5_000_000
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> ToxicityModel:
-    """Train on the texts of `docs` that `labels` (doc_id, toxic) marks, as far as `training` allows.
+    """Train on the texts of `docs` that `labels` (doc_id, toxic) marks, within `training`.
 
     The texts may be single sentences or whole documents. The sample is drawn by a hash of the id,
     so it doesn't depend on partitioning. Null ids and labels are left out, repeated texts count

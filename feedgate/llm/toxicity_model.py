@@ -68,7 +68,7 @@ class ToxicityModel(NamedTuple):
 
 
 def train(texts: Sequence[str], is_toxic: Sequence[bool], training: Training) -> ToxicityModel:
-    """Fit a model. If nothing tells the labels apart, it gives every text one score, at most 0.5."""
+    """Fit a model. If nothing tells the labels apart, all texts get one score, at most 0.5."""
     is_toxic = np.array(is_toxic, bool)
     sentences = read_sentences(texts)
     vocabulary = sentences.vocabulary
@@ -108,7 +108,7 @@ def _uses(sentences: Sentences, chosen: np.ndarray) -> np.ndarray:
 def _cue_families(
     vocabulary: Spellings, toxic_uses: np.ndarray, clean_uses: np.ndarray, limit: int
 ) -> list[np.ndarray]:
-    """For each cue, the strongest first, the words of toxic texts that no stronger cue has taken."""
+    """For each cue, the strongest first, the words of toxic texts that no stronger cue took."""
     if not toxic_uses.any() or not clean_uses.any():
         return []
     share = toxic_uses.sum() / (toxic_uses.sum() + clean_uses.sum())
@@ -116,7 +116,8 @@ def _cue_families(
     def strengths(strings: np.ndarray, words: np.ndarray) -> np.ndarray:
         """For each occurrence, the log-likelihood ratio of its string if that leans toxic."""
         _, strings = np.unique(strings, return_inverse=True)
-        toxic, clean = (np.bincount(strings, uses[words]) + 0.1 for uses in (toxic_uses, clean_uses))
+        toxic = np.bincount(strings, toxic_uses[words]) + 0.1
+        clean = np.bincount(strings, clean_uses[words]) + 0.1
         lifts = toxic / (toxic + clean) / share, clean / (toxic + clean) / (1 - share)
         ratio = toxic * np.log(lifts[0]) + clean * np.log(lifts[1])
         return np.where(lifts[0] >= _CUE_RATE_RATIO * lifts[1], ratio, 0)[strings]
@@ -165,7 +166,8 @@ def _landmarks(
     likeness = np.concatenate([rows.sum(axis=1) for rows in kernel.rows(vocabulary)])
     risk = likeness**2 * clean_uses
     risk[suspects] = 0
-    return np.union1d(insults, np.argsort(-risk, kind="stable")[: training.landmarks - len(insults)])
+    lookalikes = np.argsort(-risk, kind="stable")[: training.landmarks - len(insults)]
+    return np.union1d(insults, lookalikes)
 
 
 def _fit_machine(

@@ -53,12 +53,12 @@ def fit_role_model(
 
     def lines_of(turn: Column) -> Column:
         role = F.nullif(F.array_position(F.lit(list(roles)), turn["role"]), F.lit(0)) - 1
-        return F.transform(
-            F.split(text_of(turn["text"]), "\n"),
-            lambda line, number: F.struct(
-                (2 * role + (number > 0).cast("int")).alias("state"), line_features(line).alias("seen")
-            ),
-        )
+
+        def labelled_line(line: Column, number: Column) -> Column:
+            state = 2 * role + (number > 0).cast("int")
+            return F.struct(state.alias("state"), line_features(line).alias("seen"))
+
+        return F.transform(F.split(text_of(turn["text"]), "\n"), labelled_line)
 
     states = 2 * len(roles)
     whole = labelled.select(F.flatten(F.transform("turns", lines_of)).alias("line"))
@@ -73,7 +73,7 @@ def fit_role_model(
     moves = np.full_like(allowed, -np.inf)
     np.log(allowed / allowed.sum(axis=1, keepdims=True), out=moves, where=allowed > 0)
 
-    by_state = [F.sum(F.when(F.col("state") == n, F.col("count")).otherwise(0)) for n in range(states)]
+    by_state = [F.sum((F.col("state") == n).cast("int") * F.col("count")) for n in range(states)]
     symbols = counted.withColumn("symbol", F.explode("seen")).groupBy("symbol")
     symbols = symbols.agg(F.array(*by_state).alias("counts"), F.sum("count").alias("total"))
     common = symbols.orderBy(F.desc("total"), "symbol").limit(max_symbols).collect()
@@ -101,7 +101,8 @@ def parse_transcripts(
     """
     place = F.struct("conv_id", "part", digest_of("text").alias("digest")).alias("place")
     parts = parts.select(place, text_of("text").alias("text")).where(trimmed("text") != "")
-    parts = stage(parts.distinct().select("place", F.split("text", "\r?\n").alias("lines")), "parts")
+    lines = F.split("text", "\r?\n").alias("lines")
+    parts = stage(parts.distinct().select("place", lines), "parts")
     seen = F.transform("lines", line_features)
 
     summary = map_chunks(seen, partial(_summarise_parts, model), _SUMMARY)

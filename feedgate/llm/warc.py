@@ -173,7 +173,8 @@ def _read_members(root: str, batches: Batches) -> Batches:
     for archive in (name for batch in batches for name in batch["archive"].to_pylist()):
         with filesystem.open_input_stream(f"{base}/{archive}", None, CHUNK_BYTES) as stream:
             for offset, length, record in _gzip_members(stream, archive):
-                rows.append({"archive": archive, "offset": offset, "length": length, **_cut(record)})
+                place = {"archive": archive, "offset": offset, "length": length}
+                rows.append(place | _cut(record))
                 size += len(record)
                 if size >= CHUNK_BYTES:
                     yield pa.RecordBatch.from_pylist(rows)

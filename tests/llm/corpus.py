@@ -34,7 +34,8 @@ def awkward_texts(count):
 def frame(spark, rows, schema=DOCS):
     """The rows as a DataFrame that also has the clashing columns."""
     columns = to_arrow_schema(StructType.fromDDL(schema))
-    table = pa.Table.from_pylist([dict(zip(columns.names, row, strict=True)) for row in rows], columns)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(records, columns)
     return spark.createDataFrame(table).withColumns(dict.fromkeys(CLASHES, F.lit("mine")))
 
 

@@ -25,7 +25,8 @@ def test_the_space_is_that_of_the_leading_singular_vectors(spark):
     factorisation = Factorisation(rank=5, oversampling=10, power_iterations=2)
     space = fit_space(frame(spark, enumerate(texts)), frame(spark, []), factorisation)
 
-    counts = [np.bincount(row, minlength=TERMS) for row in cut_passages(*word_hashes(texts)).terms()]
+    passages = cut_passages(*word_hashes(texts)).terms()
+    counts = [np.bincount(terms, minlength=TERMS) for terms in passages]
     used = np.flatnonzero(np.sum(counts, axis=0) * space.idf)
     exact = np.linalg.svd((counts * space.idf)[:, used], full_matrices=False).Vh[:5]
     found = space.term_vectors[used] / space.idf[used, None]

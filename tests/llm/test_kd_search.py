@@ -39,7 +39,8 @@ def test_boxes_and_a_known_kth_score_prune(metric):
     tree = KdTree(points, np.arange(len(points)), leaf_size=32)
 
     def pairs_scored(kth_score):
-        return tree.search(points[:1], None, metric, np.full((1, 5), kth_score), np.zeros((1, 5), int))
+        best = np.full((1, 5), kth_score), np.zeros((1, 5), int)
+        return tree.search(points[:1], None, metric, *best)
 
     assert 0 == pairs_scored(1e6) < pairs_scored(-np.inf) < len(points) / 10
 

@@ -50,7 +50,8 @@ def test_equal_fingerprints_alone_remove_nothing(spark, monkeypatch):
 def test_odd_rows(spark):
     passage, short, long = prose(1, 51), prose(2, 50), "\n".join(lines("long", 60_000))
     rows = [
-        *[(1, None, None, 0), (2, "", "", 0), (3, "\n \n\n", "\n \n\n", 0), (4, "\n \n\n", "\n \n\n", 0)],
+        *[(1, None, None, 0), (2, "", "", 0)],
+        *[(3, "\n \n\n", "\n \n\n", 0), (4, "\n \n\n", "\n \n\n", 0)],
         *[(5, "x\ny", "x\ny", 0), (5, "x\ny", "x\ny", 0), (None, "own\nx\ny", "own", 2)],
         *[(6, passage, passage, 0), (7, f"one\n{passage}\ntwo", "one\ntwo", 1)],
         *[(8, short, short, 0), (9, short, short, 0), (9, "x\r\ny", "x\r\ny", 0)],

@@ -87,7 +87,8 @@ def test_odd_rows_have_classes_and_one_of_each_stays(spark):
     long, first, second = prose(3, 200_000), prose(4, 100), prose(5, 100)
     rows = [
         *[(1, None, 1), (2, "", 1), (3, "?!", 3), (4, "...", 4)],
-        *[(5, "Two words", 5), (6, "two, words!", 5), (6, "two, words!", 5), (None, "two words", 5)],
+        *[(5, "Two words", 5), (None, "two words", 5)],
+        *[(6, "two, words!", 5)] * 2,
         *[(7, long, 7), (8, f"{prose(6, 300)} {long}", 7), (None, "nobody", None)],
         *[(9, f"{first} {second}", 9), (10, f"{second} {first}", 10)],
     ]

@@ -48,7 +48,8 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, sample, e
     docs = frame(spark, [rows[0], *rows], SCHEMAS["documents"])
     docs = docs.withColumns(dict.fromkeys(["score", "leaks", "removed_lines"], F.lit("own")))
     columns, left = docs.dtypes, set(texts)
-    for (name, function), gone in zip(corpus_pipeline.STAGES, [{2}, {4}, {6, 9}, {7}, set()], strict=True):
+    removed = [{2}, {4}, {6, 9}, {7}, set()]
+    for (name, function), gone in zip(corpus_pipeline.STAGES, removed, strict=True):
         docs = stage(function(spark, docs, sample.folder), name)
         left -= gone
         assert {key for (key,) in kept(docs, "doc_id")} == left

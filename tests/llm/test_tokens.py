@@ -45,7 +45,8 @@ def test_offsets_and_byte_table_equal_those_of_the_published_tokenizer(spark, vo
 def test_split_characters_and_unknown_ids_decode_to_replacements(spark, vocabulary, encode):
     smile = encode("🙂")
     lists = [smile[:1], smile, [10**6, -1, None], None, []]
-    decoded = byte_bpe.decode(frame(spark, enumerate(lists), "n int, token_ids array<int>"), vocabulary)
+    rows = frame(spark, enumerate(lists), "n int, token_ids array<int>")
+    decoded = byte_bpe.decode(rows, vocabulary)
     assert kept(decoded, "n", "decoded_text") == list(enumerate(["�", "🙂", "���", "", ""]))
     assert "🙂".encode().startswith(decoded.where("n = 0").first().decoded_bytes)
 

@@ -7,7 +7,6 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from feedgate.llm import queries, toxicity
 from feedgate.llm.string_kernel import SubsequenceKernel, read_sentences
@@ -19,6 +18,8 @@ from tests.llm.corpus import frame, kept, prose
 LABELS = "doc_id bigint, toxic int"
 # The insulting sentences are made up for the test.
 INSULTS = ("nincompoop", "blockhead", "scoundrel")
+GAPPED = ("b.l.o.c.k.h.e.a.d", "s c o u n d r e l", "block-head")
+STUFFED = ("BLOCKHEAD", "nincomxpoop", "scounddrel")
 
 
 def sentence(seed, *extra):
@@ -50,10 +51,7 @@ def test_the_kernel_equals_its_definition():
     assert np.allclose(found, raw**2 / np.outer(raw.diagonal(), raw.diagonal()), atol=1e-6)
 
 
-@pytest.mark.parametrize(
-    "disguise",
-    ["BLOCKHEAD", "b.l.o.c.k.h.e.a.d", "s c o u n d r e l", "block-head", "nincomxpoop", "scounddrel"],
-)
+@pytest.mark.parametrize("disguise", GAPPED + STUFFED)
 def test_gapped_and_stuffed_insults_are_caught(model, disguise):
     clean = " ".join(sentence(seed) for seed in (1000, 1001, 1002))
     toxic = " ".join(sentence(seed, disguise) for seed in (1000, 1001, 1002))

@@ -15,9 +15,8 @@ def judged(spark, urls, rules, *columns, **options):
 
 @pytest.mark.parametrize("ranges", [1, 23])
 def test_nested_rules_equal_brute_force_across_ranges(spark, configure, ranges):
-    configure(
-        {"spark.sql.shuffle.partitions": ranges, "spark.sql.adaptive.coalescePartitions.enabled": False}
-    )
+    configure({"spark.sql.shuffle.partitions": ranges})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     rng = random.Random(ranges)
 
     def address():

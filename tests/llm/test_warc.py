@@ -27,9 +27,15 @@ def rows_of(result, *columns):
 
 def test_records_come_back_and_large_copies_are_revisits(spark, out):
     cases = [
-        *[(1, "x://a/1", LARGE, 3), (None, "x://a/2", LARGE, 3), *[(3, "x://a/3", LARGE, None)] * 2],
-        *[(4, "x://a/ b: c", SMALL, None), (5, "", SMALL, None), (6, None, None, None)],
-        *[(7, "x://a/", "", None), (8, "x://a/", TRICKY, None), (9, "x://ü/", prose(1, 600_000), None)],
+        (1, "x://a/1", LARGE, 3),
+        (None, "x://a/2", LARGE, 3),
+        *[(3, "x://a/3", LARGE, None)] * 2,
+        (4, "x://a/ b: c", SMALL, None),
+        (5, "", SMALL, None),
+        (6, None, None, None),
+        (7, "x://a/", "", None),
+        (8, "x://a/", TRICKY, None),
+        (9, "x://ü/", prose(1, 600_000), None),
     ]
     write_archives(frame(spark, [case[:3] for case in cases], PAGES), out, archive_bytes=800)
     expected = []
@@ -40,7 +46,8 @@ def test_records_come_back_and_large_copies_are_revisits(spark, out):
     columns = ("payload_bytes", "payload_digest", "record_type", "refers_to", "payload")
     records = read_archives(spark, out)
     assert rows_of(records, "page_id", "url", *columns) == ordered(expected)
-    assert rows_of(capture_histories(records), "page_id", "url") == rows_of(records, "page_id", "url")
+    indexed = ("page_id", "url", "refers_to", "archive", "offset")
+    assert rows_of(capture_histories(records), *indexed) == rows_of(records, *indexed)
 
     for archive, offset, length in rows_of(records, "archive", "offset", "length"):
         record = gzip.decompress(Path(out, archive).read_bytes()[offset : offset + length])
