@@ -12,7 +12,7 @@ from feedgate.operators.joins import lookup
 from feedgate.plans.partner.customers import judge_customers
 from feedgate.plans.partner.evaluation import assess
 from feedgate.plans.partner.events import judge_parsed, parse_events
-from feedgate.plans.partner.publishing import Target, customer_target, event_target, publish
+from feedgate.plans.partner.publishing import customer_target, event_target, publish
 from feedgate.plans.partner.quarantine import store_verdicts
 from feedgate.plans.partner.schemas import find_drift
 from feedgate.plans.partner.summaries import both_datasets
@@ -62,14 +62,16 @@ class DeliveryReleases:
         decisions = materialize(decisions, "decisions")
         fit, unfit = (decisions.where(F.col("status") == status) for status in ("released", "held"))
 
-        def publish_fit(target: Target, raw: DataFrame, judged: DataFrame) -> None:
-            publish(target, deliveries, _of(fit, raw), _of(fit, judged), self.root, run)
+        def publish_fit() -> None:
+            # One after the other, because both record their reconciliation in the same table.
+            datasets = ((customer_target(), records, customers), (event_target(), lines, events))
+            for target, raw, judged in datasets:
+                publish(target, deliveries, _of(fit, raw), _of(fit, judged), self.root, run)
 
         alerts = run.stamp(unfit.select("delivery_id", "partner_id", "hold_reasons"))
         side_by_side(
             self.spark,
-            lambda: publish_fit(customer_target(), records, customers),
-            lambda: publish_fit(event_target(), lines, events),
+            publish_fit,
             lambda: store_verdicts(records, lines, customers, events, self.root, run),
             lambda: self.held.replace_where(decisions[_DELIVERY], _as_sent(unfit, records, lines)),
             lambda: self.alerts.append_unseen(alerts, _DELIVERY),
