@@ -2,7 +2,7 @@
 
 Two words are alike by the three-letter subsequences that they share, each discounted for the
 letters that it skips. So "idiiot" and "stuxpid" stay close to the words that they disguise. The
-kernel between two sentences is the sum over their pairs of words.
+kernel between two sentences is the sum over their pairs of distinct words.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,6 +21,7 @@ _OPEN, _CLOSE = 1, 2
 # Letters beyond ASCII share the symbols that no ASCII letter, digit or word mark takes.
 _SPARE = np.array([code for code in range(3, 128) if chr(code) not in ascii_lowercase + digits])
 _SPACE, _STOP = 1, 2
+_WORDS_PER_SENTENCE = 64
 _WORDS_PER_STEP = 1024
 
 
@@ -51,7 +52,11 @@ class Sentences(NamedTuple):
 
 
 def read_sentences(texts: Sequence[str]) -> Sentences:
-    """Split texts at white space and sentence ends. "i.d-iot" and "i d i o t" are one word each."""
+    """Split texts at white space and sentence ends. "i.d-iot" and "i d i o t" are one word each.
+
+    A sentence has each of its words once, and a run-on one is cut into several, so that faint
+    likenesses can't add up to an insult.
+    """
     codes, bounds = code_points(texts)
     letters = translate(codes, word_letter, np.uint32)
     starts, ends = word_spans(letters)
@@ -68,11 +73,14 @@ def read_sentences(texts: Sequence[str]) -> Sentences:
 
     examples = np.empty(len(distinct), np.intp)
     examples[words] = np.arange(len(words))
-    openers = np.flatnonzero(gaps[firsts] & _STOP)
+    written = np.flatnonzero(gaps[firsts] & _STOP)
+    in_sentence = ranges(np.zeros_like(written), np.diff(written, append=len(words)))
+    openers = np.flatnonzero(in_sentence % _WORDS_PER_SENTENCE == 0)
+    uses = pd.unique(owners_of(np.append(openers, len(words))) << 32 | words)
     return Sentences(
         _spell(letters, places[examples], np.diff(places)[examples]),
-        words,
-        np.append(openers, len(words)),
+        uses & 0xFFFFFFFF,
+        bounds_of(np.bincount(uses >> 32)),
         np.searchsorted(starts[firsts[openers]], bounds),
     )
 

@@ -60,6 +60,11 @@ def test_gapped_and_stuffed_insults_are_caught(model, disguise):
     assert low < 0.3 and high >= 0.7
 
 
+def test_a_harmless_lookalike_does_not_add_up(model):
+    (score,), _ = model.judge(["blocked scoop " * 3000])
+    assert score < 0.3
+
+
 def test_odd_rows_are_scored_and_long_texts_read_to_their_end(spark, model):
     long = " ".join(sentence(seed) for seed in range(200)) * 150
     texts = [None, "", "?!", "x" * 100_000, long, f"{long} {'Blockhead! ' * 20}"]
