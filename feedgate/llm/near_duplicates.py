@@ -138,7 +138,8 @@ def _neighbourhoods(texts: DataFrame, matching: Matching) -> DataFrame:
     )
     quietest = F.slice("pivots", 1, F.greatest(F.size("pivots") - needed + 1, F.lit(0)))
     load = F.greatest(F.col("shingles") / matching.block_shingles, F.lit(1 / matching.block_texts))
-    members = ranked.join(texts.select(_short_key(), load.alias("load")), "key").select(
+    loads = texts.select(_short_key(), F.least(load, F.lit(1.0)).alias("load"))
+    members = ranked.join(loads, "key").select(
         F.explode(F.array_distinct(quietest)).alias("pivot"), "key", "load"
     )
     return stage(members.where(F.col("key") != F.col("pivot")), "neighbourhoods")
