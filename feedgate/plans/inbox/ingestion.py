@@ -14,6 +14,7 @@ from feedgate.plans.inbox.decisions import PARTNER_FILE, examine, list_arrivals,
 from feedgate.plans.inbox.file_schema import CHECKSUM_SUFFIX, MARKER_SUFFIX, FileSchema
 from feedgate.plans.inbox.ledger import Ledger
 from feedgate.plans.inbox.stages import in_partner_folder, stage_keys, upload_quarantine_key
+from feedgate.runs import Run, side_by_side
 from feedgate.sources.inbox import open_inbox
 from feedgate.storage.scratch import materialize
 
@@ -38,8 +39,12 @@ def ingest(spark: SparkSession, inbox_path: str, schema: FileSchema, stage_root:
     results = materialize(outcomes.withColumns(stage_keys(schema)), "outcomes")
     pending = ledger.unrecorded(results)
     if recorded is None or not pending.isEmpty():
-        inbox.copy(objects, _copy_plan(pending, recorded), stage_root)
-        ledger.record(pending, errors)
+        side_by_side(
+            spark,
+            lambda: inbox.copy(objects, _copy_plan(pending, recorded), stage_root),
+            lambda: ledger.record_errors(pending, errors),
+        )
+        ledger.decisions.append(Run().stamp(pending))
     return union_all([results, *settled])
 
 

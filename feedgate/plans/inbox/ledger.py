@@ -7,7 +7,6 @@ from feedgate.operators.dedupe import first_per_key
 from feedgate.operators.joins import lookup
 from feedgate.plans.inbox.content import FILE_KEY
 from feedgate.plans.inbox.decisions import PARTNER_FILE
-from feedgate.runs import Run
 from feedgate.storage.paths import child
 from feedgate.storage.tables import KeyedTable, Table
 
@@ -25,11 +24,10 @@ class Ledger:
         self.replays = Table(spark, child(stage_root, "ledger", "replays"))
         self.backfills = Table(spark, child(stage_root, "ledger", "backfills"))
 
-    def record(self, outcomes: DataFrame, errors: DataFrame) -> None:
-        """Enter outcomes, after the errors that explain them."""
+    def record_errors(self, outcomes: DataFrame, errors: DataFrame) -> None:
+        """Keep the errors that explain outcomes. They count once those are in `decisions`."""
         explained = lookup(errors, outcomes.select(*_CONTENT), FILE_KEY, "inner")
         self.errors.upsert(explained.withColumnRenamed("reason", "error"))
-        self.decisions.append(Run().stamp(outcomes))
 
     def latest(self) -> DataFrame:
         """Each file's most recent decision; a deferred file gets another once it is complete."""
