@@ -6,7 +6,8 @@ hash of the last lines is lower than at both neighbouring lines. That depends on
 lines nearby, so copies of a passage are cut alike wherever they stand, and no cut leaves a line
 alone. Chunks whose fingerprints repeat are then compared by their bytes.
 
-Only hashes are shuffled until that comparison, and everything is a built-in Spark expression.
+Chunks are found on hashes alone, the texts are shuffled once, and everything is a built-in Spark
+expression.
 """
 
 from collections.abc import Callable
@@ -15,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedgate.llm.frames import stage, with_facts
+from feedgate.llm.frames import stage
 from feedgate.operators.dedupe import first_per_key
 from feedgate.operators.joins import lookup
 
@@ -37,30 +38,41 @@ def remove_repeated_chunks(
     and get the same result. No rows give no rows.
     """
     chunks = stage(_repeated(_chunks(docs, window_lines, passage_words), "fingerprint"), "chunks")
-    copies = chunks.join(_first_copies(docs, chunks), list(_PLACE), "left_anti")
+    texts = _shuffled_once(docs)
+    copies = chunks.join(_first_copies(texts, chunks), list(_PLACE), "left_anti")
     numbers = F.sequence("start", F.col("start") + F.col("lines") - 1)
     cuts = copies.groupBy("doc").agg(
-        F.array_distinct(F.flatten(F.collect_list(numbers))).alias("numbers")
+        F.array_distinct(F.flatten(F.collect_list(numbers))).alias("cut")
     )
 
-    def apply(cut: Column) -> dict[str, Column]:
-        def remainder(lines: Column) -> Column:
-            kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut["numbers"])
-            return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+    def remainder(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "cut")
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-        return {
-            "text": F.when(cut.isNull(), F.col("text")).otherwise(_from_lines(remainder)),
-            "removed_lines": F.when(cut.isNull(), 0).otherwise(F.size(cut["numbers"])),
-        }
-
-    return with_facts(docs, stage(cuts, "cuts"), {"doc": _document()}, apply)
+    is_whole = F.isnull("cut")
+    row = (
+        F.col("row")
+        .withField("text", F.when(is_whole, F.col("text")).otherwise(_from_lines(remainder)))
+        .withField("removed_lines", F.when(is_whole, 0).otherwise(F.size("cut")))
+    )
+    return texts.join(cuts, "doc", "left").select(row.alias("row")).select("row.*")
 
 
 def _document() -> Column:
     """What identifies a document and ranks its claim to a chunk."""
-    return F.struct(
-        F.isnull("doc_id").alias("unnamed"), F.col("doc_id"), F.xxhash64("text").alias("version")
-    )
+    identity = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    return identity.cast("struct<unnamed: boolean, doc_id: bigint, version: bigint>").alias("doc")
+
+
+def _shuffled_once(docs: DataFrame) -> DataFrame:
+    """Each whole `row` and its `text`, partitioned by `doc` for both joins that need the text.
+
+    Spark reuses a shuffle only if its readers prune the same columns from it. A condition that it
+    can't see through keeps them from pruning any.
+    """
+    placed = docs.select(_document(), F.struct("*").alias("row")).repartition("doc")
+    opaque = placed.withColumn("row", F.when(F.spark_partition_id() >= 0, F.col("row")))
+    return opaque.withColumn("text", F.col("row.text"))
 
 
 def _from_lines(compute: Callable[[Column], Column]) -> Column:
@@ -84,9 +96,7 @@ def _lines(docs: DataFrame, passage_words: int) -> DataFrame:
             line.rlike(rf"\A\s*+(?:\S++\s++){{{passage_words}}}\S").alias("is_passage"),
         )
 
-    outlines = docs.select(
-        _document().alias("doc"), F.transform(F.split("text", "\n"), describe).alias("lines")
-    )
+    outlines = docs.select(_document(), F.transform(F.split("text", "\n"), describe).alias("lines"))
     outlines = stage(outlines.distinct(), "outlines")
     numbered = outlines.select("doc", F.posexplode("lines").alias("number", "line"))
     return numbered.select("doc", "number", "line.*")
@@ -118,10 +128,9 @@ def _chunks(docs: DataFrame, window_lines: int, passage_words: int) -> DataFrame
     return chunks.where(F.col("worded") > 1).drop("worded").unionByName(passages)
 
 
-def _first_copies(docs: DataFrame, chunks: DataFrame) -> DataFrame:
+def _first_copies(texts: DataFrame, chunks: DataFrame) -> DataFrame:
     """The places of the chunks that no earlier chunk equals byte for byte."""
     spans = chunks.groupBy("doc").agg(F.collect_list(F.struct("start", "lines")).alias("spans"))
-    texts = docs.select(_document().alias("doc"), "text").join(spans, "doc")
 
     def with_bytes(lines: Column) -> Column:
         def read(span: Column) -> Column:
@@ -130,5 +139,5 @@ def _first_copies(docs: DataFrame, chunks: DataFrame) -> DataFrame:
 
         return F.transform("spans", read)
 
-    contents = texts.select("doc", F.inline(_from_lines(with_bytes)))
+    contents = texts.join(spans, "doc").select("doc", F.inline(_from_lines(with_bytes)))
     return first_per_key(contents, ["bytes"], ["doc", "start"]).select(*_PLACE)
