@@ -6,7 +6,7 @@ read as UTF-8. Both directions are map steps without a shuffle.
 """
 
 import os
-import re
+from collections.abc import Callable
 from functools import partial
 from itertools import chain
 
@@ -16,17 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from feedgate.llm.frames import Arrays, map_chunks, text_of, with_fields
-from feedgate.llm.ragged import bounds_of, ranges
+from feedgate.llm.frames import Arrays, in_chunks, map_chunks, text_of, with_fields
+from feedgate.llm.ragged import bounds_of
 from feedgate.llm.vocabulary import Vocabulary
 
 _ENCODED = "token_ids array<int>, packed_ids binary, starts array<int>, ends array<int>"
 _DECODED = "decoded_bytes binary, decoded_text string"
-_CHUNK_BYTES = 5_000_000
-_PIECES_PER_CALL = 500
-# No pre-token goes on from other text into white space, so these pieces can be encoded apart.
-# Python's \s also takes the four separators U+001C to U+001F, which the split pattern's doesn't.
-_PIECE = re.compile(r"\s*[\S\x1c-\x1f]+|\s+")
+_CHUNK_BYTES = 16_000_000
+_RESULT_BYTES = 500_000
+_PIECES_PER_STRING = 64
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -51,7 +49,14 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     comes back, and no rows give no rows.
     """
     ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array().cast("array<int>"))
-    return with_fields(rows, map_chunks(ids, partial(_decode_chunks, vocabulary), _DECODED))
+    work = partial(_decode_chunks, vocabulary)
+    return with_fields(rows, map_chunks(ids, work, _DECODED, _RESULT_BYTES))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`decode` of `encode`, with one Python worker per task instead of two."""
+    work, fields = partial(_encode_and_decode_chunks, vocabulary), f"{_ENCODED}, {_DECODED}"
+    return with_fields(docs, map_chunks(text_of("text"), work, fields, _CHUNK_BYTES))
 
 
 def byte_characters() -> list[str]:
@@ -71,7 +76,7 @@ def build_tokenizer(vocabulary: Vocabulary) -> Tokenizer:
         for cut in range(1, len(token))
         if token[:cut] in ids and token[cut:] in ids
     ]
-    tokenizer = Tokenizer(models.BPE(ids, merges, ignore_merges=True))
+    tokenizer = Tokenizer(models.BPE(ids, merges, cache_capacity=0, ignore_merges=True))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
     return tokenizer
 
@@ -83,69 +88,111 @@ def _spellings(vocabulary: Vocabulary) -> dict[str, int]:
 
 
 def _encode_chunks(vocabulary: Vocabulary, chunks: Arrays) -> Arrays:
+    """Texts are cut into pieces, mostly words, and a chunk's distinct pieces are encoded once."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = build_tokenizer(vocabulary)
+    token_bytes = _token_bytes(tokenizer)
+    for chunk in chunks:
+        content, text_bounds = _bytes_of(chunk)
+        is_cut = _is_boundary(content)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        pieces = _binary_array(cuts, content).dictionary_encode()
+        encoded = _encode_pieces(pieces.dictionary, tokenizer, token_bytes)
+        piece_bounds, first = np.searchsorted(cuts, text_bounds), 0
+        for texts in in_chunks([chunk], _RESULT_BYTES):
+            own = pieces.indices[piece_bounds[first] : piece_bounds[first + len(texts)]]
+            yield _with_offsets(texts, encoded.take(own).flatten().to_numpy(), token_bytes)
+            first += len(texts)
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
     spellings = tokenizer.get_vocab()
-    token_bytes = np.zeros(max(spellings.values()) + 1, np.int32)
-    token_bytes[list(spellings.values())] = list(map(len, spellings))
-    for texts in chunks:
-        yield _encode_texts(texts.to_pylist(), tokenizer, token_bytes)
+    sizes = np.zeros(max(spellings.values()) + 1, np.int32)
+    sizes[list(spellings.values())] = list(map(len, spellings))
+    return sizes
 
 
-def _encode_texts(texts: list[str], tokenizer: Tokenizer, token_bytes: np.ndarray) -> pa.Array:
-    ids = _token_ids(texts, tokenizer, token_bytes)
-    byte_bounds = bounds_of(token_bytes[ids])
-    contents = [text.encode() for text in texts]
-    bounds = np.searchsorted(byte_bounds, bounds_of(list(map(len, contents)))).astype(np.int32)
+def _is_boundary(content: np.ndarray) -> np.ndarray:
+    """For every offset, whether a space or line feed there follows anything but white space.
+
+    No pre-token goes on over such a place. White space beyond ASCII starts with C2 or E1 to E3.
+    """
+    boundary = np.append((content == ord(" ")) | (content == ord("\n")), False)
+    boundary[1:] &= content > ord(" ")
+    boundary[2:] &= content[:-1] != 0xC2
+    boundary[3:] &= (content[:-2] < 0xE1) | (content[:-2] > 0xE3)
+    return boundary
+
+
+def _encode_pieces(pieces: pa.Array, tokenizer: Tokenizer, token_bytes: np.ndarray) -> pa.ListArray:
+    """The ids of each piece. For speed, neighbours with a boundary between them share a string."""
+    content, bounds = _bytes_of(pieces)
+    is_cut = ~_is_boundary(content)[bounds]
+    is_cut[::_PIECES_PER_STRING] = True
+    strings = _binary_array(bounds[is_cut], content).cast(pa.string())
+    encodings = (
+        encoding
+        for some in in_chunks([strings], _RESULT_BYTES // 10)
+        for encoding in tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False)
+    )
+    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+    ends = np.cumsum(token_bytes[ids], dtype=np.int32)
+    return pa.ListArray.from_arrays(np.searchsorted(ends, bounds, side="right"), ids)
+
 
-    begins_character = np.frombuffer(b"".join(contents), np.uint8) & 0xC0 != 0x80
-    characters = np.cumsum(begins_character, dtype=np.int32)
-    before = np.repeat(bounds_of(list(map(len, texts)))[:-1].astype(np.int32), np.diff(bounds))
+def _with_offsets(texts: pa.Array, ids: np.ndarray, token_bytes: np.ndarray) -> pa.Array:
+    content, text_bounds = _bytes_of(texts)
+    byte_bounds = bounds_of(token_bytes[ids])
+    bounds = np.searchsorted(byte_bounds, text_bounds).astype(np.int32)
+    characters = bounds_of(content & 0xC0 != 0x80).astype(np.int32)
+    before = np.repeat(characters[text_bounds[:-1]], np.diff(bounds))
     columns = {
         "token_ids": pa.ListArray.from_arrays(bounds, ids),
         "packed_ids": _binary_array(4 * bounds, ids.astype("<u4")),
-        "starts": pa.ListArray.from_arrays(bounds, characters[byte_bounds[:-1]] - 1 - before),
-        "ends": pa.ListArray.from_arrays(bounds, characters[byte_bounds[1:] - 1] - before),
+        "starts": pa.ListArray.from_arrays(bounds, characters[byte_bounds[:-1] + 1] - 1 - before),
+        "ends": pa.ListArray.from_arrays(bounds, characters[byte_bounds[1:]] - before),
     }
     return pa.StructArray.from_arrays(columns.values(), list(columns))
 
 
-def _token_ids(texts: list[str], tokenizer: Tokenizer, token_bytes: np.ndarray) -> np.ndarray:
-    """The ids of all texts, end to end. A piece that repeats in the chunk is encoded once."""
-    cut = pa.array(chain.from_iterable(map(_PIECE.findall, texts)), pa.string()).dictionary_encode()
-    codes, pieces = cut.indices.to_numpy(), cut.dictionary.to_pylist()
-    calls = (
-        tokenizer.encode_batch_fast(
-            [pieces[first : first + _PIECES_PER_CALL]],
-            is_pretokenized=True,
-            add_special_tokens=False,
-        )[0].ids
-        for first in range(0, len(pieces), _PIECES_PER_CALL)
-    )
-    ids = np.fromiter(chain.from_iterable(calls), np.int32)
-    piece_bytes = [len(piece.encode()) for piece in pieces]
-    bounds = np.searchsorted(bounds_of(token_bytes[ids]), bounds_of(piece_bytes))
-    return ids[ranges(bounds[codes], np.diff(bounds)[codes])]
-
-
-def _decode_chunks(vocabulary: Vocabulary, chunks: Arrays) -> Arrays:
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.ListArray], pa.StructArray]:
     to_byte = {ord(character): byte for byte, character in enumerate(byte_characters())}
     spellings = _spellings(vocabulary)
     unknown = max(spellings.values()) + 1
     tokens = ["�".encode()] * (unknown + 1)
     for spelling, rank in spellings.items():
         tokens[rank] = spelling.translate(to_byte).encode("latin-1")
-    content = np.frombuffer(b"".join(tokens), np.uint8)
-    places = bounds_of(list(map(len, tokens)))
+    by_id = pa.array(tokens)
 
-    for lists in chunks:
+    def decode_lists(lists: pa.ListArray) -> pa.StructArray:
         ids = lists.flatten().fill_null(unknown).to_numpy()
-        ids = np.where((ids >= 0) & (ids < unknown), ids, unknown)
-        sizes = np.diff(places)[ids]
-        bounds = bounds_of(sizes)[bounds_of(lists.value_lengths().to_numpy())]
-        decoded = _binary_array(bounds, content[ranges(places[ids], sizes)])
+        content, ends = _bytes_of(by_id.take(np.where((ids >= 0) & (ids < unknown), ids, unknown)))
+        decoded = _binary_array(ends[bounds_of(lists.value_lengths().to_numpy())], content)
         texts = [value.decode(errors="replace") for value in decoded.to_pylist()]
-        yield pa.StructArray.from_arrays([decoded, texts], ["decoded_bytes", "decoded_text"])
+        return pa.StructArray.from_arrays([decoded, texts], ["decoded_bytes", "decoded_text"])
+
+    return decode_lists
+
+
+def _decode_chunks(vocabulary: Vocabulary, chunks: Arrays) -> Arrays:
+    return map(_decoder(vocabulary), chunks)
+
+
+def _encode_and_decode_chunks(vocabulary: Vocabulary, chunks: Arrays) -> Arrays:
+    decode_lists = _decoder(vocabulary)
+    for encoded in _encode_chunks(vocabulary, chunks):
+        decoded = decode_lists(encoded.field("token_ids"))
+        columns = [*encoded.flatten(), *decoded.flatten()]
+        yield pa.StructArray.from_arrays(columns, fields=[*encoded.type, *decoded.type])
+
+
+def _bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of an Arrow array without nulls, end to end, and their bounds."""
+    strings = strings.cast(pa.binary())
+    _, offsets, content = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset)
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
 def _binary_array(bounds: np.ndarray, content: np.ndarray) -> pa.Array:

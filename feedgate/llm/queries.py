@@ -87,9 +87,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of the ids and of what they decode to."""
-    vocabulary = read_vocabulary()
-    encoded = byte_bpe.encode(spread(load(spark, data_dir, "documents")), vocabulary)
-    return byte_bpe.decode(encoded, vocabulary).select(
+    docs = spread(load(spark, data_dir, "documents"))
+    return byte_bpe.encode_and_decode(docs, read_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),

@@ -24,7 +24,7 @@ POSITION = strategies.integers(-3, 150)
 
 def test_ids_are_exact_and_decode_to_the_text(spark, vocabulary, encode):
     docs = frame(spark, ROWS).withColumn("token_ids", F.lit("replaced"))
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
+    decoded = byte_bpe.encode_and_decode(docs, vocabulary)
     expected = [(key, text or "", encode(text or "")) for key, text in ROWS]
     assert kept(decoded, "doc_id", "decoded_text", "decoded_bytes", "token_ids", "packed_ids") == (
         ordered(
