@@ -57,6 +57,23 @@ def read_sentences(texts: Sequence[str]) -> Sentences:
     A sentence has each of its words once, and a run-on one is cut into several, so that faint
     likenesses can't add up to an insult.
     """
+    letters, places, opens_sentence, bounds = _read_words(texts)
+    words, distinct = pd.factorize(span_hashes(letters, places[:-1]))
+    examples = np.empty(len(distinct), np.intp)
+    examples[words] = np.arange(len(words))
+    vocabulary = _spell(letters, places[examples], np.diff(places)[examples])
+    del letters, places
+
+    written = np.flatnonzero(opens_sentence)
+    pieces = (np.diff(written, append=len(words)) - 1) // _WORDS_PER_SENTENCE + 1
+    openers = np.repeat(written, pieces) + ranges(0 * written, pieces) * _WORDS_PER_SENTENCE
+    uses = pd.unique(owners_of(np.append(openers, len(words))) << 32 | words)
+    sizes, text_bounds = np.bincount(uses >> 32), np.searchsorted(openers, bounds)
+    return Sentences(vocabulary, uses & 0xFFFFFFFF, bounds_of(sizes), text_bounds)
+
+
+def _read_words(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words' letters and their bounds, which words open a sentence, and the texts' bounds."""
     codes, bounds = code_points(texts)
     letters = translate(codes, word_letter, np.uint32)
     starts, ends = word_spans(letters)
@@ -69,20 +86,7 @@ def read_sentences(texts: Sequence[str]) -> Sentences:
     firsts = np.flatnonzero((gaps & _SPACE > 0) & ~spelt_out)
     letters = letters[letters != 0]
     places = np.append(bounds_of(ends - starts)[firsts], len(letters))
-    words, distinct = pd.factorize(span_hashes(letters, places[:-1]))
-
-    examples = np.empty(len(distinct), np.intp)
-    examples[words] = np.arange(len(words))
-    written = np.flatnonzero(gaps[firsts] & _STOP)
-    in_sentence = ranges(np.zeros_like(written), np.diff(written, append=len(words)))
-    openers = np.flatnonzero(in_sentence % _WORDS_PER_SENTENCE == 0)
-    uses = pd.unique(owners_of(np.append(openers, len(words))) << 32 | words)
-    return Sentences(
-        _spell(letters, places[examples], np.diff(places)[examples]),
-        uses & 0xFFFFFFFF,
-        bounds_of(np.bincount(uses >> 32)),
-        np.searchsorted(starts[firsts[openers]], bounds),
-    )
+    return letters, places, gaps[firsts] & _STOP > 0, np.searchsorted(starts[firsts], bounds)
 
 
 def _gap_kind(character: str) -> int:
@@ -115,8 +119,9 @@ class SubsequenceKernel:
 
     def rows(self, words: Spellings) -> Iterator[np.ndarray]:
         """The matrix of words by landmarks, a few rows at a time."""
-        counts = np.bincount(self.codes, minlength=1 << 3 * SYMBOL_BITS).astype(np.int16)
-        postings = bounds_of(counts).astype(np.int32)
+        known, firsts, holders = np.unique(self.codes, return_index=True, return_counts=True)
+        postings, counts = np.zeros((2, 1 << 3 * SYMBOL_BITS), np.int32)
+        postings[known], counts[known] = firsts, holders
         for first in range(0, max(1, words.size), _WORDS_PER_STEP):
             some = words.take(np.arange(first, min(words.size, first + _WORDS_PER_STEP)))
             owners, codes, weights = self._features(some)
@@ -130,10 +135,7 @@ class SubsequenceKernel:
 
     def matrix(self, words: Spellings) -> np.ndarray:
         """All of `rows` at once."""
-        whole = np.empty((words.size, self.size), np.float32)
-        for step, rows in enumerate(self.rows(words)):
-            whole[step * _WORDS_PER_STEP :][: len(rows)] = rows
-        return whole
+        return np.concatenate(list(self.rows(words)))
 
     def _features(self, words: Spellings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The word, subsequence and weight of every entry of the words' unit feature vectors."""

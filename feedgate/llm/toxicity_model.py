@@ -85,7 +85,7 @@ def train(texts: Sequence[str], is_toxic: Sequence[bool], training: Training) ->
     signs = np.where(in_toxic, has_cue, -1)
     values, vectors = np.linalg.eigh(kernel.matrix(landmarks).astype(float))
     nystroem = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-    at_landmarks = sum_rows(kernel.matrix(vocabulary), sentences.words, sentences.bounds)
+    at_landmarks = _sentence_rows(kernel, sentences)
     weights, bias = _fit_machine(at_landmarks, nystroem, signs, training.cost)
     margins = at_landmarks @ weights.astype(np.float32) + bias
     calibration = _fit_logistic(_evidence(sentences, margins), is_toxic)
@@ -170,6 +170,17 @@ def _landmarks(
     return np.union1d(insults, lookalikes)
 
 
+def _sentence_rows(kernel: SubsequenceKernel, sentences: Sentences) -> np.ndarray:
+    """The kernel between every sentence and the landmarks."""
+    rows = np.empty((len(sentences.bounds) - 1, kernel.size), np.float32)
+    for first in range(0, len(rows), _SENTENCES_PER_STEP):
+        bounds = sentences.bounds[first : first + _SENTENCES_PER_STEP + 1]
+        used, words = np.unique(sentences.words[bounds[0] : bounds[-1]], return_inverse=True)
+        by_word = kernel.matrix(sentences.vocabulary.take(used))
+        rows[first : first + _SENTENCES_PER_STEP] = sum_rows(by_word, words, bounds - bounds[0])
+    return rows
+
+
 def _fit_machine(
     at_landmarks: np.ndarray, nystroem: np.ndarray, signs: np.ndarray, cost: float
 ) -> tuple[np.ndarray, float]:

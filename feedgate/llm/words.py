@@ -11,22 +11,26 @@ import numpy as np
 from feedgate.llm.ragged import bounds_of
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
-_CHARACTERS_IN_CACHE = 400_000
+# Wide intermediate arrays are made for so many characters at a time.
+_STEP = 200_000
 
 
 def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The characters of the texts, each text followed by a line feed, and their bounds."""
     codes = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), np.uint32)
-    return codes.astype(np.intp), bounds_of([len(text) + 1 for text in texts])
+    return codes, bounds_of([len(text) + 1 for text in texts])
 
 
 def translate(codes: np.ndarray, rule: Callable[[str], int], dtype: type) -> np.ndarray:
     """Apply a rule to all characters, calling it once for each distinct one."""
-    counts = np.bincount(codes)
-    table = np.zeros(len(counts), dtype)
-    present = np.flatnonzero(counts)
+    steps = [slice(at, at + _STEP) for at in range(0, len(codes), _STEP)]
+    table = np.zeros(codes.max(initial=0) + 1, dtype)
+    present = np.flatnonzero(sum(np.bincount(codes[step], minlength=len(table)) for step in steps))
     table[present] = [rule(chr(code)) for code in present]
-    return table[codes]
+    translated = np.empty(len(codes), dtype)
+    for step in steps:
+        translated[step] = table.take(codes[step])
+    return translated
 
 
 def word_letter(character: str) -> int:
@@ -42,6 +46,10 @@ def word_spans(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(letters: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the letters from each start to the next. Zeros at the end don't count."""
+    if len(starts) > 1 and len(letters) > _STEP:
+        early, late = np.array_split(starts, 2)
+        before, after = np.split(letters, late[:1])
+        return np.append(span_hashes(before, early), span_hashes(after, late - late[0]))
     powers = np.cumprod(np.full(len(letters) + 1, ODD))
     sums = np.add.reduceat(letters * powers[:-1], starts)
     # Dividing by the power at its start makes a polynomial hash independent of where it lies.
@@ -50,10 +58,6 @@ def span_hashes(letters: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words of the texts, and their bounds."""
-    if len(texts) > 1 and sum(map(len, texts)) > _CHARACTERS_IN_CACHE:
-        half = len(texts) // 2
-        (early, early_bounds), (late, late_bounds) = map(word_hashes, (texts[:half], texts[half:]))
-        return np.append(early, late), np.append(early_bounds, late_bounds[1:] + len(early))
     codes, bounds = code_points(texts)
     letters = translate(codes, word_letter, np.uint32)
     starts, _ = word_spans(letters)
