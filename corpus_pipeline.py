@@ -47,11 +47,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `token_ids`, `n_tokens` and `is_lossless`: whether the ids decode to the text again."""
-    vocabulary = read_vocabulary()
     rows = spread(docs).drop("token_ids", "n_tokens", "is_lossless")
-    encoded = byte_bpe.encode(rows.select("text", F.struct("*").alias("row")), vocabulary)
+    packed = rows.select("text", F.struct("*").alias("row"))
     original = F.coalesce("text", F.lit("")).cast("binary")
-    return byte_bpe.decode(encoded, vocabulary).select(
+    return byte_bpe.encode_and_decode(packed, read_vocabulary()).select(
         "row.*",
         "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
