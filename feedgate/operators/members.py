@@ -41,13 +41,16 @@ def read_members(rows: DataFrame, column: str, kinds: Mapping[str, str]) -> Data
     return parse_json(others, "_other").select(*rows.columns, "members", *_readers(layout))
 
 
-def plain_members(rows: DataFrame, column: str) -> DataFrame:
-    """A row for each member of plain lines: its `position`, `member_name` and `written` value."""
-    members = F.regexp_extract_all(column, F.lit(r'"([^"]*+": ?(?:"[^"]*+"|[^,}]++))'))
-    after_colon = F.substr("member", F.length("member_name") + 3)
+def plain_members(rows: DataFrame, line: Column) -> DataFrame:
+    """A row for each member of a plain line, with `plain_position`, `plain_name` and `written`.
+
+    That is the value as it stands there. A row whose line is null stays, with nulls.
+    """
+    members = F.regexp_extract_all(line, F.lit(r'"([^"]*+": ?(?:"[^"]*+"|[^,}]++))'))
+    after_colon = F.substr("member", F.length("plain_name") + 3)
     return (
-        rows.select("*", F.posexplode(members).alias("position", "member"))
-        .withColumn("member_name", F.substring_index("member", '"', 1))
+        rows.select("*", F.posexplode_outer(members).alias("plain_position", "member"))
+        .withColumn("plain_name", F.substring_index("member", '"', 1))
         .withColumn("written", F.ltrim(after_colon))
     )
 

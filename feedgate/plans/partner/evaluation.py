@@ -26,7 +26,6 @@ from feedgate.storage.releases import new_release
 from feedgate.storage.scratch import materialize
 
 _HEADER_SCHEMA = "delivery_id bigint, line_number bigint, error_codes array<string>"
-_EVENT_VERDICT = ("customer_id", "is_object", "is_known_customer", "error_codes", "accepted")
 _RECORD_MEMBER = ',"record":'
 
 
@@ -103,7 +102,7 @@ def write_evaluation(feed: CsvFeed, lines: DataFrame, files: EvaluationFiles) ->
 
     def judge_events() -> DataFrame:
         judged = judge_parsed(parsed, customers.where("accepted"))
-        verdicts = materialize(judged.select(*POSITION, *_EVENT_VERDICT), "event_verdicts")
+        verdicts = materialize(tally_verdicts(judged), "event_verdicts")
         assessment, _ = side_by_side(
             spark,
             lambda: report(verdicts),
@@ -120,31 +119,42 @@ def write_evaluation(feed: CsvFeed, lines: DataFrame, files: EvaluationFiles) ->
     return assessment
 
 
+def tally_verdicts(events: DataFrame) -> DataFrame:
+    """A row for each rejected line, and one with the `count` of each customer's accepted lines."""
+    if_rejected = F.when(~F.col("accepted"), F.col("line_number")).alias("line_number")
+    verdict = ("customer_id", "is_object", "is_known_customer", "error_codes", "accepted")
+    return events.groupBy("delivery_id", if_rejected, *verdict).count()
+
+
 def assess(
     records: DataFrame, lines: DataFrame, customers: DataFrame, events: DataFrame
 ) -> DataFrame:
     """Counts, coverage, balance, recommendation and reasons per delivery.
 
-    The raw rows are counted apart from the judged ones. Coverage counts every parsed event that
-    names a customer, whether or not it is accepted.
+    The raw rows are counted apart from the judged `customers` and the `tally_verdicts` of `events`.
+    Coverage counts every parsed event that names a customer, whether or not it is accepted.
     """
     accepted, is_known = F.col("accepted"), F.col("is_known_customer")
     matched = F.when(is_known, F.col("customer_id")).alias("matched")
+    kinds_of_line = {
+        "parsed_events": F.col("is_object"),
+        "accepted_events": accepted,
+        "rejected_events": ~accepted,
+        "mentions": F.col("customer_id").isNotNull(),
+        "matches": is_known,
+    }
+    line_counts = (F.when(kind, F.col("count")).alias(name) for name, kind in kinds_of_line.items())
     tallies = union_all(
         [
-            records.groupBy("delivery_id").agg(F.count("*").alias("customer_records")),
+            records.select("delivery_id", F.lit(1).alias("customer_records")),
             lines.groupBy("delivery_id").agg(F.count("*").alias("event_lines")),
-            customers.groupBy("delivery_id", "error_codes").agg(
-                F.count_if(accepted).alias("accepted_customers"),
-                F.count_if(~accepted).alias("rejected_customers"),
-            ),
-            events.groupBy("delivery_id", "error_codes", matched).agg(
-                F.count_if("is_object").alias("parsed_events"),
-                F.count_if(accepted).alias("accepted_events"),
-                F.count_if(~accepted).alias("rejected_events"),
-                F.count("customer_id").alias("mentions"),
-                F.count_if(is_known).alias("matches"),
+            customers.select(
+                "delivery_id",
+                "error_codes",
+                F.when(accepted, 1).alias("accepted_customers"),
+                F.when(~accepted, 1).alias("rejected_customers"),
             ),
+            events.select("delivery_id", "error_codes", matched, *line_counts),
         ]
     )
     counts = tallies.drop("delivery_id", "error_codes", "matched").columns

@@ -96,15 +96,20 @@ def profile_parsed_events(parsed: DataFrame) -> DataFrame:
     written = F.col("written")
     is_string, is_null = written.startswith('"'), written == "null"
     content = F.when(is_string, F.btrim(written, F.lit('"'))).when(is_null, "")
-    plain = plain_members(parsed.where("is_object and members is null"), "record").select(
-        "delivery_id",
-        "member_name",
-        (F.col("position") == 0).alias("opens_object"),
-        F.when(is_string, "string").when(is_null, "null").otherwise("number").alias("value_type"),
-        content.otherwise(canonical_number(written)).alias("content"),
-    )
-    others = _comparable_members(parsed.where(F.col("members").isNotNull()))
-    return _profile_members(plain.unionByName(others))
+    if_plain = {
+        "member_name": F.col("plain_name"),
+        "opens_object": F.col("plain_position") == 0,
+        "value_type": F.when(is_string, "string").when(is_null, "null").otherwise("number"),
+        "content": content.otherwise(canonical_number(written)),
+    }
+    either = {
+        name: F.when(written.isNull(), F.col(name)).otherwise(plain)
+        for name, plain in if_plain.items()
+    }
+    plain_line = F.when(F.isnull("members"), F.col("record"))
+    objects = parsed.where("is_object").withColumn("plain_line", plain_line)
+    members = plain_members(_comparable_members(objects, "plain_line"), F.col("plain_line"))
+    return _profile_members(members.withColumns(either))
 
 
 def estimate_member_distincts(lines: DataFrame) -> DataFrame:
@@ -193,12 +198,12 @@ def missing_by_segment(customers: DataFrame, lines: DataFrame) -> DataFrame:
     return counts.select("dataset", "segment", "field_name", "record_count", "missing_count", share)
 
 
-def _comparable_members(objects: DataFrame) -> DataFrame:
-    typed = member_rows(objects, "delivery_id", "exact").withColumn(
-        "value_type", json_type(F.col("value"))
+def _comparable_members(objects: DataFrame, *keep: str) -> DataFrame:
+    return (
+        member_rows(objects, "delivery_id", "exact", *keep)
+        .withColumn("value_type", json_type(F.col("value")))
+        .withColumn("content", _comparable_content())
     )
-    content = _comparable_content().alias("content")
-    return typed.select("delivery_id", "member_name", "opens_object", "value_type", content)
 
 
 def _profile_members(values: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedgate.functions.checks import names_where
 from feedgate.operators.joins import lookup
 from feedgate.plans.partner.customers import judge_customers
-from feedgate.plans.partner.evaluation import assess
+from feedgate.plans.partner.evaluation import assess, tally_verdicts
 from feedgate.plans.partner.events import judge_parsed, parse_events
 from feedgate.plans.partner.publishing import customer_target, event_target, publish
 from feedgate.plans.partner.quarantine import store_verdicts
@@ -58,8 +58,8 @@ class DeliveryReleases:
             lambda: find_drift(deliveries, lines, rules),
         )
         events = materialize(judge_parsed(parsed, customers.where("accepted")), "judged_events")
-        decisions = _decide(deliveries, assess(records, lines, customers, events), drift)
-        decisions = materialize(decisions, "decisions")
+        assessment = assess(records, lines, customers, tally_verdicts(events))
+        decisions = materialize(_decide(deliveries, assessment, drift), "decisions")
         fit, unfit = (decisions.where(F.col("status") == status) for status in ("released", "held"))
 
         def publish_fit() -> None:
