@@ -63,9 +63,11 @@ def with_facts(
     """
     name = unique_name("fact")
     fact = F.col(name)
-    same = [key.eqNullSafe(fact[column]) for column, key in keys.items()]
-    joined = rows.join(facts.select(F.struct("*").alias(name)), same, "left")
-    return joined.withColumns(columns(fact)).drop(name)
+    # With the keys computed first, Spark can leave the columns behind them out of the shuffle.
+    own = {f"{name}_{column}": key for column, key in keys.items()}
+    same = [F.col(f"{name}_{column}").eqNullSafe(fact[column]) for column in keys]
+    joined = rows.withColumns(own).join(facts.select(F.struct("*").alias(name)), same, "left")
+    return joined.withColumns(columns(fact)).drop(name, *own)
 
 
 def in_chunks(batches: Iterable[_Rows], max_bytes: int = CHUNK_BYTES) -> Iterator[_Rows]:
