@@ -198,7 +198,8 @@ def _verify(seats: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame
     """Links that join the components of similar texts seated in the same block and visit."""
     table = ("pivot", "block", "visit")
     seated = seats.select(*table, "key").join(texts, "key")
-    ordered = seated.repartition(*table).sortWithinPartitions(*table)
+    # Ranges share out the rows evenly, where hashing would give some task several full blocks.
+    ordered = seated.repartitionByRange(*table).sortWithinPartitions(*table)
     links = ordered.mapInArrow(partial(_link_tables, matching), "left string, right string")
     return stage(links, "links")
 
