@@ -98,7 +98,8 @@ def _classes(docs: DataFrame, matching: Matching) -> DataFrame:
         F.first("sketch").alias("sketch"),
     )
     texts = stage(texts, "sketches")
-    components = _link(rows, _seats(_neighbourhoods(texts, matching)), matching)
+    seats = _seats(_neighbourhoods(texts, matching))
+    components = _link(_seated_texts(rows, texts, seats), seats, matching)
 
     members = texts.join(components, "digest", "left").select(
         "digest", "doc_id", "copies", F.coalesce("component", "digest").alias("component")
@@ -153,10 +154,15 @@ def _seats(members: DataFrame) -> DataFrame:
     return stage(dealt.unionByName(pivots.withColumn("block", _each_of("blocks"))), "seats")
 
 
-def _link(rows: DataFrame, seats: DataFrame, matching: Matching) -> DataFrame:
+def _seated_texts(rows: DataFrame, texts: DataFrame, seats: DataFrame) -> DataFrame:
+    """One copy of each text that has a seat. One shuffle both drops the copies and picks these."""
+    wanted = lookup(texts.select(_short_key(), "digest"), seats, ["key"], "left_semi")
+    distinct = first_per_key(rows, ["digest"], ["doc_id"]).drop("doc_id")
+    return stage(distinct.join(wanted, "digest"), "candidates")
+
+
+def _link(texts: DataFrame, seats: DataFrame, matching: Matching) -> DataFrame:
     """The `component` of every `digest` that has a verified near duplicate."""
-    seated = lookup(rows.select(_short_key(), "digest", "text"), seats, ["key"], "left_semi")
-    texts = stage(first_per_key(seated, ["digest"], ["key"]), "candidates")
     alone = texts.withColumn("component", F.col("digest"))
     links = _verify(seats.withColumn("visit", F.lit(0)), alone, matching)
     components = connected_components(links).toDF("digest", "component")
