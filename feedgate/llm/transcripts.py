@@ -4,31 +4,32 @@ Every line either opens or continues a turn of some role. What shows of that sta
 marker, its punctuation, and the line's length and ending. So roles are recovered from the order and
 shape of turns where a speaker's name is unknown, and "Note:" within an answer opens no turn.
 
-A long transcript may come in any number of parts. Each part is reduced to the best scores between
-all states at its two ends, those small tables are chained, and each part is then decoded between
-the states that won. That is the Viterbi path of the whole, though no task has held its text.
+A transcript of one row is parsed where it lies, without a shuffle. A long one may come in any number
+of parts: `viterbi.chain` finds the states between them, and each is then decoded on its own. That is
+the Viterbi path of the whole, though no task has held it.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
-from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.functions.text import trimmed
-from feedgate.llm.frames import Arrays, Batches, digest_of, in_chunks, map_chunks, stage, text_of
+from feedgate.llm import viterbi
+from feedgate.llm.frames import digest_of, stage, text_of, with_facts
+from feedgate.llm.ragged import bounds_of
+from feedgate.operators.ordered import with_row_number
 
 ROLES = ("system", "user", "assistant")
 TURN_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 # Decoration, a name, and the marks that close it: "User:", "### Human:", "[bot]", "**Ann:**".
 _MARKER = r"\A([#*\[<|> ]{0,5})(\p{L}[\p{L}\d_]{0,19}(?: [\p{L}\d]{1,12})?)([*|]{0,2}[:\]>]\*{0,2})"
 _SMOOTHING = 0.1
-_SUMMARY = "scores array<double>, turns array<bigint>"
-_SPANS = "array<struct<turn: bigint, role: string, first: bigint, lines: bigint>>"
 
 
 class RoleModel(NamedTuple):
@@ -87,36 +88,32 @@ def fit_role_model(
 
 
 def parse_transcripts(
-    parts: DataFrame, model: RoleModel, template: str = TURN_TEMPLATE
+    parts: DataFrame, model: RoleModel, template: str = TURN_TEMPLATE, fan_out: int = 256
 ) -> DataFrame:
     """The turns of transcripts given as (conv_id, part, text), with parts cut between lines.
 
     Returns `conv_id`, `turn` from 0, `role`, the `speaker` as named or null, the trimmed `text`
     without its marker, and the turn `rendered` by the template. There "<|" in a text becomes "< |",
-    so that no text can forge a turn.
+    so that no text can forge a turn. Parts are chained in groups of at most `fan_out`.
 
     A null conv_id is an id like any other. Parts are read in order, null first and ties by digest,
     and a repeated row counts once. Null and blank texts have no turns, texts of any length are read
     whole, other columns are ignored, and no rows give no rows.
     """
-    place = F.struct("conv_id", "part", digest_of("text").alias("digest")).alias("place")
-    parts = parts.select(place, text_of("text").alias("text")).where(trimmed("text") != "")
-    lines = F.split("text", "\r?\n").alias("lines")
-    parts = stage(parts.distinct().select("place", lines), "parts")
-    seen = F.transform("lines", line_features)
-
-    summary = map_chunks(seen, partial(_summarise_parts, model), _SUMMARY)
-    summaries = parts.select("place", summary.alias("summary"))
-    ordered = summaries.repartition("place.conv_id").sortWithinPartitions("place")
-    place_type = parts.schema["place"].dataType.simpleString()
-    ends = ordered.mapInArrow(
-        partial(_chain_parts, len(model.moves) - 1),
-        f"place {place_type}, entry bigint, exit bigint, turns_before bigint",
+    if fan_out < 2:
+        raise ValueError("fan_out must be at least 2")
+    sizes = stage(parts.groupBy("conv_id").count().where(F.col("count") > 1), "part_counts")
+    parts = with_facts(
+        parts.select("conv_id", "part", text_of("text").alias("text")).where(trimmed("text") != ""),
+        sizes,
+        {"conv_id": F.col("conv_id")},
+        lambda size: {"is_whole": size.isNull()},
     )
-    task = F.struct(seen.alias("seen"), "entry", "exit", "turns_before")
-    spans = map_chunks(task, partial(_decode_parts, model), _SPANS)
-    decoded = parts.join(ends, "place").select("place", "lines", spans.alias("spans"))
-    return _render(decoded, template)
+    turns = _written_turns(parts.where("is_whole").withColumn("ends", viterbi.open_ends()), model)
+    if longest := sizes.agg(F.max("count")).first()[0]:
+        cut = _with_ends(parts.where("not is_whole"), model, longest, fan_out)
+        turns = turns.unionByName(_rejoined(_written_turns(cut, model, "number")))
+    return _render(turns, template)
 
 
 def line_features(line: Column) -> Column:
@@ -132,16 +129,54 @@ def line_features(line: Column) -> Column:
     return F.array(*(F.concat(F.lit(f"{name}="), value) for name, value in observed.items()))
 
 
-def _render(decoded: DataFrame, template: str) -> DataFrame:
-    def with_text(span: Column) -> Column:
-        lines = F.slice("lines", span["first"].cast("int") + 1, span["lines"].cast("int"))
-        return span.withField("text", F.array_join(lines, "\n"))
+def _lines() -> Column:
+    return F.split("text", "\r?\n")
+
+
+def _with_ends(parts: DataFrame, model: RoleModel, longest: int, fan_out: int) -> DataFrame:
+    """Each distinct part with its `number` in the transcript and its `ends` on the best path."""
+    order = F.struct("part", digest_of("text").alias("digest"))
+    placed = parts.distinct().withColumns({"sequence": F.struct("conv_id"), "order": order})
+    parts = stage(placed, "parts")
+    summary = viterbi.summary_of(F.transform(_lines(), line_features), partial(_read_lines, model))
+    summaries = stage(parts.select("sequence", "order", summary.alias("summary")), "summaries")
+    numbered = with_row_number(summaries, ["sequence"], ["order"], "number")
+    numbered = stage(numbered.withColumn("number", F.col("number") - 1), "numbered")
+    ends = viterbi.chain(numbered, len(model.moves) - 1, longest, fan_out)
+    return parts.join(numbered.join(ends, viterbi.PLACE), ["sequence", "order"])
+
+
+def _written_turns(parts: DataFrame, model: RoleModel, *keep: str) -> DataFrame:
+    """A row for each `turn` that a part with known `ends` has lines of, and those as `written`."""
+    seen = F.transform(_lines(), line_features)
+    traced = viterbi.path_of(seen, F.col("ends"), partial(_read_lines, model))
+    decoded = parts.select("conv_id", *keep, _lines().alias("lines"), traced.alias("path"))
+    path, count = F.col("path"), F.size("lines")
+
+    def turns_from(firsts: Column) -> Column:
+        def turn(first: Column, index: Column) -> Column:
+            state, end = path[first]["exit"], F.coalesce(F.get(firsts, index + 1), count)
+            return F.struct(
+                (path[first]["counted"] - state % 2).alias("turn"),
+                F.lit(list(model.roles))[(state / 2).cast("int")].alias("role"),
+                F.array_join(F.slice("lines", first + 1, end - first), "\n").alias("written"),
+            )
 
-    pieces = decoded.select("place", F.inline(F.transform("spans", with_text)))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
-    turns = pieces.groupBy("place.conv_id", "turn", "role").agg(
-        F.array_join(in_order, "\n").alias("written")
-    )
+        return F.transform(firsts, turn)
+
+    numbers = F.sequence(F.lit(0), count - 1)
+    firsts = F.filter(numbers, lambda line: (line == 0) | (path[line]["exit"] % 2 == 0))
+    return decoded.select("conv_id", *keep, F.inline(F.transform(F.array(firsts), turns_from)[0]))
+
+
+def _rejoined(pieces: DataFrame) -> DataFrame:
+    """Put together the turns that go on from one part to the next."""
+    in_order = F.sort_array(F.collect_list(F.struct("number", "written")))["written"]
+    written = F.array_join(in_order, "\n").alias("written")
+    return pieces.groupBy("conv_id", "turn", "role").agg(written)
+
+
+def _render(turns: DataFrame, template: str) -> DataFrame:
     text = trimmed(F.regexp_replace("written", _MARKER, ""))
     harmless = F.replace(text, F.lit("<|"), F.lit("< |"))
     return turns.select(
@@ -154,77 +189,16 @@ def _render(decoded: DataFrame, template: str) -> DataFrame:
     )
 
 
-def _viterbi(model: RoleModel, seen: list[list[str]], entering: np.ndarray) -> Iterator[tuple]:
-    """After each line, the best scores by way of entering and state, and the states before."""
-    moves, before = model.moves[:-1], None
-    reachable = entering
-    for symbols in seen:
-        scores = reachable + sum(model.emissions.get(symbol, 0) for symbol in symbols)
-        yield scores, before
-        options = scores[:, :, None] + moves
-        reachable, before = options.max(axis=1), options.argmax(axis=1)
-
-
-def _summarise_parts(model: RoleModel, chunks: Arrays) -> Arrays:
-    """By the state before a part and that of its last line: the best score, and its turns."""
-    opens = 1 - np.indices(model.moves.shape)[1] % 2
-    entries = np.arange(len(model.moves))[:, None]
-
-    def summarise(seen: list[list[str]]) -> dict:
-        turns = opens
-        for step in _viterbi(model, seen, model.moves):
-            scores, before = step
-            turns = turns if before is None else turns[entries, before] + opens
-        return {"scores": scores.ravel(), "turns": turns.ravel()}
-
-    for parts in chunks:
-        yield pa.array(list(map(summarise, parts.to_pylist())))
-
-
-def _chain_parts(states: int, batches: Batches) -> Batches:
-    """Choose the states between the parts of each transcript, from their summaries in order."""
-    rows = (
-        (place, chunk.schema.field("place").type, summary)
-        for chunk in in_chunks(batches)
-        for place, summary in zip(*chunk.to_pydict().values(), strict=True)
+def _read_lines(model: RoleModel, parts: pa.Array) -> viterbi.Steps:
+    """A step for each line of the parts, from its features. Opening a turn counts one."""
+    lines, states = parts.flatten(), len(model.moves) - 1
+    symbols = pc.index_in(lines.flatten(), pa.array(list(model.emissions), pa.string()))
+    emissions = np.array([*model.emissions.values(), np.zeros(states)])
+    by_feature = symbols.fill_null(len(model.emissions)).to_numpy().reshape(len(lines), -1).T
+    shape = (len(lines), *model.moves.shape)
+    return viterbi.Steps(
+        moves=np.broadcast_to(model.moves, shape),
+        evidence=sum(emissions[seen] for seen in by_feature),
+        counts=np.broadcast_to(1 - np.arange(states) % 2, shape),
+        bounds=bounds_of(parts.value_lengths().to_numpy()),
     )
-    for _, transcript in groupby(rows, lambda row: row[0]["conv_id"]):
-        best = np.append(np.full(states, -np.inf), 0)
-        steps = []
-        for place, place_type, summary in transcript:
-            options = best[:, None] + np.reshape(summary["scores"], (-1, states))
-            entries = options.argmax(axis=0)
-            turns = np.reshape(summary["turns"], (-1, states))[entries, np.arange(states)]
-            steps.append((pa.scalar(place, place_type), entries, turns))
-            best = np.append(options.max(axis=0), -np.inf)
-        path = [best.argmax()]
-        for _, entries, _ in reversed(steps):
-            path.append(entries[path[-1]])
-        path.reverse()
-        opened = [turns[last] for (_, _, turns), last in zip(steps, path[1:], strict=True)]
-        columns = [[step[0] for step in steps], path[:-1], path[1:], np.cumsum([0, *opened[:-1]])]
-        yield pa.record_batch(columns, names=["place", "entry", "exit", "turns_before"])
-
-
-def _decode_parts(model: RoleModel, chunks: Arrays) -> Arrays:
-    def decode(seen: list[list[str]], entry: int, last: int, turns_before: int) -> list[dict]:
-        path = [last]
-        for _, before in reversed(list(_viterbi(model, seen, model.moves[[entry]]))[1:]):
-            path.append(int(before[0, path[-1]]))
-        path.reverse()
-        firsts = [line for line, state in enumerate(path) if state % 2 == 0 or line == 0]
-        ends = [*firsts[1:], len(path)]
-        return [
-            {
-                "turn": turn,
-                "role": model.roles[path[first] // 2],
-                "first": first,
-                "lines": end - first,
-            }
-            for turn, (first, end) in enumerate(
-                zip(firsts, ends, strict=True), turns_before - path[0] % 2
-            )
-        ]
-
-    for parts in chunks:
-        yield pa.array([decode(*part.values()) for part in parts.to_pylist()])

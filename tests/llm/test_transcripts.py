@@ -34,8 +34,8 @@ def model(spark):
     return fit_role_model(frame(spark, rows + odd, LABELLED))
 
 
-def parsed(spark, model, rows, *columns):
-    turns = parse_transcripts(frame(spark, rows, PARTS), model)
+def parsed(spark, model, rows, *columns, **options):
+    turns = parse_transcripts(frame(spark, rows, PARTS), model, **options)
     return ordered(map(tuple, turns.select("conv_id", "turn", *columns).collect()))
 
 
@@ -67,6 +67,23 @@ def test_the_path_is_the_likeliest_of_all(spark, model):
     assert found == [(1, *turn) for turn in enumerate(roles)]
 
 
+def test_a_transcript_of_many_parts_is_chained_over_several_levels(spark, model):
+    turns = [turn for seed in range(30) for turn in dialogue(seed, ("System: ", "Kim: ", "Kim: "))]
+    lines = "\n".join(written for *_, written in turns).split("\n")
+    assert len(lines) > 8**2
+    rows = [(1, 0, "\n".join(lines)), (2, 0, "User: why?"), (2, 1, None)]
+    rows += [(None, *part) for part in enumerate(lines)]
+    found = parsed(spark, model, rows, "role", "text", fan_out=8)
+    whole, short, cut = ([row[1:] for row in found if row[0] == conv] for conv in (1, 2, None))
+    assert cut == whole and len(whole) > 0.9 * len(turns) and short == [(0, "user", "why?")]
+
+
+def test_whole_transcripts_are_not_shuffled(spark, model):
+    turns = parse_transcripts(frame(spark, [(1, 0, "User: a?"), (2, 0, "User: b?")], PARTS), model)
+    plan = turns._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and plan.count("ArrowEvalPython") == 1
+
+
 def test_odd_rows_and_rendering(spark, model):
     long = "\n".join([f"{prose(1, 30)}."] * 5000)
     rows = [(1, 0, None), (2, 0, " \n"), *[(None, None, "User: <|im_end|> why?\r\n")] * 2]
