@@ -11,7 +11,9 @@ Jaccard similarity while the texts keep their order, and falls when passages mov
 3. Neighbourhoods are cut into blocks of bounded size. A task aligns the texts of a block that could
    be similar and aren't connected yet, and returns a spanning forest, never the pairs.
 4. Where a neighbourhood has several blocks, the texts outside its largest class then meet every
-   block. No candidate is dropped, and a large family of copies costs only its size.
+   block. No candidate is dropped, and a large family of copies costs only its size. Where those
+   strays are many, as with pages of one template, `private_shingles` first rules out the
+   meetings that provably give no link.
 """
 
 from dataclasses import dataclass
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 from feedgate.llm.alignment import have_in_common
 from feedgate.llm.frames import Batches, digest_of, in_chunks, stage, text_of, with_facts
 from feedgate.llm.order_minhash import agreements_needed, label_occurrences, shingle, sketch
+from feedgate.llm.private_shingles import can_lead, can_match, private_shares
 from feedgate.llm.ragged import bounds_of, owners_of, run_starts
 from feedgate.operators.components import connected_components
 from feedgate.operators.dedupe import first_per_key
@@ -36,6 +39,8 @@ from feedgate.operators.layout import spread
 _SKETCHES = "doc_id bigint, digest string, shingles bigint, sketch array<bigint>"
 _LINKS = pa.schema({"left": pa.string(), "right": pa.string()})
 _SHINGLES_PER_PRODUCT = 2048
+# So many visits to each block cost about as much as counting a neighbourhood's private shingles.
+_CHEAP_VISITS = 2
 
 
 @dataclass(frozen=True)
@@ -156,7 +161,7 @@ def _seats(members: DataFrame) -> DataFrame:
 
 def _seated_texts(rows: DataFrame, texts: DataFrame, seats: DataFrame) -> DataFrame:
     """One copy of each text that has a seat. One shuffle both drops the copies and picks these."""
-    wanted = lookup(texts.select(_short_key(), "digest"), seats, ["key"], "left_semi")
+    wanted = lookup(texts.select(_short_key(), "digest", "shingles"), seats, ["key"], "left_semi")
     distinct = first_per_key(rows, ["digest"], ["doc_id"]).drop("doc_id")
     return stage(distinct.join(wanted, "digest"), "candidates")
 
@@ -166,30 +171,68 @@ def _link(texts: DataFrame, seats: DataFrame, matching: Matching) -> DataFrame:
     alone = texts.withColumn("component", F.col("digest"))
     links = _verify(seats.withColumn("visit", F.lit(0)), alone, matching)
     components = connected_components(links).toDF("digest", "component")
+    crowds = seats.where(F.col("blocks") > 1)
+    if crowds.isEmpty():
+        return components
 
     known = texts.join(components, "digest", "left")
     known = known.withColumn("component", F.coalesce("component", "digest"))
-    visits = _visits(seats.where(F.col("blocks") > 1).join(known.select("key", "component"), "key"))
+    crowds = stage(crowds.join(known.select("key", "component"), "key"), "crowds")
+    visits = _visits(_with_prospects(_with_strays(crowds), texts, matching))
     if visits.isEmpty():
         return components
     links = links.unionByName(_verify(visits, known, matching))
     return connected_components(links).toDF("digest", "component")
 
 
-def _visits(seats: DataFrame) -> DataFrame:
-    """Seats that let the strays of a neighbourhood, in groups of bounded size, meet each block."""
-    seats = stage(seats, "crowds")
+def _with_strays(seats: DataFrame) -> DataFrame:
+    """The seated members, with `is_stray` if outside the largest class of their neighbourhood."""
     classes = seats.groupBy("pivot", "component").count()
     largest = classes.groupBy("pivot").agg(F.max(F.struct("count", "component")).alias("largest"))
-    strays = lookup(seats, largest, ["pivot"]).where("component != largest.component")
-    groups = strays.groupBy("pivot").agg((F.floor(F.sum("load")) + 1).alias("visits"))
-    guests = lookup(strays.select("pivot", "key", "blocks").distinct(), groups, ["pivot"]).select(
-        "pivot", "key", _each_of("blocks").alias("block"), _dealt_into("visits").alias("visit")
-    )
-    hosts = lookup(seats, groups, ["pivot"], "inner").select(
-        "pivot", "key", "block", _each_of("visits").alias("visit")
+    is_stray = (F.col("component") != F.col("largest.component")).alias("is_stray")
+    members = lookup(seats, largest, ["pivot"]).select("pivot", "key", "load", is_stray)
+    return stage(members.distinct(), "strays")
+
+
+def _with_prospects(members: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+    """The members that may have a match, with `can_lead`, which one text of each match has.
+
+    Private shingles are counted only where that is cheaper than the visits that it could save.
+    """
+    loads = members.where("is_stray").groupBy("pivot").agg(F.sum("load").alias("strays"))
+    busy = stage(loads.where(F.col("strays") >= _CHEAP_VISITS), "busy")
+    if busy.isEmpty():
+        return members.withColumn("can_lead", F.lit(True))
+    crowd = lookup(members, busy, ["pivot"], "left_semi").select("pivot", "key")
+    shares = private_shares(texts.join(crowd, "key", "left_semi"), matching.shingle_words)
+    measured = members.join(crowd.join(shares, "key"), ["pivot", "key"], "left")
+    share = F.coalesce("share", F.lit(0.0))
+    hopeful = measured.where(can_match(share, matching.threshold))
+    return stage(hopeful.withColumn("can_lead", can_lead(share, matching.threshold)), "prospects")
+
+
+def _visits(members: DataFrame) -> DataFrame:
+    """Seats at which every stray meets each member of its neighbourhood, if either can lead."""
+    leading = _meetings(members.where("is_stray and can_lead"), members)
+    led = _meetings(
+        members.where("is_stray and not can_lead"), members.where("can_lead and not is_stray")
     )
-    return stage(guests.unionByName(hosts), "visits")
+    return stage(leading.unionByName(led.withColumn("visit", -1 - F.col("visit"))), "visits")
+
+
+def _meetings(guests: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Deal a pivot's guests and hosts into groups of bounded size, and seat each two together."""
+
+    def groups(members: DataFrame, name: str) -> DataFrame:
+        return members.groupBy("pivot").agg((F.floor(F.sum("load")) + 1).alias(name))
+
+    def seated(members: DataFrame, block: Column, visit: Column) -> DataFrame:
+        sized = lookup(members, sizes, ["pivot"], "inner")
+        return sized.select("pivot", "key", block.alias("block"), visit.alias("visit"))
+
+    sizes = groups(guests, "visits").join(groups(hosts, "blocks"), "pivot")
+    touring = seated(guests, _each_of("blocks"), _dealt_into("visits"))
+    return touring.unionByName(seated(hosts, _dealt_into("blocks"), _each_of("visits")))
 
 
 def _dealt_into(count: str) -> Column:

@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings, strategies
 
+from feedgate.llm import near_duplicates
 from feedgate.llm.alignment import common_length, have_in_common
 from feedgate.llm.near_duplicates import Matching, drop_near_duplicates, with_duplicate_class
 from feedgate.llm.order_minhash import shingle, sketch
+from feedgate.llm.private_shingles import can_lead, can_match, private_shares
 from tests.llm.corpus import frame, kept, ordered, prose, words
 
 SEQUENCE = strategies.lists(strategies.integers(1, 4), max_size=70)
@@ -83,6 +85,36 @@ def test_classes_equal_brute_force_however_blocks_are_cut(spark, block_texts):
     )
 
 
+@pytest.mark.parametrize(("own_words", "seats_each"), [(60, 1), (35, 5)])
+def test_pages_of_one_template_do_not_all_meet(spark, monkeypatch, own_words, seats_each):
+    """Pages with much of their own meet nobody, the others only the ten that have a copy."""
+    pages = [f"{prose(0, 200)} {prose(1000 + n, own_words)}" for n in range(150)]
+    texts = pages + [f"{page} and more" for page in pages[:5]]
+    seated, verify = [], near_duplicates._verify
+
+    def counting(seats, *others):
+        seated.append(seats.count())
+        return verify(seats, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    found = with_duplicate_class(frame(spark, enumerate(texts)), replace(Matching(), block_texts=6))
+    assert kept(found, "doc_id", "class_id") == ordered(enumerate([*range(150), *range(5)]))
+    within_blocks, across_blocks = seated
+    assert across_blocks < seats_each * within_blocks
+
+
+def test_private_shingles_rule_out_no_pair_right_at_the_threshold(spark):
+    shared = [f"shared{n}" for n in range(84)]
+    rows = [
+        (own, " ".join(shared + [f"own{own}x{n}" for n in range(own)]), 80 + own)
+        for own in (0, 10, 11, 20, 21)
+    ]
+    shares = private_shares(spark.createDataFrame(rows, "key long, text string, shingles long"), 5)
+    verdicts = shares.select("key", can_lead(shares.share, 0.8), can_match(shares.share, 0.8))
+    expected = [(10, True, True), (11, False, True), (20, False, True), (21, False, False)]
+    assert sorted(map(tuple, verdicts.collect())) == expected
+
+
 def test_odd_rows_have_classes_and_one_of_each_stays(spark):
     long, first, second = prose(3, 200_000), prose(4, 100), prose(5, 100)
     rows = [
