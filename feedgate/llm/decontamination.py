@@ -5,8 +5,8 @@ space that is fitted to both (see `latent`). Around each candidate, the longest
 of words then decides. Most of an item in its order is a copy. Less is a paraphrase if the item's
 answer stands there too, word for word.
 
-The benchmark is the query set. It travels to the tasks in blocks of bounded size, so the corpus is
-never shuffled.
+The benchmark is the query set. It travels to the tasks in blocks of bounded size, so searching
+shuffles nothing. Each block after the first costs a scan that writes down only what it found.
 """
 
 from collections.abc import Iterator
@@ -18,16 +18,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from feedgate.llm.alignment import common_length
-from feedgate.llm.frames import Arrays, map_chunks, stage, text_of
+from feedgate.llm.frames import Arrays, digest_of, map_chunks, stage, text_of, with_facts
 from feedgate.llm.latent import NO_TERM, STRIDE, Factorisation, LatentSpace, cut_passages, fit_space
 from feedgate.llm.ragged import bounds_of, owners_of
 from feedgate.llm.words import word_hashes
+from feedgate.operators.layout import computed_once
+from feedgate.operators.unions import union_all
 
 _LEAKS = "array<struct<item_id: bigint, overlap: double, cosine: double, has_answer: boolean>>"
 _COSINES_PER_STEP = 500_000
@@ -83,14 +85,13 @@ def with_leaks(
     space = fit_space(docs, focus, factorisation)
 
     arrow_type = to_arrow_type(DataType.fromDDL(_LEAKS))
-    searched = docs.withColumn("leaks", F.array().cast(_LEAKS))
-    for number, block in enumerate(_blocks(items, rules.block_chars)):
-        if number:
-            searched = stage(searched, "searched")
-        search = partial(_search_chunks, block, space, rules, arrow_type)
-        found = map_chunks(text_of("text"), search, _LEAKS)
-        searched = searched.withColumn("leaks", F.sort_array(F.concat("leaks", found)))
-    return searched
+    searches = (
+        map_chunks(text_of("text"), partial(_search_chunks, block, space, rules, arrow_type), _LEAKS)
+        for block in _blocks(items, rules.block_chars)
+    )
+    searched = docs.withColumn("leaks", F.sort_array(next(searches, _no_leaks())))
+    findings = [_findings(docs, search) for search in searches]
+    return _with_findings(searched, union_all(findings)) if findings else searched
 
 
 def drop_contaminated(
@@ -104,6 +105,27 @@ def drop_contaminated(
     return searched.where(F.size("leaks") == 0).select("row.*")
 
 
+def _no_leaks() -> Column:
+    return F.array().cast(_LEAKS)
+
+
+def _findings(docs: DataFrame, search: Column) -> DataFrame:
+    """What a search `found`, once for the `digest` of each text that has leaks."""
+    searched = computed_once(docs.select(digest_of("text").alias("digest"), search.alias("found")))
+    leaking = searched.where(F.size("found") > 0)
+    return stage(leaking.groupBy("digest").agg(F.max("found").alias("found")), "findings")
+
+
+def _with_findings(searched: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add to `leaks` what the further blocks found, which is at most one row a text and block."""
+
+    def merged(text: Column) -> dict[str, Column]:
+        return {"leaks": F.sort_array(F.concat("leaks", F.coalesce(text["found"], _no_leaks())))}
+
+    by_text = findings.groupBy("digest").agg(F.flatten(F.collect_list("found")).alias("found"))
+    return with_facts(searched, stage(by_text, "leaks"), {"digest": digest_of("text")}, merged)
+
+
 def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[Item]]:
     block, chars = [], 0
     for item in items.toLocalIterator():

@@ -69,6 +69,14 @@ def test_a_stated_answer_decides_a_paraphrase(spark):
     assert leaked_items(docs, benchmark, answer="solution") == [(1, [1]), (2, [])]
 
 
+def test_findings_of_several_blocks_meet_in_their_document(spark):
+    items = [prose(seed, 20) for seed in range(3)]
+    rows = [(1, None), (2, items[2]), (2, items[2]), (None, " ".join(items)), (3, prose(9, 50))]
+    benchmark = frame(spark, enumerate(items), ITEMS)
+    found = leaked_items(frame(spark, rows), benchmark, rules=replace(LeakRules(), block_chars=1))
+    assert found == [(1, []), (2, [2]), (2, [2]), (3, []), (None, [0, 1, 2])]
+
+
 def test_odd_rows_and_items(spark):
     item, long_item = prose(1, 20), words(2, 3000)
     items = [(1, item), (1, item), (2, " ".join(long_item)), (None, prose(3, 20))]
