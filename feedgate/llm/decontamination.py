@@ -85,10 +85,9 @@ def with_leaks(
     space = fit_space(docs, focus, factorisation)
 
     arrow_type = to_arrow_type(DataType.fromDDL(_LEAKS))
-    searches = (
-        map_chunks(text_of("text"), partial(_search_chunks, block, space, rules, arrow_type), _LEAKS)
-        for block in _blocks(items, rules.block_chars)
-    )
+    blocks = _blocks(items, rules.block_chars)
+    searchers = (partial(_search_chunks, block, space, rules, arrow_type) for block in blocks)
+    searches = (map_chunks(text_of("text"), searcher, _LEAKS) for searcher in searchers)
     searched = docs.withColumn("leaks", F.sort_array(next(searches, _no_leaks())))
     findings = [_findings(docs, search) for search in searches]
     return _with_findings(searched, union_all(findings)) if findings else searched

@@ -4,9 +4,9 @@ Every line either opens or continues a turn of some role. What shows of that sta
 marker, its punctuation, and the line's length and ending. So roles are recovered from the order and
 shape of turns where a speaker's name is unknown, and "Note:" within an answer opens no turn.
 
-A transcript of one row is parsed where it lies, without a shuffle. A long one may come in any number
-of parts: `viterbi.chain` finds the states between them, and each is then decoded on its own. That is
-the Viterbi path of the whole, though no task has held it.
+A transcript of one row is parsed where it lies. A long one may come in any number of parts:
+`viterbi.chain` finds the states between them, and each is then decoded on its own. That is the
+Viterbi path of the whole, though no task has held it.
 """
 
 from collections.abc import Sequence
