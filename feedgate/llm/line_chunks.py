@@ -6,6 +6,10 @@ hash of the last lines is lower than at both neighbouring lines. That depends on
 lines nearby, so copies of a passage are cut alike wherever they stand, and no cut leaves a line
 alone. Chunks whose fingerprints repeat are then compared by their bytes.
 
+Near its ends, a passage is cut differently if repeated lines border only one of its copies. So a
+second step compares every pair of neighbouring lines that isn't inside a copied chunk in the same
+way. Each line of a repeated passage lies in a repeated pair, so no hash decides what is removed.
+
 Chunks are found on hashes alone, the texts are shuffled once, and everything is a built-in Spark
 expression.
 """
@@ -26,20 +30,25 @@ _PLACE = ("doc", "start", "lines")
 def remove_repeated_chunks(
     docs: DataFrame, window_lines: int = 2, passage_words: int = 50
 ) -> DataFrame:
-    """Cut every copy of a chunk but the first out of `text`, and add `removed_lines`.
+    """Cut every copy of a passage but the first out of `text`, and add `removed_lines`.
 
-    A chunk needs two lines that aren't blank. One line of over `passage_words` words is an
-    unwrapped passage and counts as a chunk too; shorter single lines always stay. The first copy is
-    that in the smallest doc_id (null last), then at the earliest line, so no line is lost from the
-    corpus. `window_lines` is the width of the rolling hash.
+    A passage needs two lines that aren't blank. One line of over `passage_words` words is an
+    unwrapped passage and counts too; shorter single lines always stay. The first copy is that in
+    the smallest doc_id (null last), then at the earliest line, so no line is lost from the corpus.
+    Copies may overlap: of three or more equal lines in a row, only the first stays. `window_lines`
+    is the width of the rolling hash.
 
     Every row comes back. Null and empty texts stay as they are, a text made only of copies becomes
     empty, and texts of any length are read whole. Rows with the same id and text are one document
     and get the same result. No rows give no rows.
     """
-    chunks = stage(_repeated(_chunks(docs, window_lines, passage_words), "fingerprint"), "chunks")
+    lines = stage(_repeated(_lines(docs, passage_words), "hash"), "lines")
+    chunked = stage(_chunked(lines, window_lines), "chunked")
+    chunks = stage(_repeated(_chunks(chunked), "fingerprint"), "chunks")
+    pairs = stage(_repeated(_pairs(chunked), "fingerprint"), "pairs")
     texts = _shuffled_once(docs)
-    copies = chunks.join(_first_copies(texts, chunks), list(_PLACE), "left_anti")
+    copied = _later_copies(texts, chunks)
+    copies = copied.unionByName(_later_copies(texts, _outside(pairs, copied)))
     numbers = F.sequence("start", F.col("start") + F.col("lines") - 1)
     cuts = copies.groupBy("doc").agg(
         F.array_distinct(F.flatten(F.collect_list(numbers))).alias("cut")
@@ -102,9 +111,8 @@ def _lines(docs: DataFrame, passage_words: int) -> DataFrame:
     return numbered.select("doc", "number", "line.*")
 
 
-def _chunks(docs: DataFrame, window_lines: int, passage_words: int) -> DataFrame:
-    """The place and `fingerprint` of every chunk that is made of repeated lines."""
-    lines = stage(_repeated(_lines(docs, passage_words), "hash"), "lines")
+def _chunked(lines: DataFrame, window_lines: int) -> DataFrame:
+    """Add the `start` of each line's chunk, and the fingerprint of the `pair` that it ends."""
     in_order = Window.partitionBy("doc").orderBy("number")
     number, rolling = F.col("number"), F.col("rolling")
 
@@ -116,21 +124,46 @@ def _chunks(docs: DataFrame, window_lines: int, passage_words: int) -> DataFrame
     rolled = lines.withColumn("rolling", F.when(unbroken_for(window_lines - 1), gear_hash))
     lowest = (rolling < F.lag(rolling).over(in_order)) & (rolling < F.lead(rolling).over(in_order))
     marked = rolled.withColumn("cut", F.when(~unbroken_for(1) | lowest, number))
-    chunked = marked.withColumn("start", F.max("cut").over(in_order))
+    is_pair = unbroken_for(1) & F.col("has_words") & F.lag("has_words").over(in_order)
+    pair = F.when(is_pair, F.xxhash64(F.lag("hash").over(in_order), "hash"))
+    start = F.max("cut").over(in_order)
+    return marked.select(*lines.columns, start.alias("start"), pair.alias("pair"))
+
+
+def _chunks(chunked: DataFrame) -> DataFrame:
+    """The place and `fingerprint` of every chunk."""
+    number = F.col("number")
     chunks = chunked.groupBy("doc", "start").agg(
         F.count("*").cast("int").alias("lines"),
         F.bit_xor(F.xxhash64("hash", number - F.col("start"))).alias("fingerprint"),
         F.count_if("has_words").alias("worded"),
     )
-    passages = lines.where("is_passage").select(
+    passages = chunked.where("is_passage").select(
         "doc", number.alias("start"), F.lit(1).alias("lines"), F.col("hash").alias("fingerprint")
     )
     return chunks.where(F.col("worded") > 1).drop("worded").unionByName(passages)
 
 
-def _first_copies(texts: DataFrame, chunks: DataFrame) -> DataFrame:
-    """The places of the chunks that no earlier chunk equals byte for byte."""
-    spans = chunks.groupBy("doc").agg(F.collect_list(F.struct("start", "lines")).alias("spans"))
+def _pairs(chunked: DataFrame) -> DataFrame:
+    """The place and `fingerprint` of every two neighbouring lines, and any `chunk` holding both."""
+    return chunked.dropna(subset="pair").select(
+        "doc",
+        F.nullif("start", "number").alias("chunk"),
+        (F.col("number") - 1).alias("start"),
+        F.lit(2).alias("lines"),
+        F.col("pair").alias("fingerprint"),
+    )
+
+
+def _outside(pairs: DataFrame, copied: DataFrame) -> DataFrame:
+    """The pairs that no copied chunk holds. The others are cut already and never come first."""
+    holders = copied.where(F.col("lines") > 1).select("doc", F.col("start").alias("chunk"))
+    return pairs.join(holders, ["doc", "chunk"], "left_anti")
+
+
+def _later_copies(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """The places whose lines equal those of an earlier place byte for byte."""
+    spans = places.groupBy("doc").agg(F.collect_list(F.struct("start", "lines")).alias("spans"))
 
     def with_bytes(lines: Column) -> Column:
         def read(span: Column) -> Column:
@@ -140,4 +173,5 @@ def _first_copies(texts: DataFrame, chunks: DataFrame) -> DataFrame:
         return F.transform("spans", read)
 
     contents = texts.join(spans, "doc").select("doc", F.inline(_from_lines(with_bytes)))
-    return first_per_key(contents, ["bytes"], ["doc", "start"]).select(*_PLACE)
+    firsts = first_per_key(contents, ["bytes"], ["doc", "start"])
+    return places.select(*_PLACE).join(firsts, list(_PLACE), "left_anti")

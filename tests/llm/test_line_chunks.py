@@ -41,6 +41,21 @@ def test_boundaries_recover_after_a_shift(spark):
     assert all(set(rest) <= {"", *text[:15], *text[-15:]} for rest in shifted)
 
 
+def test_a_short_passage_goes_beside_a_frequent_footer(spark):
+    passages = [lines(f"passage{number}", 2 + number % 3) for number in range(30)]
+    signed = [[f"own {number}", "footer"] for number in range(30)]
+    copies = [[*passage, "footer"] for passage in passages]
+    expected = passages + signed + [["footer"]] * 30
+    assert deduplicated(spark, passages + signed + copies) == expected
+
+
+def test_a_quote_from_a_document_that_has_copies_goes(spark):
+    source = lines("source", 30)
+    quotes = [[f"own {at}", *source[at : at + 2 + at % 3]] for at in range(29)]
+    expected = [source, [""], *(quote[:1] for quote in quotes)]
+    assert deduplicated(spark, [source, source, *quotes]) == expected
+
+
 def test_equal_fingerprints_alone_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(F, "bit_xor", lambda _: F.max(F.lit(0).cast("bigint")))
     docs = [["a", "b"], ["b", "a"], ["a", "b"]]
