@@ -1,17 +1,20 @@
 """Find benchmark items, copied or reworded, in a corpus.
 
 Every passage of the corpus is compared with the benchmark's passages by their cosine in a latent
-space that is fitted to both (see `latent`). Around each candidate, the longest common subsequence
-of words then decides. Most of an item in its order is a copy. Less is a paraphrase if the item's
-answer stands there too, word for word.
+space that is fitted to both (see `latent`). A term counts once in a passage, so repetitive text
+can't outweigh an item beside it. A place that shares an exact run of words with the benchmark is a
+candidate whatever its cosine. Around each candidate, the longest common subsequence of words then
+decides. Most of an item in its order is a copy. Less is a paraphrase if the item's answer stands
+there too, word for word.
 
 The benchmark is the query set. It travels to the tasks in blocks of bounded size, so searching
 shuffles nothing. Each block after the first costs a scan that writes down only what it found.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from math import ceil
 from typing import NamedTuple
 
@@ -25,8 +28,17 @@ from pyspark.sql.types import DataType
 
 from feedgate.llm.alignment import common_length
 from feedgate.llm.frames import Arrays, digest_of, map_chunks, stage, text_of, with_facts
-from feedgate.llm.latent import NO_TERM, STRIDE, Factorisation, LatentSpace, cut_passages, fit_space
+from feedgate.llm.latent import (
+    NO_TERM,
+    STRIDE,
+    Factorisation,
+    LatentSpace,
+    Passages,
+    cut_passages,
+    fit_space,
+)
 from feedgate.llm.ragged import bounds_of, owners_of
+from feedgate.llm.word_runs import RunIndex
 from feedgate.llm.words import word_hashes
 from feedgate.operators.layout import computed_once
 from feedgate.operators.unions import union_all
@@ -36,6 +48,8 @@ _COSINES_PER_STEP = 500_000
 _PAIRS_PER_STEP = 4096
 
 Item = tuple[int | None, str, str]
+# Passages of the corpus, the benchmark passages that they meet, and their cosines.
+_Meetings = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -45,8 +59,9 @@ class LeakRules:
     Long items are judged in excerpts of up to `excerpt_words` words. `copy_overlap` of an excerpt
     is a leak, and so is its answer with `paraphrase_overlap` of the other words. An excerpt without
     a stated answer has its last `closing_words` words as one. Fewer than `min_words` common words
-    never count. Candidates need `min_cosine`, less for passages that are short, and `min_shared` of
-    the benchmark passage's IDF. Items are sent out in blocks of about `block_chars` characters.
+    never count, and so many in a row always make a candidate. Other candidates need `min_shared` of
+    a benchmark passage's IDF, and either `seed_words` of its words in a row or `min_cosine`, less
+    for passages that are short. Items are sent out in blocks of about `block_chars` characters.
     """
 
     copy_overlap: float = 0.7
@@ -57,6 +72,7 @@ class LeakRules:
     min_cosine: float = 0.5
     min_shared: float = 0.35
     block_chars: int = 2_000_000
+    seed_words: int = 4
 
 
 def with_leaks(
@@ -150,12 +166,15 @@ class _Searcher:
         self.items, self.term_vectors, self.rules = items, space.term_vectors, rules
         self.excerpts = list(_excerpts(items, rules))
         words = [excerpt.words for excerpt in self.excerpts]
-        passages = cut_passages(np.concatenate(words), bounds_of(list(map(len, words))))
+        hashes, bounds = np.concatenate(words), bounds_of(list(map(len, words)))
+        self.passages = passages = cut_passages(hashes, bounds)
+        self.runs = RunIndex(hashes, bounds, max(rules.min_words, 1))
+        self.seeds = RunIndex(hashes, bounds, rules.seed_words)
         self.owners = owners_of(passages.bounds)
         self.offsets = (np.arange(len(self.owners)) - passages.bounds[self.owners]) * STRIDE
         self.terms = passages.terms()
         self.shares = space.idf[self.terms] / space.idf[self.terms].sum(axis=1, keepdims=True)
-        self.directions = _unit(passages.times(self.term_vectors))
+        self.directions = _unit(passages.distinct_times(self.term_vectors))
         # A short passage fills only part of the one that holds it, which lowers their cosine.
         filled = (self.terms != NO_TERM).mean(axis=1, dtype=np.float32)
         self.floors = rules.min_cosine * np.sqrt(filled)
@@ -164,7 +183,7 @@ class _Searcher:
         """For each text, the best finding for every item that it gives away."""
         hashes, bounds = word_hashes(texts)
         found = [{} for _ in texts]
-        for (text, number, start), cosine in self._candidates(hashes, bounds).items():
+        for (text, number, start), cosine in self._candidates(hashes, bounds):
             excerpt = self.excerpts[number]
             words = hashes[bounds[text] : bounds[text + 1]]
             around = words[max(0, start - 2 * STRIDE) : start + len(excerpt.words) + 2 * STRIDE]
@@ -174,26 +193,58 @@ class _Searcher:
                 found[text][excerpt.item] = max(finding, found[text].get(excerpt.item, finding))
         return [[(self.items[item][0], *best) for item, best in own.items()] for own in found]
 
-    def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> dict[tuple, float]:
-        """The best cosine by text, excerpt and the word at which the excerpt would start there."""
+    def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[tuple, float]]:
+        """A text, an excerpt and the word at which it would start there, with their cosine."""
         passages = cut_passages(hashes, bounds)
-        directions = _unit(passages.times(self.term_vectors))
-        texts = owners_of(passages.bounds)
-        candidates = {}
+        directions = _unit(passages.distinct_times(self.term_vectors))
+        close, seeded = self._close(directions), self._seeded(hashes, bounds, passages, directions)
+        similar = self._places(passages, self._sharing_terms(passages, chain(close, seeded)))
+        yield from similar.items()
+        for in_text, in_excerpt in self.runs.shared(hashes, bounds, _PAIRS_PER_STEP):
+            rows, queries = passages.holding(*in_text), self.passages.holding(*in_excerpt)
+            exact = self._places(passages, [self._meet(directions, rows, queries)])
+            yield from ((place, cosine) for place, cosine in exact.items() if place not in similar)
+
+    def _places(self, passages: Passages, meetings: Iterable[_Meetings]) -> dict[tuple, float]:
+        """The best cosine of the meetings that put an excerpt at the same place in a text."""
+        best = {}
+        for rows, queries, cosines in meetings:
+            texts = np.searchsorted(passages.bounds, rows, "right") - 1
+            starts = (rows - passages.bounds[texts]) * STRIDE - self.offsets[queries]
+            places = zip(texts, self.owners[queries], starts, strict=True)
+            for place, cosine in zip(places, cosines.tolist(), strict=True):
+                best[place] = max(cosine, best.get(place, cosine))
+        return best
+
+    def _close(self, directions: np.ndarray) -> Iterator[_Meetings]:
+        """The passages that are close in the latent space."""
         step = _COSINES_PER_STEP // (len(self.directions) + 1) + 1
         for top in range(0, len(directions), step):
             cosines = directions[top : top + step] @ self.directions.T
             hits = np.flatnonzero(cosines >= self.floors)
             for first in range(0, len(hits), _PAIRS_PER_STEP):
                 rows, queries = np.divmod(hits[first : first + _PAIRS_PER_STEP], len(self.floors))
-                present = _present(self.terms[queries], passages.terms(top + rows))
-                enough = (self.shares[queries] * present).sum(axis=1) >= self.rules.min_shared
-                for row, query in zip(rows[enough], queries[enough], strict=True):
-                    text = texts[top + row]
-                    start = (top + row - passages.bounds[text]) * STRIDE - self.offsets[query]
-                    place = (text, self.owners[query], start)
-                    candidates[place] = max(float(cosines[row, query]), candidates.get(place, 0))
-        return candidates
+                yield top + rows, queries, cosines[rows, queries]
+
+    def _seeded(
+        self, hashes: np.ndarray, bounds: np.ndarray, passages: Passages, directions: np.ndarray
+    ) -> Iterator[_Meetings]:
+        """The passages that share a short run. Both of a text's passages at that word take part."""
+        for (texts, offsets), in_excerpt in self.seeds.shared(hashes, bounds, _PAIRS_PER_STEP):
+            rows = passages.holding(texts, np.maximum([offsets, offsets - STRIDE], 0))
+            yield self._meet(directions, rows, self.passages.holding(*in_excerpt))
+
+    def _meet(self, directions: np.ndarray, rows: np.ndarray, queries: np.ndarray) -> _Meetings:
+        rows, queries = np.divmod(np.unique(rows * len(self.floors) + queries), len(self.floors))
+        return rows, queries, np.einsum("ij,ij->i", directions[rows], self.directions[queries])
+
+    def _sharing_terms(
+        self, passages: Passages, meetings: Iterable[_Meetings]
+    ) -> Iterator[_Meetings]:
+        for rows, queries, cosines in meetings:
+            present = _present(self.terms[queries], passages.terms(rows))
+            enough = (self.shares[queries] * present).sum(axis=1) >= self.rules.min_shared
+            yield rows[enough], queries[enough], cosines[enough]
 
 
 def _excerpts(items: list[Item], rules: LeakRules) -> Iterator[_Excerpt]:

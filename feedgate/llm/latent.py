@@ -45,7 +45,7 @@ class Factorisation:
 class LatentSpace(NamedTuple):
     """Each term's `idf`, and that times its row of the singular vectors.
 
-    A passage lies at the sum of the `term_vectors` of its words.
+    A passage lies at the sum of the `term_vectors` of its distinct terms.
     """
 
     idf: np.ndarray
@@ -69,6 +69,17 @@ class Passages(NamedTuple):
         sums = sum_rows(by_term, self.blocks.ravel(), np.arange(len(self.blocks) + 1) * STRIDE)
         return sums[self.firsts] + sums[self.firsts + 1]
 
+    def distinct_times(self, by_term: np.ndarray) -> np.ndarray:
+        """As `times`, but a term counts once however often its passage repeats it."""
+        terms = np.sort(self.terms().astype(np.int32), axis=1)
+        repeats = terms[:, 1:] == terms[:, :-1]
+        surplus = sum_rows(by_term, terms[:, 1:][repeats], bounds_of(repeats.sum(axis=1)))
+        return self.times(by_term) - surplus
+
+    def holding(self, texts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each text, the last passage that holds its word at the given offset."""
+        return np.minimum(self.bounds[texts] + offsets // STRIDE, self.bounds[texts + 1] - 1)
+
     def transposed_times(self, by_passage: np.ndarray) -> np.ndarray:
         """The transposed matrix of term counts times a matrix with a row for each passage."""
         by_block = np.zeros((len(self.blocks), by_passage.shape[1]), by_passage.dtype)

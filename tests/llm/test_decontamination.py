@@ -60,6 +60,29 @@ def test_copies_and_paraphrases_are_found_and_lookalikes_are_not(spark, block_ch
     assert leaked_items(frame(spark, rows), benchmark, rules=rules) == ordered(expected)
 
 
+@pytest.mark.parametrize("changed_every", [100, 7])
+def test_short_items_are_found_inside_looping_junk(spark, changed_every):
+    # The looping junk and the changed words are made up for the test.
+    rng = random.Random(2)
+    items = [words(5000 + n, rng.randint(15, 31)) for n in range(3000)]
+    rows = []
+    for number, item in enumerate(items[:600]):
+        copy = [word if at % changed_every else "other" for at, word in enumerate(item, start=1)]
+        junk = [rng.choice(items[-1 - number])]
+        rows.append((number, " ".join(junk * rng.randint(30, 60) + copy + junk * 40)))
+    benchmark = frame(spark, enumerate(map(" ".join, items)), ITEMS)
+    found = leaked_items(frame(spark, rows), benchmark)
+    assert len(found) == 600 and sum(leaks != [doc] for doc, leaks in found) == 0
+
+
+def test_an_exact_copy_is_found_whatever_its_cosine(spark):
+    items = [prose(seed, 8 + seed) for seed in range(80)]
+    rows = [(n, f"{prose(100 + n, n)} {items[n]} {prose(200 + n, n % 3)}") for n in range(80)]
+    benchmark = frame(spark, enumerate(items), ITEMS)
+    found = leaked_items(frame(spark, rows), benchmark, rules=replace(LeakRules(), min_cosine=9))
+    assert found == ordered((number, [number]) for number in range(80))
+
+
 def test_a_stated_answer_decides_a_paraphrase(spark):
     # The question is made up for the test.
     question = "Which river flows through the old capital of the northern kingdom before it ends?"
