@@ -1,10 +1,11 @@
 """Remove passages that repeat in a corpus, as content-defined chunks of lines.
 
-Lines end at line feeds. A line that occurs once in the corpus can't be part of a repeat, so only
-the stretches between such lines are chunked. Within a stretch, a chunk begins where the rolling
-hash of the last lines is lower than at both neighbouring lines. That depends on nothing but the
-lines nearby, so copies of a passage are cut alike wherever they stand, and no cut leaves a line
-alone. Chunks whose fingerprints repeat are then compared by their bytes.
+Lines end at line feeds, and blank ones are neither numbered nor compared. A line that occurs once
+in the corpus can't be part of a repeat, so only the stretches between such lines are chunked.
+Within a stretch, a chunk begins where the rolling hash of the last lines is lower than at both
+neighbouring lines. That depends on nothing but the lines nearby, so copies of a passage are cut
+alike wherever they stand, and no cut leaves a line alone. Chunks whose fingerprints repeat are then
+compared by their bytes.
 
 Near its ends, a passage is cut differently if repeated lines border only one of its copies. So a
 second step compares every pair of neighbouring lines that isn't inside a copied chunk in the same
@@ -35,8 +36,9 @@ def remove_repeated_chunks(
     A passage needs two lines that aren't blank. One line of over `passage_words` words is an
     unwrapped passage and counts too; shorter single lines always stay. The first copy is that in
     the smallest doc_id (null last), then at the earliest line, so no line is lost from the corpus.
-    Copies may overlap: of three or more equal lines in a row, only the first stays. `window_lines`
-    is the width of the rolling hash.
+    Copies may overlap: of three or more equal lines in a row, only the first stays. They may also
+    differ in their blank lines, which go with the copy unless they border a line that stays.
+    `window_lines` is the width of the rolling hash.
 
     Every row comes back. Null and empty texts stay as they are, a text made only of copies becomes
     empty, and texts of any length are read whole. Rows with the same id and text are one document
@@ -55,16 +57,17 @@ def remove_repeated_chunks(
     )
 
     def remainder(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "cut")
-        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
-
-    is_whole = F.isnull("cut")
-    row = (
-        F.col("row")
-        .withField("text", F.when(is_whole, F.col("text")).otherwise(_from_lines(remainder)))
-        .withField("removed_lines", F.when(is_whole, 0).otherwise(F.size("cut")))
-    )
-    return texts.join(cuts, "doc", "left").select(row.alias("row")).select("row.*")
+        def outcome(kept: Column) -> Column:
+            text = F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
+            return F.struct(text.alias("text"), (F.size(lines) - F.size(kept)).alias("removed"))
+
+        return _using(_kept_positions(lines, F.col("cut")), outcome)
+
+    whole = F.struct("text", F.lit(0).alias("removed"))
+    left = F.when(F.isnull("cut"), whole).otherwise(_from_lines(remainder))
+    outcomes = texts.join(cuts, "doc", "left").select("row", F.inline(F.array(left)))
+    row = F.col("row").withField("text", F.col("text")).withField("removed_lines", F.col("removed"))
+    return outcomes.select(row.alias("row")).select("row.*")
 
 
 def _document() -> Column:
@@ -84,9 +87,34 @@ def _shuffled_once(docs: DataFrame) -> DataFrame:
     return opaque.withColumn("text", F.col("row.text"))
 
 
+def _using(value: Column, compute: Callable[[Column], Column]) -> Column:
+    """`compute(value)`. As a lambda's argument the value is worked out once, not at each use."""
+    return F.transform(F.array(value), compute)[0]
+
+
 def _from_lines(compute: Callable[[Column], Column]) -> Column:
-    """`compute(lines of the text)`. As a lambda's argument they are split once, not at each use."""
-    return F.transform(F.array(F.split("text", "\n")), compute)[0]
+    return _using(F.split("text", "\n"), compute)
+
+
+def _has_words(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
+def _worded_lines() -> Column:
+    return F.filter(F.split("text", "\n"), _has_words)
+
+
+def _kept_positions(lines: Column, cut: Column) -> Column:
+    """Where the lines stand whose numbers aren't in `cut`, and the blank lines on their sides."""
+    positions = F.sequence(F.lit(0), F.size(lines) - 1)
+    worded = F.filter(positions, lambda position: _has_words(lines[position]))
+
+    def between(edges: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(edges) - 3), cut)
+        reaches = F.transform(kept, lambda at: F.sequence(edges[at] + 1, edges[at + 2] - 1))
+        return F.array_distinct(F.flatten(reaches))
+
+    return _using(F.concat(F.array(F.lit(-1)), worded, F.array(F.size(lines))), between)
 
 
 def _repeated(rows: DataFrame, key: str) -> DataFrame:
@@ -96,16 +124,15 @@ def _repeated(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _lines(docs: DataFrame, passage_words: int) -> DataFrame:
-    """The `number`, `hash` and kind of every line of every distinct `doc`."""
+    """The `number`, `hash` and kind of every line with words in every distinct `doc`."""
 
     def describe(line: Column) -> Column:
         return F.struct(
             F.xxhash64(line).alias("hash"),
-            line.rlike(r"\S").alias("has_words"),
             line.rlike(rf"\A\s*+(?:\S++\s++){{{passage_words}}}\S").alias("is_passage"),
         )
 
-    outlines = docs.select(_document(), F.transform(F.split("text", "\n"), describe).alias("lines"))
+    outlines = docs.select(_document(), F.transform(_worded_lines(), describe).alias("lines"))
     outlines = stage(outlines.distinct(), "outlines")
     numbered = outlines.select("doc", F.posexplode("lines").alias("number", "line"))
     return numbered.select("doc", "number", "line.*")
@@ -124,8 +151,7 @@ def _chunked(lines: DataFrame, window_lines: int) -> DataFrame:
     rolled = lines.withColumn("rolling", F.when(unbroken_for(window_lines - 1), gear_hash))
     lowest = (rolling < F.lag(rolling).over(in_order)) & (rolling < F.lead(rolling).over(in_order))
     marked = rolled.withColumn("cut", F.when(~unbroken_for(1) | lowest, number))
-    is_pair = unbroken_for(1) & F.col("has_words") & F.lag("has_words").over(in_order)
-    pair = F.when(is_pair, F.xxhash64(F.lag("hash").over(in_order), "hash"))
+    pair = F.when(unbroken_for(1), F.xxhash64(F.lag("hash").over(in_order), "hash"))
     start = F.max("cut").over(in_order)
     return marked.select(*lines.columns, start.alias("start"), pair.alias("pair"))
 
@@ -136,12 +162,11 @@ def _chunks(chunked: DataFrame) -> DataFrame:
     chunks = chunked.groupBy("doc", "start").agg(
         F.count("*").cast("int").alias("lines"),
         F.bit_xor(F.xxhash64("hash", number - F.col("start"))).alias("fingerprint"),
-        F.count_if("has_words").alias("worded"),
     )
     passages = chunked.where("is_passage").select(
         "doc", number.alias("start"), F.lit(1).alias("lines"), F.col("hash").alias("fingerprint")
     )
-    return chunks.where(F.col("worded") > 1).drop("worded").unionByName(passages)
+    return chunks.where(F.col("lines") > 1).unionByName(passages)
 
 
 def _pairs(chunked: DataFrame) -> DataFrame:
@@ -172,6 +197,6 @@ def _later_copies(texts: DataFrame, places: DataFrame) -> DataFrame:
 
         return F.transform("spans", read)
 
-    contents = texts.join(spans, "doc").select("doc", F.inline(_from_lines(with_bytes)))
+    contents = texts.join(spans, "doc").select("doc", F.inline(_using(_worded_lines(), with_bytes)))
     firsts = first_per_key(contents, ["bytes"], ["doc", "start"])
     return places.select(*_PLACE).join(firsts, list(_PLACE), "left_anti")

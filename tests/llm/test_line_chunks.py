@@ -1,6 +1,7 @@
 """Repeated chunks of lines go; everything else stays byte for byte."""
 
 import random
+from itertools import pairwise
 
 from pyspark.sql import functions as F
 
@@ -56,6 +57,30 @@ def test_a_quote_from_a_document_that_has_copies_goes(spark):
     assert deduplicated(spark, [source, source, *quotes]) == expected
 
 
+def test_copies_go_whole_with_the_blank_lines_between_their_paragraphs(spark):
+    paragraphs = [prose(seed, 20) for seed in range(30)]
+    text = "\n\n".join(paragraphs).split("\n")
+    respaced = ["", *"\n \n\n".join(paragraphs).split("\n"), ""]
+    quoting = ["", "before", "", *text[4:9], " ", "after", ""]
+    first, copy, *others = deduplicated(spark, [text, text, respaced, quoting])
+    assert sum(map(bool, copy)) == 0
+    assert [first, copy, *others] == [text, [""], [""], ["", "before", "", " ", "after", ""]]
+
+
+def test_exactly_the_lines_of_repeated_pairs_go(spark):
+    rng, seen, expected = random.Random(1), set(), []
+    docs = [rng.choices([*lines("line", 40), *[""] * 10], k=rng.randint(1, 25)) for _ in range(150)]
+    docs += [rng.choice(docs)[rng.randint(0, 5) :] + rng.choice(docs) for _ in range(150)]
+    for doc in docs:
+        worded, cut = list(filter(None, doc)), set()
+        for at, pair in enumerate(pairwise(worded)):
+            if pair in seen:
+                cut |= {at, at + 1}
+            seen.add(pair)
+        expected.append([line for at, line in enumerate(worded) if at not in cut])
+    assert [list(filter(None, doc)) for doc in deduplicated(spark, docs)] == expected
+
+
 def test_equal_fingerprints_alone_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(F, "bit_xor", lambda _: F.max(F.lit(0).cast("bigint")))
     docs = [["a", "b"], ["b", "a"], ["a", "b"]]
