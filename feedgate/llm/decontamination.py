@@ -4,8 +4,8 @@ Every passage of the corpus is compared with the benchmark's passages by their c
 space that is fitted to both (see `latent`). A term counts once in a passage, so repetitive text
 can't outweigh an item beside it. A place that shares an exact run of words with the benchmark is a
 candidate whatever its cosine. Around each candidate, the longest common subsequence of words then
-decides. Most of an item in its order is a copy. Less is a paraphrase if the item's answer stands
-there too, word for word.
+decides. Most of an item in its order is a copy, and so is a long unbroken run of its words. Less is
+a paraphrase if the item's answer stands there too, word for word.
 
 The benchmark is the query set. It travels to the tasks in blocks of bounded size, so searching
 shuffles nothing. Each block after the first costs a scan that writes down only what it found.
@@ -14,7 +14,7 @@ shuffles nothing. Each block after the first costs a scan that writes down only
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -38,7 +38,7 @@ from feedgate.llm.latent import (
     fit_space,
 )
 from feedgate.llm.ragged import bounds_of, owners_of
-from feedgate.llm.word_runs import RunIndex
+from feedgate.llm.word_runs import RunIndex, run_hashes
 from feedgate.llm.words import word_hashes
 from feedgate.operators.layout import computed_once
 from feedgate.operators.unions import union_all
@@ -56,12 +56,15 @@ _Meetings = tuple[np.ndarray, np.ndarray, np.ndarray]
 class LeakRules:
     """When a stretch of text gives a benchmark item away.
 
-    Long items are judged in excerpts of up to `excerpt_words` words. `copy_overlap` of an excerpt
-    is a leak, and so is its answer with `paraphrase_overlap` of the other words. An excerpt without
-    a stated answer has its last `closing_words` words as one. Fewer than `min_words` common words
-    never count, and so many in a row always make a candidate. Other candidates need `min_shared` of
-    a benchmark passage's IDF, and either `seed_words` of its words in a row or `min_cosine`, less
-    for passages that are short. Items are sent out in blocks of about `block_chars` characters.
+    Long items are judged in excerpts of up to `excerpt_words` words, which overlap by half.
+    `copy_overlap` of an excerpt is a leak, as are `run_words` of its words in a row, and its answer
+    with `paraphrase_overlap` of the other words. An excerpt without a stated answer has its last
+    `closing_words` words as one.
+
+    Fewer than `min_words` common words never count, and so many in a row always make a candidate.
+    Other candidates need `min_shared` of a benchmark passage's IDF, and either `seed_words` of its
+    words in a row or `min_cosine`, less for passages that are short. Items are sent out in blocks
+    of about `block_chars` characters.
     """
 
     copy_overlap: float = 0.7
@@ -73,6 +76,7 @@ class LeakRules:
     min_shared: float = 0.35
     block_chars: int = 2_000_000
     seed_words: int = 4
+    run_words: int = 13
 
 
 def with_leaks(
@@ -252,7 +256,11 @@ def _excerpts(items: list[Item], rules: LeakRules) -> Iterator[_Excerpt]:
     for item in range(len(items)):
         start, answer_start, end = bounds[2 * item : 2 * item + 3]
         parts = np.array_split(hashes[start:end], ceil((end - start) / rules.excerpt_words) or 1)
-        for words in parts:
+        straddling = [
+            np.append(left[len(left) // 2 :], right[: len(right) // 2])
+            for left, right in pairwise(parts)
+        ]
+        for words in parts + straddling:
             stated = end - answer_start if words is parts[-1] else 0
             yield _Excerpt(item, words, min(stated or rules.closing_words, len(words) // 2))
 
@@ -282,7 +290,14 @@ def _verify(excerpt: _Excerpt, around: np.ndarray, rules: LeakRules) -> tuple[fl
         common_length(excerpt.words[:asked], around) >= rules.paraphrase_overlap * asked
     )
     overlap = common / len(excerpt.words)
-    return (overlap, has_answer) if overlap >= rules.copy_overlap or is_paraphrase else None
+    is_copy = overlap >= rules.copy_overlap or (
+        common >= rules.run_words and _share_a_run(excerpt.words, around, rules.run_words)
+    )
+    return (overlap, has_answer) if is_copy or is_paraphrase else None
+
+
+def _share_a_run(left: np.ndarray, right: np.ndarray, length: int) -> bool:
+    return bool((run_hashes(left, length)[:, None] == run_hashes(right, length)).any())
 
 
 def _search_chunks(

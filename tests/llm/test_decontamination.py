@@ -83,6 +83,27 @@ def test_an_exact_copy_is_found_whatever_its_cosine(spark):
     assert found == ordered((number, [number]) for number in range(80))
 
 
+def test_a_long_run_is_a_leak_whatever_its_share_of_the_item(spark):
+    short, long = words(1, 59), words(2, 256)
+    quotes = [(short[:35], [0]), (long[93:163], [1]), (short[20:32], [])]
+    quotes += [(long[at : at + 13], [1]) for at in range(244)]
+    texts = [
+        " ".join([*words(100 + number, number % 40), "quote", *quote, "unquote"])
+        for number, (quote, _) in enumerate(quotes)
+    ]
+    benchmark = frame(spark, enumerate(map(" ".join, [short, long])), ITEMS)
+    found = dict(leaked_items(frame(spark, enumerate(texts)), benchmark))
+    assert sum(found[number] != leaks for number, (_, leaks) in enumerate(quotes)) == 0
+
+
+def test_an_edited_copy_is_found_across_two_excerpts(spark):
+    # The changed words are made up for the test.
+    item = words(1, 128)
+    copy = [word if at % 7 else "other" for at, word in enumerate(item)][32:96]
+    benchmark = frame(spark, [(1, " ".join(item))], ITEMS)
+    assert leaked_items(frame(spark, [(1, " ".join(copy))]), benchmark) == [(1, [1])]
+
+
 def test_a_stated_answer_decides_a_paraphrase(spark):
     # The question is made up for the test.
     question = "Which river flows through the old capital of the northern kingdom before it ends?"
