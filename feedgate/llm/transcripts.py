@@ -12,6 +12,7 @@ Viterbi path of the whole, though no task has held it.
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -30,17 +31,30 @@ TURN_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 # Decoration, a name, and the marks that close it: "User:", "### Human:", "[bot]", "**Ann:**".
 _MARKER = r"\A([#*\[<|> ]{0,5})(\p{L}[\p{L}\d_]{0,19}(?: [\p{L}\d]{1,12})?)([*|]{0,2}[:\]>]\*{0,2})"
 _SMOOTHING = 0.1
+_BUCKETS = 1 << 20
 
 
 class RoleModel(NamedTuple):
     """Log-probabilities. State 2r opens a turn of role r, and state 2r + 1 continues it.
 
-    `moves` has a row for each state and a last one for the start of a transcript.
+    `moves` has a row for each state and a last one for the start of a transcript. Common
+    features have their own `emissions`. The others are hashed, and `pooled` has a row for each of
+    the sorted `buckets` that they fall into.
     """
 
     roles: tuple[str, ...]
     moves: np.ndarray
     emissions: dict[str, np.ndarray]
+    buckets: np.ndarray
+    pooled: np.ndarray
+
+    def evidence(self, symbol: str) -> np.ndarray:
+        """What a feature says for each state."""
+        if symbol in self.emissions:
+            return self.emissions[symbol]
+        bucket = crc32(symbol.encode()) % _BUCKETS
+        first, end = self.buckets.searchsorted([bucket, bucket + 1])
+        return self.pooled[first:end].sum(axis=0)
 
 
 def fit_role_model(
@@ -48,8 +62,10 @@ def fit_role_model(
 ) -> RoleModel:
     """Count moves and emissions in transcripts given as `turns`: (role, text as it was written).
 
-    The `max_symbols` commonest features are kept; others say nothing about a line. Turns of null or
-    other roles aren't counted, and null text is empty. With no rows, all roles are equally likely.
+    The `max_symbols` commonest features are counted by name. The others are counted in about a
+    million hash buckets, which bounds the model's size; features in one bucket share its evidence.
+    Turns of null or other roles aren't counted, and null text is empty. With no rows, all roles are
+    equally likely.
     """
 
     def lines_of(turn: Column) -> Column:
@@ -75,16 +91,23 @@ def fit_role_model(
     np.log(allowed / allowed.sum(axis=1, keepdims=True), out=moves, where=allowed > 0)
 
     by_state = [F.sum((F.col("state") == n).cast("int") * F.col("count")) for n in range(states)]
-    symbols = counted.withColumn("symbol", F.explode("seen")).groupBy("symbol")
+    seen = counted.withColumn("symbol", F.explode("seen"))
+    symbols = seen.groupBy("symbol")
     symbols = symbols.agg(F.array(*by_state).alias("counts"), F.sum("count").alias("total"))
     common = symbols.orderBy(F.desc("total"), "symbol").limit(max_symbols).collect()
+    rare = seen.where(~F.col("symbol").isin([row.symbol for row in common]))
+    bucket = (F.crc32(F.col("symbol").cast("binary")) % _BUCKETS).alias("bucket")
+    hashed = rare.groupBy(bucket).agg(F.array(*by_state).alias("counts"))
+    hashed = hashed.toArrow().sort_by("bucket")
     totals = allowed.sum(axis=0)
-    # Each state leans a little towards the overall rate, so that unseen pairs stay possible.
-    emissions = {
-        row.symbol: np.log((np.array(row.counts) + row.total / totals.sum()) / (totals + 1))
-        for row in common
-    }
-    return RoleModel(tuple(roles), moves, emissions)
+
+    def log_rates(counts: np.ndarray) -> np.ndarray:
+        # Each state leans a little towards the overall rate, so that unseen pairs stay possible.
+        return np.log((counts + counts.sum(axis=-1, keepdims=True) / totals.sum()) / (totals + 1))
+
+    emissions = {row.symbol: log_rates(np.array(row.counts)) for row in common}
+    pooled = log_rates(pc.list_flatten(hashed["counts"]).to_numpy().reshape(-1, states))
+    return RoleModel(tuple(roles), moves, emissions, hashed["bucket"].to_numpy(), pooled)
 
 
 def parse_transcripts(
@@ -192,9 +215,9 @@ def _render(turns: DataFrame, template: str) -> DataFrame:
 def _read_lines(model: RoleModel, parts: pa.Array) -> viterbi.Steps:
     """A step for each line of the parts, from its features. Opening a turn counts one."""
     lines, states = parts.flatten(), len(model.moves) - 1
-    symbols = pc.index_in(lines.flatten(), pa.array(list(model.emissions), pa.string()))
-    emissions = np.array([*model.emissions.values(), np.zeros(states)])
-    by_feature = symbols.fill_null(len(model.emissions)).to_numpy().reshape(len(lines), -1).T
+    symbols = lines.flatten().dictionary_encode()
+    emissions = np.array([model.evidence(symbol) for symbol in symbols.dictionary.to_pylist()])
+    by_feature = symbols.indices.to_numpy().reshape(len(lines), -1).T
     shape = (len(lines), *model.moves.shape)
     return viterbi.Steps(
         moves=np.broadcast_to(model.moves, shape),

@@ -52,6 +52,15 @@ def test_turns_are_recovered_under_known_and_unknown_names(spark, model, lines_p
     assert parsed(spark, model, rows, "role", "text") == ordered(expected)
 
 
+def test_each_of_thousands_of_names_tells_its_role(spark):
+    turns = [(("user", "assistant")[number % 2], f"Name{number}: hello") for number in range(3000)]
+    model = fit_role_model(frame(spark, [([turn],) for turn in turns], LABELLED))
+    rows = [(conv, 0, text) for conv, (_, text) in enumerate(turns)]
+    found = parsed(spark, model, rows, "role")
+    assert len(found) == 3000
+    assert sum(role != turns[conv][0] for conv, _, role in found) == 0
+
+
 def test_the_path_is_the_likeliest_of_all(spark, model):
     lines = ["Kim: hello", "what now?", f"Lee: {prose(1, 20)}.", "Note: ok", "Kim: why?"]
     features = frame(spark, enumerate(lines)).select(line_features(F.col("text"))).collect()
