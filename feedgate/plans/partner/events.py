@@ -12,7 +12,7 @@ from feedgate.functions.text import cleaned, folded, trimmed
 from feedgate.functions.times import parse_timestamp
 from feedgate.operators.dedupe import first_per_key, flag_repeats
 from feedgate.operators.joins import lookup
-from feedgate.operators.layout import computed_once
+from feedgate.operators.layout import computed_once, tasks_to_sort
 from feedgate.operators.members import read_members
 from feedgate.plans.partner.customers import CUSTOMER_KEY, accepted_customers, judge_customers
 from feedgate.runs import side_by_side
@@ -111,6 +111,28 @@ def accepted_events(lines: DataFrame, customers: DataFrame, *fields: str) -> Dat
     return lookup(sound, accepted_customers(customers), CUSTOMER_KEY, "left_semi")
 
 
+def accepted_lines(lines: DataFrame, customers: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The `accepted_events` of the listed `deliveries`, with their columns and the whole `line`.
+
+    Lines are judged on narrow columns. Their text is then shuffled once, on a key that can't be
+    hot, into as many tasks as its size calls for. That also bounds the step that follows.
+    """
+    marked = lines.withColumn("_digest", F.xxhash64("line"))
+    accepted = accepted_events(marked, customers, "_digest")
+    listed = lookup(accepted, deliveries, ["delivery_id"], "inner")
+
+    # The digest tells apart different lines that were given the same position.
+    identity, tasks = ["_digest", "_position"], tasks_to_sort(lines, "line")
+    position = F.struct("delivery_id", "line_number").alias("_position")
+    texts = marked.select("_digest", position, "line").repartition(tasks, *identity)
+    return (
+        listed.select("*", position)
+        .repartition(tasks, *identity)
+        .join(first_per_key(texts, identity, ["line"]).hint("merge"), identity)
+        .drop(*identity)
+    )
+
+
 def is_purchase() -> Column:
     """True for a parsed event of type purchase. Never null."""
     return F.col("event_type").eqNullSafe("purchase")

@@ -12,7 +12,7 @@ from feedgate.operators.joins import join_rules, lookup, measured
 from feedgate.operators.layout import computed_once
 from feedgate.operators.parsing import json_objects
 from feedgate.operators.unions import union_all
-from feedgate.plans.partner.events import accepted_events
+from feedgate.plans.partner.events import accepted_lines
 from feedgate.plans.partner.profiles import member_rows, string_members
 from feedgate.plans.partner.summaries import both_datasets
 from feedgate.sources.landed import CUSTOMER_FIELDS
@@ -177,31 +177,28 @@ def infer_event_fields(
     """Draft each partner's field declarations from its accepted events.
 
     A string field is taken as controlled if it shows at most `max_allowed_values` different
-    values in at least `min_evidence` events. Values are gathered only once that count is known.
+    values in at least `min_evidence` events. Each value sets one of 64 bits by its hash, and a
+    field has at least as many values as bits. So ids and free text are ruled out without being
+    grouped, and only the other fields' values are counted exactly and then gathered.
     """
     field, value_type, text = ["partner_id", "field_name"], F.col("value_type"), F.col("text")
-    partners = deliveries.select("delivery_id", "partner_id")
-    events = lookup(accepted_events(lines, records, "line"), partners, ["delivery_id"], "inner")
-    objects = json_objects(events, "line")
+    events = accepted_lines(lines, records, deliveries.select("delivery_id", "partner_id"))
     value = F.col("value")
     values = (
-        member_rows(objects, "partner_id")
+        member_rows(json_objects(events, "line"), "partner_id")
         .withColumns({"value_type": json_type(value), "text": trimmed(string_of(value))})
-        .groupBy(
+        .select(
             "partner_id",
             F.col("member_name").alias("field_name"),
             F.when((value_type != "null") & ~text.eqNullSafe(""), value_type).alias("value_type"),
             F.lower(text).alias("text"),
-        )
-        .agg(
-            F.count("*").alias("copies"),
-            F.count_if("opens_object").alias("objects"),
-            F.count(parse_timestamp(text)).alias("timestamps"),
+            "opens_object",
+            parse_timestamp(text).isNotNull().alias("is_timestamp"),
         )
     )
     values = materialize(values, "member_values")
 
-    has_value, types = value_type.isNotNull(), F.col("types")
+    types, is_string = F.col("types"), value_type == "string"
     field_type = (
         F.when(F.size(types) == 0, "unknown")
         .when(F.size(types) > 1, "mixed")
@@ -209,30 +206,33 @@ def infer_event_fields(
         .when(F.col("timestamps") == F.col("value_count"), "timestamp")
         .otherwise(F.get(types, 0))
     )
-    fields = (
-        values.dropna(subset="field_name")
-        .groupBy(*field)
-        .agg(
-            F.sum(F.when(has_value, F.col("copies")).otherwise(0)).alias("value_count"),
-            F.count_if(has_value).alias("distinct_count"),
-            F.sum("timestamps").alias("timestamps"),
-            types_seen(value_type).alias("types"),
-        )
-        .withColumn("field_type", field_type)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(text), F.lit(64)))
+    fields = values.groupBy(*field).agg(
+        F.count_if("opens_object").alias("opened"),
+        F.count(value_type).alias("value_count"),
+        F.bit_count(F.bit_or(F.when(is_string, bit))).alias("fewest_values"),
+        F.count_if("is_timestamp").alias("timestamps"),
+        types_seen(value_type).alias("types"),
     )
-    controlled = fields.where(
+    fields = materialize(fields.withColumn("field_type", field_type), "fields")
+    candidates = fields.where(
         (F.col("field_type") == "string")
-        & (F.col("distinct_count") <= max_allowed_values)
+        & (F.col("fewest_values") <= max_allowed_values)
         & (F.col("value_count") >= min_evidence)
     )
+    candidates = materialize(candidates.select(*field), "candidates")
+    choices = lookup(values.where(is_string), candidates, field, "left_semi").select(*field, text)
+    choices = materialize(choices.distinct(), "choices")
+    controlled = choices.groupBy(*field).count().where(F.col("count") <= max_allowed_values)
     allowed = (
-        lookup(values.where(has_value), controlled.select(*field), field, "left_semi")
+        lookup(choices, controlled, field, "left_semi")
         .groupBy(*field)
         .agg(F.sort_array(F.collect_list("text")).alias("allowed_values"))
     )
-    sizes = values.groupBy("partner_id").agg(F.sum("objects").alias("objects"))
+    sizes = fields.groupBy("partner_id").agg(F.sum("opened").alias("objects"))
+    drafts = fields.dropna(subset="field_name").join(allowed, field, "left")
     required = (F.col("value_count") == F.col("objects")).alias("required")
-    return lookup(fields.join(allowed, field, "left"), sizes, ["partner_id"]).select(
+    return lookup(drafts, sizes, ["partner_id"]).select(
         *field, "field_type", required, "value_count", "allowed_values"
     )
 

@@ -14,7 +14,9 @@ import duckdb
 import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from feedgate.sources.landed import SCHEMAS
 from feedgate.storage import paths
 
 
@@ -113,6 +115,43 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def sound_delivery(spark, size, **members):
+    """The register, customers and `size` acceptable lines of a delivery made up for the test."""
+    fields = ["c1", "a@example.test", "A", "B", "DK", "2025-01-01", "active", "true", "1"]
+    standard = {
+        "event_id": F.col("id").cast("string"),
+        "customer_id": F.lit("c1"),
+        "event_type": F.lit("page_view"),
+        "event_timestamp": F.lit("2025-01-02T00:00:00Z"),
+        "source": F.lit("web"),
+    }
+    event = F.struct(*(value.alias(name) for name, value in (standard | members).items()))
+    return (
+        spark.sql("select 1L as delivery_id, 7L as partner_id, 1 as schema_version"),
+        spark.createDataFrame([(1, 2, *fields)], SCHEMAS["partner_customers"]),
+        spark.range(size).select(
+            F.lit(1).cast("bigint").alias("delivery_id"),
+            F.col("id").alias("line_number"),
+            F.to_json(event).alias("line"),
+        ),
+    )
+
+
+@contextmanager
+def largest_shares(module):
+    """By label, the largest share of the rows that one task wrote in the module's `materialize`."""
+    shares, materialize = {}, module.materialize
+
+    def watched(rows, label, *partition_by):
+        written = materialize(rows, label, *partition_by)
+        counts = [count for _, count in written.groupBy(F.input_file_name()).count().collect()]
+        shares[label] = max(counts) / sum(counts) if counts else 0
+        return written
+
+    with patch.object(module, "materialize", watched):
+        yield shares
+
+
 @contextmanager
 def crash_before_commit(table_folder):
     """Expect the enclosed job to die after writing data to a table, before that data is visible."""
