@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.json import string_of
 from feedgate.functions.text import cleaned
-from feedgate.operators.joins import lookup
 from feedgate.operators.parsing import parse_json
 from feedgate.operators.unions import union_all
-from feedgate.plans.partner.events import accepted_events
+from feedgate.plans.partner.events import accepted_lines
 from feedgate.plans.partner.schemas import event_rules
 from feedgate.runs import side_by_side
 from feedgate.storage.paths import child, child_names
@@ -39,8 +38,7 @@ def store_versions(
         .agg(F.sort_array(F.collect_set("field_name")))
         .collect()
     )
-    announced = deliveries.select("delivery_id", "schema_version")
-    events = lookup(accepted_events(lines, records, "line"), announced, ["delivery_id"], "inner")
+    events = accepted_lines(lines, records, deliveries.select("delivery_id", "schema_version"))
     events = materialize(events.select(*COMMON_COLUMNS, "line"), "events", "schema_version")
 
     def store(folder: str, rows: DataFrame, names: list[str]) -> None:

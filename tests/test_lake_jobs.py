@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from feedgate.operators import layout
 from feedgate.plans.lake import audit, evolution, incremental, maintenance, orders
 from feedgate.plans.lake.incremental import IncrementalLake
 from feedgate.runs import Run
@@ -17,7 +18,15 @@ from feedgate.storage.releases import current_release
 from feedgate.storage.tables import Table
 from tests.model import orders as model
 from tests.model import profiles
-from tests.support import assert_rows, crash_before_commit, file_states, final_plan, rows_of
+from tests.support import (
+    assert_rows,
+    crash_before_commit,
+    file_states,
+    final_plan,
+    largest_shares,
+    rows_of,
+    sound_delivery,
+)
 
 HEADER = "order_id,customer_id,email,order_date,amount\n"
 FIRST, SECOND = date(2025, 4, 1), date(2025, 4, 2)
@@ -153,3 +162,12 @@ def test_each_version_has_its_own_columns_and_old_files_stay(spark, table, awkwa
         evolution.read_versions(spark, out), "currency", "campaign", "note"
     )
     assert_rows(merged, profiles.lake_schema_evolution(awkward))
+
+
+def test_a_large_version_is_stored_by_many_tasks(spark, table, monkeypatch, out):
+    monkeypatch.setattr(layout, "_SORT_BYTES_PER_TASK", 25_000, raising=False)
+    with largest_shares(evolution) as shares:
+        evolution.store_versions(*sound_delivery(spark, 2000), table("field_rules"), out)
+    assert shares["events"] < 0.1
+    stored = evolution.read_versions(spark, out).select("line_number", "event_id")
+    assert_rows(stored, [(number, str(number)) for number in range(2000)])
