@@ -101,6 +101,14 @@ def test_a_hot_key_is_cut_into_many_slices(skewed, configure):
     assert_rows(slices.with_previous("id", "before").drop(SLICE), lagged)
 
 
+def test_no_task_gets_more_than_one_slice(skewed, configure):
+    configure({"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.enabled": "false"})
+    numbered = with_row_number(skewed, [], ["id"], "result")
+    for rows in (numbered, Slices(skewed, [], ["id"]).with_previous("id", "result")):
+        per_task = rows.groupBy(F.spark_partition_id()).agg(F.count("result").alias("size"))
+        assert max(rows_of(per_task, "size")) < (750,)
+
+
 def test_history_carries_over_slices_without_a_change(spark, configure):
     configure({"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.enabled": "false"})
     at = [datetime(2025, 1, 1, tzinfo=UTC) + timedelta(hours=hour) for hour in range(200)]
