@@ -111,13 +111,20 @@ def json_text(value: Column) -> Column:
     return F.regexp_replace(F.to_json(value), rf'\{{"{_BOX}":"({_NUMBER})"\}}', "$1")
 
 
-def with_changed_strings(text: str, change: Callable[[Column, Column], Column]) -> Column:
-    """The object parsed from `text` as JSON text, with `change(name, content)` for each string."""
+def with_changed_strings(
+    text: str, change: Callable[[Column, Column], Column], may_change: Column | bool = True
+) -> Column:
+    """The object parsed from `text` as JSON text, with `change(name, content)` for each string.
+
+    Visiting the members is slow, so `may_change` can rule out rows whose strings would all stay.
+    """
 
     def changed(name: Column, value: Column) -> Column:
         return F.coalesce(change(name, string_of(value)).cast("variant"), value)
 
-    return json_text(F.transform_values(F.coalesce(exact_members(text), "members"), changed))
+    members = F.coalesce(exact_members(text), "members")
+    visited = F.when(F.lit(may_change), F.transform_values(members, changed))
+    return json_text(visited.otherwise(members))
 
 
 def canonical_json(value: Column) -> Column:

@@ -7,6 +7,7 @@ half the cost of parsing. Every other line goes through the full parser, with th
 
 from collections.abc import Mapping
 from functools import cache
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,30 +32,39 @@ def read_members(rows: DataFrame, column: str, kinds: Mapping[str, str]) -> Data
     """Add a text column per member in `kinds`, null where it is absent or of another type.
 
     Also adds `is_json`, `is_object` and `is_plain`. A plain line has no padded string, no escape
-    and no code in upper case. The `members` of `parse_json` are there only for the other lines.
+    and no code in upper case; its text from the first member beyond `kinds` on, if it has one, is
+    `further_members`. The `members` of `parse_json` are there only for the other lines.
     """
     layout = tuple(kinds.items())
     is_short = F.octet_length(column) <= _MAX_PLAIN_BYTES
-    pieces = F.when(is_short & F.col(column).rlike(_plain_pattern(layout)), F.split(column, '"'))
+    is_plain = is_short & F.col(column).rlike(_plain_pattern(layout))
+    pieces = F.when(is_plain, F.split(column, '"', _name_positions(layout)[-1] + 1))
     cut = computed_once(rows.withColumn("_pieces", pieces), "_pieces")
-    others = cut.withColumn("_other", F.when(F.col("_pieces").isNull(), F.col(column)))
+    # Taken before the parser's cut, so that the JVM still compiles the method generated after it.
+    plain = cut.select(*rows.columns, *_plain_readers(layout))
+    others = plain.withColumn("_other", F.when(~F.col("is_plain"), F.col(column)))
     return parse_json(others, "_other").select(*rows.columns, "members", *_readers(layout))
 
 
-def plain_members(rows: DataFrame, line: Column) -> DataFrame:
-    """A row for each member of a plain line, with `plain_position`, `plain_name` and `written`.
+def plain_members(rows: DataFrame, text: Column) -> DataFrame:
+    """A row for each member in the text of a plain line, with `plain_name` and `written`.
 
-    That is the value as it stands there. A row whose line is null stays, with nulls.
+    That is the value as it stands there.
     """
-    members = F.regexp_extract_all(line, F.lit(r'"([^"]*+": ?(?:"[^"]*+"|[^,}]++))'))
+    members = F.regexp_extract_all(text, F.lit(r'"([^"]*+": ?(?:"[^"]*+"|[^,}]++))'))
     after_colon = F.substr("member", F.length("plain_name") + 3)
     return (
-        rows.select("*", F.posexplode_outer(members).alias("plain_position", "member"))
+        rows.select("*", F.explode(members).alias("member"))
         .withColumn("plain_name", F.substring_index("member", '"', 1))
         .withColumn("written", F.ltrim(after_colon))
     )
 
 
+def _name_positions(layout: _Layout) -> list[int]:
+    """Which pieces of a plain line, cut at its quotes, are the agreed names and the next name."""
+    return list(accumulate((2 if kind == "number" else 4 for _, kind in layout), initial=1))
+
+
 def _plain_pattern(layout: _Layout) -> str:
     agreed = ", ?".join(rf'"\Q{name}\E": ?{_PLAIN_VALUES[kind]}' for name, kind in layout)
     not_agreed = "".join(rf'(?!"\Q{name}\E")' for name, _ in layout)
@@ -64,24 +74,34 @@ def _plain_pattern(layout: _Layout) -> str:
 
 
 @cache
-def _readers(layout: _Layout) -> list[Column]:
-    is_plain = F.col("_pieces").isNotNull()
+def _plain_readers(layout: _Layout) -> list[Column]:
+    *agreed_at, further_at = _name_positions(layout)
     readers = [
-        is_plain.alias("is_plain"),
-        (is_plain | F.col("is_json")).alias("is_json"),
-        (is_plain | F.col("members").isNotNull()).alias("is_object"),
+        F.col("_pieces").isNotNull().alias("is_plain"),
+        F.concat(F.lit('"'), F.get("_pieces", further_at)).alias("further_members"),
     ]
-    name_at = 1
-    for name, kind in layout:
+    for (name, kind), name_at in zip(layout, agreed_at, strict=True):
         if kind == "number":
             written = F.btrim(F.get("_pieces", name_at + 1), F.lit(":, }"))
-            plain, name_at = F.nullif(written, F.lit("null")), name_at + 2
+            plain = F.nullif(written, F.lit("null"))
         else:
-            plain, name_at = F.get("_pieces", name_at + 2), name_at + 4
-        readers.append(F.coalesce(plain, _parsed(name, kind)).alias(name))
+            plain = F.get("_pieces", name_at + 2)
+        readers.append(plain.alias(f"_plain_{name}"))
     return readers
 
 
+@cache
+def _readers(layout: _Layout) -> list[Column]:
+    is_plain = F.col("is_plain")
+    return [
+        is_plain,
+        (is_plain | F.col("is_json")).alias("is_json"),
+        (is_plain | F.col("members").isNotNull()).alias("is_object"),
+        F.col("further_members"),
+        *(F.coalesce(f"_plain_{name}", _parsed(name, kind)).alias(name) for name, kind in layout),
+    ]
+
+
 def _parsed(name: str, kind: str) -> Column:
     if kind == "id":
         return id_member(name, "_other")

@@ -25,7 +25,6 @@ from feedgate.storage.paths import child
 from feedgate.storage.releases import new_release
 from feedgate.storage.scratch import materialize
 
-_HEADER_SCHEMA = "delivery_id bigint, line_number bigint, error_codes array<string>"
 _RECORD_MEMBER = ',"record":'
 
 
@@ -55,15 +54,23 @@ class EvaluationFiles:
         """A dataset's rows with `accepted`; also if there are none.
 
         `record` is cut out as text, because the JSON reader would pass its numbers through doubles.
+        The numbers and codes before it need no parser either. Cutting by bytes saves a walk over
+        every character.
         """
-        lines = self.spark.read.text(child(self.root, dataset), recursiveFileLookup=True)
-        header = F.substring_index("value", _RECORD_MEMBER, 1)
-        start = F.length(header) + len(_RECORD_MEMBER) + 1
-        fields = F.from_json(F.concat(header, F.lit("}")), _HEADER_SCHEMA)
-        return lines.select(
-            F.inline(F.array(fields)),
-            F.substring("value", start, F.length("value") - start).alias("record"),
-            F.col("_metadata.file_path").rlike(r"/outcome=accepted/[^/]+\z").alias("accepted"),
+        lines = self.spark.read.text(child(self.root, dataset))
+        outcome = F.col("outcome") if "outcome" in lines.columns else F.lit("")
+        numbers = (
+            F.regexp_extract("header", rf'"{name}":(-?\d+)', 1).try_cast("bigint").alias(name)
+            for name in POSITION
+        )
+        codes = F.regexp_extract_all(F.substring_index("header", "[", -1), F.lit('"([^"]++)"'))
+        start = F.octet_length("header") + len(_RECORD_MEMBER) + 1
+        record = F.substring(F.col("value").cast("binary"), start, F.octet_length("value") - start)
+        return lines.withColumn("header", F.substring_index("value", _RECORD_MEMBER, 1)).select(
+            *numbers,
+            codes.alias("error_codes"),
+            record.cast("string").alias("record"),
+            (outcome == "accepted").alias("accepted"),
         )
 
     def write_report(self, section: str, lines: DataFrame) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedgate.functions.checks import all_failures, all_met
 from feedgate.functions.json import with_changed_strings
 from feedgate.functions.numbers import is_negative
-from feedgate.functions.text import cleaned, folded, trimmed
+from feedgate.functions.text import cleaned, folded, null_if_empty, trimmed
 from feedgate.functions.times import parse_timestamp
 from feedgate.operators.dedupe import first_per_key, flag_repeats
 from feedgate.operators.joins import lookup
@@ -48,8 +48,8 @@ def parse_events(lines: DataFrame, *keep: str, **derived: Column) -> DataFrame:
         offered = offered.withColumn("record", record)
     columns = ("delivery_id", "line_number", "is_json", "is_object", *EVENT_MEMBERS, *keep)
     # The cut also keeps each generated method small enough for the JVM to compile it.
-    texts = computed_once(offered.select(*columns, *derived))
-    return texts.withColumns(_normalised_texts()).withColumns(_typed_members())
+    texts = computed_once(offered.select(*columns, *derived, F.col("is_plain").alias("_is_plain")))
+    return texts.withColumns(_normalised_texts()).withColumns(_typed_members()).drop("_is_plain")
 
 
 def judge_events(lines: DataFrame, customers: DataFrame, *keep: str) -> DataFrame:
@@ -141,7 +141,14 @@ def is_purchase() -> Column:
 @cache
 def event_json() -> Column:
     """All parsed `members`, normalised, as JSON text; null where the line is no object."""
-    return with_changed_strings("line", _normalised_string)
+    return with_changed_strings("line", _normalised_string, _may_need_normalising(F.col("line")))
+
+
+def _may_need_normalising(line: Column) -> Column:
+    """False only if the line has no escape, no padded value and no code beyond plain lower case."""
+    padding = r'\s|(?<=\s")\s*+[,}]'
+    other_code = rf'(?:{"|".join(LOWER_CASE_MEMBERS)})"\s*+:\s*+"(?![a-z_]*+")'
+    return line.contains("\\") | line.rlike(f'(?U)"(?:{padding}|{other_code})')
 
 
 def _normalised_string(name: Column, text: Column) -> Column:
@@ -150,8 +157,14 @@ def _normalised_string(name: Column, text: Column) -> Column:
 
 @cache
 def _normalised_texts() -> dict[str, Column]:
-    normalisers = {"id": cleaned, "code": folded, "string": trimmed, "number": F.col}
-    return {name: normalisers[kind](name) for name, kind in EVENT_MEMBERS.items()}
+    """The values of a plain line have neither padding nor upper case to remove."""
+    normalisers = {"id": cleaned, "code": folded, "string": trimmed}
+    if_plain = {"id": null_if_empty, "code": F.col, "string": F.col}
+    return {
+        name: F.when(F.col("_is_plain"), if_plain[kind](name)).otherwise(normalisers[kind](name))
+        for name, kind in EVENT_MEMBERS.items()
+        if kind in normalisers
+    }
 
 
 @cache

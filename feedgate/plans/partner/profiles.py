@@ -24,6 +24,7 @@ from feedgate.operators.joins import lookup
 from feedgate.operators.layout import computed_once
 from feedgate.operators.members import plain_members
 from feedgate.operators.parsing import json_objects
+from feedgate.operators.unions import union_all
 from feedgate.plans.partner.customers import normalise_customers
 from feedgate.plans.partner.events import EVENT_MEMBERS, LOWER_CASE_MEMBERS, parse_events
 from feedgate.plans.partner.summaries import both_datasets
@@ -32,6 +33,8 @@ from feedgate.storage.scratch import materialize
 
 # 2^14 buckets: a standard error of 0.8 percent in at most 8 KB per sketch.
 SKETCH_BITS = 14
+# `parse_events` gives these members a type or drops their value, so their text is kept beside them.
+_KEPT_AS_WRITTEN = {"event_timestamp": "timestamp_text", "amount": "amount_text"}
 
 
 def member_rows(objects: DataFrame, *columns: str) -> DataFrame:
@@ -87,29 +90,20 @@ def profile_event_members(lines: DataFrame) -> DataFrame:
 
 
 def kept_for_profile() -> dict[str, Column]:
-    """What `parse_events` must derive, besides `record`, to serve `profile_parsed_events`."""
-    return {"members": F.col("members"), "exact": exact_members("line")}
+    """What `parse_events` must derive to serve `profile_parsed_events`."""
+    return {
+        **{name: F.col(name) for name in ("is_plain", "further_members", "members")},
+        **{kept: F.col(name) for name, kept in _KEPT_AS_WRITTEN.items()},
+        "exact": exact_members("line"),
+    }
 
 
 def profile_parsed_events(parsed: DataFrame) -> DataFrame:
-    """`profile_event_members` without parsing the lines again."""
-    written = F.col("written")
-    is_string, is_null = written.startswith('"'), written == "null"
-    content = F.when(is_string, F.btrim(written, F.lit('"'))).when(is_null, "")
-    if_plain = {
-        "member_name": F.col("plain_name"),
-        "opens_object": F.col("plain_position") == 0,
-        "value_type": F.when(is_string, "string").when(is_null, "null").otherwise("number"),
-        "content": content.otherwise(canonical_number(written)),
-    }
-    either = {
-        name: F.when(written.isNull(), F.col(name)).otherwise(plain)
-        for name, plain in if_plain.items()
-    }
-    plain_line = F.when(F.isnull("members"), F.col("record"))
-    objects = parsed.where("is_object").withColumn("plain_line", plain_line)
-    members = plain_members(_comparable_members(objects, "plain_line"), F.col("plain_line"))
-    return _profile_members(members.withColumns(either))
+    """`profile_event_members` from the parsed columns, without reading the lines again."""
+    plain, others = parsed.where("is_plain"), parsed.where("is_object and not is_plain")
+    values = (_agreed_values(plain), _further_values(plain), _comparable_members(others))
+    columns = ("delivery_id", "member_name", "value_type", "content", "opens_object")
+    return _profile_members(union_all(rows.select(*columns) for rows in values))
 
 
 def estimate_member_distincts(lines: DataFrame) -> DataFrame:
@@ -198,9 +192,40 @@ def missing_by_segment(customers: DataFrame, lines: DataFrame) -> DataFrame:
     return counts.select("dataset", "segment", "field_name", "record_count", "missing_count", share)
 
 
-def _comparable_members(objects: DataFrame, *keep: str) -> DataFrame:
+def _agreed_values(plain: DataFrame) -> DataFrame:
+    """`_comparable_members` for the standard members, of which a plain line has every one."""
+    numbers = [name for name, kind in EVENT_MEMBERS.items() if kind == "number"]
+    texts = {name: F.col(_KEPT_AS_WRITTEN.get(name, name)) for name in EVENT_MEMBERS}
+    texts |= {name: canonical_number(texts[name]) for name in numbers}
+    contents = (F.coalesce(text, F.lit("")).alias(name) for name, text in texts.items())
+    names, member = list(texts), F.col("member_name")
+    value_type = F.when(~member.isin(numbers), "string").when(F.col("content") == "", "null")
+    return (
+        plain.select("delivery_id", *contents)
+        .unpivot("delivery_id", names, "member_name", "content")
+        .withColumn("value_type", value_type.otherwise("number"))
+        .withColumn("opens_object", member == names[0])
+    )
+
+
+def _further_values(plain: DataFrame) -> DataFrame:
+    """`_comparable_members` for whatever else plain lines hold."""
+    written = F.col("written")
+    is_string, is_null = written.startswith('"'), written == "null"
+    content = F.when(is_string, F.btrim(written, F.lit('"'))).when(is_null, "")
+    return plain_members(plain, F.col("further_members")).withColumns(
+        {
+            "member_name": F.col("plain_name"),
+            "value_type": F.when(is_string, "string").when(is_null, "null").otherwise("number"),
+            "content": content.otherwise(canonical_number(written)),
+            "opens_object": F.lit(False),
+        }
+    )
+
+
+def _comparable_members(objects: DataFrame) -> DataFrame:
     return (
-        member_rows(objects, "delivery_id", "exact", *keep)
+        member_rows(objects, "delivery_id", "exact")
         .withColumn("value_type", json_type(F.col("value")))
         .withColumn("content", _comparable_content())
     )
